@@ -1 +1,48 @@
-"""Hourly rail demand analytics on Spark."""
+"""Hourly rail demand analytics on Spark: load and repair counts, report on them, forecast them, cluster stations."""
+
+from railtide.models import Forecaster
+from railtide.models.clustering import StationClusterer
+from railtide.models.trainer import ModelTrainer
+from railtide.operators.evaluation import ModelEvaluator
+from railtide.operators.features import (
+    add_cyclical_features,
+    add_date_parts,
+    add_holiday_flags,
+    add_lag_features,
+    add_prayer_flags,
+    add_rolling_features,
+    add_temperature_features,
+    add_weekend_flag,
+    build_features,
+    get_feature_names,
+)
+from railtide.operators.gaps import fill_gaps
+from railtide.operators.holdout import split_by_date
+from railtide.operators.patterns import filter_line, get_line_names
+from railtide.session import build_session, materialize
+from railtide.sources.loaders import load_line_data, load_ridership_data
+
+__all__ = [
+    "Forecaster",
+    "ModelEvaluator",
+    "ModelTrainer",
+    "StationClusterer",
+    "add_cyclical_features",
+    "add_date_parts",
+    "add_holiday_flags",
+    "add_lag_features",
+    "add_prayer_flags",
+    "add_rolling_features",
+    "add_temperature_features",
+    "add_weekend_flag",
+    "build_features",
+    "build_session",
+    "fill_gaps",
+    "filter_line",
+    "get_feature_names",
+    "get_line_names",
+    "load_line_data",
+    "load_ridership_data",
+    "materialize",
+    "split_by_date",
+]

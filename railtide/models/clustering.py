@@ -13,6 +13,7 @@ from railtide.operators.profiles import (
     PROFILE_FEATURES,
     ProfileScale,
     hourly_moments,
+    incomplete_profiles,
     is_complete,
     profiles_from_moments,
 )
@@ -100,9 +101,7 @@ class StationClusterer:
 
     def left_out(self) -> DataFrame:
         """The stations that cannot be clustered, with the features that their profiles lack."""
-        missing = F.concat_ws(",", *[F.when(F.col(name).isNull(), name) for name in PROFILE_FEATURES])
-        incomplete = self._profiles().where(~is_complete())
-        return incomplete.select("station_id", *present(incomplete, ["line"]), missing.alias("missing_features"))
+        return incomplete_profiles(self._profiles())
 
     def cluster_sizes(self) -> DataFrame:
         """The number of stations in each cluster, the empty ones included."""

@@ -138,7 +138,7 @@ def compare_with_plan(readings: DataFrame, plans: DataFrame) -> DataFrame:
         *STATION_HOUR, "ridership", F.col("ts").cast("date").alias("day"), F.hour("ts").alias("hour")
     )
     per_station = (
-        _with_expected(_station_days(plans).join(measured, list(_STATION_DAY), "left"))
+        _with_expected(_station_days(plans).join(measured.hint("merge"), list(_STATION_DAY), "left"))
         .groupBy(*_STATION_DAY)
         .agg(
             F.count("ridership").alias("n_matched"),

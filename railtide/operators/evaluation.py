@@ -9,6 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from railtide.functions.clock import week_start
 from railtide.functions.errors import ERROR_SUMS, error_metrics, error_sums, metrics_from, period_of
 from railtide.functions.numbers import at_least, finite, without_dust
 from railtide.operators.holdout import cutoff
@@ -16,7 +17,8 @@ from railtide.operators.lookback import lag_name
 from railtide.operators.ordering import top_ranked
 from railtide.operators.patterns import filter_line
 from railtide.operators.statistics import approximate_quantiles, rounded
-from railtide.schemas import STATION_HOUR, present
+from railtide.operators.versions import current_forecasts, current_readings
+from railtide.schemas import STATION_HOUR, STATION_KEYS, present
 from railtide.session import materialize
 from railtide.sources.filesystem import write_text
 
@@ -32,7 +34,19 @@ def pair_forecasts(forecasts: DataFrame, readings: DataFrame) -> DataFrame:
     predicted = at_least(finite(F.col("predicted")), 0.0).alias("predicted")
     usable = forecasts.select("model", *STATION_HOUR, predicted).where(F.col("predicted").isNotNull())
     counts = readings.select(*STATION_HOUR, F.col("ridership").cast("double")).where(F.col("ridership").isNotNull())
-    return usable.join(counts, list(STATION_HOUR)).select("model", *STATION_HOUR, "ridership", "predicted")
+    pairs = usable.join(counts.hint("merge"), list(STATION_HOUR))
+    return pairs.select("model", *STATION_HOUR, "ridership", "predicted")
+
+
+def pair_feeds(forecast_log: DataFrame, station_feed: DataFrame) -> DataFrame:
+    """``pair_forecasts`` for the raw feeds.
+
+    Forecasts cover a small part of the history, so readings of other weeks go before versions are resolved.
+    """
+    week = week_start(F.col("ts")).alias("week")
+    forecast_weeks = forecast_log.select(*STATION_KEYS, week).distinct()
+    covered = station_feed.select("*", week).join(forecast_weeks, forecast_weeks.columns, "semi")
+    return pair_forecasts(current_forecasts(forecast_log), current_readings(covered, ["ridership"]))
 
 
 def with_error(scored: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from railtide.functions import calendar, climate
 from railtide.functions.clock import DATE_PARTS, HOURS_PER_DAY, hours
 from railtide.functions.numbers import DUST, flag, lookup
 from railtide.operators.lookback import Lookback, along_series, along_table, lag_name, lagged, rolling, rolling_names
-from railtide.operators.versions import has_key
+from railtide.operators.versions import has_key, only_finite
 from railtide.schemas import STATION_KEYS, present, require_columns
 from railtide.session import spread
 
@@ -148,7 +148,8 @@ def complete_features(df: DataFrame, history: Sequence[str]) -> DataFrame:
 
     Those are never null on a complete row, so rows are dropped first and nothing is computed in vain.
     """
-    table = _with_missing_date_parts(df.drop("is_weekend", "is_holiday").na.drop(), _CYCLES)
+    table = df.drop("is_weekend", "is_holiday")
+    table = _with_missing_date_parts(table.where(has_key(table.columns)), _CYCLES)
     for step in (add_prayer_flags, add_holiday_flags, add_cyclical_features, add_weekend_flag):
         table = step(table)
     table = add_temperature_features(table)
@@ -170,7 +171,7 @@ def build_features(
     The options are those of ``add_lag_features``.
     """
     require_columns(df, ["ts", "ridership"])
-    with_history = _look_back(df, history_features(lags, rolling_windows), series, across_series)
+    with_history = _look_back(only_finite(df), history_features(lags, rolling_windows), series, across_series)
     return complete_features(with_history, history_feature_names(lags, rolling_windows))
 
 

@@ -1,17 +1,17 @@
 """Put series on a gap-free hourly grid, filling what is missing from the nearest known values.
 
-A series' grid starts at its first time and steps by one hour. No task ever holds a whole series: the
-grid is cut into blocks of a fixed number of hours, and a side table with one row per block tells each
-block the nearest known values outside it. Blocks are also keyed by the minutes past the hour, so stray
-rows between the grid times, however many, land in blocks of their own that no grid asks for.
+A series' grid starts at its first time and steps by one hour. An ordinary series takes one shuffle and one
+sort, in which versions are resolved, neighbours are found and each row is followed by the hours that it lacks.
+
+An oversized series is first reduced to one row per time and then cut into blocks of a fixed number of hours.
+A side table with one row per block tells each block the nearest known values outside it. Blocks are also
+keyed by the minutes past the hour, so stray rows, however many, land in blocks that no grid asks for.
 """
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -19,8 +19,20 @@ from pyspark.sql import functions as F
 from railtide.functions.clock import from_hour_number, hour_number, hours, past_the_hour, whole_hours
 from railtide.functions.numbers import quotient
 from railtide.operators.lookback import CHUNK_ROWS, Lookback, chunks_reading
+from railtide.operators.skew import MAX_SERIES_ROWS, by_series_size, gather_series
 from railtide.operators.versions import has_key, latest_versions
 
+_OUTSIDE = ("earlier_at", "earlier", "later_at", "later")
+
+# The grid hours that a row stands for: its own and the gap after it; a block's first row also the gap before.
+_HOURS_OF_ROW = """
+    explode(sequence(
+        if(_previous IS NULL, _from, _at),
+        if(_next = _at,
+           raise_error('a series has two rows for the same time; name a version column to choose one'),
+           coalesce(_next - 1, _to))))
+"""
+
 
 def series_spans(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per series, the first and last time of its hourly grid and ``n_grid``, the number of grid times.
@@ -81,56 +93,6 @@ def _known_at(name: str, condition: str = "true") -> str:
     return f"if(`{name}` IS NOT NULL AND {condition}, _at, NULL)"
 
 
-def _known_outside(
-    placed: DataFrame, grids: DataFrame, blocks: _Blocks, interpolate: Sequence[str], carry: Sequence[str]
-) -> DataFrame:
-    """Give every grid block, per column, the nearest known hour and value before and after all it reads."""
-    unread_by_next = f"_at < (_block + 1) * {blocks.size} - {blocks.overlap}"
-    unread_by_previous = f"_at >= _block * {blocks.size}"
-    sides = [("earlier", "max", "lag", unread_by_next), ("later", "min", "lead", unread_by_previous)]
-    series = Window.partitionBy(*blocks.keys).orderBy("_block")
-    per_carried, per_block, outside = [], [], []
-    for name in [*carry, *interpolate]:
-        for side, extreme, direction, unread in sides:
-            hour, value = f"_{side}_at_{name}", f"_{side}_{name}"
-            known = _known_at(name, unread)
-            per_carried += [f"{extreme}({known}) AS `{hour}`"]
-            per_carried += [f"`{name}` AS `{value}`" if name in carry else f"{extreme}_by(`{name}`, {known}) AS `{value}`"]
-            per_block += [f"{extreme}(`{hour}`) AS `{hour}`", f"{extreme}_by(`{value}`, `{hour}`) AS `{value}`"]
-            outside += [F.expr(f"{direction}(`{edge}`) IGNORE NULLS").over(series).alias(edge) for edge in (hour, value)]
-    # Grouping by the carried columns first keeps text out of the buffers, so the large pass needs no sort.
-    edges = placed.groupBy(*blocks.id, *carry).agg(*map(F.expr, per_carried))
-    if carry:
-        edges = edges.groupBy(*blocks.id).agg(*map(F.expr, per_block))
-    return grids.join(edges.hint("merge"), blocks.id, "left").select(*blocks.id, "_from", "_to", *outside)
-
-
-def _known_inside(placed: DataFrame, blocks: _Blocks, columns: Sequence[str]) -> DataFrame:
-    """Give every row its neighbours' hours and, per column, the nearest known hour and value in its block.
-
-    ``lead ... IGNORE NULLS`` looks ahead in one pass, where a frame to the end of the block would take
-    quadratic time and a descending window a second sort.
-    """
-    block = blocks.in_order("_at")
-    before = block.rowsBetween(Window.unboundedPreceding, -1)
-    neighbours = {"_previous": F.lag("_at").over(block), "_next": F.lead("_at").over(block)}
-    for name in columns:
-        for suffix, source in ((f"at_{name}", f"_at_{name}"), (name, name)):
-            neighbours[f"_before_{suffix}"] = F.expr(f"last(`{source}`) IGNORE NULLS").over(before)
-            neighbours[f"_after_{suffix}"] = F.expr(f"lead(`{source}`) IGNORE NULLS").over(block)
-    return placed.withColumns({f"_at_{name}": F.expr(_known_at(name)) for name in columns}).withColumns(neighbours)
-
-
-# The grid hours that a row stands for: its own and the gap after it; a block's first row also the gap before.
-_HOURS_OF_ROW = """
-    explode(sequence(
-        if(_previous IS NULL, _from, _at),
-        if(_next = _at,
-           raise_error('a series has two rows for the same time; name a version column to choose one'),
-           coalesce(_next - 1, _to))))
-"""
-
-
 def _on_the_left(name: str) -> tuple[str, str]:
     """The last known hour and value up to a grid hour: from the row that stands for it, its block, or beyond."""
     return (
@@ -147,14 +109,102 @@ def _on_the_right(name: str) -> tuple[str, str]:
     )
 
 
-def _carried(name: str) -> Column:
-    return F.expr(_on_the_left(name)[1])
-
-
-def _interpolated(name: str) -> Column:
+def _interpolated(name: str) -> str:
     (left_hour, left), (right_hour, right) = _on_the_left(name), _on_the_right(name)
     between = f"{left} + ({right} - {left}) * (_hour - {left_hour}) / ({right_hour} - {left_hour})"
-    return F.expr(f"coalesce(if(_at = _hour, `{name}`, NULL), {between}, {left})")
+    return f"coalesce(if(_at = _hour, `{name}`, NULL), {between}, {left})"
+
+
+@dataclass(frozen=True)
+class _Filler:
+    """The two plans of ``fill_gaps``, and the steps that they share."""
+
+    keys: Sequence[str]
+    interpolate: Sequence[str]
+    carry: Sequence[str]
+    version: str | None
+    lookback: Lookback | None
+    block_hours: int
+
+    @property
+    def columns(self) -> list[str]:
+        return [*self.carry, *self.interpolate]
+
+    def whole(self, rows: DataFrame) -> DataFrame:
+        """Each series is a single block, outside which nothing is known."""
+        series = Window.partitionBy("_series", *self.keys)
+        in_order = series.orderBy("ts", *([self.version] if self.version else []))
+        is_used = F.col("_offset") == F.first("_offset").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+        if self.version:
+            is_used &= ~F.lead("ts").over(in_order).eqNullSafe(F.col("ts"))
+        used = (
+            gather_series(rows, self.keys)
+            .withColumns({"_at": hour_number(F.col("ts")), "_offset": past_the_hour(F.col("ts"))})
+            .withColumn("_is_used", is_used)
+            .where("_is_used")
+        )
+        outside = [f"NULL AS `_{side}_{name}`" for side in _OUTSIDE for name in self.columns]
+        known = self._with_neighbours(used, series.orderBy("ts"))
+        return self._emit(known.selectExpr("*", "_at AS _from", "_at AS _to", *outside), ["_series"]).drop("_series")
+
+    def in_blocks(self, rows: DataFrame) -> DataFrame:
+        """Each block is filled on its own, together with the overlap that its lookback reads."""
+        blocks = _Blocks(self.keys, self.block_hours, self.lookback.rows if self.lookback else 0)
+        current = latest_versions(rows, [*self.keys, "ts"], self.version, self.columns) if self.version else rows
+        placed = blocks.place(current)
+        grids = self._with_known_outside(blocks.of_grids(series_spans(rows, self.keys)), placed, blocks)
+        known = grids.join(self._with_neighbours(placed, blocks.in_order("_at")).hint("merge"), blocks.id, "left")
+        filled = self._emit(known, ["_offset", "_block"])
+        return filled.where(hour_number(F.col("ts")) >= blocks.start).drop("_offset", "_block")
+
+    def _with_known_outside(self, grids: DataFrame, placed: DataFrame, blocks: _Blocks) -> DataFrame:
+        """Give every grid block, per column, the nearest known hour and value before and after all it reads."""
+        unread_by_next = f"_at < (_block + 1) * {blocks.size} - {blocks.overlap}"
+        unread_by_previous = f"_at >= _block * {blocks.size}"
+        sides = [("earlier", "max", "lag", unread_by_next), ("later", "min", "lead", unread_by_previous)]
+        series = Window.partitionBy(*self.keys).orderBy("_block")
+        edges, outside = [], []
+        for name in self.columns:
+            for side, extreme, direction, unread in sides:
+                hour, value, known = f"_{side}_at_{name}", f"_{side}_{name}", _known_at(name, unread)
+                edges += [f"{extreme}({known}) AS `{hour}`", f"{extreme}_by(`{name}`, {known}) AS `{value}`"]
+                for edge in (hour, value):
+                    outside.append(F.expr(f"{direction}(`{edge}`) IGNORE NULLS").over(series).alias(edge))
+        summary = placed.groupBy(*blocks.id).agg(*map(F.expr, edges))
+        return grids.join(summary.hint("merge"), blocks.id, "left").select(*blocks.id, "_from", "_to", *outside)
+
+    def _with_neighbours(self, rows: DataFrame, block: WindowSpec) -> DataFrame:
+        """Give every row its neighbours' hours and, per column, the nearest known hour and value in its block.
+
+        ``lead ... IGNORE NULLS`` looks ahead in one pass, where a frame to the end of the block would take
+        quadratic time and a descending window a second sort.
+        """
+        before = block.rowsBetween(Window.unboundedPreceding, -1)
+        neighbours = {"_previous": F.last("_at").over(before), "_next": F.lead("_at").over(block)}
+        for name in self.columns:
+            for suffix, source in ((f"at_{name}", f"_at_{name}"), (name, name)):
+                neighbours[f"_before_{suffix}"] = F.expr(f"last(`{source}`) IGNORE NULLS").over(before)
+                neighbours[f"_after_{suffix}"] = F.expr(f"lead(`{source}`) IGNORE NULLS").over(block)
+        known_hours = [f"{_known_at(name)} AS `_at_{name}`" for name in self.columns]
+        return rows.selectExpr("*", *known_hours).withColumns(neighbours)
+
+    def _emit(self, known: DataFrame, block_id: Sequence[str]) -> DataFrame:
+        """Turn rows that know their neighbours into grid hours."""
+        all_known = " AND ".join(f"`{name}` IS NOT NULL" for name in self.interpolate)
+        ts = from_hour_number(F.col("_hour"), F.col("_offset"))
+        filled = (
+            known.withColumn("_hour", F.expr(_HOURS_OF_ROW))
+            .withColumn("ts", ts)
+            .selectExpr(
+                *[f"`{name}`" for name in (*block_id, *self.keys, "ts")],
+                *[f"{_on_the_left(name)[1]} AS `{name}`" for name in self.carry],
+                *[f"{_interpolated(name)} AS `{name}`" for name in self.interpolate],
+                "NOT _at <=> _hour AS is_added",
+                f"_at <=> _hour AND {all_known} AS is_measured",
+            )
+        )
+        block = Window.partitionBy(*block_id, *self.keys).orderBy("ts")
+        return self.lookback.derive(filled, block) if self.lookback else filled
 
 
 def fill_gaps(
@@ -165,6 +215,7 @@ def fill_gaps(
     *,
     version: str | None = None,
     lookback: Lookback | None = None,
+    max_series_rows: int = MAX_SERIES_ROWS,
     block_hours: int = CHUNK_ROWS,
 ) -> DataFrame:
     """One row per series and hour, from the series' first ``ts`` up to its last.
@@ -179,35 +230,17 @@ def fill_gaps(
         carry: columns of any type that take the latest earlier value.
         version: the column whose highest value picks among rows of the same series and time. Without
             one, such rows are an error.
-        lookback: columns to derive from the filled series in the same blocks, which saves a shuffle.
+        lookback: columns to derive from the filled series in the same tasks, which saves a shuffle.
+        max_series_rows: a series with more rows or grid hours is cut into blocks of ``block_hours``.
     """
     if not interpolate:
         raise ValueError("name at least one column to interpolate")
-    columns = [*carry, *interpolate]
     row_key = [*keys, "ts"]
-    rows = latest_versions(df, row_key, version, columns) if version else df.where(has_key(row_key))
-    rows = rows.select(*row_key, *carry, *[F.col(name).cast("double") for name in interpolate])
-
-    blocks = _Blocks(keys, block_hours, lookback.rows if lookback else 0)
-    placed = blocks.place(rows)
-    grids = _known_outside(placed, blocks.of_grids(series_spans(df, keys)), blocks, interpolate, carry)
-    is_row = F.col("_at").eqNullSafe(F.col("_hour"))
-    filled = (
-        grids.join(_known_inside(placed, blocks, columns).hint("merge"), blocks.id, "left")
-        .withColumn("_hour", F.expr(_HOURS_OF_ROW))
-        .select(
-            *blocks.id,
-            "_hour",
-            from_hour_number(F.col("_hour"), F.col("_offset")).alias("ts"),
-            *[_carried(name).alias(name) for name in carry],
-            *[_interpolated(name).alias(name) for name in interpolate],
-            (~is_row).alias("is_added"),
-            reduce(operator.and_, [F.col(name).isNotNull() for name in interpolate], is_row).alias("is_measured"),
-        )
-    )
-    if lookback:
-        filled = lookback.derive(filled, blocks.in_order("_hour")).where(F.col("_hour") >= blocks.start)
-    return filled.drop("_offset", "_block", "_hour")
+    numbers = [F.col(name).cast("double") for name in interpolate]
+    rows = df.where(has_key(row_key)).select(*row_key, *([version] if version else []), *carry, *numbers)
+    size = F.greatest(F.count("*"), whole_hours(F.max("ts") - F.min("ts")) + 1)
+    filler = _Filler(keys, interpolate, carry, version, lookback, block_hours)
+    return by_series_size(rows, keys, size, max_series_rows, filler.whole, filler.in_blocks)
 
 
 def measure_gaps(df: DataFrame, keys: Sequence[str], block_hours: int = CHUNK_ROWS) -> DataFrame:
@@ -218,7 +251,12 @@ def measure_gaps(df: DataFrame, keys: Sequence[str], block_hours: int = CHUNK_RO
         blocks.place(df.where(has_key([*keys, "ts"])).select(*keys, "ts").distinct())
         .withColumn("_gap", at - F.lag(at).over(blocks.in_order("_at")) - 1)
         .groupBy(*blocks.id)
-        .agg(F.count("*").alias("_rows"), F.min(at).alias("_first"), F.max(at).alias("_last"), F.max("_gap").alias("_gap"))
+        .agg(
+            F.count("*").alias("_rows"),
+            F.min(at).alias("_first"),
+            F.max(at).alias("_last"),
+            F.max("_gap").alias("_gap"),
+        )
         .withColumn("_resumes", F.lead("_first").over(Window.partitionBy(*keys, "_offset").orderBy("_block")))
     )
     on_grid = F.col("_offset") == past_the_hour(F.col("first_ts"))

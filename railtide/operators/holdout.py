@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 from railtide.functions.clock import HOURS_PER_DAY, HOURS_PER_WEEK, hours, local_time
 from railtide.functions.numbers import without_dust
 from railtide.operators.gaps import series_spans
-from railtide.operators.lookback import along_positions, preceding_values
-from railtide.operators.ordering import with_series_position
+from railtide.operators.lookback import along_series, preceding_values
 
 TEST_DAYS = 30
 WINDOW_LENGTHS = range(24, 337)
@@ -83,9 +82,8 @@ def input_windows(df: DataFrame, keys: Sequence[str], scale: MinMaxScale, length
     """
     if length not in WINDOW_LENGTHS:
         raise ValueError(f"the window length must be from {WINDOW_LENGTHS[0]} to {WINDOW_LENGTHS[-1]}, got {length}")
-    counted = with_series_position(df.select(*keys, "ts", "ridership").na.drop(), keys)
-    scaled = counted.withColumn("target", scale.scale(F.col("ridership")))
-    windows = along_positions(scaled, keys, preceding_values("target", length, "history"))
+    scaled = df.select(*keys, "ts", "ridership").na.drop().withColumn("target", scale.scale(F.col("ridership")))
+    windows = along_series(scaled, keys, preceding_values("target", length, "history"), numbered=True)
     return windows.where(F.size("history") == length).select(
         *keys,
         "ts",

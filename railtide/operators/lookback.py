@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from railtide.functions.clock import week_start
 from railtide.functions.numbers import quotient
 from railtide.operators.ordering import with_position_from, with_series_position, with_table_offset
+from railtide.operators.skew import MAX_SERIES_ROWS, by_series_size, gather_series
+from railtide.operators.versions import has_key
 from railtide.session import materialize
 
 # With up to two weeks of overlap, a chunk stays under the 4,096 rows that a window keeps on the heap.
@@ -83,10 +85,10 @@ def _merge_moments(df: DataFrame, window: WindowSpec, frames: dict[str, list[tup
     merged = {}
     for frame, pieces in frames.items():
         size = sum(length for _, length in pieces)
-        means = [(earlier(f"_mean_{length}", back), length) for back, length in pieces]
-        newest = means[0][0]
-        drift = " + ".join(f"{length} * ({mean} - {newest})" for mean, length in means)
-        squares = [f"{length} * ({mean} - {newest}) * ({mean} - {newest})" for mean, length in means]
+        (newest, _), *older = [(earlier(f"_mean_{length}", back), length) for back, length in pieces]
+        shifts = [(f"({mean} - {newest})", f"{length} * " if length > 1 else "") for mean, length in older]
+        drift = " + ".join(f"{weight}{shift}" for shift, weight in shifts) or f"0 * {newest}"
+        squares = [f"{weight}{shift} * {shift}" for shift, weight in shifts]
         squares += [earlier(f"_squares_{length}", back) for back, length in pieces if length > 1]
         merged[f"_mean_{frame}"] = F.expr(f"{newest} + ({drift}) / {size}")
         merged[f"_squares_{frame}"] = F.expr(f"{' + '.join(squares)} - pow({drift}, 2) / {size}")
@@ -142,10 +144,33 @@ def along_positions(df: DataFrame, keys: Sequence[str], lookback: Lookback, chun
     return derived.where(F.col("_chunk") == quotient(position, chunk_rows)).drop("_chunk")
 
 
-def along_series(df: DataFrame, keys: Sequence[str], lookback: Lookback, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
-    """Apply a lookback within each series in time order. It counts rows, so the series may have gaps."""
-    numbered = with_series_position(df, keys).drop("series_rows")
-    return along_positions(numbered, keys, lookback, chunk_rows).drop("position")
+def along_series(
+    df: DataFrame,
+    keys: Sequence[str],
+    lookback: Lookback,
+    *,
+    numbered: bool = False,
+    max_series_rows: int = MAX_SERIES_ROWS,
+    chunk_rows: int = CHUNK_ROWS,
+) -> DataFrame:
+    """Apply a lookback within each series in time order. It counts rows, so the series may have gaps.
+
+    Rows with a null key or time are left out. ``numbered`` also adds the columns of ``with_series_position``.
+    A series of more than ``max_series_rows`` is cut into chunks.
+    """
+
+    def whole(rows: DataFrame) -> DataFrame:
+        series = Window.partitionBy("_series", *keys).orderBy("ts")
+        all_rows = series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        numbers = {"position": F.row_number().over(series).cast("long"), "series_rows": F.count("*").over(all_rows)}
+        return lookback.derive(gather_series(rows, keys).withColumns(numbers), series).drop("_series")
+
+    def in_chunks(rows: DataFrame) -> DataFrame:
+        return along_positions(with_series_position(rows, keys), keys, lookback, chunk_rows)
+
+    keyed = df.where(has_key([*keys, "ts"]))
+    derived = by_series_size(keyed, keys, F.count("*"), max_series_rows, whole, in_chunks)
+    return derived if numbered else derived.drop("position", "series_rows")
 
 
 def along_table(df: DataFrame, keys: Sequence[str], lookback: Lookback, chunk_rows: int = CHUNK_ROWS) -> DataFrame:

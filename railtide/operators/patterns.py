@@ -138,7 +138,7 @@ def top_stations(df: DataFrame, within: Sequence[str] = (), count: int = TOP_STA
     return _busiest(df, within, count, {})
 
 
-def station_heatmap(df: DataFrame, count: int = TOP_STATIONS) -> DataFrame:
-    """The busiest stations with their mean ridership in each hour, ``h00`` to ``h23``, in one pass."""
+def station_heatmap(df: DataFrame, within: Sequence[str] = (), count: int = TOP_STATIONS) -> DataFrame:
+    """The ``top_stations`` with their mean ridership in each hour, ``h00`` to ``h23``, in one pass."""
     by_hour = {f"h{hour:02d}": F.expr(f"avg(if(_hour = {hour}, ridership, NULL))") for hour in range(HOURS_PER_DAY)}
-    return _busiest(df.withColumn("_hour", F.hour("ts")), [], count, by_hour)
+    return _busiest(df.withColumn("_hour", F.hour("ts")), within, count, by_hour)

@@ -98,6 +98,13 @@ def is_complete() -> Column:
     return has_key(PROFILE_FEATURES)
 
 
+def incomplete_profiles(profiles: DataFrame) -> DataFrame:
+    """The stations whose profiles lack features, with the names of those in ``missing_features``."""
+    missing = F.concat_ws(",", *[F.when(F.col(name).isNull(), name) for name in PROFILE_FEATURES])
+    shown = ["station_id", *present(profiles, ["line"])]
+    return profiles.where(~is_complete()).select(*shown, missing.alias("missing_features"))
+
+
 @dataclass(frozen=True)
 class ProfileScale:
     """The mean and population deviation of each feature over a set of complete profiles."""

@@ -34,7 +34,7 @@ def grid_coverage(spans: DataFrame) -> DataFrame:
         F.max("last_ts").alias("last_ts"),
         F.count_distinct("line").alias("n_lines"),
     )
-    reach = spans.groupBy(F.col("first_ts").cast("date").alias("first")).agg(F.max("last_ts").cast("date").alias("last"))
+    reach = spans.groupBy(F.to_date("first_ts").alias("first")).agg(F.to_date(F.max("last_ts")).alias("last"))
     days = reach.select(F.explode(F.sequence("first", "last")).alias("day"))
     return _side_by_side(extent, days.agg(F.count_distinct("day").alias("n_days")))
 

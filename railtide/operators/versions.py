@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railtide.functions.numbers import finite
-from railtide.schemas import FORECAST_HOUR, LINE_HOUR, LINE_MEASURES, STATION_HOUR, STATION_VALUES, present
+from railtide.schemas import FORECAST_HOUR, LINE_HOUR, LINE_MEASURES, STATION_HOUR, STATION_MEASURES, present
 
 
 def has_key(keys: Sequence[str]) -> Column:
@@ -27,25 +27,27 @@ def latest_versions(df: DataFrame, keys: Sequence[str], version: str | Column, v
     keyed = df.where(has_key(keys))
     if not values:
         return keyed.select(*keys).distinct()
-    # Text values make Spark aggregate by sorting, which is much faster with the finest key in front.
-    latest = keyed.groupBy(*reversed(keys)).agg(*[F.max_by(value, version).alias(value) for value in values])
-    return latest.select(*keys, *values)
+    # Text makes Spark aggregate by sorting, which is fastest with the finest key in front and one packed value.
+    versions = keyed.groupBy(*reversed(keys))
+    if any(kind == "string" for name, kind in df.dtypes if name in values):
+        return versions.agg(F.max_by(F.struct(*values), version).alias("_latest")).select(*keys, "_latest.*")
+    return versions.agg(*[F.max_by(value, version).alias(value) for value in values]).select(*keys, *values)
 
 
-def with_finite_temperatures(df: DataFrame) -> DataFrame:
-    """Treat the NaN and infinite values that failing sensors send as missing."""
-    return df.withColumns({name: finite(F.col(name)) for name in present(df, ["temperature", "avg_temperature"])})
+def only_finite(df: DataFrame) -> DataFrame:
+    """Treat NaN and infinite values, such as failing sensors send, as missing."""
+    return df.withColumns({name: finite(F.col(name)) for name, kind in df.dtypes if kind in ("double", "float")})
 
 
-def current_readings(readings: DataFrame, version: str = "reading_id") -> DataFrame:
-    """The current reading of every station hour."""
-    return with_finite_temperatures(latest_versions(readings, STATION_HOUR, version, present(readings, STATION_VALUES)))
+def current_readings(readings: DataFrame, values: Sequence[str] = STATION_MEASURES) -> DataFrame:
+    """The current reading of every station hour, with those of ``values`` that the feed has."""
+    return only_finite(latest_versions(readings, STATION_HOUR, "reading_id", present(readings, values)))
 
 
 def current_reports(reports: DataFrame) -> DataFrame:
     """The current report of every line hour, with ridership as a double."""
     current = latest_versions(reports, LINE_HOUR, "report_id", present(reports, LINE_MEASURES))
-    return with_finite_temperatures(current).withColumn("ridership", F.col("ridership").cast("double"))
+    return only_finite(current).withColumn("ridership", F.col("ridership").cast("double"))
 
 
 def current_forecasts(forecasts: DataFrame) -> DataFrame:

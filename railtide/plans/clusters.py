@@ -69,6 +69,16 @@ def cluster_summary(spark: SparkSession, data_dir: str, output: str | None = Non
     return publish_statistics(summary, output or work_folder(spark, "cluster-summary"))
 
 
+def cluster_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of stations in each cluster, the empty ones included."""
+    return _fit(inputs.station_grid(spark, data_dir)).cluster_sizes()
+
+
+def unclustered_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stations that clustering has to leave out, with the features that their profiles lack."""
+    return profiles.incomplete_profiles(profiles.station_profiles(inputs.station_grid(spark, data_dir)))
+
+
 def cluster_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The average daily ridership curve of each station cluster."""
     return _fit(inputs.station_grid(spark, data_dir)).hourly_curves()

@@ -124,6 +124,11 @@ def whole_table_lag_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def whole_table_line_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The line feature table with lags running on across lines, so that only the table's first week is lost."""
+    return features.build_features(load_line_data(spark, table_path(data_dir, "line_hours")), across_series=True)
+
+
 def past_only_rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rolling statistics of the line feed that leave out the hour itself, and so are known in advance."""
     counts = inputs.reports(spark, data_dir).select(*LINE_HOUR, "ridership")

@@ -14,12 +14,14 @@ from railtide.models import Forecaster, NextHourForecaster, NotEnoughData, Seaso
 from railtide.models.boosted import FORECAST_FEATURES, TREES, rank_features
 from railtide.models.trainer import ModelTrainer
 from railtide.operators.evaluation import save_metrics
+from railtide.operators.features import future_hours
 from railtide.operators.holdout import TEST_DAYS, cutoff, label_split, latest_time, split_by_date
 from railtide.plans import inputs
 from railtide.plans.evaluation import publish_accuracy
 from railtide.plans.features import build_line_features, build_station_features, run_line_features
 from railtide.schemas import LINE_HOUR, LINE_KEYS
 from railtide.session import literal_rows, materialize, work_folder
+from railtide.sources.loaders import load_line_data
 from railtide.sources.tables import read_parquet, table_path, write_table
 
 log = logging.getLogger(__name__)
@@ -47,6 +49,11 @@ def run_model_comparison(
     return ranking
 
 
+def run_live_model_training(spark: SparkSession, source: str, model: str) -> None:
+    """Train the model for live scoring on all of the line data, and save it."""
+    NextHourForecaster.fit(load_line_data(spark, source), LINE_KEYS).save(spark, model)
+
+
 def run_scoring(spark: SparkSession, model: str, features: str, output: str) -> DataFrame:
     """Load a saved model and write a Parquet feature table with its predictions. Nothing is trained."""
     return write_table(Forecaster.load(spark, model).predict(read_parquet(spark, features, "feature table")), output)
@@ -64,6 +71,13 @@ def forecast_seasonal(spark: SparkSession, data_dir: str) -> DataFrame:
     return trainer.predictions["seasonal"]
 
 
+def forecast_next_month(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
+    """Each line's next ``days`` beyond its data, forecast by a seasonal model of its whole history."""
+    counts = inputs.line_counts(spark, data_dir)
+    future = future_hours(counts, LINE_KEYS, days).select(*LINE_HOUR, "step")
+    return SeasonalForecaster.fit(counts, LINE_KEYS).predict(future)
+
+
 def forecast_sequence(spark: SparkSession, data_dir: str, seq_length: int = HOURS_PER_WEEK) -> DataFrame:
     """Each holdout hour of a line, forecast from the values before it."""
     trainer = ModelTrainer(spark)

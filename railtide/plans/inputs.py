@@ -8,11 +8,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railtide.operators.evaluation import pair_forecasts
+from railtide.operators.evaluation import pair_feeds
 from railtide.operators.gaps import fill_gaps
 from railtide.operators.holdout import latest_grid_time
 from railtide.operators.lookback import Lookback
-from railtide.operators.versions import current_forecasts, current_readings, current_reports, with_finite_temperatures
+from railtide.operators.versions import current_readings, current_reports, only_finite
 from railtide.schemas import LINE_HOUR, STATION_HOUR, STATION_KEYS
 from railtide.session import materialize
 from railtide.sources.tables import read_table
@@ -31,7 +31,7 @@ def station_grid(
     lookback: Lookback | None = None,
 ) -> DataFrame:
     """Gap-free hourly ridership of every station. Other columns are read and filled only if they are named."""
-    feed = with_finite_temperatures(read_table(spark, data_dir, "station_hours"))
+    feed = only_finite(read_table(spark, data_dir, "station_hours"))
     numeric = list(dict.fromkeys(["ridership", *interpolate]))
     filled = fill_gaps(feed, STATION_KEYS, numeric, carry, version="reading_id", lookback=lookback)
     return filled.drop("is_added", "is_measured")
@@ -60,4 +60,4 @@ def line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each usable current forecast beside the count that was measured."""
-    return pair_forecasts(current_forecasts(read_table(spark, data_dir, "forecast_log")), readings(spark, data_dir))
+    return pair_feeds(read_table(spark, data_dir, "forecast_log"), read_table(spark, data_dir, "station_hours"))

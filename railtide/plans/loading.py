@@ -5,18 +5,20 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from railtide.operators import quality
 from railtide.operators.gaps import fill_gaps, measure_gaps
 from railtide.operators.holdout import TEST_DAYS, label_split
 from railtide.operators.patterns import get_line_names
 from railtide.operators.rollup import line_totals
-from railtide.operators.versions import current_readings, has_key, with_finite_temperatures
+from railtide.operators.versions import current_readings, has_key, only_finite
 from railtide.plans import inputs
 from railtide.schemas import LINE_KEYS, LINE_MEASURES, STATION_HOUR, STATION_KEYS, require_columns
 from railtide.session import work_folder
+from railtide.sources.archive import unpack_archive
 from railtide.sources.csv_files import write_csv
-from railtide.sources.deliveries import Deliveries, read_lines, unpack_archive
+from railtide.sources.deliveries import Deliveries, read_lines
 from railtide.sources.loaders import line_series, read_source, station_series
 from railtide.sources.tables import read_table, table_path, write_table
 
@@ -54,7 +56,7 @@ def run_file_load(spark: SparkSession, folder: str, output: str) -> DataFrame:
     """Load a folder of operators' CSV files into ``loaded``, setting what is unusable aside in ``quarantine``."""
     deliveries = Deliveries.from_lines(read_lines(spark, folder))
     _quarantine(deliveries, f"{output}/quarantine")
-    return _publish_series(deliveries.current_readings(), f"{output}/loaded")
+    return _publish_series(deliveries.as_feed(), f"{output}/loaded")
 
 
 def run_line_rollup(spark: SparkSession, source: str, output: str) -> DataFrame:
@@ -83,6 +85,12 @@ def validate_station_files(spark: SparkSession, data_dir: str, quarantine: str |
     return deliveries.file_report()
 
 
+def file_fault_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why records of the archived operator files are unusable: per reason, how many, and in how many files."""
+    bad = Deliveries.from_archive(read_table(spark, data_dir, "station_files")).bad_records()
+    return bad.groupBy("reason").agg(F.count("*").alias("n_records"), F.count_distinct("file_id").alias("n_files"))
+
+
 def load_line_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line feed, exported as CSV and loaded from there with date parts: the input of forecasting."""
     folder = work_folder(spark, "line-series")
@@ -99,7 +107,7 @@ def build_line_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_line_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line feed on a gap-free hourly grid, with the added hours marked."""
-    feed = with_finite_temperatures(read_table(spark, data_dir, "line_hours"))
+    feed = only_finite(read_table(spark, data_dir, "line_hours"))
     return fill_gaps(feed, LINE_KEYS, LINE_MEASURES, version="report_id").drop("is_measured")
 
 

@@ -14,7 +14,7 @@ from railtide.functions.clock import local_time
 from railtide.operators.gaps import fill_gaps
 from railtide.operators.holdout import cutoff, latest_time
 from railtide.operators.rollup import line_totals
-from railtide.operators.versions import current_readings, has_key, latest_versions, with_finite_temperatures
+from railtide.operators.versions import current_readings, has_key, latest_versions, only_finite
 from railtide.schemas import LINE_HOUR, REPORTED_FLAG_COLUMNS, STATION_HOUR, STATION_KEYS, STATION_VALUES
 from railtide.session import materialize, work_folder
 from railtide.sources.keyed_table import KeyedTable, distinct_days
@@ -50,7 +50,7 @@ class AuditedCounts:
         """Fill the table of readings from a raw feed, unless that has been done."""
         if not self.readings.exists():
             unaudited = {"outcome": F.lit("kept"), "recount_id": F.lit(None)}
-            self.readings.upsert(current_readings(feed).withColumns(unaudited))
+            self.readings.upsert(current_readings(feed, STATION_VALUES).withColumns(unaudited))
 
     def store_line_totals(self) -> None:
         """Fill the line table from the stored readings, unless that has been done."""
@@ -63,7 +63,7 @@ class AuditedCounts:
         ``outcome`` records which of the two happened. A recount no newer than the stored one is ignored.
         """
         latest = latest_versions(recounts, STATION_HOUR, "recount_id", ["recount_id", *STATION_VALUES])
-        audited = materialize(with_finite_temperatures(latest), "recounts")
+        audited = materialize(only_finite(latest), "recounts")
         stored = self.readings.read(distinct_days(audited), audited.select(*STATION_HOUR))
         known = stored.select(*STATION_HOUR, F.col("outcome").alias("was"), F.col("recount_id").alias("applied"))
         self.readings.upsert(

@@ -57,6 +57,16 @@ def line_dashboard(spark: SparkSession, data_dir: str, line: str = TRUNK_LINE) -
     return run_line_dashboard(spark, table_path(data_dir, "station_hours"), work_folder(spark, "dashboard"), line)
 
 
+def network_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard figures of the station data with the line filter off."""
+    return line_dashboard(spark, data_dir, patterns.ALL_LINES)
+
+
+def line_feed_dashboard(spark: SparkSession, data_dir: str, line: str = patterns.ALL_LINES) -> DataFrame:
+    """The dashboard figures with the line feed as data source."""
+    return run_line_dashboard(spark, table_path(data_dir, "line_hours"), work_folder(spark, "dashboard"), line)
+
+
 def seasonal_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """All seasonal patterns of the line feed, for every choice of the line filter at once."""
     return run_seasonal_dashboard(spark, table_path(data_dir, "line_hours"), work_folder(spark, "dashboard"))
@@ -111,6 +121,11 @@ def top_station_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     return patterns.station_heatmap(inputs.station_grid(spark, data_dir))
 
 
+def line_station_heatmaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The heatmap of the 20 busiest stations, for every choice of the line filter at once."""
+    return patterns.station_heatmap(inputs.station_grid(spark, data_dir), within=["line"])
+
+
 def hourly_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average station ridership by hour of the day."""
     return patterns.hourly_pattern(inputs.station_grid(spark, data_dir))

@@ -12,10 +12,22 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+DEFAULT_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every column expression doubles the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs of many stages, and streams above all, compile more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM does not compile longer methods, so beyond this Spark is faster without fusing the operators.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # No window of this library holds more rows of a series, so none needs the slower spilling buffer.
+    "spark.sql.windowExec.buffer.in.memory.threshold": "40000",
+}
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, the one that spark-submit names is used."""
-    builder = SparkSession.builder.appName("railtide").config(map={"spark.ui.enabled": "false", **(settings or {})})
+    builder = SparkSession.builder.appName("railtide").config(map={**DEFAULT_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

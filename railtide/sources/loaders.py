@@ -9,7 +9,7 @@ from pyspark.sql.types import NumericType
 from railtide.operators.features import add_date_parts
 from railtide.operators.gaps import fill_gaps
 from railtide.operators.lookback import Lookback
-from railtide.operators.versions import current_reports, with_finite_temperatures
+from railtide.operators.versions import current_reports, only_finite
 from railtide.schemas import REPORTED_FLAGS, STATION_KEYS, present, require_columns
 from railtide.sources.csv_files import read_csv
 from railtide.sources.tables import read_parquet
@@ -38,7 +38,7 @@ def station_series(readings: DataFrame, lookback: Lookback | None = None, mark_a
     keys = present(readings, STATION_KEYS)
     values = [field for field in readings.schema if field.name not in (*keys, "ts", "reading_id", "received_at")]
     filled = fill_gaps(
-        with_finite_temperatures(readings),
+        only_finite(readings),
         keys,
         interpolate=[field.name for field in values if isinstance(field.dataType, NumericType)],
         carry=[field.name for field in values if not isinstance(field.dataType, NumericType)],
@@ -52,7 +52,7 @@ def station_series(readings: DataFrame, lookback: Lookback | None = None, mark_a
 def line_series(reports: DataFrame) -> DataFrame:
     """Give line totals their date parts; gaps stay. If there is a ``report_id``, the highest is current."""
     require_columns(reports, REQUIRED_COLUMNS, "the line data")
-    current = current_reports(reports) if "report_id" in reports.columns else with_finite_temperatures(reports)
+    current = current_reports(reports) if "report_id" in reports.columns else only_finite(reports)
     flags = {name: F.col(name).cast("int") for name in present(current, REPORTED_FLAGS)}
     return add_date_parts(current.withColumns(flags), ["hour", "day_of_week", "month"])
 
