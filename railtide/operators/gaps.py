@@ -21,6 +21,7 @@ from railtide.functions.numbers import quotient
 from railtide.operators.lookback import CHUNK_ROWS, Lookback, chunks_reading
 from railtide.operators.skew import MAX_SERIES_ROWS, by_series_size, gather_series
 from railtide.operators.versions import has_key, latest_versions
+from railtide.session import spread
 
 _OUTSIDE = ("earlier_at", "earlier", "later_at", "later")
 
@@ -69,12 +70,8 @@ class _Blocks:
     def place(self, rows: DataFrame) -> DataFrame:
         """Send each row to the blocks that read it; ``_at`` is its hour number."""
         ts = F.col("ts")
-        return (
-            rows.withColumns({"_at": hour_number(ts), "_offset": past_the_hour(ts)})
-            .withColumn("_block", chunks_reading(F.col("_at"), self.size, self.overlap))
-            .drop("ts")
-            .repartition(*self.id)
-        )
+        timed = rows.withColumns({"_at": hour_number(ts), "_offset": past_the_hour(ts)}).drop("ts")
+        return spread(timed.withColumn("_block", chunks_reading(F.col("_at"), self.size, self.overlap)), *self.id)
 
     def of_grids(self, spans: DataFrame) -> DataFrame:
         """One row per block that a grid passes through, with the hours ``_from`` and ``_to`` that it covers."""
@@ -134,18 +131,24 @@ class _Filler:
         """Each series is a single block, outside which nothing is known."""
         series = Window.partitionBy("_series", *self.keys)
         in_order = series.orderBy("ts", *([self.version] if self.version else []))
-        is_used = F.col("_offset") == F.first("_offset").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
-        if self.version:
-            is_used &= ~F.lead("ts").over(in_order).eqNullSafe(F.col("ts"))
+        all_rows = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        is_superseded = F.col("_next_ts").eqNullSafe(F.col("ts")) if self.version else F.lit(False)
         used = (
             gather_series(rows, self.keys)
             .withColumns({"_at": hour_number(F.col("ts")), "_offset": past_the_hour(F.col("ts"))})
-            .withColumn("_is_used", is_used)
-            .where("_is_used")
+            .select(
+                "*",
+                F.lead("ts").over(in_order).alias("_next_ts"),
+                F.min_by("_offset", "ts").over(all_rows).alias("_grid_offset"),
+                F.max("ts").over(all_rows).alias("_last_ts"),
+            )
+            .where((F.col("_offset") == F.col("_grid_offset")) & ~is_superseded)
+        )
+        known = self._with_neighbours(used, series.orderBy("ts")).withColumn(
+            "_to", F.when(F.col("_next").isNull(), hour_number(F.col("_last_ts") - F.col("_offset")))
         )
         outside = [f"NULL AS `_{side}_{name}`" for side in _OUTSIDE for name in self.columns]
-        known = self._with_neighbours(used, series.orderBy("ts"))
-        return self._emit(known.selectExpr("*", "_at AS _from", "_at AS _to", *outside), ["_series"]).drop("_series")
+        return self._emit(known.selectExpr("*", "_at AS _from", *outside), ["_series"]).drop("_series")
 
     def in_blocks(self, rows: DataFrame) -> DataFrame:
         """Each block is filled on its own, together with the overlap that its lookback reads."""

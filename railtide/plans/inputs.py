@@ -12,6 +12,7 @@ from railtide.operators.evaluation import pair_feeds
 from railtide.operators.gaps import fill_gaps
 from railtide.operators.holdout import latest_grid_time
 from railtide.operators.lookback import Lookback
+from railtide.operators.patterns import filter_line
 from railtide.operators.versions import current_readings, current_reports, only_finite
 from railtide.schemas import LINE_HOUR, STATION_HOUR, STATION_KEYS
 from railtide.session import materialize
@@ -58,6 +59,7 @@ def line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(counted, "line-counts")
 
 
-def forecast_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each usable current forecast beside the count that was measured."""
-    return pair_feeds(read_table(spark, data_dir, "forecast_log"), read_table(spark, data_dir, "station_hours"))
+def forecast_pairs(spark: SparkSession, data_dir: str, line: str | None = None) -> DataFrame:
+    """Each usable current forecast beside the count that was measured, optionally of one line."""
+    log, feed = (filter_line(read_table(spark, data_dir, name), line) for name in ("forecast_log", "station_hours"))
+    return pair_feeds(log, feed)

@@ -43,3 +43,23 @@ def awkward_dir(spark, tmp_path_factory) -> str:
 def empty_dir(spark, tmp_path_factory) -> str:
     """A data folder whose tables have no rows."""
     return write_tables(str(tmp_path_factory.mktemp("empty")), {})
+
+
+@pytest.fixture
+def settings(spark):
+    """Change session settings for one test."""
+    earlier = {}
+
+    def change(name: str, value: str) -> None:
+        earlier.setdefault(name, spark.conf.get(name))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in earlier.items():
+        spark.conf.set(name, value)
+
+
+@pytest.fixture
+def without_coalescing(settings):
+    """Keep tiny data in several partitions, as large data would be."""
+    settings("spark.sql.adaptive.coalescePartitions.enabled", "false")

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import glob
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timedelta
+from itertools import count
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
@@ -16,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from railtide.sources import filesystem
+
 MONDAY = datetime(2024, 1, 1)
 
 
@@ -80,3 +85,21 @@ def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tab
             np.testing.assert_allclose(left.to_numpy(), right.to_numpy(), rtol=1e-9, atol=1e-9, err_msg=name)
         else:
             assert left.equals(right), f"values differ in {name}"
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stop_before_commit(number: int) -> Iterator[None]:
+    """Let the given upsert, counted from 1 over all tables, write its files and then die before committing."""
+    upserts, commit = count(1), filesystem.write_text
+
+    def commit_or_die(*arguments) -> None:
+        if next(upserts) == number:
+            raise Stopped("stopped on purpose")
+        commit(*arguments)
+
+    with patch.object(filesystem, "write_text", commit_or_die):
+        yield
