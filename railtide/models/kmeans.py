@@ -10,7 +10,6 @@ Points are rows of (id, point), the point an array of doubles. Only sums per clu
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
@@ -20,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railtide.functions.numbers import doubles
-from railtide.session import ship_with_tasks
+from railtide.session import caching, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -147,20 +146,12 @@ def _seed_centres(points: DataFrame, k: int, starts: int, seed: int) -> np.ndarr
     return np.array(chosen)
 
 
-@contextmanager
-def _cached(df: DataFrame) -> Iterator[DataFrame]:
-    try:
-        yield df.persist()
-    finally:
-        df.unpersist()
-
-
 def cluster_from(
     points: DataFrame, centres: Sequence[Sequence[float]], max_iterations: int = MAX_ITERATIONS
 ) -> Clustering:
     """Run k-means from the given centres until no assignment changes."""
-    with _cached(points.select("point")) as cached:
-        return _converge(cached, [np.array(centres, dtype=float)], UNCHANGED, max_iterations)[0]
+    with caching() as cache:
+        return _converge(cache(points.select("point")), [np.array(centres, dtype=float)], UNCHANGED, max_iterations)[0]
 
 
 def best_clusterings(
@@ -169,7 +160,8 @@ def best_clusterings(
     """For each k, the start with the fewest empty clusters and then the least within-cluster sum of squares."""
     if not ks:
         return {}
-    with _cached(points.select("id", "point")) as cached:
+    with caching() as cache:
+        cached = cache(points.select("id", "point"))
         seeds = _seed_centres(cached, max(ks), starts, seed)
         fits = _converge(cached, [centres[:k] for k in ks for centres in seeds], SETTLED, MAX_ITERATIONS)
     return {

@@ -20,7 +20,7 @@ from railtide.operators.statistics import approximate_quantiles, rounded
 from railtide.operators.versions import current_forecasts, current_readings
 from railtide.schemas import STATION_HOUR, STATION_KEYS, present
 from railtide.session import materialize
-from railtide.sources.filesystem import write_text
+from railtide.sources.filesystem import require_replaceable, write_text
 
 HISTOGRAM_BINS = 50
 ERROR_BANDS = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
@@ -158,6 +158,7 @@ def save_metrics(metrics: DataFrame | Mapping | Sequence, path: str) -> None:
     A DataFrame is rounded to one decimal and becomes a folder of JSON lines; a dict or list becomes one file.
     """
     if isinstance(metrics, DataFrame):
+        require_replaceable(metrics.sparkSession, path)
         rounded(metrics).write.json(path, mode="overwrite", ignoreNullFields=False)
     else:
         write_text(SparkSession.active(), path, json.dumps(metrics, indent=2, default=str))

@@ -16,7 +16,7 @@ from railtide.operators.versions import has_key
 from railtide.schemas import STATION_HOUR, STATION_KEYS
 from railtide.session import materialize
 
-# 2 ** 14 registers give the distinct-count sketches a standard error below one percent.
+# A sketch keeps the 2 ** 14 smallest hashes: its standard error is below one percent, and row order cannot change it.
 _SKETCH_BITS = 14
 
 
@@ -67,7 +67,7 @@ def loaded_summary(loaded: DataFrame) -> DataFrame:
 
 
 def _about_distinct(*columns: str) -> Column:
-    return F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*columns), _SKETCH_BITS))
+    return F.theta_sketch_estimate(F.theta_sketch_agg(F.xxhash64(*columns), _SKETCH_BITS))
 
 
 def monthly_coverage(readings: DataFrame) -> DataFrame:

@@ -6,7 +6,8 @@ import json
 import sys
 import tempfile
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.windowExec.buffer.in.memory.threshold": "40000",
 }
 
+Cache = Callable[[DataFrame], DataFrame]
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, the one that spark-submit names is used."""
@@ -63,6 +66,27 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def caching() -> Iterator[Cache]:
+    """Give a function that computes a DataFrame now and caches it until the block ends.
+
+    This is for data that is reused only within one step, such as a streaming batch, and leaves no files behind.
+    """
+    held: list[DataFrame] = []
+
+    def cache(df: DataFrame) -> DataFrame:
+        # Spark does not merge the small partitions of a cached plan by itself.
+        held.append(df.coalesce(df.sparkSession.sparkContext.defaultParallelism).persist())
+        held[-1].count()
+        return held[-1]
+
+    try:
+        yield cache
+    finally:
+        for df in reversed(held):
+            df.unpersist()
+
+
 def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Distribute rows that are about to multiply. Left alone, Spark would size the tasks by their few bytes."""
     spark = df.sparkSession

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from railtide.schemas import LINE_MEASURES, STATION_MEASURES
-from railtide.sources.filesystem import require_path
+from railtide.sources.filesystem import require_path, require_replaceable
 
 # Declared types by column name; any other column is text.
 COLUMN_TYPES = {
@@ -43,6 +43,7 @@ def read_published_csv(spark: SparkSession, path: str, columns: Sequence[str] |
 
 def write_csv(df: DataFrame, path: str, rows_per_file: int = 2_000_000) -> DataFrame:
     """Publish ``df`` as CSV files with a header in place of earlier output, and return them read back."""
+    require_replaceable(df.sparkSession, path)
     as_text = {name: F.col(name).cast("string") for name, kind in df.dtypes if kind == "timestamp_ntz"}
     records = df.withColumns(as_text).withColumnRenamed("ts", "timestamp")
     records.write.options(**_DIALECT, lineSep="\n", maxRecordsPerFile=rows_per_file).csv(path, "overwrite")

@@ -10,6 +10,11 @@ def _resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def _glob(spark: SparkSession, pattern: str):
+    filesystem, location = _resolve(spark, pattern)
+    return filesystem.globStatus(location) or []
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with the scheme of its file system."""
     filesystem, location = _resolve(spark, path)
@@ -29,6 +34,16 @@ def require_path(spark: SparkSession, path: str, what: str) -> str:
     return path
 
 
+def require_replaceable(spark: SparkSession, path: str) -> str:
+    """Return ``path`` if it is free or holds only Spark output, so that a mistyped output path destroys nothing."""
+    filesystem, location = _resolve(spark, path)
+    if filesystem.exists(location):
+        everything, output = (len(_glob(spark, f"{path}/{names}")) for names in ("*", "{part-*,_*,.*,[!_.]*=*}"))
+        if filesystem.getFileStatus(location).isFile() or output < everything:
+            raise ValueError(f"{path} holds something other than earlier output; choose another output path")
+    return path
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark job finished writing ``folder``."""
     return exists(spark, f"{folder}/_SUCCESS")
@@ -36,8 +51,7 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
 
 def find(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
-    filesystem, location = _resolve(spark, pattern)
-    return [status.getPath().toString() for status in filesystem.globStatus(location) or []]
+    return [status.getPath().toString() for status in _glob(spark, pattern)]
 
 
 def size_of(spark: SparkSession, path: str) -> int:

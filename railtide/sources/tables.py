@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from railtide.sources.filesystem import require_path
+from railtide.sources.filesystem import require_path, require_replaceable
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -15,8 +15,13 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_parquet(spark: SparkSession, path: str, what: str = "table") -> DataFrame:
-    """Read a Parquet file or folder; if it is missing, say that ``what`` was not found."""
-    return spark.read.parquet(require_path(spark, path, what))
+    """Read a Parquet file or folder; if it is missing, say that ``what`` was not found.
+
+    Times that are stored as instants become local times of the session's zone.
+    """
+    table = spark.read.parquet(require_path(spark, path, what))
+    instants = [name for name, kind in table.dtypes if kind == "timestamp"]
+    return table.withColumns({name: table[name].cast("timestamp_ntz") for name in instants}) if instants else table
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -26,5 +31,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Publish ``df`` as Parquet in place of earlier output, and return the written table."""
+    require_replaceable(df.sparkSession, path)
     df.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", list(partition_by))
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)

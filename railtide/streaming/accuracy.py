@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from railtide.operators.evaluation import pair_forecasts, score
 from railtide.operators.versions import has_key
 from railtide.schemas import FORECAST_HOUR, FORECAST_LOG, STATION_COUNTS, STATION_HOUR
-from railtide.session import materialize
+from railtide.session import Cache
 from railtide.sources.keyed_table import distinct_days
 from railtide.streaming.base import FORECAST_FEED, STATION_FEED, LiveJob
 
@@ -29,12 +29,12 @@ class AccuracyMonitor(LiveJob):
             time="day",
         )
 
-    def apply(self, batch: DataFrame) -> None:
+    def _update(self, batch: DataFrame, cache: Cache) -> None:
         self.forecasts.upsert(batch.where(F.col("forecast_id").isNotNull()))
         self.readings.upsert(batch.where(F.col("reading_id").isNotNull()))
 
         day = F.col("ts").cast("date").alias("day")
-        touched = materialize(batch.where(has_key(STATION_HOUR)).select("line", day).distinct(), "touched")
+        touched = cache(batch.where(has_key(STATION_HOUR)).select("line", day).distinct())
         days = distinct_days(touched, "day")
         pairs = pair_forecasts(self.forecasts.read(days, touched), self.readings.read(days, touched))
         self.metrics.replace(self.metrics.read(days, touched), score(pairs.select("*", day), self.metrics.keys))

@@ -8,7 +8,7 @@ weeks are loaded and computed again.
 from __future__ import annotations
 
 from abc import abstractmethod
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,27 +21,26 @@ from railtide.operators.lookback import Lookback, along_positions
 from railtide.operators.ordering import with_position_from
 from railtide.operators.versions import has_key
 from railtide.schemas import LINE_HOUR, LINE_KEYS
-from railtide.session import materialize
-from railtide.sources.keyed_table import KeyedTable, distinct_days
+from railtide.session import Cache
+from railtide.sources.keyed_table import distinct_days
 from railtide.streaming.base import LINE_FEED, LiveJob
 
 _LINE_WEEK = ["line", "week"]
 _LINE_COUNTS = "line string, ts timestamp_ntz, ridership double"
 
 
-def _rows_of_weeks(table: KeyedTable, weeks: DataFrame) -> DataFrame:
-    days = weeks.select("line", F.explode(F.sequence("week", F.date_add("week", 6))).alias("day"))
-    return table.read(distinct_days(days, "day"), days).withColumn("week", week_start(F.col("ts")))
+def _days_of(weeks: DataFrame) -> DataFrame:
+    return weeks.select("line", F.explode(F.sequence("week", F.date_add("week", 6))).alias("day"))
 
 
-def _weeks_in_reach(weeks: DataFrame, reach: int) -> DataFrame:
-    """Of a line's weeks, the ``revised`` ones, within ``reach`` rows after a touched one, and those they read."""
+def _weeks_in_reach(weeks: DataFrame, reach: int, is_wanted: Column) -> DataFrame:
+    """Of a line's weeks, the wanted ones within ``reach`` rows of a touched one (``revised``), and those they read."""
     forwards = Window.partitionBy("line").orderBy("week")
     backwards = Window.partitionBy("line").orderBy(F.desc("week"))
     start, end = F.col("preceding"), F.col("preceding") + F.col("n_rows")
     return (
         weeks.withColumn("preceding", F.sum("n_rows").over(forwards) - F.col("n_rows"))
-        .withColumn("revised", start < F.max(F.when(F.col("touched"), end)).over(forwards) + reach)
+        .withColumn("revised", is_wanted & (start < F.max(F.when(F.col("touched"), end)).over(forwards) + reach))
         .withColumn("read", end > F.min(F.when(F.col("revised"), start)).over(backwards) - reach)
         .where("read")
         .select(*_LINE_WEEK, "preceding", "revised")
@@ -49,18 +48,18 @@ def _weeks_in_reach(weeks: DataFrame, reach: int) -> DataFrame:
 
 
 class _LookbackJob(LiveJob):
-    """Keeps ``output`` equal to ``_finish`` of the lookback over the current line reports."""
+    """Keeps ``output`` equal to ``_finish`` of the lookback over the current line reports, for times ``after``."""
 
     feeds = (LINE_FEED,)
 
-    def __init__(self, spark: SparkSession, folder: str, lookback: Lookback, derived_columns: str):
+    def __init__(self, spark: SparkSession, folder: str, lookback: Lookback, derived: str, after: datetime | None):
         super().__init__(spark, folder)
-        self.lookback = lookback
+        self.lookback, self.after = lookback, after or datetime.min
         self.reports = self._table(
             "reports", f"{_LINE_COUNTS}, report_id bigint", LINE_HOUR, version=["report_id"], time="ts"
         )
         self.weeks = self._table("weeks", "line string, week date, n_rows bigint", _LINE_WEEK)
-        self.output = self._table("output", f"{_LINE_COUNTS}, {derived_columns}", LINE_HOUR, time="ts")
+        self.output = self._table("output", f"{_LINE_COUNTS}, {derived}", LINE_HOUR, time="ts")
 
     @abstractmethod
     def _counts(self) -> Column:
@@ -70,29 +69,34 @@ class _LookbackJob(LiveJob):
     def _finish(self, rows: DataFrame) -> DataFrame:
         """The output rows, given series rows with their lookback columns."""
 
-    def apply(self, batch: DataFrame) -> None:
+    def _update(self, batch: DataFrame, cache: Cache) -> None:
         self.reports.upsert(batch)
         arrived = batch.where(has_key(LINE_HOUR)).select("line", week_start(F.col("ts")).alias("week")).distinct()
-        touched = materialize(arrived.withColumn("touched", F.lit(True)), "touched")
-        recounted = _rows_of_weeks(self.reports, touched).groupBy(*_LINE_WEEK)
+        touched = cache(arrived.withColumn("touched", F.lit(True)))
+        recounted = self._reports_of(touched, distinct_days(_days_of(touched), "day")).groupBy(*_LINE_WEEK)
         self.weeks.upsert(recounted.agg(F.count_if(self._counts()).alias("n_rows")))
 
         weeks = self.weeks.read(among=touched.select("line").distinct()).join(touched, _LINE_WEEK, "left")
-        needed = materialize(_weeks_in_reach(weeks, self.lookback.rows), "weeks")
-        rows = with_position_from(_rows_of_weeks(self.reports, needed).where(self._counts()), needed, _LINE_WEEK)
-        revised = along_positions(rows, LINE_KEYS, self.lookback).where("revised")
-        self.output.replace(_rows_of_weeks(self.output, needed.where("revised")), self._finish(revised))
+        after = local_time(self.after)
+        needed = cache(_weeks_in_reach(weeks, self.lookback.rows, F.col("week") >= week_start(after)))
+        days = distinct_days(_days_of(needed), "day")
+        rows = with_position_from(self._reports_of(needed, days).where(self._counts()), needed, _LINE_WEEK)
+        revised = along_positions(rows, LINE_KEYS, self.lookback).where(F.col("revised") & (F.col("ts") > after))
+        self.output.replace(self.output.read(days, _days_of(needed.where("revised"))), self._finish(revised))
+
+    def _reports_of(self, weeks: DataFrame, days: list[date]) -> DataFrame:
+        return self.reports.read(days, _days_of(weeks)).withColumn("week", week_start(F.col("ts")))
 
     def result(self) -> DataFrame:
         return self.output.read()
 
 
 class LiveFeatures(_LookbackJob):
-    """Lag and rolling features of every line hour."""
+    """Lag and rolling features of every line hour, or of those later than ``after``."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, after: datetime | None = None):
         columns = ", ".join(f"{name} double" for name in history_feature_names())
-        super().__init__(spark, folder, history_features(), columns)
+        super().__init__(spark, folder, history_features(), columns, after)
 
     def _counts(self) -> Column:
         return F.lit(True)
@@ -105,8 +109,8 @@ class LiveScoring(_LookbackJob):
     """The prediction of a saved ``NextHourForecaster`` for every counted line hour, or those later than ``after``."""
 
     def __init__(self, spark: SparkSession, folder: str, model: str, after: datetime | None = None):
-        super().__init__(spark, folder, RECENT_PAST, "predicted double")
-        self.model, self.after = Forecaster.load(spark, model), after
+        super().__init__(spark, folder, RECENT_PAST, "predicted double", after)
+        self.model = Forecaster.load(spark, model)
         if not isinstance(self.model, NextHourForecaster):
             raise ValueError(f"live scoring needs a next_hour model, but {model} holds a {self.model.name} model")
 
@@ -114,4 +118,4 @@ class LiveScoring(_LookbackJob):
         return F.col("ridership").isNotNull()
 
     def _finish(self, rows: DataFrame) -> DataFrame:
-        return self.model.score(rows.where(F.col("ts") > local_time(self.after)) if self.after else rows)
+        return self.model.score(rows)

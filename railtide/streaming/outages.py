@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from railtide.functions.clock import hour_number, hours, month_start, whole_hours
+from railtide.functions.clock import hour_number, hours, local_time, month_start, whole_hours
 from railtide.operators.versions import has_key
 from railtide.schemas import STATION_HOUR, STATION_KEYS
-from railtide.session import materialize
+from railtide.session import Cache
 from railtide.streaming.base import STATION_FEED, LiveJob
 
+# The ``next_seen`` of a series' latest stretch; as a part of the key, it cannot be null.
+_NOT_YET = datetime.max
+
 
 def _join_stretches(stretches: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Merge the stretches (first_seen, last_seen) of a group that overlap or lie at most an hour apart."""
@@ -49,17 +53,21 @@ class OutageTracker(LiveJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        times = "last_seen timestamp_ntz, first_seen timestamp_ntz, next_seen timestamp_ntz"
-        self.gaps = self._table("gaps", f"line string, station_id string, {times}", [*STATION_KEYS, "last_seen"])
+        times = "next_seen timestamp_ntz, first_seen timestamp_ntz, last_seen timestamp_ntz"
+        keys = [*STATION_KEYS, "next_seen"]
+        self.gaps = self._table("gaps", f"line string, station_id string, {times}", keys, time="next_seen")
 
-    def apply(self, batch: DataFrame) -> None:
-        arrived = materialize(unbroken_stretches(batch), "stretches")
-        known = self.gaps.read(among=arrived.select(*STATION_KEYS).distinct())
+    def _update(self, batch: DataFrame, cache: Cache) -> None:
+        arrived = cache(unbroken_stretches(batch))
+        touched = arrived.groupBy(*STATION_KEYS).agg(F.min("first_seen").alias("earliest"))
+        first_day = arrived.agg(F.min("first_seen").cast("date")).first()[0]
+        # A gap that ended before a series' earliest new reading cannot change, so it is not even read.
+        known = self.gaps.read(among=touched, where=F.col("next_seen") >= F.col("earliest"), since=first_day)
         joined = _join_stretches(arrived.unionByName(known.drop("next_seen")), STATION_KEYS)
         resumed = F.lead("first_seen").over(Window.partitionBy(*STATION_KEYS).orderBy("first_seen"))
-        self.gaps.replace(known, joined.withColumn("next_seen", resumed))
+        self.gaps.replace(known, joined.withColumn("next_seen", F.coalesce(resumed, local_time(_NOT_YET))))
 
     def result(self) -> DataFrame:
         just_short = F.col("next_seen") - F.col("last_seen") - F.expr("INTERVAL 1 MICROSECOND")
-        ended = self.gaps.read().where(F.col("next_seen").isNotNull())
+        ended = self.gaps.read().where(F.col("next_seen") < local_time(_NOT_YET))
         return ended.select(*STATION_KEYS, "last_seen", "next_seen", whole_hours(just_short).alias("missing_hours"))

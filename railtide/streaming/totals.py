@@ -10,7 +10,7 @@ from railtide.functions.numbers import total
 from railtide.operators.rollup import line_totals
 from railtide.operators.versions import has_key
 from railtide.schemas import LINE_HOUR, STATION_COUNTS, STATION_HOUR, STATION_HOURS
-from railtide.session import materialize
+from railtide.session import Cache
 from railtide.sources.keyed_table import distinct_days
 from railtide.streaming.base import STATION_FEED, LiveJob
 
@@ -35,9 +35,9 @@ class HourlyLineTotals(LiveJob):
             time="ts",
         )
 
-    def apply(self, batch: DataFrame) -> None:
+    def _update(self, batch: DataFrame, cache: Cache) -> None:
         self.readings.upsert(batch)
-        touched = materialize(batch.where(has_key(STATION_HOUR)).select(*LINE_HOUR).distinct(), "touched")
+        touched = cache(batch.where(has_key(STATION_HOUR)).select(*LINE_HOUR).distinct())
         self.totals.upsert(line_totals(self.readings.read(distinct_days(touched), touched)))
 
     def result(self) -> DataFrame:
@@ -63,14 +63,14 @@ class DailyLineTotals(LiveJob):
             time="day",
         )
 
-    def apply(self, batch: DataFrame) -> None:
+    def _update(self, batch: DataFrame, cache: Cache) -> None:
         day = F.col("ts").cast("date")
         keyed = batch.where(has_key(STATION_HOUR))
         is_late = F.col("received_at") > day.cast("timestamp_ntz") + hours(CLOSING_HOURS)
         self.readings.upsert(keyed.where(~is_late))
         self.late.upsert(keyed.where(is_late).distinct())
 
-        touched = materialize(keyed.select("line", day.alias("day")).distinct(), "touched")
+        touched = cache(keyed.select("line", day.alias("day")).distinct())
         days = distinct_days(touched, "day")
         counted = self.readings.read(days, touched).select(*LINE_HOUR, "ridership", F.lit(False).alias("late"))
         set_aside = self.late.read(days, touched).select(*LINE_HOUR, F.lit(True).alias("late"))

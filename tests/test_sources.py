@@ -8,11 +8,12 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from railtide import load_line_data, load_ridership_data
+from railtide.operators.evaluation import save_metrics
 from railtide.plans import loading
 from railtide.sources.archive import unpack_archive
 from railtide.sources.csv_files import write_csv
 from railtide.sources.deliveries import Deliveries, read_lines
-from railtide.sources.tables import read_table
+from railtide.sources.tables import read_table, write_table
 from tests.awkward_data import ODD_NAMES
 from tests.helpers import assert_same_table, at, frame, tuples
 
@@ -26,6 +27,15 @@ def test_csv_round_trip_changes_nothing(spark, tmp_path):
     assert write_csv(table.limit(1), str(tmp_path / "new" / "folder")).count() == 1
 
 
+@pytest.mark.parametrize("write", [write_csv, write_table, save_metrics])
+def test_only_earlier_output_is_ever_replaced(spark, tmp_path, write):
+    (tmp_path / "notes.txt").write_text("keep me")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(ValueError, match="other than earlier output"):
+            write(frame(spark, [(1,)], "n int"), str(path))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def test_a_plain_csv_file_loads_in_any_column_order_with_its_extra_columns(spark, tmp_path):
     path = tmp_path / "ridership.csv"
     path.write_text("ridership,note,timestamp,line\n10,x,2023-01-01 00:00:00,A\n30,,2023-01-01 02:00:00,A\n")
@@ -35,6 +45,12 @@ def test_a_plain_csv_file_loads_in_any_column_order_with_its_extra_columns(spark
     assert tuples(load_line_data(spark, str(path)), "hour", "ridership") == [(0, 10.0), (2, 30.0)]
 
 
+def test_instants_load_as_local_times_of_the_session(spark, tmp_path):
+    path = f"{tmp_path}/lines.parquet"
+    spark.sql("SELECT TIMESTAMP '2024-01-01 07:00:00' AS timestamp, 'A' AS line, 1 AS ridership").write.parquet(path)
+    assert tuples(load_line_data(spark, path), "ts", "hour") == [(at(7), 7)]
+
+
 @pytest.mark.parametrize("load", [load_ridership_data, load_line_data, read_lines])
 @pytest.mark.parametrize("name", ["nowhere", "nowhere.parquet"])
 def test_a_missing_path_is_named(spark, tmp_path, load, name):
@@ -72,7 +88,8 @@ def test_unpacked_files_get_the_same_verdicts_as_the_archive(spark, awkward_dir,
     archive = read_table(spark, awkward_dir, "station_files")
     unpack_archive(archive, folder)
     unpacked = Deliveries.from_lines(read_lines(spark, folder)).file_report()
-    assert_same_table(unpacked.drop("file_name"), Deliveries.from_archive(archive).file_report().drop("file_name"))
+    archived = Deliveries.from_archive(archive, split_lines=3).file_report()
+    assert_same_table(unpacked.drop("file_name"), archived.drop("file_name"))
 
 
 def test_a_file_split_among_tasks_keeps_its_header_and_its_order(spark, settings, tmp_path):
