@@ -6,6 +6,16 @@ sort, in which versions are resolved, neighbours are found and each row is follo
 An oversized series is first reduced to one row per time and then cut into blocks of a fixed number of hours.
 A side table with one row per block tells each block the nearest known values outside it. Blocks are also
 keyed by the minutes past the hour, so stray rows, however many, land in blocks that no grid asks for.
+
+Both plans work with these helper columns, in which hours are running hour numbers:
+
+    _at, _offset            a row's hour, and its time past that hour
+    _previous, _next        the hours of the neighbouring rows in the block
+    _from, _to              the first and last grid hour of the block
+    _hour                   the grid hour that is being filled
+    _at_X                   the row's hour if it knows column X
+    _before_X, _after_X     the nearest known values of X in the block; _before_at_X and so on are their hours
+    _earlier_X, _later_X    the same outside the block
 """
 
 from __future__ import annotations
@@ -36,7 +46,7 @@ _HOURS_OF_ROW = """
 
 
 def series_spans(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per series, the first and last time of its hourly grid and ``n_grid``, the number of grid times.
+    """Per series, the ``first_ts`` and ``last_ts`` of its hourly grid.
 
     Repeats and corrections do not change these, so they can be taken straight from a raw feed.
     """
@@ -44,7 +54,7 @@ def series_spans(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return (
         df.where(has_key([*keys, "ts"]))
         .groupBy(*keys)
-        .agg(F.min("ts").alias("first_ts"), (F.min("ts") + hours(steps)).alias("last_ts"), (steps + 1).alias("n_grid"))
+        .agg(F.min("ts").alias("first_ts"), (F.min("ts") + hours(steps)).alias("last_ts"))
     )
 
 
@@ -64,11 +74,8 @@ class _Blocks:
     def start(self) -> Column:
         return F.col("_block") * self.size
 
-    def in_order(self, hour: str) -> WindowSpec:
-        return Window.partitionBy(*self.id).orderBy(hour)
-
     def place(self, rows: DataFrame) -> DataFrame:
-        """Send each row to the blocks that read it; ``_at`` is its hour number."""
+        """Send each row to the blocks that read it."""
         ts = F.col("ts")
         timed = rows.withColumns({"_at": hour_number(ts), "_offset": past_the_hour(ts)}).drop("ts")
         return spread(timed.withColumn("_block", chunks_reading(F.col("_at"), self.size, self.overlap)), *self.id)
@@ -156,8 +163,8 @@ class _Filler:
         current = latest_versions(rows, [*self.keys, "ts"], self.version, self.columns) if self.version else rows
         placed = blocks.place(current)
         grids = self._with_known_outside(blocks.of_grids(series_spans(rows, self.keys)), placed, blocks)
-        known = grids.join(self._with_neighbours(placed, blocks.in_order("_at")).hint("merge"), blocks.id, "left")
-        filled = self._emit(known, ["_offset", "_block"])
+        known = self._with_neighbours(placed, Window.partitionBy(*blocks.id).orderBy("_at"))
+        filled = self._emit(grids.join(known.hint("merge"), blocks.id, "left"), ["_offset", "_block"])
         return filled.where(hour_number(F.col("ts")) >= blocks.start).drop("_offset", "_block")
 
     def _with_known_outside(self, grids: DataFrame, placed: DataFrame, blocks: _Blocks) -> DataFrame:
@@ -244,34 +251,3 @@ def fill_gaps(
     size = F.greatest(F.count("*"), whole_hours(F.max("ts") - F.min("ts")) + 1)
     filler = _Filler(keys, interpolate, carry, version, lookback, block_hours)
     return by_series_size(rows, keys, size, max_series_rows, filler.whole, filler.in_blocks)
-
-
-def measure_gaps(df: DataFrame, keys: Sequence[str], block_hours: int = CHUNK_ROWS) -> DataFrame:
-    """Per series, how many grid hours are measured and how many must be filled, without building the grid."""
-    blocks = _Blocks(keys, block_hours)
-    at = F.col("_at")
-    occupied = (
-        blocks.place(df.where(has_key([*keys, "ts"])).select(*keys, "ts").distinct())
-        .withColumn("_gap", at - F.lag(at).over(blocks.in_order("_at")) - 1)
-        .groupBy(*blocks.id)
-        .agg(
-            F.count("*").alias("_rows"),
-            F.min(at).alias("_first"),
-            F.max(at).alias("_last"),
-            F.max("_gap").alias("_gap"),
-        )
-        .withColumn("_resumes", F.lead("_first").over(Window.partitionBy(*keys, "_offset").orderBy("_block")))
-    )
-    on_grid = F.col("_offset") == past_the_hour(F.col("first_ts"))
-    gap_behind = F.coalesce(F.col("_resumes") - 1, hour_number(F.col("last_ts"))) - F.col("_last")
-    n_on_grid = F.sum(F.when(on_grid, F.col("_rows")))
-    return (
-        occupied.join(series_spans(df, keys), list(keys))
-        .groupBy(*keys, "first_ts", "last_ts", "n_grid")
-        .agg(
-            F.sum("_rows").alias("n_readings"),
-            (F.sum("_rows") - n_on_grid).alias("n_off_step"),
-            (F.col("n_grid") - n_on_grid).alias("n_added"),
-            F.max(F.when(on_grid, F.greatest("_gap", gap_behind))).alias("longest_gap"),
-        )
-    )

@@ -6,6 +6,7 @@ into chunks that are computed independently, each starting with a copy of the ro
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -65,7 +66,8 @@ def lagged(column: str, offsets: Sequence[int]) -> Lookback:
 
 def _pieces(size: int, skip: int) -> list[tuple[int, int]]:
     """Tile a frame with pieces, each given as (rows back to its end, its length)."""
-    return [(skip + start, min(_PIECE_ROWS, size - start)) for start in range(0, size, _PIECE_ROWS)]
+    length = max(_PIECE_ROWS, math.isqrt(size))
+    return [(skip + start, min(length, size - start)) for start in range(0, size, length)]
 
 
 def _merge_moments(df: DataFrame, window: WindowSpec, frames: dict[str, list[tuple[int, int]]]) -> DataFrame:

@@ -1,17 +1,16 @@
-"""Reports on the station feed itself: what a load covers, and where reported flags are wrong."""
+"""Reports on the station feed itself: its gaps, what a load covers, and where reported flags are wrong."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from railtide.functions.calendar import is_observed_holiday, planning_calendar
-from railtide.functions.clock import month_start
+from railtide.functions.clock import from_hour_number, hour_number, month_start, past_the_hour
 from railtide.functions.numbers import flag
-from railtide.operators.gaps import series_spans
 from railtide.operators.versions import has_key
 from railtide.schemas import STATION_HOUR, STATION_KEYS
 from railtide.session import materialize
@@ -19,6 +18,60 @@ from railtide.session import materialize
 # A sketch keeps the 2 ** 14 smallest hashes: its standard error is below one percent, and row order cannot change it.
 _SKETCH_BITS = 14
 
+_MASK_HOURS = 48
+
+
+def _occupied_periods(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per series, ``offset`` past the hour and two-day period: its distinct hours, their range and longest gap.
+
+    Hours are gathered as the bits of one number, which removes repeats and leaves little to shuffle.
+    """
+    hour = hour_number(F.col("ts"))
+    masks = (
+        df.where(has_key([*keys, "ts"]))
+        .select(*keys, past_the_hour(F.col("ts")).alias("offset"), hour.alias("hour"))
+        .groupBy(*keys, "offset", F.expr(f"hour - hour % {_MASK_HOURS}").alias("start"))
+        .agg(F.expr(f"bit_or(shiftleft(1L, int(hour % {_MASK_HOURS})))").alias("mask"))
+    )
+    return masks.selectExpr(
+        *keys,
+        "offset",
+        "bit_count(mask) AS n",
+        "start + bit_count((mask & -mask) - 1) AS first",
+        "start + length(bin(mask)) - 1 AS last",
+        "length(array_max(split(trim(TRAILING '0' FROM bin(mask)), '1'))) AS gap",
+    )
+
+
+def measure_gaps(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per series, how many grid hours are measured and how many must be filled, without building the grid."""
+    offset, last = F.col("offset"), F.col("last")
+    resumes = F.lead("first").over(Window.partitionBy(*keys, offset).orderBy("first"))
+    steps = (
+        _occupied_periods(df, keys)
+        .withColumn("gap", F.greatest("gap", resumes - last - 1))
+        .groupBy(*keys, offset)
+        .agg(F.sum("n").alias("n"), F.min("first").alias("first"), F.max(last).alias("last"), F.max("gap").alias("gap"))
+        .withColumn("first_ts", from_hour_number(F.col("first"), offset))
+    )
+    series = steps.groupBy(*keys).agg(
+        F.min(F.struct("first_ts", offset, "n", "first", last, "gap")).alias("grid"),
+        F.max(from_hour_number(last, offset)).alias("latest"),
+        F.sum("n").alias("n_readings"),
+    )
+    end = hour_number(F.col("latest") - offset)
+    n_grid = end - F.col("first") + 1
+    return series.select("*", "grid.*").select(
+        *keys,
+        "first_ts",
+        from_hour_number(end, offset).alias("last_ts"),
+        n_grid.alias("n_grid"),
+        "n_readings",
+        (F.col("n_readings") - F.col("n")).alias("n_off_step"),
+        (n_grid - F.col("n")).alias("n_added"),
+        F.greatest("gap", end - last).alias("longest_gap"),
+    )
+
 
 def _side_by_side(*single_rows: DataFrame) -> DataFrame:
     """One row with the columns of several one-row DataFrames."""
@@ -26,27 +79,20 @@ def _side_by_side(*single_rows: DataFrame) -> DataFrame:
     return stacked.agg(*[F.max(name).alias(name) for name in stacked.columns])
 
 
-def grid_coverage(spans: DataFrame) -> DataFrame:
-    """One row on the grids in ``series_spans``: loaded_rows, first_ts, last_ts, n_lines and n_days."""
-    extent = spans.agg(
+def load_summary(readings: DataFrame, keys: Sequence[str] = STATION_KEYS) -> DataFrame:
+    """One row on what loading a raw feed reads, keeps and fills, worked out without building the grid."""
+    series = materialize(measure_gaps(readings, keys), "series")
+    totals = series.agg(
+        F.coalesce(F.sum("n_readings"), F.lit(0)).alias("kept_rows"),
         F.coalesce(F.sum("n_grid"), F.lit(0)).alias("loaded_rows"),
         F.min("first_ts").alias("first_ts"),
         F.max("last_ts").alias("last_ts"),
         F.count_distinct("line").alias("n_lines"),
     )
-    reach = spans.groupBy(F.to_date("first_ts").alias("first")).agg(F.to_date(F.max("last_ts")).alias("last"))
+    reach = series.groupBy(F.to_date("first_ts").alias("first")).agg(F.to_date(F.max("last_ts")).alias("last"))
     days = reach.select(F.explode(F.sequence("first", "last")).alias("day"))
-    return _side_by_side(extent, days.agg(F.count_distinct("day").alias("n_days")))
-
-
-def load_summary(readings: DataFrame, keys: Sequence[str] = STATION_KEYS) -> DataFrame:
-    """One row on what loading a raw feed reads, keeps and fills, worked out without building the grid."""
-    row_key = [*keys, "ts"]
-    kept = readings.where(has_key(row_key)).select(*row_key).distinct()
     figures = _side_by_side(
-        readings.agg(F.count("*").alias("raw_rows")),
-        kept.agg(F.count("*").alias("kept_rows")),
-        grid_coverage(materialize(series_spans(readings, keys), "spans")),
+        readings.agg(F.count("*").alias("raw_rows")), totals, days.agg(F.count_distinct("day").alias("n_days"))
     )
     net_filled = (F.col("loaded_rows") - F.col("kept_rows")).alias("net_filled")
     return figures.select(

@@ -15,7 +15,8 @@ from railtide.schemas import REPORTED_FLAGS, STATION_HOUR
 from railtide.session import work_folder
 from railtide.sources.csv_files import read_published_csv, write_csv
 from railtide.sources.filesystem import is_complete
-from railtide.sources.tables import read_parquet, read_table, table_path, write_table
+from railtide.sources.loaders import load_line_plans
+from railtide.sources.tables import read_table, table_path, write_table
 
 log = logging.getLogger(__name__)
 
@@ -29,7 +30,7 @@ def run_demand_build(spark: SparkSession, plans: str, output: str) -> DataFrame:
     if is_complete(spark, station_table):
         log.info("Reusing the station table in %s", station_table)
     else:
-        write_csv(demand.as_readings(demand.expected_hours(read_parquet(spark, plans, "line plans"))), station_table)
+        write_csv(demand.as_readings(demand.expected_hours(load_line_plans(spark, plans))), station_table)
     stations = read_published_csv(spark, station_table)
     write_table(rounded(describe(stations, ["line"])), f"{output}/statistics")
     log.info("Wrote the statistics of station demand per line to %s/statistics", output)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Sequence
 
@@ -18,7 +19,7 @@ from railtide.plans.loading import publish_splits, run_line_rollup
 from railtide.schemas import LINE_HOUR, LINE_KEYS, STATION_KEYS, present
 from railtide.session import materialize, work_folder
 from railtide.sources.csv_files import read_published_csv
-from railtide.sources.filesystem import is_complete
+from railtide.sources.filesystem import is_complete, write_text
 from railtide.sources.loaders import load_line_data, read_source, station_series
 from railtide.sources.tables import read_table, table_path, write_table
 
@@ -27,8 +28,10 @@ log = logging.getLogger(__name__)
 Sizes = Sequence[int] | None
 
 
-def _publish_features(table: DataFrame, output: str) -> DataFrame:
+def _publish_features(table: DataFrame, output: str, lags: Sizes, windows: Sizes) -> DataFrame:
+    """Write the table, with the names of its engineered features beside it in ``_features.json``."""
     written = write_table(table, output)
+    write_text(table.sparkSession, f"{output}/_features.json", json.dumps(features.get_feature_names(lags, windows)))
     log.info("Wrote %d rows of %d columns to %s", written.count(), len(written.columns), output)
     return written
 
@@ -37,8 +40,8 @@ def run_line_features(
     spark: SparkSession, source: str, output: str, lags: Sizes = None, windows: Sizes = None
 ) -> DataFrame:
     """Build and write the forecasting feature table of line-level data."""
-    log.info("Engineered features: %s", ", ".join(features.get_feature_names(lags, windows)))
-    return _publish_features(features.build_features(load_line_data(spark, source), lags, windows), output)
+    table = features.build_features(load_line_data(spark, source), lags, windows)
+    return _publish_features(table, output, lags, windows)
 
 
 def run_station_features(
@@ -46,7 +49,8 @@ def run_station_features(
 ) -> DataFrame:
     """Build and write the forecasting feature table of every station from raw readings."""
     series = station_series(read_source(spark, source, "station data"), features.history_features(lags, windows))
-    return _publish_features(features.complete_features(series, features.history_feature_names(lags, windows)), output)
+    table = features.complete_features(series, features.history_feature_names(lags, windows))
+    return _publish_features(table, output, lags, windows)
 
 
 def run_training_sets(spark: SparkSession, source: str, output: str, test_days: int = TEST_DAYS) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railtide.operators import quality
-from railtide.operators.gaps import fill_gaps, measure_gaps
+from railtide.operators.gaps import fill_gaps
 from railtide.operators.holdout import TEST_DAYS, label_split
 from railtide.operators.patterns import get_line_names
 from railtide.operators.rollup import line_totals
@@ -123,7 +123,7 @@ def approx_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station series, how much of its history is measured and how much has to be filled."""
-    return measure_gaps(read_table(spark, data_dir, "station_hours"), STATION_KEYS)
+    return quality.measure_gaps(read_table(spark, data_dir, "station_hours"), STATION_KEYS)
 
 
 def line_names(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,6 +32,10 @@ FORECAST_LOG = (
     "forecast_id bigint, model string, ts timestamp_ntz, line string, station_id string, "
     "predicted double, issued_at timestamp_ntz"
 )
+LINE_PLANS = (
+    "plan_id bigint, line string, corridor string, start_date date, periods_days int, first_idx int, "
+    "num_stations int, base_ridership int, station_types array<struct<station_type: string, indices: array<int>>>"
+)
 
 
 def require_columns(df: DataFrame, names: Iterable[str], what: str = "the input") -> DataFrame:

@@ -1,4 +1,4 @@
-"""Load station-level and line-level data from CSV or Parquet into the shape that all analysis starts from."""
+"""Load station counts, line totals and network plans into the shape that all analysis starts from."""
 
 from __future__ import annotations
 
@@ -10,8 +10,9 @@ from railtide.operators.features import add_date_parts
 from railtide.operators.gaps import fill_gaps
 from railtide.operators.lookback import Lookback
 from railtide.operators.versions import current_reports, only_finite
-from railtide.schemas import REPORTED_FLAGS, STATION_KEYS, present, require_columns
+from railtide.schemas import LINE_PLANS, REPORTED_FLAGS, STATION_KEYS, present, require_columns
 from railtide.sources.csv_files import read_csv
+from railtide.sources.filesystem import require_path
 from railtide.sources.tables import read_parquet
 
 REQUIRED_COLUMNS = ("ts", "line", "ridership")
@@ -65,3 +66,10 @@ def load_ridership_data(spark: SparkSession, path: str, file_format: str | None
 def load_line_data(spark: SparkSession, path: str, file_format: str | None = None) -> DataFrame:
     """Read line totals and return them as ``line_series``."""
     return line_series(read_source(spark, path, "line data", file_format))
+
+
+def load_line_plans(spark: SparkSession, path: str) -> DataFrame:
+    """Read the network plan from Parquet or, as is handy for a hand-written one, from a .json file with a list."""
+    if not path.endswith(".json"):
+        return read_parquet(spark, path, "line plans")
+    return spark.read.json(require_path(spark, path, "line plans"), LINE_PLANS, multiLine=True, mode="FAILFAST")

@@ -9,7 +9,7 @@ from itertools import count
 
 import pyarrow.parquet as pq
 
-from railtide.schemas import FORECAST_LOG, LINE_HOURS, STATION_HOURS
+from railtide.schemas import FORECAST_LOG, LINE_HOURS, LINE_PLANS, STATION_HOURS
 from tests.helpers import arrow_table, at
 
 SCHEMAS = {
@@ -18,8 +18,7 @@ SCHEMAS = {
     "line_hours": LINE_HOURS,
     "forecast_log": FORECAST_LOG,
     "station_files": "file_id bigint, file_name string, body string, received_at timestamp_ntz",
-    "line_plans": "plan_id bigint, line string, corridor string, start_date date, periods_days int, first_idx int, "
-    "num_stations int, base_ridership int, station_types array<struct<station_type: string, indices: array<int>>>",
+    "line_plans": LINE_PLANS,
 }
 
 TRUNK = "L00000 (Trunk)"

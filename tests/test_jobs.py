@@ -7,7 +7,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from railtide import ModelEvaluator, cli
+from railtide import ModelEvaluator, cli, load_line_data, load_ridership_data
 from railtide.plans import demand, evaluation, features, loading, reports, reports_sql, streams_sql
 from railtide.session import shared_folder
 from railtide.sources.tables import read_table, table_path
@@ -53,6 +53,16 @@ def test_an_unfinished_station_table_is_built_again(spark, sample_dir, tmp_path)
     assert spark.read.parquet(f"{tmp_path}/statistics").groupBy().sum("n").first()[0] == planned
 
 
+def test_a_hand_written_plan_gives_files_that_the_loaders_read(spark, tmp_path):
+    plan = {"plan_id": 1, "line": "Harbour", "start_date": "2024-11-04", "periods_days": 1, "first_idx": 0}
+    plan |= {"num_stations": 2, "base_ridership": 100, "station_types": [{"station_type": "business", "indices": [1]}]}
+    (tmp_path / "plans.json").write_text(json.dumps([plan], indent=2))
+    demand.run_demand_build(spark, f"{tmp_path}/plans.json", str(tmp_path))
+    stations = tuples(load_ridership_data(spark, f"{tmp_path}/stations").where("hour = 8"), "station_id", "ridership")
+    assert stations == [("Harbou_00", pytest.approx(130)), ("Harbou_01", pytest.approx(160))]
+    assert tuples(load_line_data(spark, f"{tmp_path}/lines").where("hour = 8"), "ridership") == [(pytest.approx(290),)]
+
+
 def test_the_seasonal_dashboard_skips_a_report_without_its_column(spark, sample_dir, tmp_path):
     source, output = tmp_path / "lines.csv", tmp_path / "out"
     source.write_text(f"timestamp,line,ridership\n{at(0)},A,1\n")
@@ -99,6 +109,7 @@ def test_the_command_line_runs_queries_and_jobs(spark, sample_dir, tmp_path, cap
     assert_same_table(spark.read.parquet(f"{tmp_path}/hourly"), run_sql(reports_sql.HOURLY_PATTERN, sample_dir))
     cli.main(["line-features", table_path(sample_dir, "line_hours"), f"{tmp_path}/features", "--lags", "2", "3"])
     assert "ridership_lag_3" in spark.read.parquet(f"{tmp_path}/features").columns
+    assert "ridership_lag_3" in json.loads((tmp_path / "features" / "_features.json").read_text())
     with pytest.raises(SystemExit, match="not found"):
         cli.main(["cluster", f"{tmp_path}/nowhere", f"{tmp_path}/out"])
 

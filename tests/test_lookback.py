@@ -76,6 +76,13 @@ def test_deviations_stay_exact_after_huge_values(spark):
     assert deviations[at(337)] == pytest.approx(statistics.stdev(values[-168:]), rel=1e-9)
 
 
+def test_a_window_of_a_year(spark):
+    rows = frame(spark, [("a", at(hour), float(hour)) for hour in range(8761)], SCHEMA)
+    complete = tuples(along_series(rows, ["line"], rolling("v", [8760])).na.drop())
+    deviation = statistics.stdev(range(8760))
+    assert [row[3:] for row in complete] == [pytest.approx((mean, deviation)) for mean in (4379.5, 4380.5)]
+
+
 @pytest.mark.parametrize("make", [lagged, rolling])
 def test_looking_forwards_is_refused(make):
     with pytest.raises(ValueError, match="positive"):
