@@ -43,16 +43,17 @@ def _cluster_name(alias: str = "cluster_name") -> Column:
 def _label_order(fit: Clustering) -> list[int]:
     """Number the clusters so that their names suit them as far as a rule can tell.
 
-    Of four, the smallest is special and the busiest of the rest the hub; of the other two, business is the
-    quieter on weekends. Any other number of clusters is ordered by descending ridership.
+    Of four, the busiest is the hub and the quietest on weekends of the rest is business; of the other two, the
+    larger is residential. Any other number of clusters is ordered by descending ridership.
     """
     level, weekend = (fit.centres[:, PROFILE_FEATURES.index(name)] for name in ("mean_ridership", "weekend_ratio"))
     busiest_first = sorted(range(len(level)), key=lambda cluster: -level[cluster])
     if len(busiest_first) != len(CLUSTER_LABELS):
         return busiest_first
-    special = min(busiest_first, key=lambda cluster: fit.sizes[cluster])
-    hub, *others = [cluster for cluster in busiest_first if cluster != special]
-    return [*sorted(others, key=lambda cluster: weekend[cluster]), hub, special]
+    hub, *others = busiest_first
+    business, *others = sorted(others, key=lambda cluster: weekend[cluster])
+    residential, special = sorted(others, key=lambda cluster: -fit.sizes[cluster])
+    return [business, residential, hub, special]
 
 
 def _points(profiles: DataFrame, scale: ProfileScale) -> DataFrame:

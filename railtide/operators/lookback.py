@@ -71,10 +71,11 @@ def _pieces(size: int, skip: int) -> list[tuple[int, int]]:
 
 
 def _merge_moments(df: DataFrame, window: WindowSpec, frames: dict[str, list[tuple[int, int]]]) -> DataFrame:
-    """Add ``_mean_<frame>`` and ``_squares_<frame>`` (summed squared deviations) from those of its pieces.
+    """Add ``_sum_<frame>`` and ``_squares_<frame>`` (summed squared deviations) from those of its pieces.
 
-    This is the pairwise update of Chan, Golub and LeVeque (1979). Means are taken relative to the newest
-    piece, so nothing cancels and equal values give exactly 0. A null in any piece makes the frame null.
+    The squares are those within the pieces plus those between their means (Chan, Golub and LeVeque, 1979).
+    The latter are taken relative to the newest piece, so nothing cancels and equal values give 0. A null in
+    any piece makes the frame null.
     """
     fetched: dict[str, Column] = {}
 
@@ -86,17 +87,27 @@ def _merge_moments(df: DataFrame, window: WindowSpec, frames: dict[str, list[tup
 
     merged = {}
     for frame, pieces in frames.items():
-        size = sum(length for _, length in pieces)
-        (newest, _), *older = [(earlier(f"_mean_{length}", back), length) for back, length in pieces]
-        shifts = [(f"({mean} - {newest})", f"{length} * " if length > 1 else "") for mean, length in older]
-        drift = " + ".join(f"{weight}{shift}" for shift, weight in shifts) or f"0 * {newest}"
-        squares = [f"{weight}{shift} * {shift}" for shift, weight in shifts]
-        squares += [earlier(f"_squares_{length}", back) for back, length in pieces if length > 1]
-        merged[f"_mean_{frame}"] = F.expr(f"{newest} + ({drift}) / {size}")
-        merged[f"_squares_{frame}"] = F.expr(f"{' + '.join(squares)} - pow({drift}, 2) / {size}")
+        lengths = [length for _, length in pieces]
+        sums = [earlier(f"_sum_{length}", back) for back, length in pieces]
+        within = [earlier(f"_squares_{length}", back) for back, length in pieces if length > 1]
+        merged[f"_sum_{frame}"] = F.expr(" + ".join(sums))
+        merged[f"_squares_{frame}"] = F.expr(" + ".join([*within, _between_squares(sums, lengths)]))
     return df.withColumns(fetched).withColumns(merged).drop(*fetched)
 
 
+def _between_squares(sums: Sequence[str], lengths: Sequence[int]) -> str:
+    """SQL for the squared deviations of the pieces' means from the frame's, summed over all rows."""
+    if len(sums) == 1:
+        return "0D"
+    full, drift, squares = lengths[0], [], []
+    for piece, length in zip(sums[1:], lengths[1:]):
+        scaled, weight = (piece, "") if length == full else (f"{piece} * {full} / {length}", f"{length / full}D * ")
+        shift = f"({scaled} - {sums[0]})"
+        drift.append(f"{weight}{shift}")
+        squares.append(f"{weight}{shift} * {shift}")
+    return f"({' + '.join(squares)}) / {full} - pow({' + '.join(drift)}, 2) / {sum(lengths)}"
+
+
 def rolling(column: str, sizes: Sequence[int], include_current: bool = True) -> Lookback:
     """Mean and sample deviation of ``column`` over each of ``sizes`` rows, null unless all have a value.
 
@@ -109,14 +120,14 @@ def rolling(column: str, sizes: Sequence[int], include_current: bool = True) ->
     pieces = {str(length): [(back, 1) for back in range(length)] for length in lengths}
 
     def derive(df: DataFrame, window: WindowSpec) -> DataFrame:
-        single_rows = df.withColumn("_mean_1", F.col(column).cast("double"))
+        single_rows = df.withColumn("_sum_1", F.col(column).cast("double"))
         moments = _merge_moments(_merge_moments(single_rows, window, pieces), window, frames)
         statistics = {}
         for size in sizes:
             mean, deviation = rolling_names(column, size)
-            statistics[mean] = F.col(f"_mean_of_{size}")
+            statistics[mean] = F.col(f"_sum_of_{size}") / size
             statistics[deviation] = F.expr(f"sqrt(try_divide(_squares_of_{size}, {size - 1}))")
-        helpers = [f"_{moment}_{name}" for moment in ("mean", "squares") for name in ("1", *pieces, *frames)]
+        helpers = [f"_{moment}_{name}" for moment in ("sum", "squares") for name in ("1", *pieces, *frames)]
         return moments.withColumns(statistics).drop(*helpers)
 
     return Lookback(max(sizes) - 1 + skip, derive)

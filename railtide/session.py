@@ -66,6 +66,12 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Like ``materialize``, for when the partitions and the order of their rows must stay as they are."""
+    shared_folder(df.sparkSession)
+    return df.checkpoint()
+
+
 @contextmanager
 def caching() -> Iterator[Cache]:
     """Give a function that computes a DataFrame now and caches it until the block ends.

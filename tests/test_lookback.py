@@ -76,6 +76,12 @@ def test_deviations_stay_exact_after_huge_values(spark):
     assert deviations[at(337)] == pytest.approx(statistics.stdev(values[-168:]), rel=1e-9)
 
 
+def test_means_of_whole_numbers_stay_exact_when_huge_values_cancel(spark):
+    values = [1.0, -(2.0**31)] + [0.0] * 165 + [2.0**31]
+    rows = frame(spark, [("a", at(hour), value) for hour, value in enumerate(values)], SCHEMA)
+    assert tuples(along_series(rows, ["line"], rolling("v", [168])).na.drop(), "v_roll_mean_168") == [(1 / 168,)]
+
+
 def test_a_window_of_a_year(spark):
     rows = frame(spark, [("a", at(hour), float(hour)) for hour in range(8761)], SCHEMA)
     complete = tuples(along_series(rows, ["line"], rolling("v", [8760])).na.drop())
