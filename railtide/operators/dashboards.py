@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from railtide.functions.calendar import is_prayer_hour
 from railtide.functions.clock import DAY_NAMES
-from railtide.functions.numbers import flag, label_of
+from railtide.functions.numbers import flag, label_of, total
 from railtide.operators import patterns
 from railtide.operators.features import add_date_parts
 from railtide.operators.holdout import TEST_DAYS, label_split
-from railtide.operators.statistics import describe
+from railtide.operators.statistics import describe_counts
 from railtide.schemas import present
 
 
@@ -22,17 +22,28 @@ def _as_items(one_row: DataFrame) -> DataFrame:
     return values.unpivot([], one_row.columns, "item", "value")
 
 
-def overview_figures(df: DataFrame, test_days: int = TEST_DAYS) -> DataFrame:
-    """Daily trend, hourly, weekday and monthly means, statistics and split sizes. ``df`` is read once for each."""
-    split = F.col("split")
-    sizes = label_split(df, test_days).agg(*[F.count_if(split == name).alias(name) for name in ("train", "test")])
+def overview_summary(df: DataFrame) -> DataFrame:
+    """All that the overview needs, from one pass: a row per time ``ts``, and one with a null ``ts`` per ``value``."""
+    return (
+        df.where(F.col("ts").isNotNull())
+        .withColumn("value", F.col("ridership"))
+        .groupingSets([["ts"], ["value"]], "ts", "value")
+        .agg(F.count("*").alias("n_rows"), F.count("ridership").alias("n"), F.sum("ridership").alias("ridership"))
+    )
+
+
+def overview_figures(summary: DataFrame, test_days: int = TEST_DAYS) -> DataFrame:
+    """Daily trend, hourly, weekday and monthly means, statistics and split sizes, from a stored summary."""
+    by_time, by_value = summary.where(F.col("ts").isNotNull()), summary.where(F.col("ts").isNull())
+    mean = F.try_divide(F.sum("ridership"), F.sum("n"))
+    sizes = [total(F.when(F.col("split") == name, F.col("n_rows"))).alias(name) for name in ("train", "test")]
     reports = {
-        "daily": patterns.daily_totals(df),
-        "hourly": patterns.hourly_pattern(df).select("hour", "mean_ridership"),
-        "weekday": patterns.weekday_pattern(df).select("day_of_week", "mean_ridership"),
-        "monthly": patterns.monthly_pattern(df).select("month", "mean_ridership"),
-        "stats": _as_items(describe(df).withColumnRenamed("n", "count")),
-        "split": _as_items(sizes),
+        "daily": patterns.daily_totals(by_time),
+        "hourly": by_time.groupBy(F.hour("ts")).agg(mean),
+        "weekday": by_time.groupBy(F.weekday("ts")).agg(mean),
+        "monthly": by_time.groupBy(F.month("ts")).agg(mean),
+        "stats": _as_items(describe_counts(by_value, [], "value", "n").withColumnRenamed("n", "count")),
+        "split": _as_items(label_split(by_time, test_days).agg(*sizes)),
     }
     labelled = [
         report.toDF("item", "value").select(F.lit(name).alias("report"), F.col("item").cast("string"), "value")

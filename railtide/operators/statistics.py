@@ -39,8 +39,13 @@ def describe(df: DataFrame, keys: Sequence[str] = (), column: str = "ridership")
     Spark's exact ``percentile`` gathers a group's values in one task. Here rows are first reduced to counts
     per distinct value, and the quartiles are read off a distributed running total of those counts.
     """
+    return describe_counts(df.groupBy(*keys, column).agg(F.count(column).alias("_count")), keys, column, "_count")
+
+
+def describe_counts(counts: DataFrame, keys: Sequence[str], column: str, occurrences: str) -> DataFrame:
+    """``describe``, given one row per group and distinct value with the number of its ``occurrences``."""
     value, count = F.col("_value"), F.col("_count")
-    histogram = df.groupBy(*keys, F.col(column).cast("double").alias("_value")).agg(F.count(column).alias("_count"))
+    histogram = counts.select(*keys, F.col(column).cast("double").alias("_value"), F.col(occurrences).alias("_count"))
     ranked = with_preceding_total(
         histogram, keys, ["_value"], _magnitude_bucket(value), count, {"_n": count, "_sum": count * value}
     )

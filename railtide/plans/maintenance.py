@@ -133,7 +133,10 @@ class IncrementalLoad:
 
 
 def run_recount_merge(spark: SparkSession, readings: str, recounts: str, store: str) -> DataFrame:
-    """Merge recounts into the stored readings and line totals, storing those first if need be."""
+    """Merge recounts into the stored readings and line totals.
+
+    ``readings`` only seeds a new store; an existing one is changed by recounts alone.
+    """
     counts = AuditedCounts(spark, store)
     counts.store_readings(read_parquet(spark, readings, "station data"))
     counts.store_line_totals()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from railtide.functions.clock import month_start
 from railtide.operators import patterns, quality
-from railtide.operators.dashboards import overview_figures, seasonal_figures
+from railtide.operators.dashboards import overview_figures, overview_summary, seasonal_figures
 from railtide.operators.holdout import TEST_DAYS
 from railtide.operators.statistics import QUARTILES, approximate_quantiles, describe, rounded
 from railtide.plans import inputs
@@ -41,10 +41,11 @@ def run_line_dashboard(
     try:
         feed = patterns.filter_line(read_source(spark, source, "dashboard data"), line)
         counts = feed.select(*present(feed, ["reading_id", "report_id", *STATION_HOUR, "ridership"]))
-        series = materialize((station_series if "station_id" in feed.columns else line_series)(counts), "dashboard")
+        series = station_series(counts) if "station_id" in feed.columns else line_series(counts)
+        summary = materialize(overview_summary(series), "dashboard")
     except (PySparkException, Py4JJavaError) as failure:
         raise RuntimeError(f"could not load the dashboard data at {source}") from failure
-    return write_table(overview_figures(series, test_days), output, partition_by=["report"])
+    return write_table(overview_figures(summary, test_days), output, partition_by=["report"])
 
 
 def run_seasonal_dashboard(spark: SparkSession, source: str, output: str) -> DataFrame:
