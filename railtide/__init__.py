@@ -2,8 +2,8 @@
 
 from railtide.models import Forecaster
 from railtide.models.clustering import StationClusterer
+from railtide.models.evaluator import ModelEvaluator
 from railtide.models.trainer import ModelTrainer
-from railtide.operators.evaluation import ModelEvaluator
 from railtide.operators.features import (
     add_cyclical_features,
     add_date_parts,
@@ -19,7 +19,8 @@ from railtide.operators.features import (
 from railtide.operators.gaps import fill_gaps
 from railtide.operators.holdout import split_by_date
 from railtide.operators.patterns import filter_line, get_line_names
-from railtide.session import build_session, materialize
+from railtide.scratch import materialize
+from railtide.session import build_session
 from railtide.sources.loaders import load_line_data, load_ridership_data
 
 __all__ = [

@@ -19,7 +19,8 @@ from railtide.operators.profiles import (
 )
 from railtide.operators.statistics import rounded
 from railtide.schemas import present
-from railtide.session import literal_rows, materialize
+from railtide.scratch import materialize
+from railtide.session import literal_rows
 
 # Archetype names by cluster number, and the station types that a network plan declares.
 CLUSTER_LABELS = ("Business District", "Residential", "Interchange Hub", "Airport / Special")

@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railtide.functions.numbers import doubles
-from railtide.session import caching, ship_with_tasks
+from railtide.scratch import caching
+from railtide.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 

@@ -23,7 +23,7 @@ from railtide.functions.numbers import flag, lookup
 from railtide.models.base import Forecaster, NotEnoughData, as_passengers
 from railtide.operators.lookback import along_series, lag_name, lagged, rolling, rolling_names
 from railtide.operators.ordering import top_ranked
-from railtide.session import materialize
+from railtide.scratch import materialize
 
 LAGS = (1, 2, 3, 24, 25, 168)
 MEANS = (24, 168)

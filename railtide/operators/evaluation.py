@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from railtide.functions.clock import week_start
@@ -15,12 +14,10 @@ from railtide.functions.numbers import at_least, finite, without_dust
 from railtide.operators.holdout import cutoff
 from railtide.operators.lookback import lag_name
 from railtide.operators.ordering import top_ranked
-from railtide.operators.patterns import filter_line
-from railtide.operators.statistics import approximate_quantiles, rounded
+from railtide.operators.statistics import approximate_quantiles
 from railtide.operators.versions import current_forecasts, current_readings
 from railtide.schemas import STATION_HOUR, STATION_KEYS, present
-from railtide.session import materialize
-from railtide.sources.filesystem import require_replaceable, write_text
+from railtide.scratch import materialize
 
 HISTOGRAM_BINS = 50
 ERROR_BANDS = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
@@ -150,57 +147,3 @@ def score_naive_forecasts(
     held_out = {f"_actual_{days}": F.when(F.col("ts") > cutoff(latest, days), F.col("ridership")) for days in holdouts}
     recent = lagged_rows.where(F.col("ts") > cutoff(latest, max(holdouts))).withColumns(held_out)
     return recent.agg(F.array(*results).alias("results")).select(F.inline("results"))
-
-
-def save_metrics(metrics: DataFrame | Mapping | Sequence, path: str) -> None:
-    """Write metrics as JSON, creating the folder and replacing earlier output.
-
-    A DataFrame is rounded to one decimal and becomes a folder of JSON lines; a dict or list becomes one file.
-    """
-    if isinstance(metrics, DataFrame):
-        require_replaceable(metrics.sparkSession, path)
-        rounded(metrics).write.json(path, mode="overwrite", ignoreNullFields=False)
-    else:
-        write_text(SparkSession.active(), path, json.dumps(metrics, indent=2, default=str))
-
-
-class ModelEvaluator:
-    """Accuracy tables for display, rounded to one decimal, and the data behind the usual forecast charts.
-
-    Each method takes scored rows. If they have a ``model`` column, every model is reported on its own.
-    """
-
-    save_metrics = staticmethod(save_metrics)
-
-    @staticmethod
-    def compute_metrics(scored: DataFrame) -> DataFrame:
-        """Overall accuracy."""
-        return rounded(score(scored, present(scored, ["model"])))
-
-    @staticmethod
-    def per_line_metrics(scored: DataFrame, line_col: str = "line") -> DataFrame:
-        """Accuracy on each line, in order of the lines."""
-        keys = [*present(scored, ["model"]), line_col]
-        return rounded(score(scored, keys)).orderBy(*keys)
-
-    @staticmethod
-    def peak_vs_offpeak(scored: DataFrame) -> DataFrame:
-        """Accuracy in commuting hours and outside them."""
-        in_a_period = with_period(scored).where(F.col("period").isNotNull())
-        return rounded(score(in_a_period, [*present(scored, ["model"]), "period"]))
-
-    @staticmethod
-    def forecast_vs_actual(scored: DataFrame, line: str | None = None) -> DataFrame:
-        """Actual and predicted values over time, optionally of one line."""
-        columns = present(scored, ["model", *STATION_HOUR, "ridership", "predicted"])
-        return with_error(filter_line(scored, line).select(*columns))
-
-    @staticmethod
-    def model_comparison(scored: DataFrame) -> DataFrame:
-        """All models' predictions and the actual values as one long table."""
-        return overlay(scored)
-
-    @staticmethod
-    def error_distribution(scored: DataFrame, model_name: str = "model") -> DataFrame:
-        """The histogram of errors; ``model_name`` labels rows that name no model."""
-        return error_histogram(scored if "model" in scored.columns else scored.withColumn("model", F.lit(model_name)))

@@ -18,7 +18,7 @@ from railtide.functions.numbers import quotient
 from railtide.operators.ordering import with_position_from, with_series_position, with_table_offset
 from railtide.operators.skew import MAX_SERIES_ROWS, by_series_size, gather_series
 from railtide.operators.versions import has_key
-from railtide.session import materialize
+from railtide.scratch import materialize
 
 # With up to two weeks of overlap, a chunk stays under the 4,096 rows that a window keeps on the heap.
 CHUNK_ROWS = 3360

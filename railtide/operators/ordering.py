@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from railtide.functions.clock import week_start
-from railtide.session import materialize
+from railtide.scratch import materialize
 
 _BUCKET = "_bucket"
 

@@ -15,7 +15,8 @@ from railtide.functions import calendar, climate
 from railtide.functions.clock import DAY_NAMES, HOURS_PER_DAY
 from railtide.functions.numbers import flag, label_of, total
 from railtide.operators.ordering import top_ranked, with_table_offset
-from railtide.session import literal_rows, materialize
+from railtide.scratch import materialize
+from railtide.session import literal_rows
 
 ALL_LINES = "All Lines"
 TOP_STATIONS = 20

@@ -13,7 +13,7 @@ from railtide.functions.clock import from_hour_number, hour_number, month_start,
 from railtide.functions.numbers import flag
 from railtide.operators.versions import has_key
 from railtide.schemas import STATION_HOUR, STATION_KEYS
-from railtide.session import materialize
+from railtide.scratch import materialize
 
 # A sketch keeps the 2 ** 14 smallest hashes: its standard error is below one percent, and row order cannot change it.
 _SKETCH_BITS = 14

@@ -14,7 +14,7 @@ from railtide.operators.holdout import label_split
 from railtide.plans import inputs
 from railtide.plans.reports import publish_statistics
 from railtide.schemas import STATION_HOUR, present, require_columns
-from railtide.session import materialize, work_folder
+from railtide.scratch import materialize, work_folder
 from railtide.sources.loaders import read_source, station_series
 from railtide.sources.tables import table_path, write_table
 

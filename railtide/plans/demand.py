@@ -12,7 +12,7 @@ from railtide.operators.rollup import line_totals
 from railtide.operators.statistics import describe, rounded
 from railtide.plans import inputs
 from railtide.schemas import REPORTED_FLAGS, STATION_HOUR
-from railtide.session import work_folder
+from railtide.scratch import work_folder
 from railtide.sources.csv_files import read_published_csv, write_csv
 from railtide.sources.filesystem import is_complete
 from railtide.sources.loaders import load_line_plans

@@ -17,7 +17,7 @@ from railtide.operators.lookback import along_table, lagged, rolling
 from railtide.plans import inputs
 from railtide.plans.loading import publish_splits, run_line_rollup
 from railtide.schemas import LINE_HOUR, LINE_KEYS, STATION_KEYS, present
-from railtide.session import materialize, work_folder
+from railtide.scratch import materialize, work_folder
 from railtide.sources.csv_files import read_published_csv
 from railtide.sources.filesystem import is_complete, write_text
 from railtide.sources.loaders import load_line_data, read_source, station_series

@@ -13,15 +13,16 @@ from railtide.functions.errors import error_metrics
 from railtide.models import Forecaster, NextHourForecaster, NotEnoughData, SeasonalForecaster
 from railtide.models.boosted import FORECAST_FEATURES, TREES, rank_features
 from railtide.models.trainer import ModelTrainer
-from railtide.operators.evaluation import save_metrics
 from railtide.operators.features import future_hours
 from railtide.operators.holdout import TEST_DAYS, cutoff, label_split, latest_time, split_by_date
 from railtide.plans import inputs
 from railtide.plans.evaluation import publish_accuracy
 from railtide.plans.features import build_line_features, build_station_features, run_line_features
 from railtide.schemas import LINE_HOUR, LINE_KEYS
-from railtide.session import literal_rows, materialize, work_folder
+from railtide.scratch import materialize, work_folder
+from railtide.session import literal_rows
 from railtide.sources.loaders import load_line_data
+from railtide.sources.metrics_files import save_metrics
 from railtide.sources.tables import read_parquet, table_path, write_table
 
 log = logging.getLogger(__name__)

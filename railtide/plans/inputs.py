@@ -15,7 +15,7 @@ from railtide.operators.lookback import Lookback
 from railtide.operators.patterns import filter_line
 from railtide.operators.versions import current_readings, current_reports, only_finite
 from railtide.schemas import LINE_HOUR, STATION_HOUR, STATION_KEYS
-from railtide.session import materialize
+from railtide.scratch import materialize
 from railtide.sources.tables import read_table
 
 

@@ -15,7 +15,7 @@ from railtide.operators.rollup import line_totals
 from railtide.operators.versions import current_readings, has_key, only_finite
 from railtide.plans import inputs
 from railtide.schemas import LINE_KEYS, LINE_MEASURES, STATION_HOUR, STATION_KEYS, require_columns
-from railtide.session import work_folder
+from railtide.scratch import work_folder
 from railtide.sources.archive import unpack_archive
 from railtide.sources.csv_files import write_csv
 from railtide.sources.deliveries import Deliveries, read_lines

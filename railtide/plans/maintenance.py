@@ -1,136 +1,16 @@
-"""Keep stored tables current as recounts and late readings arrive, rewriting only what they change.
-
-Every step is an atomic upsert that gives the same table when repeated, so a stopped job is simply run again.
-"""
+"""Keep stored tables current as recounts and late readings arrive."""
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railtide.functions.clock import local_time
-from railtide.operators.gaps import fill_gaps
+from railtide.incremental.recounts import AuditedCounts
+from railtide.incremental.station_load import IncrementalLoad
 from railtide.operators.holdout import cutoff, latest_time
-from railtide.operators.rollup import line_totals
-from railtide.operators.versions import current_readings, has_key, latest_versions, only_finite
-from railtide.schemas import LINE_HOUR, REPORTED_FLAG_COLUMNS, STATION_HOUR, STATION_KEYS, STATION_VALUES
-from railtide.session import materialize, work_folder
-from railtide.sources.keyed_table import KeyedTable, distinct_days
+from railtide.scratch import work_folder
 from railtide.sources.tables import read_parquet, read_table, table_path
 
-_STATION_HOUR = "line string, station_id string, ts timestamp_ntz"
-
-# How far before a series' earliest new reading a measured hour is looked for to fill on from.
-ANCHOR_SEARCH_DAYS = 31
-
-
-class AuditedCounts:
-    """Current station readings under ``folder`` into which audited recounts are merged, and their line totals."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.readings = KeyedTable(
-            spark,
-            f"{folder}/readings",
-            f"{_STATION_HOUR}, station_type string, ridership int, temperature double, {REPORTED_FLAG_COLUMNS}, "
-            "outcome string, recount_id bigint",
-            STATION_HOUR,
-            time="ts",
-        )
-        self.lines = KeyedTable(
-            spark,
-            f"{folder}/lines",
-            f"line string, ts timestamp_ntz, ridership double, avg_temperature double, {REPORTED_FLAG_COLUMNS}",
-            LINE_HOUR,
-            time="ts",
-        )
-
-    def store_readings(self, feed: DataFrame) -> None:
-        """Fill the table of readings from a raw feed, unless that has been done."""
-        if not self.readings.exists():
-            unaudited = {"outcome": F.lit("kept"), "recount_id": F.lit(None)}
-            self.readings.upsert(current_readings(feed, STATION_VALUES).withColumns(unaudited))
-
-    def store_line_totals(self) -> None:
-        """Fill the line table from the stored readings, unless that has been done."""
-        if not self.lines.exists():
-            self.lines.upsert(line_totals(self.readings.read()))
-
-    def merge(self, recounts: DataFrame) -> None:
-        """Let the latest recount of each station hour replace its whole reading, or add it.
-
-        ``outcome`` records which of the two happened. A recount no newer than the stored one is ignored.
-        """
-        latest = latest_versions(recounts, STATION_HOUR, "recount_id", ["recount_id", *STATION_VALUES])
-        audited = materialize(only_finite(latest), "recounts")
-        stored = self.readings.read(distinct_days(audited), audited.select(*STATION_HOUR))
-        known = stored.select(*STATION_HOUR, F.col("outcome").alias("was"), F.col("recount_id").alias("applied"))
-        self.readings.upsert(
-            audited.join(known, list(STATION_HOUR), "left")
-            .where(F.col("applied").isNull() | (F.col("recount_id") > F.col("applied")))
-            .withColumn("outcome", F.when(F.col("was").isin("kept", "updated"), "updated").otherwise("inserted"))
-        )
-
-    def refresh_line_totals(self, recounts: DataFrame) -> DataFrame:
-        """Add up again the line hours that merged ``recounts`` touch; return their totals before and after."""
-        recounted = latest_versions(recounts, STATION_HOUR, "recount_id", [])
-        touched = materialize(recounted.groupBy(*LINE_HOUR).agg(F.count("*").alias("n_recounts")), "touched")
-        days = distinct_days(touched)
-        before = self.lines.read(days, touched).select(*LINE_HOUR, F.col("ridership").alias("old_ridership"))
-        self.lines.upsert(line_totals(self.readings.read(days, touched)))
-        after = self.lines.read(days, touched).select(*LINE_HOUR, "ridership", "avg_temperature")
-        return touched.join(before, list(LINE_HOUR), "left").join(after, list(LINE_HOUR))
-
-
-class IncrementalLoad:
-    """A gap-free station table under ``folder`` that each run extends and mends with the rows received since."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        counts = f"{_STATION_HOUR}, ridership double"
-        self.readings = KeyedTable(
-            spark, f"{folder}/readings", f"{counts}, reading_id bigint", STATION_HOUR, version=["reading_id"], time="ts"
-        )
-        self.table = KeyedTable(spark, f"{folder}/hourly", f"{counts}, is_measured boolean", STATION_HOUR, time="ts")
-        self.progress = KeyedTable(spark, f"{folder}/progress", "loaded_until timestamp_ntz", ["loaded_until"])
-
-    def loaded_until(self) -> datetime | None:
-        """The greatest ``received_at`` that a completed run has seen."""
-        return latest_time(self.progress.read(), "loaded_until") if self.progress.exists() else None
-
-    def run(self, feed: DataFrame) -> None:
-        """Load what has been received since the last run. Rows of that very moment are read again, harmlessly."""
-        mark = self.loaded_until()
-        arrivals = feed if mark is None else feed.where(F.col("received_at") >= local_time(mark))
-        self.readings.upsert(arrivals)
-        if self.table.exists():
-            self._mend(arrivals)
-        else:
-            self.table.upsert(fill_gaps(self.readings.read(), STATION_KEYS, ["ridership"]))
-        self.progress.upsert(arrivals.agg(F.max("received_at").alias("loaded_until")).na.drop())
-
-    def _anchors(self, arrivals: DataFrame) -> DataFrame:
-        """Per series with new rows, the last measured hour before them. Nothing up to it can change."""
-        keyed = arrivals.where(has_key(STATION_HOUR))
-        touched = materialize(keyed.groupBy(*STATION_KEYS).agg(F.min("ts").alias("earliest")), "touched")
-        last_day = F.col("earliest").cast("date")
-        searched = touched.withColumn("day", F.explode(F.sequence(F.date_sub(last_day, ANCHOR_SEARCH_DAYS), last_day)))
-        earlier = self.table.read(distinct_days(searched, "day"), searched, F.col("ts") < F.col("earliest"))
-        anchors = earlier.where("is_measured").groupBy(*STATION_KEYS).agg(F.max("ts").alias("anchor"))
-        return materialize(touched.join(anchors, list(STATION_KEYS), "left"), "anchors")
-
-    def _mend(self, arrivals: DataFrame) -> None:
-        """Fill each touched series again from its anchor; one without is redone whole, as its grid may move."""
-        anchors, anchor = self._anchors(arrivals), F.col("anchor")
-        oldest, unanchored = anchors.agg(F.min(anchor).cast("date"), F.count_if(anchor.isNull())).first()
-
-        def affected(table: KeyedTable) -> DataFrame:
-            rows = table.read(among=anchors.where(anchor.isNotNull()), where=F.col("ts") >= anchor, since=oldest)
-            return rows.unionByName(table.read(among=anchors.where(anchor.isNull()))) if unanchored else rows
-
-        readings = materialize(affected(self.readings), "affected")
-        self.table.replace(affected(self.table), fill_gaps(readings, STATION_KEYS, ["ridership"]))
-
 
 def run_recount_merge(spark: SparkSession, readings: str, recounts: str, store: str) -> DataFrame:
     """Merge recounts into the stored readings and line totals.

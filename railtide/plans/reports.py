@@ -14,7 +14,7 @@ from railtide.operators.holdout import TEST_DAYS
 from railtide.operators.statistics import QUARTILES, approximate_quantiles, describe, rounded
 from railtide.plans import inputs
 from railtide.schemas import STATION_HOUR, present
-from railtide.session import materialize, work_folder
+from railtide.scratch import materialize, work_folder
 from railtide.sources.loaders import line_series, load_line_data, read_source, station_series
 from railtide.sources.tables import table_path, write_table
 

@@ -17,6 +17,7 @@ STATION_MEASURES = ("ridership", "temperature", *REPORTED_FLAGS)
 STATION_VALUES = ("station_type", *STATION_MEASURES)
 LINE_MEASURES = ("ridership", "avg_temperature", *REPORTED_FLAGS)
 
+STATION_HOUR_COLUMNS = "line string, station_id string, ts timestamp_ntz"
 REPORTED_FLAG_COLUMNS = "is_weekend int, is_holiday int, is_ramadan int"
 
 STATION_HOURS = (

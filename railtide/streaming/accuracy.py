@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from railtide.operators.evaluation import pair_forecasts, score
 from railtide.operators.versions import has_key
 from railtide.schemas import FORECAST_HOUR, FORECAST_LOG, STATION_COUNTS, STATION_HOUR
-from railtide.session import Cache
+from railtide.scratch import Cache
 from railtide.sources.keyed_table import distinct_days
 from railtide.streaming.base import FORECAST_FEED, STATION_FEED, LiveJob
 

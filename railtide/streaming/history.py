@@ -21,7 +21,7 @@ from railtide.operators.lookback import Lookback, along_positions
 from railtide.operators.ordering import with_position_from
 from railtide.operators.versions import has_key
 from railtide.schemas import LINE_HOUR, LINE_KEYS
-from railtide.session import Cache
+from railtide.scratch import Cache
 from railtide.sources.keyed_table import distinct_days
 from railtide.streaming.base import LINE_FEED, LiveJob
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from railtide.functions.clock import hour_number, hours, local_time, month_start, whole_hours
 from railtide.operators.versions import has_key
 from railtide.schemas import STATION_HOUR, STATION_KEYS
-from railtide.session import Cache
+from railtide.scratch import Cache
 from railtide.streaming.base import STATION_FEED, LiveJob
 
 # The ``next_seen`` of a series' latest stretch; as a part of the key, it cannot be null.

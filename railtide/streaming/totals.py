@@ -10,7 +10,7 @@ from railtide.functions.numbers import total
 from railtide.operators.rollup import line_totals
 from railtide.operators.versions import has_key
 from railtide.schemas import LINE_HOUR, STATION_COUNTS, STATION_HOUR, STATION_HOURS
-from railtide.session import Cache
+from railtide.scratch import Cache
 from railtide.sources.keyed_table import distinct_days
 from railtide.streaming.base import STATION_FEED, LiveJob
 

@@ -9,7 +9,7 @@ import pytest
 
 from railtide import ModelEvaluator, cli, load_line_data, load_ridership_data
 from railtide.plans import demand, evaluation, features, loading, reports, reports_sql, streams_sql
-from railtide.session import shared_folder
+from railtide.scratch import shared_folder
 from railtide.sources.tables import read_table, table_path
 from tests.helpers import assert_same_table, at, frame, run_sql, tuples
 

@@ -3,8 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
+from railtide.incremental.recounts import AuditedCounts
+from railtide.incremental.station_load import IncrementalLoad
 from railtide.operators.rollup import line_totals
-from railtide.plans.maintenance import AuditedCounts, IncrementalLoad, run_recount_merge
+from railtide.plans.maintenance import run_recount_merge
 from railtide.plans.maintenance_sql import MERGED_READINGS
 from railtide.sources.tables import table_path
 from tests.helpers import Stopped, assert_same_table, at, frame, run_sql, stop_before_commit, tuples

@@ -8,11 +8,11 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from railtide import load_line_data, load_ridership_data
-from railtide.operators.evaluation import save_metrics
 from railtide.plans import loading
 from railtide.sources.archive import unpack_archive
 from railtide.sources.csv_files import write_csv
 from railtide.sources.deliveries import Deliveries, read_lines
+from railtide.sources.metrics_files import save_metrics
 from railtide.sources.tables import read_table, write_table
 from tests.awkward_data import ODD_NAMES
 from tests.helpers import assert_same_table, at, frame, tuples

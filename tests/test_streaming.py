@@ -1,5 +1,7 @@
 """Live jobs give the batch result for any order of arrival, also when they are killed in the middle of a batch."""
 
+import os
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -61,6 +63,17 @@ def test_file_ingest_quarantines_each_fault_once(spark, awkward_dir, tmp_path):
     assert job.rejected_files.read().count() == (~report.accepted).sum()
 
 
+def test_a_file_with_an_old_date_is_still_picked_up(spark, tmp_path):
+    job, inbox = FileIngest(spark, str(tmp_path)), tmp_path / "inbox"
+    (inbox / "station_files").mkdir(parents=True)
+    for hour, modified in enumerate([1_700_000_000, 1_000_000_000]):
+        file = inbox / "station_files" / f"{hour}.csv"
+        file.write_text(f"timestamp,line,ridership\n{at(hour)},A,1\n")
+        os.utime(file, (modified, modified))
+        job.run(job.watch(str(inbox)))
+    assert tuples(job.result(), "ts") == [(at(0),), (at(1),)]
+
+
 def test_daily_totals_set_each_late_row_aside_once(spark, awkward_dir, tmp_path):
     job = scramble(lambda: DailyLineTotals(spark, str(tmp_path)), awkward_dir, 3)
     expected = run_sql(streams_sql.CLOSED_DAILY_TOTALS, awkward_dir)
