@@ -35,7 +35,10 @@ class IncrementalLoad:
         return latest_time(self.progress.read(), "loaded_until") if self.progress.exists() else None
 
     def run(self, feed: DataFrame) -> None:
-        """Load what has been received since the last run. Rows of that very moment are read again, harmlessly."""
+        """Load what has been received since the last run. Rows of that very moment are read again, harmlessly.
+
+        ``feed`` may be the whole feed or, which saves scanning it, any part that holds all the new rows.
+        """
         mark = self.loaded_until()
         arrivals = feed if mark is None else feed.where(F.col("received_at") >= local_time(mark))
         self.readings.upsert(arrivals)

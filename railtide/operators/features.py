@@ -12,7 +12,7 @@ from railtide.functions import calendar, climate
 from railtide.functions.clock import DATE_PARTS, HOURS_PER_DAY, hours
 from railtide.functions.numbers import DUST, flag, lookup
 from railtide.operators.lookback import Lookback, along_series, along_table, lag_name, lagged, rolling, rolling_names
-from railtide.operators.versions import has_key, only_finite
+from railtide.operators.versions import has_key, only_finite, without_old_versions
 from railtide.schemas import STATION_KEYS, present, require_columns
 from railtide.session import spread
 
@@ -87,9 +87,14 @@ def add_temperature_features(df: DataFrame) -> DataFrame:
     return df.withColumns(features)
 
 
-def _look_back(df: DataFrame, lookback: Lookback, series: Sequence[str] | None, across_series: bool) -> DataFrame:
+def _look_back(
+    df: DataFrame, lookback: Lookback, series: Sequence[str] | None, across_series: bool, version: str | None
+) -> DataFrame:
     keys = present(df, STATION_KEYS) if series is None else series
-    return along_table(df, keys, lookback).drop("position") if across_series else along_series(df, keys, lookback)
+    if not across_series:
+        return along_series(df, keys, lookback, version=version)
+    current = without_old_versions(df, [*keys, "ts"], version) if version else df
+    return along_table(current, keys, lookback).drop("position")
 
 
 def add_lag_features(
@@ -99,13 +104,15 @@ def add_lag_features(
     *,
     series: Sequence[str] | None = None,
     across_series: bool = False,
+    version: str | None = None,
 ) -> DataFrame:
     """Add ``<column>_lag_<k>``, the value k rows earlier. No or empty ``lags`` mean an hour, a day and a week.
 
     ``series`` names the columns that identify a series; by default those of line and station_id that are
     present. With ``across_series`` the table is one sequence, and a series looks back into the one before.
+    ``version`` names a column whose highest value picks among rows of the same series and time.
     """
-    return _look_back(df, lagged(column, lags or DEFAULT_LAGS), series, across_series)
+    return _look_back(df, lagged(column, lags or DEFAULT_LAGS), series, across_series, version)
 
 
 def add_rolling_features(
@@ -116,13 +123,15 @@ def add_rolling_features(
     include_current: bool = True,
     series: Sequence[str] | None = None,
     across_series: bool = False,
+    version: str | None = None,
 ) -> DataFrame:
     """Add ``<column>_roll_mean_<n>`` and ``<column>_roll_std_<n>``. No or empty ``windows`` mean a day and a week.
 
     By default the frame includes the row's own value, which is not known when that row is forecast; pass
     ``include_current=False`` for features that are. The other options are those of ``add_lag_features``.
     """
-    return _look_back(df, rolling(column, windows or DEFAULT_WINDOWS, include_current), series, across_series)
+    statistics = rolling(column, windows or DEFAULT_WINDOWS, include_current)
+    return _look_back(df, statistics, series, across_series, version)
 
 
 def history_features(lags: Sequence[int] | None = None, rolling_windows: Sequence[int] | None = None) -> Lookback:
@@ -165,13 +174,14 @@ def build_features(
     *,
     series: Sequence[str] | None = None,
     across_series: bool = False,
+    version: str | None = None,
 ) -> DataFrame:
     """The complete forecasting feature table; rows with a null in any column are dropped.
 
     The options are those of ``add_lag_features``.
     """
     require_columns(df, ["ts", "ridership"])
-    with_history = _look_back(only_finite(df), history_features(lags, rolling_windows), series, across_series)
+    with_history = _look_back(only_finite(df), history_features(lags, rolling_windows), series, across_series, version)
     return complete_features(with_history, history_feature_names(lags, rolling_windows))
 
 

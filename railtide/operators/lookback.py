@@ -17,7 +17,7 @@ from railtide.functions.clock import week_start
 from railtide.functions.numbers import quotient
 from railtide.operators.ordering import with_position_from, with_series_position, with_table_offset
 from railtide.operators.skew import MAX_SERIES_ROWS, by_series_size, gather_series
-from railtide.operators.versions import has_key
+from railtide.operators.versions import has_key, without_old_versions
 from railtide.scratch import materialize
 
 # With up to two weeks of overlap, a chunk stays under the 4,096 rows that a window keeps on the heap.
@@ -162,23 +162,33 @@ def along_series(
     keys: Sequence[str],
     lookback: Lookback,
     *,
+    version: str | None = None,
     numbered: bool = False,
     max_series_rows: int = MAX_SERIES_ROWS,
     chunk_rows: int = CHUNK_ROWS,
 ) -> DataFrame:
     """Apply a lookback within each series in time order. It counts rows, so the series may have gaps.
 
-    Rows with a null key or time are left out. ``numbered`` also adds the columns of ``with_series_position``.
-    A series of more than ``max_series_rows`` is cut into chunks.
+    Rows with a null key or time are left out.
+
+    Args:
+        version: a column whose highest value picks among rows of the same series and time; it is dropped.
+        numbered: also add the columns of ``with_series_position``.
+        max_series_rows: a series with more rows is cut into chunks of ``chunk_rows``.
     """
 
     def whole(rows: DataFrame) -> DataFrame:
-        series = Window.partitionBy("_series", *keys).orderBy("ts")
+        rows, series = gather_series(rows, keys), Window.partitionBy("_series", *keys).orderBy("ts")
+        if version:
+            is_superseded = F.lead("ts").over(series.orderBy("ts", version)).eqNullSafe(F.col("ts"))
+            rows = rows.withColumn("_old", is_superseded).where(~F.col("_old")).drop("_old", version)
         all_rows = series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         numbers = {"position": F.row_number().over(series).cast("long"), "series_rows": F.count("*").over(all_rows)}
-        return lookback.derive(gather_series(rows, keys).withColumns(numbers), series).drop("_series")
+        return lookback.derive(rows.withColumns(numbers), series).drop("_series")
 
     def in_chunks(rows: DataFrame) -> DataFrame:
+        if version:
+            rows = without_old_versions(rows, [*keys, "ts"], version)
         return along_positions(with_series_position(rows, keys), keys, lookback, chunk_rows)
 
     keyed = df.where(has_key([*keys, "ts"]))

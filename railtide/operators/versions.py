@@ -34,6 +34,12 @@ def latest_versions(df: DataFrame, keys: Sequence[str], version: str | Column, v
     return versions.agg(*[F.max_by(value, version).alias(value) for value in values]).select(*keys, *values)
 
 
+def without_old_versions(df: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
+    """``latest_versions`` of all columns but ``version``, in their own order."""
+    kept = [name for name in df.columns if name != version]
+    return latest_versions(df, keys, version, [name for name in kept if name not in keys]).select(*kept)
+
+
 def only_finite(df: DataFrame) -> DataFrame:
     """Treat NaN and infinite values, such as failing sensors send, as missing."""
     return df.withColumns({name: finite(F.col(name)) for name, kind in df.dtypes if kind in ("double", "float")})
@@ -44,10 +50,15 @@ def current_readings(readings: DataFrame, values: Sequence[str] = STATION_MEASUR
     return only_finite(latest_versions(readings, STATION_HOUR, "reading_id", present(readings, values)))
 
 
+def report_versions(reports: DataFrame) -> DataFrame:
+    """All reports of the line feed with their ``report_id`` and finite measures, ridership as a double."""
+    measured = only_finite(reports.select(*LINE_HOUR, *present(reports, LINE_MEASURES), "report_id"))
+    return measured.withColumn("ridership", F.col("ridership").cast("double"))
+
+
 def current_reports(reports: DataFrame) -> DataFrame:
-    """The current report of every line hour, with ridership as a double."""
-    current = latest_versions(reports, LINE_HOUR, "report_id", present(reports, LINE_MEASURES))
-    return only_finite(current).withColumn("ridership", F.col("ridership").cast("double"))
+    """The current one of the ``report_versions`` of every line hour."""
+    return without_old_versions(report_versions(reports), LINE_HOUR, "report_id")
 
 
 def current_forecasts(forecasts: DataFrame) -> DataFrame:

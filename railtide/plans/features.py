@@ -14,13 +14,14 @@ from railtide.operators import features
 from railtide.operators.gaps import fill_gaps
 from railtide.operators.holdout import TEST_DAYS, MinMaxScale, input_windows, label_split
 from railtide.operators.lookback import along_table, lagged, rolling
+from railtide.operators.versions import report_versions
 from railtide.plans import inputs
 from railtide.plans.loading import publish_splits, run_line_rollup
 from railtide.schemas import LINE_HOUR, LINE_KEYS, STATION_KEYS, present
 from railtide.scratch import materialize, work_folder
 from railtide.sources.csv_files import read_published_csv
 from railtide.sources.filesystem import is_complete, write_text
-from railtide.sources.loaders import load_line_data, read_source, station_series
+from railtide.sources.loaders import line_series, load_line_data, read_source, station_series
 from railtide.sources.tables import read_table, table_path, write_table
 
 log = logging.getLogger(__name__)
@@ -40,7 +41,8 @@ def run_line_features(
     spark: SparkSession, source: str, output: str, lags: Sizes = None, windows: Sizes = None
 ) -> DataFrame:
     """Build and write the forecasting feature table of line-level data."""
-    table = features.build_features(load_line_data(spark, source), lags, windows)
+    rows = line_series(read_source(spark, source, "line data"), keep_versions=True)
+    table = features.build_features(rows, lags, windows, version="report_id" if "report_id" in rows.columns else None)
     return _publish_features(table, output, lags, windows)
 
 
@@ -135,8 +137,8 @@ def whole_table_line_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def past_only_rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rolling statistics of the line feed that leave out the hour itself, and so are known in advance."""
-    counts = inputs.reports(spark, data_dir).select(*LINE_HOUR, "ridership")
-    return features.add_rolling_features(counts, include_current=False)
+    counts = report_versions(read_table(spark, data_dir, "line_hours")).select(*LINE_HOUR, "ridership", "report_id")
+    return features.add_rolling_features(counts, include_current=False, version="report_id")
 
 
 def _labelled_counts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, MinMaxScale]:

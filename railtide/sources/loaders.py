@@ -9,7 +9,7 @@ from pyspark.sql.types import NumericType
 from railtide.operators.features import add_date_parts
 from railtide.operators.gaps import fill_gaps
 from railtide.operators.lookback import Lookback
-from railtide.operators.versions import current_reports, only_finite
+from railtide.operators.versions import current_reports, only_finite, report_versions
 from railtide.schemas import LINE_PLANS, REPORTED_FLAGS, STATION_KEYS, present, require_columns
 from railtide.sources.csv_files import read_csv
 from railtide.sources.filesystem import require_path
@@ -50,12 +50,19 @@ def station_series(readings: DataFrame, lookback: Lookback | None = None, mark_a
     return series if mark_added else series.drop("is_added")
 
 
-def line_series(reports: DataFrame) -> DataFrame:
-    """Give line totals their date parts; gaps stay. If there is a ``report_id``, the highest is current."""
+def line_series(reports: DataFrame, keep_versions: bool = False) -> DataFrame:
+    """Give line totals their date parts; gaps stay.
+
+    If there is a ``report_id``, the highest is current. ``keep_versions`` leaves that choice to a later step
+    that sorts the series anyway.
+    """
     require_columns(reports, REQUIRED_COLUMNS, "the line data")
-    current = current_reports(reports) if "report_id" in reports.columns else only_finite(reports)
-    flags = {name: F.col(name).cast("int") for name in present(current, REPORTED_FLAGS)}
-    return add_date_parts(current.withColumns(flags), ["hour", "day_of_week", "month"])
+    if "report_id" in reports.columns:
+        rows = report_versions(reports) if keep_versions else current_reports(reports)
+    else:
+        rows = only_finite(reports)
+    flags = {name: F.col(name).cast("int") for name in present(rows, REPORTED_FLAGS)}
+    return add_date_parts(rows.withColumns(flags), ["hour", "day_of_week", "month"])
 
 
 def load_ridership_data(spark: SparkSession, path: str, file_format: str | None = None) -> DataFrame:

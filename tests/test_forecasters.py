@@ -175,6 +175,12 @@ def test_the_seasonal_model_copes_with_short_and_flat_series(spark):
     assert tuples(scored.select("line", F.round("predicted", 3))) == sorted(expected)
 
 
+def test_the_seasonal_model_is_the_same_for_oversized_series(spark, awkward_dir):
+    counts = inputs.line_counts(spark, awkward_dir)
+    whole, split_up = (SeasonalForecaster.fit(counts, ["line"], limit) for limit in (10_000, 500))
+    assert_same_table(split_up.predict(counts), whole.predict(counts))
+
+
 def test_window_models_cope_with_a_flat_series(spark):
     flat = frame(spark, [("a", at(hour), 7.0) for hour in range(170)], COUNTS)
     for model in (SequenceForecaster.fit(flat, ["line"]), NextHourForecaster.fit(flat, ["line"])):

@@ -52,6 +52,15 @@ def test_lags_and_rolling_statistics_per_series(spark, series, include_current,
     assert_same_table(derived, arrow_table(expected, derived.schema.toDDL()))
 
 
+@PLANS
+def test_old_versions_are_no_rows_of_the_series(spark, series, plan):
+    current = [row for rows in series.values() for row in rows]
+    versions = [(*row, 2) for row in current] * 2 + [(line, ts, -1.0, 1) for line, ts, _ in current[::2]]
+    lookback = lagged("v", LAGS) + rolling("v", SIZES)
+    derived = along_series(frame(spark, versions, f"{SCHEMA}, id int"), ["line"], lookback, version="id", **plan)
+    assert_same_table(derived, along_series(frame(spark, current, SCHEMA), ["line"], lookback))
+
+
 def test_the_whole_table_as_one_sequence(spark, series):
     rows = [row for rows in series.values() for row in rows]
     derived = along_table(frame(spark, rows[::-1], SCHEMA), ["line"], lagged("v", LAGS) + rolling("v", SIZES), 17)

@@ -16,8 +16,9 @@ def shuffles(plan: str) -> int:
     return len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE))
 
 
-def test_versions_gaps_and_rolling_statistics_share_one_shuffle(spark, sample_dir, capsys):
-    plan = plan_of(features.rolling_features(spark, sample_dir), capsys)
+@pytest.mark.parametrize("query", [features.rolling_features, features.past_only_rolling_features])
+def test_versions_gaps_and_rolling_statistics_share_one_shuffle(spark, sample_dir, capsys, query):
+    plan = plan_of(query(spark, sample_dir), capsys)
     assert shuffles(plan) == 1
     assert "temperature" not in plan and "received_at" not in plan
 
