@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
-    # Recording the Python call site of every column expression doubles the time it takes to build a plan.
+    # Spark describes the plan for its listeners after every stage; the long form slows down short batches.
+    "spark.sql.ui.explainMode": "simple",
+    # Recording the Python call site of every column expression makes building a plan much slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Jobs of many stages, and streams above all, compile more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -19,6 +19,7 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "OFF",
         },
