@@ -34,3 +34,21 @@ def portions(sizes: np.ndarray, budget: int) -> Iterator[slice]:
     bucket = offsets_of(sizes)[:-1] // budget
     borders = [*np.flatnonzero(np.diff(bucket, prepend=-1)), len(sizes)]
     return (slice(start, end) for start, end in pairwise(borders))
+
+
+def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of texts without nulls, end to end and not copied, and the offsets of the texts among them."""
+    texts = texts.cast(pa.large_binary())
+    _, offsets, data = texts.buffers()
+    offsets = np.frombuffer(offsets, np.int64, len(texts) + 1, 8 * texts.offset)
+    return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.LargeBinaryArray:
+    """The reverse of ``utf8``: bytes cut at the given offsets, not copied."""
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+
+def text_portions(texts: pa.Array, budget: int) -> Iterator[pa.Array]:
+    """Consecutive slices of whole texts, of about ``budget`` bytes each."""
+    return (texts[part] for part in portions(np.diff(utf8(texts)[1]), budget))
