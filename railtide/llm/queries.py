@@ -6,14 +6,27 @@ runs without holding a second copy of the corpus.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from railtide.llm import bpe
 from railtide.llm.exact_dedup import find_exact_copies
+from railtide.llm.labels import is_held_out, learnable_labels
+from railtide.llm.license_scan import scan_licenses
 from railtide.llm.line_dedup import build_line_index, drop_repeated_lines
+from railtide.llm.packing import PACKING_TOKENIZER, cut_pieces, pack_pieces
+from railtide.llm.quality import score_quality
+from railtide.llm.search import quantize, top_k_search
+from railtide.llm.secret_scan import BASE_RULES, scan_secrets
 from railtide.llm.simhash import find_near_copies
+from railtide.llm.tokenizer import tokenizer_file
+from railtide.llm.toxicity import DEFAULT_THRESHOLD, flag_toxic
 from railtide.sources.tables import read_table
 
+WORD_TOKENIZER = "word_bpe_49k.json"
+QUERY_EVERY = 50
+NEIGHBOURS = 5
+
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, how many have the same text apart from the case of A-Z, and which of them stays."""
@@ -35,3 +48,62 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("dropped_lines").cast("long").alias("n_dropped"),
         F.sha2("text", 256).alias("kept_sha256"),
     )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity score, judged by the default threshold (predicted) and by its language's (toxic)."""
+    flagged = flag_toxic(read_table(spark, data_dir, "documents"), learnable_labels(spark, data_dir))
+    predicted = (F.col("score") >= DEFAULT_THRESHOLD).cast("int").alias("predicted")
+    return flagged.select("doc_id", is_held_out().alias("held_out"), "score", predicted, "threshold", "toxic")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's chance of being of good quality. Its source serves as the host, and its language as the path."""
+    docs, labels = read_table(spark, data_dir, "documents"), learnable_labels(spark, data_dir)
+    return score_quality(docs, labels, host=F.col("source"), path=F.col("lang")).withColumn("held_out", is_held_out())
+
+
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document states, how restrictive they are, and the sentences that say so."""
+    return scan_licenses(read_table(spark, data_dir, "documents"))
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds credentials, with counts and a digest for the base rules."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    base = [rule.kind for rule in BASE_RULES]
+    return scan_secrets(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base),
+        F.sha2(listed(of_kinds(*base)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the five others with the highest inner product."""
+    vectors = quantize(read_table(spark, data_dir, "embeddings"))
+    return top_k_search(vectors.where(F.col("vec_id") % QUERY_EVERY == 0), vectors, NEIGHBOURS)
+
+
+def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The place of every piece of every document in training sequences of 1,024 tokens."""
+    pieces = cut_pieces(read_table(spark, data_dir, "documents"), tokenizer_file(PACKING_TOKENIZER, tokenizer_dir))
+    return pack_pieces(pieces.drop("ids"))
+
+
+def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's number of BPE tokens, with digests of the ids and of the text that they decode to."""
+    tokenizer = tokenizer_file(WORD_TOKENIZER, tokenizer_dir)
+    return bpe.encode(read_table(spark, data_dir, "documents"), tokenizer).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2(bpe.decode(spark, F.col("ids"), tokenizer), 256).alias("decoded_sha256"),
+    )
