@@ -35,10 +35,11 @@ _WORDS_AT_ONCE = 50_000
 
 _BATCH = 32
 _RATE = 0.02
-_EMBEDDING_RATE = 0.2
+_EMBEDDING_RATE = 1.0
 _WEIGHT_DECAY = 1e-3
 _WORD_DROPOUT = 0.05
 _PRIOR_TEXTS = 5.0
+_FIRST_SPREAD = 0.15
 
 
 def word_hasher() -> Callable[[str], np.ndarray]:
@@ -85,7 +86,7 @@ class TextCnn:
         return active, 0.5 + 0.5 * np.tanh((active @ self.weights + self.bias).astype(np.float64) / 2)
 
 
-def train(texts: Sequence[np.ndarray], labels: np.ndarray, prior: float, steps: int = 400, seed: int = 0) -> TextCnn:
+def train(texts: Sequence[np.ndarray], labels: np.ndarray, prior: float, steps: int = 300, seed: int = 0) -> TextCnn:
     """Fit hashed texts by stochastic gradient descent, for a corpus in which the share ``prior`` is positive.
 
     Both classes are drawn equally often, and near copies share the weight of one text. Without examples of both
@@ -95,7 +96,7 @@ def train(texts: Sequence[np.ndarray], labels: np.ndarray, prior: float, steps:
     model, taps = _untrained(random)
     if len(set(labels)) == 2:
         weights = _copy_weights(texts)
-        model.embeddings[:, 0] = _enrichment(texts, labels, weights)
+        model.embeddings = _first_embeddings(texts, labels, weights, random)
         chances = weights / np.bincount(labels, weights)[labels] / 2
         optimizer = _Adam([model.filters, model.filter_bias, model.weights, model.bias])
         for step in range(steps):
@@ -133,14 +134,21 @@ def _copy_weights(texts: Sequence[np.ndarray]) -> np.ndarray:
     return np.array([1 / copies[signature] for signature in signatures])
 
 
-def _enrichment(texts: Sequence[np.ndarray], labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Per embedding row, how far the share of positives among its texts lies above the usual one; rare rows count less."""
+def _first_embeddings(
+    texts: Sequence[np.ndarray], labels: np.ndarray, weights: np.ndarray, random: np.random.Generator
+) -> np.ndarray:
+    """The first channel says how far a row's share of positive texts lies above the usual one; rare rows count less.
+
+    The others are random in proportion to a row's frequency, so filters can tell common words apart from the start.
+    """
     counts = np.zeros((2, BUCKETS))
     for words, label, weight in zip(texts, labels, weights):
         counts[label, np.unique(words)] += weight
-    usual = counts[1].sum() / max(counts.sum(), 1)
-    total = counts.sum(axis=0)
-    return np.maximum(counts[1] - usual * total - 1, 0) / (total + _PRIOR_TEXTS) / max(1 - usual, 0.1)
+    usual, total = counts[1].sum() / max(counts.sum(), 1), counts.sum(axis=0)
+    embeddings = random.standard_normal((BUCKETS, CHANNELS), np.float32)
+    embeddings *= _FIRST_SPREAD * total[:, None] / weights.sum()
+    embeddings[:, 0] = np.maximum(counts[1] - usual * total - 1, 0) / (total + _PRIOR_TEXTS) / max(1 - usual, 0.1)
+    return embeddings
 
 
 def _descend(
