@@ -19,6 +19,7 @@ from railtide.operators.features import (
 from railtide.operators.gaps import fill_gaps
 from railtide.operators.holdout import split_by_date
 from railtide.operators.patterns import filter_line, get_line_names
+from railtide.operators.skew import SeriesSizes
 from railtide.scratch import materialize
 from railtide.session import build_session
 from railtide.sources.loaders import load_line_data, load_ridership_data
@@ -27,6 +28,7 @@ __all__ = [
     "Forecaster",
     "ModelEvaluator",
     "ModelTrainer",
+    "SeriesSizes",
     "StationClusterer",
     "add_cyclical_features",
     "add_date_parts",

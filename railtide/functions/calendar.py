@@ -8,11 +8,13 @@ from __future__ import annotations
 
 import operator
 from collections.abc import Mapping, Sequence
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from railtide.functions.clock import local_time
 from railtide.functions.numbers import lookup
 
 # Thursday and Friday, counting Monday as 0.
@@ -34,17 +36,26 @@ SCHOOL_VACATION = ("06-21", "08-31")
 
 # Moving periods by year, as first and last month-day. A period ends at 00:00 of its last date.
 OTHER_YEARS = None
-OBSERVED_EID_FITR = {2023: ("04-21", "04-23"), 2024: ("04-10", "04-12"), 2025: ("03-30", "04-01")}
-OBSERVED_EID_ADHA = {2023: ("06-28", "07-02"), 2024: ("06-16", "06-20"), 2025: ("06-06", "06-10")}
 PLANNED_EID_FITR = {2025: ("03-30", "04-01"), OTHER_YEARS: ("04-10", "04-12")}
 PLANNED_EID_ADHA = {2025: ("06-06", "06-10"), OTHER_YEARS: ("06-16", "06-20")}
 RAMADAN = {2024: ("03-11", "04-09"), 2025: ("02-28", "03-30"), OTHER_YEARS: ("03-01", "03-30")}
 HAJJ = {2024: ("06-07", "06-19"), 2025: ("05-27", "06-08"), OTHER_YEARS: ("06-01", "06-15")}
 
-OBSERVED_HOLIDAYS = ("is_founding_day", "is_national_day", "is_eid_fitr", "is_eid_adha")
-
 Periods = Mapping[int | None, tuple[str, str]]
 
+# A calendar of named holidays. Each is a month-day, for that whole day in every year, or periods from 00:00 of a first
+# date to 00:00 of a last one.
+Holidays = Mapping[str, str | Sequence[Sequence[str]]]
+
+# The observed calendar.
+HOLIDAYS: Holidays = {
+    "founding_day": FOUNDING_DAY,
+    "national_day": NATIONAL_DAY,
+    "eid_fitr": [("2023-04-21", "2023-04-23"), ("2024-04-10", "2024-04-12"), ("2025-03-30", "2025-04-01")],
+    "eid_adha": [("2023-06-28", "2023-07-02"), ("2024-06-16", "2024-06-20"), ("2025-06-06", "2025-06-10")],
+}
+OBSERVED_HOLIDAYS = tuple(f"is_{name}" for name in HOLIDAYS)
+
 
 def _day_code(ts: Column) -> Column:
     return F.month(ts) * 100 + F.dayofmonth(ts)
@@ -89,12 +100,27 @@ def is_prayer_hour(hour: Column, month: Column) -> Column:
     return F.getbit(lookup(masks, month - 1).cast("int"), hour) == 1
 
 
+def on_holidays(ts: Column, holidays: Holidays) -> dict[str, Column]:
+    """For each holiday of a calendar, whether ``ts`` falls on it."""
+
+    def falls_on(dates: str | Sequence[Sequence[str]]) -> Column:
+        if isinstance(dates, str):
+            return _day_code(ts) == _code_of(dates)
+        periods = [ts.between(*(local_time(datetime.fromisoformat(day)) for day in period)) for period in dates]
+        return reduce(operator.or_, periods, F.lit(False))
+
+    return {name: falls_on(dates) for name, dates in holidays.items()}
+
+
+def holiday_number(ts: Column, holidays: Holidays) -> Column:
+    """The place from 1 in the calendar of the first holiday that ``ts`` falls on, or 0 on an ordinary day."""
+    tests = on_holidays(ts, holidays).values()
+    return F.coalesce(*[F.when(is_now, number) for number, is_now in enumerate(tests, start=1)], F.lit(0))
+
+
 def observed_holidays(ts: Column) -> dict[str, Column]:
-    """For each public holiday of the observed calendar, whether ``ts`` falls on it."""
-    day = _day_code(ts)
-    fixed = [day == _code_of(month_day) for month_day in (FOUNDING_DAY, NATIONAL_DAY)]
-    moving = [in_period(ts, periods) for periods in (OBSERVED_EID_FITR, OBSERVED_EID_ADHA)]
-    return dict(zip(OBSERVED_HOLIDAYS, fixed + moving))
+    """For each public holiday of the observed calendar, by the name of its flag, whether ``ts`` falls on it."""
+    return dict(zip(OBSERVED_HOLIDAYS, on_holidays(ts, HOLIDAYS).values()))
 
 
 def is_observed_holiday(ts: Column) -> Column:

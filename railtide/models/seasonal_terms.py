@@ -3,7 +3,7 @@
 import numpy as np
 import pyarrow as pa
 
-from railtide.functions.calendar import OBSERVED_HOLIDAYS, WEEKEND_DAYS
+from railtide.functions.calendar import WEEKEND_DAYS
 from railtide.functions.clock import HOURS_PER_DAY
 from railtide.session import ship_with_tasks
 
@@ -23,9 +23,11 @@ TERMS = {
     "weekday": (7, 0.02),
     "yearly": (2 * YEARLY_HARMONICS, 0.1),
     "any holiday": (1, 0.3),
-    "holiday": (len(OBSERVED_HOLIDAYS), 0.05),
 }
 
+# After those comes one term for each holiday of the calendar, of this likely size.
+HOLIDAY_SIZE = 0.05
+
 # A yearly cycle that has not been seen in full extrapolates badly, so it is kept this much smaller.
 PARTIAL_YEAR_DAMPING = 0.1
 
@@ -33,7 +35,7 @@ PARTIAL_YEAR_DAMPING = 0.1
 ASSUMED_NOISE, ASSUMED_NOISE_DAYS = 0.1, 2
 
 
-def _design(hour: np.ndarray, holiday: np.ndarray, first: np.ndarray, span: np.ndarray) -> np.ndarray:
+def _design(n_holidays: int, hour: np.ndarray, holiday: np.ndarray, first: np.ndarray, span: np.ndarray) -> np.ndarray:
     """One row of ``TERMS`` per hour number; ``first`` and ``span`` place the training history."""
     hour, holiday, first, span = (np.reshape(values, (-1, 1)) for values in (hour, holiday, first, span))
     weekday = hour // HOURS_PER_DAY % 7
@@ -47,18 +49,19 @@ def _design(hour: np.ndarray, holiday: np.ndarray, first: np.ndarray, span: np.n
             np.sin(angle),
             np.cos(angle),
             holiday > 0,
-            holiday == np.arange(1, len(OBSERVED_HOLIDAYS) + 1),
+            holiday == np.arange(1, n_holidays + 1),
         ]
     )
 
 
-def _fit(hour: np.ndarray, holiday: np.ndarray, count: np.ndarray, mean: np.ndarray) -> np.ndarray:
+def _fit(n_holidays: int, hour: np.ndarray, holiday: np.ndarray, count: np.ndarray, mean: np.ndarray) -> np.ndarray:
     """Return [first hour, span, weights...]. A first fit measures the noise, which sets the second's penalty."""
     first, span = hour[0], hour[-1] - hour[0]
     level = np.abs(mean).mean() or 1.0
-    terms, target, weight = _design(hour, holiday, first, span), mean / level, count / count.mean()
+    terms, target, weight = _design(n_holidays, hour, holiday, first, span), mean / level, count / count.mean()
     damping = {"yearly": PARTIAL_YEAR_DAMPING} if span < HOURS_PER_YEAR else {}
-    sizes = np.concatenate([np.full(width, size * damping.get(name, 1)) for name, (width, size) in TERMS.items()])
+    groups = TERMS | {"holiday": (n_holidays, HOLIDAY_SIZE)}
+    sizes = np.concatenate([np.full(width, size * damping.get(name, 1)) for name, (width, size) in groups.items()])
     gram, moment = (terms.T * weight) @ terms, (terms.T * weight) @ target
 
     def solve(noise_variance: float) -> np.ndarray:
@@ -69,19 +72,19 @@ def _fit(hour: np.ndarray, holiday: np.ndarray, count: np.ndarray, mean: np.ndar
     return np.concatenate([[first, span], level * solve(noise_variance)])
 
 
-def fit_each(hours: pa.Array, holidays: pa.Array, counts: pa.Array, means: pa.Array) -> pa.Array:
+def fit_each(n_holidays: int, hours: pa.Array, holidays: pa.Array, counts: pa.Array, means: pa.Array) -> pa.Array:
     """Fit one regression per row; each argument holds a list with an entry per day of history."""
     histories = zip(hours, holidays, counts, means)
-    fitted = [_fit(*(column.values.to_numpy() for column in history)) for history in histories]
+    fitted = [_fit(n_holidays, *(column.values.to_numpy() for column in history)) for history in histories]
     return pa.array(fitted, pa.list_(pa.float64()))
 
 
-def evaluate(hours: pa.Array, holidays: pa.Array, fitted: pa.Array) -> pa.Array:
+def evaluate(n_holidays: int, hours: pa.Array, holidays: pa.Array, fitted: pa.Array) -> pa.Array:
     """Each row's value under its own regression, null where it has none."""
     known = fitted.is_valid().to_numpy(zero_copy_only=False)
     values = np.zeros(len(known))
     if known.any():
         model = fitted.flatten().to_numpy().reshape(known.sum(), -1)
-        terms = _design(hours.to_numpy()[known], holidays.to_numpy()[known], model[:, 0], model[:, 1])
+        terms = _design(n_holidays, hours.to_numpy()[known], holidays.to_numpy()[known], model[:, 0], model[:, 1])
         values[known] = np.einsum("ij,ij->i", terms, model[:, 2:])
     return pa.array(values, mask=~known)

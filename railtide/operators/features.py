@@ -12,6 +12,7 @@ from railtide.functions import calendar, climate
 from railtide.functions.clock import DATE_PARTS, HOURS_PER_DAY, hours
 from railtide.functions.numbers import DUST, flag, lookup
 from railtide.operators.lookback import Lookback, along_series, along_table, lag_name, lagged, rolling, rolling_names
+from railtide.operators.skew import SeriesSizes
 from railtide.operators.versions import has_key, only_finite, without_old_versions
 from railtide.schemas import STATION_KEYS, present, require_columns
 from railtide.session import spread
@@ -88,11 +89,16 @@ def add_temperature_features(df: DataFrame) -> DataFrame:
 
 
 def _look_back(
-    df: DataFrame, lookback: Lookback, series: Sequence[str] | None, across_series: bool, version: str | None
+    df: DataFrame,
+    lookback: Lookback,
+    series: Sequence[str] | None,
+    across_series: bool,
+    version: str | None,
+    sizes: SeriesSizes | None,
 ) -> DataFrame:
     keys = present(df, STATION_KEYS) if series is None else series
     if not across_series:
-        return along_series(df, keys, lookback, version=version)
+        return along_series(df, keys, lookback, version=version, sizes=sizes)
     current = without_old_versions(df, [*keys, "ts"], version) if version else df
     return along_table(current, keys, lookback).drop("position")
 
@@ -105,14 +111,16 @@ def add_lag_features(
     series: Sequence[str] | None = None,
     across_series: bool = False,
     version: str | None = None,
+    sizes: SeriesSizes | None = None,
 ) -> DataFrame:
     """Add ``<column>_lag_<k>``, the value k rows earlier. No or empty ``lags`` mean an hour, a day and a week.
 
     ``series`` names the columns that identify a series; by default those of line and station_id that are
     present. With ``across_series`` the table is one sequence, and a series looks back into the one before.
-    ``version`` names a column whose highest value picks among rows of the same series and time.
+    ``version`` names a column whose highest value picks among rows of the same series and time. Each call
+    measures the series first; a chain of calls can share one ``SeriesSizes.measure`` of its input as ``sizes``.
     """
-    return _look_back(df, lagged(column, lags or DEFAULT_LAGS), series, across_series, version)
+    return _look_back(df, lagged(column, lags or DEFAULT_LAGS), series, across_series, version, sizes)
 
 
 def add_rolling_features(
@@ -124,6 +132,7 @@ def add_rolling_features(
     series: Sequence[str] | None = None,
     across_series: bool = False,
     version: str | None = None,
+    sizes: SeriesSizes | None = None,
 ) -> DataFrame:
     """Add ``<column>_roll_mean_<n>`` and ``<column>_roll_std_<n>``. No or empty ``windows`` mean a day and a week.
 
@@ -131,12 +140,15 @@ def add_rolling_features(
     ``include_current=False`` for features that are. The other options are those of ``add_lag_features``.
     """
     statistics = rolling(column, windows or DEFAULT_WINDOWS, include_current)
-    return _look_back(df, statistics, series, across_series, version)
+    return _look_back(df, statistics, series, across_series, version, sizes)
 
 
-def history_features(lags: Sequence[int] | None = None, rolling_windows: Sequence[int] | None = None) -> Lookback:
+def history_features(
+    lags: Sequence[int] | None = None, rolling_windows: Sequence[int] | None = None, include_current: bool = True
+) -> Lookback:
     """The lags and rolling statistics of ridership that belong to the feature table."""
-    return lagged("ridership", lags or DEFAULT_LAGS) + rolling("ridership", rolling_windows or DEFAULT_WINDOWS)
+    statistics = rolling("ridership", rolling_windows or DEFAULT_WINDOWS, include_current)
+    return lagged("ridership", lags or DEFAULT_LAGS) + statistics
 
 
 def history_feature_names(lags: Sequence[int] | None = None, rolling_windows: Sequence[int] | None = None) -> list[str]:
@@ -172,16 +184,19 @@ def build_features(
     lags: Sequence[int] | None = None,
     rolling_windows: Sequence[int] | None = None,
     *,
+    include_current: bool = True,
     series: Sequence[str] | None = None,
     across_series: bool = False,
     version: str | None = None,
+    sizes: SeriesSizes | None = None,
 ) -> DataFrame:
     """The complete forecasting feature table; rows with a null in any column are dropped.
 
-    The options are those of ``add_lag_features``.
+    The options are those of ``add_rolling_features``.
     """
     require_columns(df, ["ts", "ridership"])
-    with_history = _look_back(only_finite(df), history_features(lags, rolling_windows), series, across_series, version)
+    history = history_features(lags, rolling_windows, include_current)
+    with_history = _look_back(only_finite(df), history, series, across_series, version, sizes)
     return complete_features(with_history, history_feature_names(lags, rolling_windows))
 
 

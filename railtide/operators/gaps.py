@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from railtide.functions.clock import from_hour_number, hour_number, hours, past_the_hour, whole_hours
 from railtide.functions.numbers import quotient
 from railtide.operators.lookback import CHUNK_ROWS, Lookback, chunks_reading
-from railtide.operators.skew import MAX_SERIES_ROWS, by_series_size, gather_series
+from railtide.operators.skew import MAX_SERIES_ROWS, SeriesSizes, gather_series
 from railtide.operators.versions import has_key, latest_versions
 from railtide.session import spread
 
@@ -225,6 +225,7 @@ def fill_gaps(
     *,
     version: str | None = None,
     lookback: Lookback | None = None,
+    sizes: SeriesSizes | None = None,
     max_series_rows: int = MAX_SERIES_ROWS,
     block_hours: int = CHUNK_ROWS,
 ) -> DataFrame:
@@ -241,6 +242,7 @@ def fill_gaps(
         version: the column whose highest value picks among rows of the same series and time. Without
             one, such rows are an error.
         lookback: columns to derive from the filled series in the same tasks, which saves a shuffle.
+        sizes: an earlier measurement of the series, which saves a pass.
         max_series_rows: a series with more rows or grid hours is cut into blocks of ``block_hours``.
     """
     if not interpolate:
@@ -248,6 +250,6 @@ def fill_gaps(
     row_key = [*keys, "ts"]
     numbers = [F.col(name).cast("double") for name in interpolate]
     rows = df.where(has_key(row_key)).select(*row_key, *([version] if version else []), *carry, *numbers)
-    size = F.greatest(F.count("*"), whole_hours(F.max("ts") - F.min("ts")) + 1)
+    sizes = sizes.of(keys) if sizes else SeriesSizes.measure(rows, keys, limit=max_series_rows)
     filler = _Filler(keys, interpolate, carry, version, lookback, block_hours)
-    return by_series_size(rows, keys, size, max_series_rows, filler.whole, filler.in_blocks)
+    return sizes.route(rows, filler.whole, filler.in_blocks)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from railtide.functions.clock import week_start
 from railtide.functions.numbers import quotient
 from railtide.operators.ordering import with_position_from, with_series_position, with_table_offset
-from railtide.operators.skew import MAX_SERIES_ROWS, by_series_size, gather_series
+from railtide.operators.skew import MAX_SERIES_ROWS, SeriesSizes, gather_series
 from railtide.operators.versions import has_key, without_old_versions
 from railtide.scratch import materialize
 
@@ -164,6 +164,7 @@ def along_series(
     *,
     version: str | None = None,
     numbered: bool = False,
+    sizes: SeriesSizes | None = None,
     max_series_rows: int = MAX_SERIES_ROWS,
     chunk_rows: int = CHUNK_ROWS,
 ) -> DataFrame:
@@ -174,6 +175,7 @@ def along_series(
     Args:
         version: a column whose highest value picks among rows of the same series and time; it is dropped.
         numbered: also add the columns of ``with_series_position``.
+        sizes: an earlier measurement of the series, which saves a pass.
         max_series_rows: a series with more rows is cut into chunks of ``chunk_rows``.
     """
 
@@ -192,7 +194,8 @@ def along_series(
         return along_positions(with_series_position(rows, keys), keys, lookback, chunk_rows)
 
     keyed = df.where(has_key([*keys, "ts"]))
-    derived = by_series_size(keyed, keys, F.count("*"), max_series_rows, whole, in_chunks)
+    sizes = sizes.of(keys) if sizes else SeriesSizes.measure(keyed, keys, F.count("*"), max_series_rows)
+    derived = sizes.route(keyed, whole, in_chunks)
     return derived if numbered else derived.drop("position", "series_rows")
 
 

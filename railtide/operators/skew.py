@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from railtide.functions.clock import whole_hours
+
 # The most rows of one series that a task is ever given: about four and a half years of hours.
 MAX_SERIES_ROWS = 40_000
 
@@ -28,20 +31,42 @@ def gather_series(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.withColumn("_series", _fingerprint(keys)).repartition("_series")
 
 
-def by_series_size(
-    df: DataFrame, keys: Sequence[str], size: Column, limit: int, whole: Plan, in_pieces: Plan
-) -> DataFrame:
-    """Apply ``whole`` to the series whose aggregate ``size`` is within ``limit``, and ``in_pieces`` to the others.
+def rows_or_hours(rows: Column, first: Column, last: Column) -> Column:
+    """A size that a series exceeds neither as it is nor on its hourly grid."""
+    return F.greatest(rows, whole_hours(last - first) + 1)
 
-    Both plans must give the same rows. Measuring runs a job now, but one that reads only keys and times and
-    shuffles a row per series; in return, ordinary series are spared the extra shuffles of being cut up.
-    """
-    series = _fingerprint(keys)
-    sizes = df.groupBy(series.alias("series")).agg(size.alias("size"))
-    oversized = [row.series for row in sizes.where(F.col("size") > limit).take(_MAX_LISTED + 1)]
-    if not oversized:
-        return whole(df)
-    if len(oversized) > _MAX_LISTED:
-        return in_pieces(df)
-    is_oversized = series.isin(oversized)
-    return whole(df.where(~is_oversized)).unionByName(in_pieces(df.where(is_oversized)))
+
+@dataclass(frozen=True)
+class SeriesSizes:
+    """Which series of a table are oversized. One measurement serves any later step that adds only grid hours."""
+
+    keys: Sequence[str]
+    oversized: Sequence[int]
+
+    @classmethod
+    def measure(
+        cls, df: DataFrame, keys: Sequence[str], size: Column | None = None, limit: int = MAX_SERIES_ROWS
+    ) -> SeriesSizes:
+        """Find the series whose aggregate ``size``, by default their ``rows_or_hours``, is above ``limit``.
+
+        This runs a job now, but one that reads only keys and times and shuffles a row per series; in return,
+        ordinary series are spared the extra shuffles of being cut up.
+        """
+        size = rows_or_hours(F.count("*"), F.min("ts"), F.max("ts")) if size is None else size
+        sizes = df.groupBy(_fingerprint(keys).alias("series")).agg(size.alias("size"))
+        return cls(keys, [row.series for row in sizes.where(F.col("size") > limit).take(_MAX_LISTED + 1)])
+
+    def of(self, keys: Sequence[str]) -> SeriesSizes:
+        """Return these sizes, or raise a ValueError if they were measured for other series keys."""
+        if list(keys) != list(self.keys):
+            raise ValueError(f"the sizes are those of series by {list(self.keys)}, not by {list(keys)}")
+        return self
+
+    def route(self, df: DataFrame, whole: Plan, in_pieces: Plan) -> DataFrame:
+        """Apply ``in_pieces`` to the oversized series and ``whole`` to the others. Both must give the same rows."""
+        if not self.oversized:
+            return whole(df)
+        if len(self.oversized) > _MAX_LISTED:
+            return in_pieces(df)
+        is_oversized = _fingerprint(self.keys).isin(self.oversized)
+        return whole(df.where(~is_oversized)).unionByName(in_pieces(df.where(is_oversized)))
