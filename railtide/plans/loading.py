@@ -18,7 +18,7 @@ from railtide.schemas import LINE_KEYS, LINE_MEASURES, STATION_HOUR, STATION_KEY
 from railtide.scratch import work_folder
 from railtide.sources.archive import unpack_archive
 from railtide.sources.csv_files import write_csv
-from railtide.sources.deliveries import Deliveries, read_lines
+from railtide.sources.deliveries import Deliveries, read_lines, unread_files
 from railtide.sources.loaders import line_series, read_source, station_series
 from railtide.sources.tables import read_table, table_path, write_table
 
@@ -32,9 +32,9 @@ def _publish_series(readings: DataFrame, output: str) -> DataFrame:
     return loaded.drop("is_added")
 
 
-def _quarantine(deliveries: Deliveries, folder: str) -> None:
-    files = write_table(deliveries.rejected_files(), f"{folder}/files").count()
-    records = write_table(deliveries.bad_records(), f"{folder}/records").count()
+def _quarantine(rejected_files: DataFrame, bad_records: DataFrame, folder: str) -> None:
+    files = write_table(rejected_files, f"{folder}/files").count()
+    records = write_table(bad_records, f"{folder}/records").count()
     if files or records:
         log.warning("Set aside %d files and %d records in %s, each with its reason", files, records, folder)
 
@@ -47,21 +47,23 @@ def publish_splits(labelled: DataFrame, output: str) -> DataFrame:
     return written
 
 
-def run_station_load(spark: SparkSession, source: str, output: str) -> DataFrame:
+def run_station_load(spark: SparkSession, source: str, output: str, file_format: str | None = None) -> DataFrame:
     """Turn raw station readings into the gap-free hourly table, replacing earlier output."""
-    return _publish_series(read_source(spark, source, "station data"), output)
+    return _publish_series(read_source(spark, source, "station data", file_format), output)
 
 
 def run_file_load(spark: SparkSession, folder: str, output: str) -> DataFrame:
     """Load a folder of operators' CSV files into ``loaded``, setting what is unusable aside in ``quarantine``."""
     deliveries = Deliveries.from_lines(read_lines(spark, folder))
-    _quarantine(deliveries, f"{output}/quarantine")
+    rejected = deliveries.rejected_files().unionByName(unread_files(spark, folder))
+    _quarantine(rejected, deliveries.bad_records(), f"{output}/quarantine")
     return _publish_series(deliveries.as_feed(), f"{output}/loaded")
 
 
-def run_line_rollup(spark: SparkSession, source: str, output: str) -> DataFrame:
+def run_line_rollup(spark: SparkSession, source: str, output: str, file_format: str | None = None) -> DataFrame:
     """Add station readings up to hourly line totals and publish them as CSV, replacing earlier output."""
-    readings = require_columns(read_source(spark, source, "station data"), ["station_id"], "the station data")
+    readings = read_source(spark, source, "station data", file_format)
+    require_columns(readings, ["station_id"], "the station data")
     current = current_readings(readings) if "reading_id" in readings.columns else readings.where(has_key(STATION_HOUR))
     return write_csv(line_totals(current).drop("n_stations"), output)
 
@@ -81,7 +83,7 @@ def load_station_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_station_files(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
     """Per archived operator file, its missing columns and its good and bad records; the bad go to ``quarantine``."""
     deliveries = Deliveries.from_archive(read_table(spark, data_dir, "station_files"))
-    _quarantine(deliveries, quarantine or work_folder(spark, "quarantine"))
+    _quarantine(deliveries.rejected_files(), deliveries.bad_records(), quarantine or work_folder(spark, "quarantine"))
     return deliveries.file_report()
 
 

@@ -2,9 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from typing import NamedTuple
+
 from pyspark.sql import SparkSession
 
 
+class File(NamedTuple):
+    """A file as it is now: its path as a URI, its bytes, and the milliseconds since 1970 at which it was modified."""
+
+    path: str
+    size: int
+    modified: int
+
+
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -54,6 +65,31 @@ def find(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in _glob(spark, pattern)]
 
 
+def list_files(spark: SparkSession, path: str) -> Iterator[File]:
+    """The file at ``path``, or all files under that folder, including those that Spark's readers pass over."""
+    filesystem, location = _resolve(spark, path)
+    folders = [location]
+    while folders:
+        for status in filesystem.listStatus(folders.pop()):
+            if status.isDirectory():
+                folders.append(status.getPath())
+            else:
+                yield File(status.getPath().toUri().toString(), status.getLen(), status.getModificationTime())
+
+
+def starts_with(spark: SparkSession, path: str, prefix: bytes) -> bool:
+    """Whether the file at ``path``, or the first data file under that folder, starts with the given bytes."""
+    filesystem, location = _resolve(spark, path)
+    if filesystem.getFileStatus(location).isDirectory():
+        children = _glob(spark, f"{path}/[!_.]*")
+        return bool(children) and starts_with(spark, children[0].getPath().toString(), prefix)
+    stream = filesystem.open(location)
+    try:
+        return bytes(stream.readNBytes(len(prefix))) == prefix
+    finally:
+        stream.close()
+
+
 def size_of(spark: SparkSession, path: str) -> int:
     """The bytes in a file, or in all files under a folder."""
     filesystem, location = _resolve(spark, path)

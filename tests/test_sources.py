@@ -90,6 +90,7 @@ def test_unpacked_files_get_the_same_verdicts_as_the_archive(spark, awkward_dir,
     unpacked = Deliveries.from_lines(read_lines(spark, folder)).file_report()
     archived = Deliveries.from_archive(archive, split_lines=3).file_report()
     assert_same_table(unpacked.drop("file_name"), archived.drop("file_name"))
+    assert sum(path.is_file() for path in tmp_path.glob("inbox/[!_.]*")) == archive.count()
 
 
 def test_a_file_split_among_tasks_keeps_its_header_and_its_order(spark, settings, tmp_path):
@@ -116,3 +117,18 @@ def test_unnumbered_files_rank_by_age_and_faults_are_quarantined_with_their_file
     assert rejected.file_name.endswith("m.csv") and rejected.reason == "missing columns: timestamp,ridership"
     (record,) = spark.read.parquet(f"{tmp_path}/quarantine/records").collect()
     assert record.file_name.endswith("z.csv") and record.record == "broken"
+
+
+def test_files_that_give_no_lines_are_quarantined(spark, tmp_path):
+    inbox, body = tmp_path / "_in box", f"timestamp,line,ridership\n{at(0)},A,1\n"
+    (inbox / "_old").mkdir(parents=True)
+    files = {"good.csv": body, "empty.csv": "", "_hidden.csv": body, "_old/a.csv": body, "_SUCCESS": ""}
+    for name, text in files.items():
+        (inbox / name).write_text(text)
+    assert loading.run_file_load(spark, str(inbox), str(tmp_path)).count() == 1
+    rejected = tuples(spark.read.parquet(f"{tmp_path}/quarantine/files"), "file_name", "reason")
+    assert [(os.path.basename(path), reason) for path, reason in rejected] == [
+        ("_hidden.csv", "not read: a name in its path starts with _ or ."),
+        ("a.csv", "not read: a name in its path starts with _ or ."),
+        ("empty.csv", "missing columns: timestamp,line,ridership"),
+    ]

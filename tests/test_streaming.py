@@ -74,6 +74,15 @@ def test_a_file_with_an_old_date_is_still_picked_up(spark, tmp_path):
     assert tuples(job.result(), "ts") == [(at(0),), (at(1),)]
 
 
+def test_an_empty_file_is_quarantined_once(spark, tmp_path):
+    job, folder = FileIngest(spark, str(tmp_path)), tmp_path / "inbox" / "station_files"
+    folder.mkdir(parents=True)
+    for name, text in [("empty.csv", ""), ("good.csv", f"timestamp,line,ridership\n{at(0)},A,1\n")]:
+        (folder / name).write_text(text)
+        job.run(job.watch(str(folder.parent)))
+        assert tuples(job.rejected_files.read(), "reason") == [("missing columns: timestamp,line,ridership",)]
+
+
 def test_daily_totals_set_each_late_row_aside_once(spark, awkward_dir, tmp_path):
     job = scramble(lambda: DailyLineTotals(spark, str(tmp_path)), awkward_dir, 3)
     expected = run_sql(streams_sql.CLOSED_DAILY_TOTALS, awkward_dir)
