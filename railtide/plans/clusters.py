@@ -33,10 +33,15 @@ def _stored_profiles(series: DataFrame) -> DataFrame:
 
 
 def run_clustering(
-    spark: SparkSession, source: str, output: str, n_clusters: int = len(clustering.CLUSTER_LABELS)
+    spark: SparkSession,
+    source: str,
+    output: str,
+    n_clusters: int = len(clustering.CLUSTER_LABELS),
+    file_format: str | None = None,
 ) -> DataFrame:
     """Profile and cluster the stations; write their ``assignments``, by cluster, and the stations ``left_out``."""
-    feed = require_columns(read_source(spark, source, "station data"), ["station_id"], "the data to cluster")
+    feed = read_source(spark, source, "station data", file_format)
+    require_columns(feed, ["station_id"], "the data to cluster")
     counts = feed.select(*present(feed, ["reading_id", *STATION_HOUR, "ridership"]))
     clusterer = _fit(station_series(counts), n_clusters)
     left_out = write_table(clusterer.left_out(), f"{output}/left_out").count()

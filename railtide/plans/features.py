@@ -38,31 +38,44 @@ def _publish_features(table: DataFrame, output: str, lags: Sizes, windows: Sizes
 
 
 def run_line_features(
-    spark: SparkSession, source: str, output: str, lags: Sizes = None, windows: Sizes = None
+    spark: SparkSession,
+    source: str,
+    output: str,
+    lags: Sizes = None,
+    windows: Sizes = None,
+    file_format: str | None = None,
 ) -> DataFrame:
     """Build and write the forecasting feature table of line-level data."""
-    rows = line_series(read_source(spark, source, "line data"), keep_versions=True)
+    rows = line_series(read_source(spark, source, "line data", file_format), keep_versions=True)
     table = features.build_features(rows, lags, windows, version="report_id" if "report_id" in rows.columns else None)
     return _publish_features(table, output, lags, windows)
 
 
 def run_station_features(
-    spark: SparkSession, source: str, output: str, lags: Sizes = None, windows: Sizes = None
+    spark: SparkSession,
+    source: str,
+    output: str,
+    lags: Sizes = None,
+    windows: Sizes = None,
+    file_format: str | None = None,
 ) -> DataFrame:
     """Build and write the forecasting feature table of every station from raw readings."""
-    series = station_series(read_source(spark, source, "station data"), features.history_features(lags, windows))
+    readings = read_source(spark, source, "station data", file_format)
+    series = station_series(readings, features.history_features(lags, windows))
     table = features.complete_features(series, features.history_feature_names(lags, windows))
     return _publish_features(table, output, lags, windows)
 
 
-def run_training_sets(spark: SparkSession, source: str, output: str, test_days: int = TEST_DAYS) -> DataFrame:
+def run_training_sets(
+    spark: SparkSession, source: str, output: str, test_days: int = TEST_DAYS, file_format: str | None = None
+) -> DataFrame:
     """Go from station readings to line totals (``line_table``) and on to training and test sets (``sets``).
 
     A restart with the same ``output`` picks up a line table that was written completely.
     """
     line_table = f"{output}/line_table"
     if not is_complete(spark, line_table):
-        run_line_rollup(spark, source, line_table)
+        run_line_rollup(spark, source, line_table, file_format)
     totals = read_published_csv(spark, line_table)
     measures = present(totals, ["ridership", "avg_temperature", "is_ramadan"])
     filled = fill_gaps(totals, LINE_KEYS, measures, lookback=features.history_features())
@@ -131,7 +144,7 @@ def whole_table_lag_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def whole_table_line_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The line feature table with lags running on across lines, so that only the table's first week is lost."""
+    """The line feature table with lags running on across lines, so that later lines keep their first week."""
     return features.build_features(load_line_data(spark, table_path(data_dir, "line_hours")), across_series=True)
 
 

@@ -6,21 +6,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from railtide.functions.clock import DATE_PARTS
 from railtide.operators.features import add_date_parts
 from railtide.operators.gaps import fill_gaps
 from railtide.operators.lookback import Lookback
 from railtide.operators.versions import current_reports, only_finite, report_versions
 from railtide.schemas import LINE_PLANS, REPORTED_FLAGS, STATION_KEYS, present, require_columns
 from railtide.sources.csv_files import read_csv
-from railtide.sources.filesystem import require_path
+from railtide.sources.filesystem import require_path, starts_with
 from railtide.sources.tables import read_parquet
 
 REQUIRED_COLUMNS = ("ts", "line", "ridership")
 
+_PARQUET_MAGIC = b"PAR1"
+
+# Columns that say how a row arrived or that an earlier load derived; they are not filled.
+_BOOKKEEPING = ("reading_id", "received_at", "is_added", "is_measured", *DATE_PARTS)
+
 
 def read_source(spark: SparkSession, path: str, what: str, file_format: str | None = None) -> DataFrame:
-    """Read hourly counts and check the required columns. By default only paths ending in .parquet are Parquet."""
-    file_format = file_format or ("parquet" if path.rstrip("/").endswith(".parquet") else "csv")
+    """Read hourly counts and check the required columns. By default the files themselves tell their format."""
+    if file_format is None:
+        is_parquet = starts_with(spark, require_path(spark, path, what), _PARQUET_MAGIC)
+        file_format = "parquet" if is_parquet or path.rstrip("/").endswith(".parquet") else "csv"
     if file_format not in ("csv", "parquet"):
         raise ValueError(f"unknown file format {file_format!r}; use 'csv' or 'parquet'")
     table = read_parquet(spark, path, what) if file_format == "parquet" else read_csv(spark, path)
@@ -37,7 +45,7 @@ def station_series(readings: DataFrame, lookback: Lookback | None = None, mark_a
     """
     require_columns(readings, REQUIRED_COLUMNS, "the station data")
     keys = present(readings, STATION_KEYS)
-    values = [field for field in readings.schema if field.name not in (*keys, "ts", "reading_id", "received_at")]
+    values = [field for field in readings.schema if field.name not in (*keys, "ts", *_BOOKKEEPING)]
     filled = fill_gaps(
         only_finite(readings),
         keys,
