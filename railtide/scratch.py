@@ -59,8 +59,7 @@ def caching() -> Iterator[Cache]:
     held: list[DataFrame] = []
 
     def cache(df: DataFrame) -> DataFrame:
-        # Spark does not merge the small partitions of a cached plan by itself.
-        held.append(df.coalesce(df.sparkSession.sparkContext.defaultParallelism).persist())
+        held.append(df.persist())
         held[-1].count()
         return held[-1]
 

@@ -20,6 +20,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # The JVM does not compile longer methods, so beyond this Spark is faster without fusing the operators.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Without this, adaptive execution does not size the partitions of a cached plan by their data.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # No window of this library holds more rows of a series, so none needs the slower spilling buffer.
     "spark.sql.windowExec.buffer.in.memory.threshold": "40000",
 }
