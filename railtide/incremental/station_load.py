@@ -7,20 +7,26 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railtide.functions.clock import local_time
 from railtide.operators.gaps import fill_gaps
 from railtide.operators.holdout import latest_time
-from railtide.operators.versions import has_key
+from railtide.operators.versions import latest_versions
 from railtide.schemas import STATION_HOUR, STATION_HOUR_COLUMNS, STATION_KEYS
 from railtide.scratch import materialize
+from railtide.sources.filesystem import require_path
 from railtide.sources.keyed_table import KeyedTable, distinct_days
+from railtide.sources.tables import with_local_times
 
 # How far before a series' earliest new reading a measured hour is looked for to fill on from.
 ANCHOR_SEARCH_DAYS = 31
 
+# What tells one state of an input file from another.
+_FILE = ("file_path", "file_size", "file_modification_time")
+_FILE_COLUMNS = "file_path string, file_size bigint, file_modification_time timestamp"
+_VALUES = ("ridership", "reading_id")
+
 
 class IncrementalLoad:
-    """A gap-free station table under ``folder`` that each run extends and mends with the rows received since."""
+    """A gap-free station table under ``folder`` that each run extends and mends with the rows that are new to it."""
 
     def __init__(self, spark: SparkSession, folder: str):
         counts = f"{STATION_HOUR_COLUMNS}, ridership double"
@@ -29,29 +35,48 @@ class IncrementalLoad:
         )
         self.table = KeyedTable(spark, f"{folder}/hourly", f"{counts}, is_measured boolean", STATION_HOUR, time="ts")
         self.progress = KeyedTable(spark, f"{folder}/progress", "loaded_until timestamp_ntz", ["loaded_until"])
+        self.files = KeyedTable(spark, f"{folder}/files", _FILE_COLUMNS, _FILE)
 
     def loaded_until(self) -> datetime | None:
         """The greatest ``received_at`` that a completed run has seen."""
         return latest_time(self.progress.read(), "loaded_until") if self.progress.exists() else None
 
+    def run_files(self, source: str) -> None:
+        """``run`` on those Parquet files under ``source`` that are new or have changed; older ones are not opened."""
+        spark = self.files.spark
+        feed = spark.read.parquet(require_path(spark, source, "station data"))
+        feed = with_local_times(feed).withColumns({name: F.col(f"_metadata.{name}") for name in _FILE})
+        unread = materialize(feed.select(*_FILE).distinct().join(self.files.read(), list(_FILE), "anti"), "files")
+        oldest = unread.agg(F.unix_micros(F.min("file_modification_time"))).first()[0]
+        if oldest is not None:
+            recent = feed.where(F.col("file_modification_time") >= F.timestamp_micros(F.lit(oldest)))
+            self.run(recent.join(unread, list(_FILE), "semi"))
+            self.files.upsert(unread)
+
     def run(self, feed: DataFrame) -> None:
-        """Load what has been received since the last run. Rows of that very moment are read again, harmlessly.
+        """Load the rows of ``feed`` that are newer than the stored version of their hour, whenever they were received.
 
-        ``feed`` may be the whole feed or, which saves scanning it, any part that holds all the new rows.
+        ``feed`` may be the whole feed or, which is much cheaper, any part that holds all rows that no completed run
+        has seen. The readings are stored last, so a run that stops finds the same rows new when it is repeated.
         """
-        mark = self.loaded_until()
-        arrivals = feed if mark is None else feed.where(F.col("received_at") >= local_time(mark))
-        self.readings.upsert(arrivals)
+        arrivals = materialize(latest_versions(feed, STATION_HOUR, "reading_id", _VALUES), "arrivals")
         if self.table.exists():
+            arrivals = self._newer_than_stored(arrivals)
             self._mend(arrivals)
         else:
-            self.table.upsert(fill_gaps(self.readings.read(), STATION_KEYS, ["ridership"]))
-        self.progress.upsert(arrivals.agg(F.max("received_at").alias("loaded_until")).na.drop())
+            self.table.upsert(fill_gaps(arrivals, STATION_KEYS, ["ridership"]))
+        self.readings.upsert(arrivals)
+        self.progress.upsert(feed.agg(F.max("received_at").alias("loaded_until")).na.drop())
+
+    def _newer_than_stored(self, arrivals: DataFrame) -> DataFrame:
+        stored = self.readings.read(distinct_days(arrivals), arrivals.select(*STATION_HOUR))
+        versions = stored.select(*STATION_HOUR, F.col("reading_id").alias("stored_id"))
+        is_newer = F.col("stored_id").isNull() | (F.col("reading_id") > F.col("stored_id"))
+        return materialize(arrivals.join(versions, list(STATION_HOUR), "left").where(is_newer).drop("stored_id"), "new")
 
     def _anchors(self, arrivals: DataFrame) -> DataFrame:
         """Per series with new rows, the last measured hour before them. Nothing up to it can change."""
-        keyed = arrivals.where(has_key(STATION_HOUR))
-        touched = materialize(keyed.groupBy(*STATION_KEYS).agg(F.min("ts").alias("earliest")), "touched")
+        touched = materialize(arrivals.groupBy(*STATION_KEYS).agg(F.min("ts").alias("earliest")), "touched")
         last_day = F.col("earliest").cast("date")
         searched = touched.withColumn("day", F.explode(F.sequence(F.date_sub(last_day, ANCHOR_SEARCH_DAYS), last_day)))
         earlier = self.table.read(distinct_days(searched, "day"), searched, F.col("ts") < F.col("earliest"))
@@ -67,5 +92,5 @@ class IncrementalLoad:
             rows = table.read(among=anchors.where(anchor.isNotNull()), where=F.col("ts") >= anchor, since=oldest)
             return rows.unionByName(table.read(among=anchors.where(anchor.isNull()))) if unanchored else rows
 
-        readings = materialize(affected(self.readings), "affected")
-        self.table.replace(affected(self.table), fill_gaps(readings, STATION_KEYS, ["ridership"]))
+        readings = materialize(affected(self.readings).unionByName(arrivals), "affected")
+        self.table.replace(affected(self.table), fill_gaps(readings, STATION_KEYS, ["ridership"], version="reading_id"))

@@ -26,9 +26,9 @@ def run_recount_merge(spark: SparkSession, readings: str, recounts: str, store:
 
 
 def run_incremental_load(spark: SparkSession, source: str, store: str) -> DataFrame:
-    """Bring the stored gap-free station table up to date with the readings received since the last run."""
+    """Bring the stored gap-free station table up to date with the files that have landed since the last run."""
     load = IncrementalLoad(spark, store)
-    load.run(read_parquet(spark, source, "station data"))
+    load.run_files(source)
     return load.table.read()
 
 
@@ -50,6 +50,7 @@ def incremental_station_load(spark: SparkSession, data_dir: str, recent_days: in
     """The gap-free station table after two runs: all but the last ``recent_days`` of arrivals, then the rest."""
     feed = read_table(spark, data_dir, "station_hours")
     load = IncrementalLoad(spark, work_folder(spark, "incremental"))
-    load.run(feed.where(F.col("received_at") <= cutoff(latest_time(feed, "received_at"), recent_days)))
-    load.run(feed)
+    is_recent = F.col("received_at") > cutoff(latest_time(feed, "received_at"), recent_days)
+    load.run(feed.where(~is_recent))
+    load.run(feed.where(is_recent))
     return load.table.read()

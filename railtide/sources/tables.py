@@ -15,11 +15,12 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_parquet(spark: SparkSession, path: str, what: str = "table") -> DataFrame:
-    """Read a Parquet file or folder; if it is missing, say that ``what`` was not found.
+    """Read a Parquet file or folder ``with_local_times``; if it is missing, say that ``what`` was not found."""
+    return with_local_times(spark.read.parquet(require_path(spark, path, what)))
 
-    Times that are stored as instants become local times of the session's zone.
-    """
-    table = spark.read.parquet(require_path(spark, path, what))
+
+def with_local_times(table: DataFrame) -> DataFrame:
+    """Turn times that are stored as instants into local times of the session's zone."""
     instants = [name for name, kind in table.dtypes if kind == "timestamp"]
     return table.withColumns({name: table[name].cast("timestamp_ntz") for name in instants}) if instants else table
 

@@ -1,15 +1,18 @@
 """Stored tables under repeated, interrupted and late updates."""
 
+import os
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from railtide.incremental.recounts import AuditedCounts
 from railtide.incremental.station_load import IncrementalLoad
 from railtide.operators.rollup import line_totals
-from railtide.plans.maintenance import run_recount_merge
+from railtide.plans.maintenance import run_incremental_load, run_recount_merge
 from railtide.plans.maintenance_sql import MERGED_READINGS
 from railtide.sources.tables import table_path
-from tests.helpers import Stopped, assert_same_table, at, frame, run_sql, stop_before_commit, tuples
+from tests.helpers import Stopped, arrow_table, assert_same_table, at, frame, run_sql, stop_before_commit, tuples
 
 FEED = "reading_id bigint, ts timestamp_ntz, line string, station_id string, ridership int, received_at timestamp_ntz"
 
@@ -57,3 +60,24 @@ def test_late_readings_mend_the_table_and_may_move_a_grid(spark, tmp_path):
     assert load.loaded_until() == at(200)
     rewritten = spark.read.parquet(f"{tmp_path}/hourly").where("commit > 1")
     assert rewritten.where("station_id = 'quiet' OR (station_id = 'late' AND hour(ts) < 2)").isEmpty()
+
+
+def test_a_row_that_lands_late_with_an_old_receipt_time_is_loaded(spark, tmp_path):
+    inbox = tmp_path / "in box"
+    inbox.mkdir()
+
+    def load(name, modified, *readings):
+        rows = [(number, at(hour), "L", "S", count, at(hour + 1)) for number, hour, count in readings]
+        pq.write_table(arrow_table(rows, FEED), inbox / name)
+        os.utime(inbox / name, (modified, modified))
+        table = run_incremental_load(spark, str(inbox), f"{tmp_path}/store")
+        return [row[1:] for row in tuples(table, "ts", "ridership", "is_measured")]
+
+    assert load("first", 2000, (1, 0, 0), (3, 2, 20)) == [(0, True), (10, False), (20, True)]
+    assert load("late", 1000, (2, 1, 99)) == [(0, True), (99, True), (20, True)]
+    assert load("first", 3000, (1, 0, 0), (3, 2, 20), (4, 2, 21)) == [(0, True), (99, True), (21, True)]
+    assert spark.read.parquet(f"{tmp_path}/store/readings").count() == 4
+
+    commits = len(list(tmp_path.glob("store/*/commit=*")))
+    run_incremental_load(spark, str(inbox), f"{tmp_path}/store")
+    assert len(list(tmp_path.glob("store/*/commit=*"))) == commits
