@@ -4,17 +4,16 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railtide.functions.calendar import is_prayer_hour
+from railtide.functions.climate import TEMPERATURE_BINS, temperature_bin
 from railtide.functions.clock import DAY_NAMES
 from railtide.functions.numbers import flag, label_of, total
 from railtide.operators import patterns
-from railtide.operators.features import add_date_parts
 from railtide.operators.holdout import TEST_DAYS, label_split
 from railtide.operators.statistics import describe_counts
-from railtide.schemas import present
 
 
 def _as_items(one_row: DataFrame) -> DataFrame:
@@ -53,34 +52,32 @@ def overview_figures(summary: DataFrame, test_days: int = TEST_DAYS) -> DataFram
 
 
 def seasonal_figures(df: DataFrame) -> DataFrame:
-    """Every seasonal pattern, for each line and for all lines together, from one pass over ``df``.
+    """``n`` and ``mean_ridership`` of every seasonal pattern, for each line and for all together, from one pass.
 
-    The Ramadan report is skipped if there is no ``is_ramadan`` column.
+    The Ramadan report is skipped if there is no ``is_ramadan`` column, and the temperature report, which lists even
+    its empty ranges, if there is no ``temperature``.
     """
-    parts = ["hour", "day_of_week", "month"]
-    hour, day_of_week, month = map(F.col, parts)
+    hour, month = F.hour("ts"), F.month("ts")
     items = {
         "hourly": hour.cast("string"),
-        "weekday": label_of(DAY_NAMES, day_of_week),
+        "weekday": label_of(DAY_NAMES, F.weekday("ts")),
         "monthly": month.cast("string"),
         "prayer": label_of(patterns.PRAYER_LABELS, flag(is_prayer_hour(hour, month))),
     }
     if "is_ramadan" in df.columns:
         items["ramadan"] = F.concat(patterns.ramadan_period(F.col("is_ramadan")), F.lit(" "), hour.cast("string"))
-    cells = (
-        add_date_parts(df, parts)
-        .groupBy("line", *parts, *present(df, ["is_ramadan"]))
-        .agg(F.count("ridership").alias("n"), F.sum("ridership").alias("passengers"))
+    if "temperature" in df.columns:
+        items["temperature"] = temperature_bin(F.col("temperature"))
+    cells = df.groupBy("line", *[item.alias(name) for name, item in items.items()]).agg(
+        F.count("ridership").alias("n"), F.sum("ridership").alias("passengers")
     )
-    entries = F.array(*[F.struct(F.lit(name).alias("report"), item.alias("item")) for name, item in items.items()])
-    means = (
-        cells.select("line", "n", "passengers", F.inline(entries))
-        .where(F.col("item").isNotNull())
-        .groupingSets([["line", "report", "item"], ["report", "item"]], "line", "report", "item")
-        .agg(
-            (F.grouping("line") == 1).alias("all_lines"),
-            F.try_divide(F.sum("passengers"), F.sum("n")).alias("mean_ridership"),
-        )
-    )
-    scope = F.when(F.col("all_lines"), patterns.ALL_LINES).otherwise(F.col("line"))
-    return means.select("all_lines", scope.alias("line"), "report", "item", "mean_ridership")
+
+    def entry(report: str, item: Column, n: Column, passengers: Column) -> Column:
+        return F.struct(F.lit(report).alias("report"), item.alias("item"), n.alias("n"), passengers.alias("passengers"))
+
+    entries = [entry(name, F.col(name), F.col("n"), F.col("passengers")) for name in items]
+    if "temperature" in items:
+        entries += [entry("temperature", F.lit(label), F.lit(0), F.lit(None)) for label in TEMPERATURE_BINS]
+    listed = cells.select("line", F.inline(F.array(*entries))).where(F.col("item").isNotNull())
+    figures = [F.sum("n").alias("n"), F.try_divide(F.sum("passengers"), F.sum("n")).alias("mean_ridership")]
+    return patterns.for_each_line_choice(listed, ["report", "item"], figures)

@@ -29,6 +29,14 @@ def filter_line(df: DataFrame, line: str | None) -> DataFrame:
     return df if line in (None, ALL_LINES) else df.where(F.col("line") == line)
 
 
+def for_each_line_choice(df: DataFrame, keys: Sequence[str], aggregates: Sequence[Column]) -> DataFrame:
+    """Aggregate by ``keys`` within each line, and also across them, where ``all_lines`` is true."""
+    grouped = df.groupingSets([["line", *keys], list(keys)], "line", *keys)
+    figures = grouped.agg((F.grouping("line") == 1).alias("all_lines"), *aggregates)
+    scope = F.when(F.col("all_lines"), ALL_LINES).otherwise(F.col("line"))
+    return figures.withColumn("line", scope).select("all_lines", *figures.drop("all_lines").columns)
+
+
 def get_line_names(df: DataFrame) -> DataFrame:
     """The distinct line names, with their ``position`` from 1 in code point order."""
     lines = with_table_offset(df.select("line").na.drop().distinct(), ["line"], F.lit(1))
@@ -125,21 +133,35 @@ def calendar_effects(df: DataFrame) -> DataFrame:
     )
 
 
-def _busiest(df: DataFrame, within: Sequence[str], count: int, details: dict[str, Column]) -> DataFrame:
-    means = df.groupBy(*within, "station_id").agg(
-        F.avg("ridership").alias("mean_ridership"), *[value.alias(name) for name, value in details.items()]
-    )
+def _busiest(means: DataFrame, within: Sequence[str], count: int) -> DataFrame:
     order = [F.desc("mean_ridership"), F.asc("station_id")]
     ranked = top_ranked(means.where(F.col("mean_ridership").isNotNull()), within, order, count)
-    return ranked.select(*within, "station_id", "rank", "mean_ridership", *details)
+    leading = [*within, "station_id", "rank"]
+    return ranked.select(*leading, *[name for name in means.columns if name not in leading])
 
 
 def top_stations(df: DataFrame, within: Sequence[str] = (), count: int = TOP_STATIONS) -> DataFrame:
     """The stations with the highest mean ridership, overall or ``within`` groups; ties go to the smaller id."""
-    return _busiest(df, within, count, {})
+    return _busiest(df.groupBy(*within, "station_id").agg(F.avg("ridership").alias("mean_ridership")), within, count)
+
+
+def _station_hours(df: DataFrame, *keys: str) -> DataFrame:
+    cells = df.groupBy(*keys, "station_id", F.hour("ts").alias("hour"))
+    return cells.agg(F.count("ridership").alias("n"), F.sum("ridership").alias("passengers"))
 
 
-def station_heatmap(df: DataFrame, within: Sequence[str] = (), count: int = TOP_STATIONS) -> DataFrame:
+def _heatmap_means() -> list[Column]:
+    hours = {"mean_ridership": "true"} | {f"h{hour:02d}": f"hour = {hour}" for hour in range(HOURS_PER_DAY)}
+    mean = "try_divide(sum(passengers) FILTER (WHERE {0}), sum(n) FILTER (WHERE {0}))"
+    return [F.expr(mean.format(condition)).alias(name) for name, condition in hours.items()]
+
+
+def station_heatmap(df: DataFrame, count: int = TOP_STATIONS) -> DataFrame:
     """The ``top_stations`` with their mean ridership in each hour, ``h00`` to ``h23``, in one pass."""
-    by_hour = {f"h{hour:02d}": F.expr(f"avg(if(_hour = {hour}, ridership, NULL))") for hour in range(HOURS_PER_DAY)}
-    return _busiest(df.withColumn("_hour", F.hour("ts")), within, count, by_hour)
+    return _busiest(_station_hours(df).groupBy("station_id").agg(*_heatmap_means()), [], count)
+
+
+def line_station_heatmaps(df: DataFrame, count: int = TOP_STATIONS) -> DataFrame:
+    """The ``station_heatmap`` of each line and of all lines together, in one pass."""
+    means = for_each_line_choice(_station_hours(df, "line"), ["station_id"], _heatmap_means())
+    return _busiest(means, ["all_lines", "line"], count)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +17,7 @@ from railtide.operators.statistics import QUARTILES, approximate_quantiles, desc
 from railtide.plans import inputs
 from railtide.schemas import STATION_HOUR, present
 from railtide.scratch import materialize, work_folder
-from railtide.sources.loaders import line_series, load_line_data, read_source, station_series
+from railtide.sources.loaders import line_series, read_source, station_series
 from railtide.sources.tables import table_path, write_table
 
 TRUNK_LINE = "L00000 (Trunk)"
@@ -29,8 +31,31 @@ def publish_statistics(statistics: DataFrame, output: str) -> DataFrame:
     return exact
 
 
+def _summarize_source(
+    spark: SparkSession,
+    source: str,
+    file_format: str | None,
+    line: str,
+    measures: Sequence[str],
+    summarize: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Store a summary of the current rows of a source, whose gaps are filled if it is at station level."""
+    try:
+        feed = patterns.filter_line(read_source(spark, source, "dashboard data", file_format), line)
+        rows = feed.select(*present(feed, ["reading_id", "report_id", *STATION_HOUR, *measures]))
+        series = station_series(rows) if "station_id" in feed.columns else line_series(rows)
+        return materialize(summarize(series), "dashboard")
+    except (PySparkException, Py4JJavaError) as failure:
+        raise RuntimeError(f"could not load the dashboard data at {source}") from failure
+
+
 def run_line_dashboard(
-    spark: SparkSession, source: str, output: str, line: str = patterns.ALL_LINES, test_days: int = TEST_DAYS
+    spark: SparkSession,
+    source: str,
+    output: str,
+    line: str = patterns.ALL_LINES,
+    test_days: int = TEST_DAYS,
+    file_format: str | None = None,
 ) -> DataFrame:
     """Write the trend, pattern, statistics and split figures of one line or all, each as ``report=<name>``.
 
@@ -38,19 +63,18 @@ def run_line_dashboard(
     """
     if test_days not in DASHBOARD_TEST_DAYS:
         raise ValueError(f"test_days must be from {DASHBOARD_TEST_DAYS[0]} to {DASHBOARD_TEST_DAYS[-1]}")
-    try:
-        feed = patterns.filter_line(read_source(spark, source, "dashboard data"), line)
-        counts = feed.select(*present(feed, ["reading_id", "report_id", *STATION_HOUR, "ridership"]))
-        series = station_series(counts) if "station_id" in feed.columns else line_series(counts)
-        summary = materialize(overview_summary(series), "dashboard")
-    except (PySparkException, Py4JJavaError) as failure:
-        raise RuntimeError(f"could not load the dashboard data at {source}") from failure
+    summary = _summarize_source(spark, source, file_format, line, ["ridership"], overview_summary)
     return write_table(overview_figures(summary, test_days), output, partition_by=["report"])
 
 
-def run_seasonal_dashboard(spark: SparkSession, source: str, output: str) -> DataFrame:
-    """Write the seasonal patterns of line-level data, per line and for all lines, each as ``report=<name>``."""
-    return write_table(seasonal_figures(load_line_data(spark, source)), output, partition_by=["report"])
+def run_seasonal_dashboard(spark: SparkSession, source: str, output: str, file_format: str | None = None) -> DataFrame:
+    """Write the seasonal, prayer, Ramadan and temperature patterns per line and overall, each as ``report=<name>``.
+
+    The source may hold station-level data, whose gaps are filled, or line-level data.
+    """
+    measures = ["ridership", "is_ramadan", "temperature"]
+    figures = _summarize_source(spark, source, file_format, patterns.ALL_LINES, measures, seasonal_figures)
+    return write_table(figures, output, partition_by=["report"])
 
 
 def line_dashboard(spark: SparkSession, data_dir: str, line: str = TRUNK_LINE) -> DataFrame:
@@ -70,7 +94,12 @@ def line_feed_dashboard(spark: SparkSession, data_dir: str, line: str = patterns
 
 def seasonal_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """All seasonal patterns of the line feed, for every choice of the line filter at once."""
-    return run_seasonal_dashboard(spark, table_path(data_dir, "line_hours"), work_folder(spark, "dashboard"))
+    return run_seasonal_dashboard(spark, table_path(data_dir, "line_hours"), work_folder(spark, "dashboard")).drop("n")
+
+
+def station_seasonal_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seasonal, prayer, Ramadan and temperature reports of the station data, for every choice of line at once."""
+    return run_seasonal_dashboard(spark, table_path(data_dir, "station_hours"), work_folder(spark, "dashboard"))
 
 
 def daily_by_line(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,7 +153,7 @@ def top_station_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def line_station_heatmaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The heatmap of the 20 busiest stations, for every choice of the line filter at once."""
-    return patterns.station_heatmap(inputs.station_grid(spark, data_dir), within=["line"])
+    return patterns.line_station_heatmaps(inputs.station_grid(spark, data_dir))
 
 
 def hourly_pattern(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,6 +20,14 @@ _STATISTICS = """count(ridership) AS n, avg(ridership) AS mean, stddev_samp(ride
     min(ridership)::DOUBLE AS min, quantile_cont(ridership, 0.25) AS p25, quantile_cont(ridership, 0.5) AS p50,
     quantile_cont(ridership, 0.75) AS p75, max(ridership)::DOUBLE AS max"""
 
+_BINS = """(VALUES ('<20C', 0, 20), ('20-30C', 20, 30), ('30-35C', 30, 35), ('35-40C', 35, 40), ('40C+', 40, 50))
+    AS bins(temp_bin, low, high)"""
+
+_SEASONAL_ITEMS = f"""unnest(['hourly', 'weekday', 'monthly', 'ramadan', 'prayer']) AS report,
+    unnest([hour(ts)::TEXT, {DAY_NAME}, month(ts)::TEXT,
+            CASE is_ramadan WHEN 1 THEN 'Ramadan ' WHEN 0 THEN 'Normal ' END || hour(ts),
+            if({ANY_PRAYER} = 1, 'Prayer Hour', 'Non-Prayer')]) AS item"""
+
 
 def _dashboard(rows: str) -> str:
     return f"""
@@ -44,13 +52,19 @@ LINE_FEED_DASHBOARD = _dashboard(REPORTS)
 SEASONAL_FIGURES = f"""
     WITH scoped AS (SELECT ts, ridership, is_ramadan, unnest([false, true]) AS all_lines,
                            unnest([line, 'All Lines']) AS line FROM ({REPORTS})),
-    items AS (SELECT *, unnest(['hourly', 'weekday', 'monthly', 'ramadan', 'prayer']) AS report,
-                     unnest([hour(ts)::TEXT, {DAY_NAME}, month(ts)::TEXT,
-                             CASE is_ramadan WHEN 1 THEN 'Ramadan ' WHEN 0 THEN 'Normal ' END || hour(ts),
-                             if({ANY_PRAYER} = 1, 'Prayer Hour', 'Non-Prayer')]) AS item FROM scoped)
+    items AS (SELECT *, {_SEASONAL_ITEMS} FROM scoped)
     SELECT all_lines, line, report, item, avg(ridership) AS mean_ridership
     FROM items WHERE item IS NOT NULL GROUP BY ALL"""
 
+STATION_SEASONAL_FIGURES = f"""
+    WITH scoped AS (SELECT ts, ridership, is_ramadan, round(temperature, 6) AS degrees,
+                           unnest([false, true]) AS all_lines, unnest([line, 'All Lines']) AS line FROM ({STATION_GRID})),
+    items AS (SELECT *, {_SEASONAL_ITEMS} FROM scoped)
+    SELECT all_lines, line, report, item, {_MEAN} FROM items WHERE item IS NOT NULL GROUP BY ALL
+    UNION ALL SELECT all_lines, line, 'temperature', temp_bin, {_MEAN}
+    FROM (SELECT * REPLACE (if(degrees > low AND degrees <= high, ridership, NULL) AS ridership) FROM scoped, {_BINS})
+    GROUP BY ALL"""
+
 DAILY_BY_LINE = f"""
     SELECT line, ts::DATE AS day, coalesce(sum(ridership), 0) AS ridership FROM ({STATION_COUNTS}) GROUP BY ALL"""
 
@@ -75,7 +89,8 @@ STATION_HEATMAP = f"""
     FROM ({STATION_COUNTS}) WHERE ridership IS NOT NULL GROUP BY station_id QUALIFY rank <= 20"""
 
 LINE_STATION_HEATMAPS = f"""
-    SELECT * FROM ({TOP_STATIONS_PER_LINE})
+    SELECT true AS all_lines, 'All Lines' AS line, * FROM ({STATION_HEATMAP})
+    UNION ALL SELECT false, * FROM ({TOP_STATIONS_PER_LINE})
     JOIN (SELECT line, station_id, {_BY_HOUR} FROM ({STATION_COUNTS}) GROUP BY ALL) USING (line, station_id)"""
 
 HOURLY_PATTERN = f"SELECT hour(ts)::INT AS hour, {_MEAN} FROM ({STATION_COUNTS}) GROUP BY ALL"
@@ -95,8 +110,7 @@ RAMADAN_EFFECT = f"""
 
 TEMPERATURE_EFFECT = f"""
     SELECT temp_bin, {_MEAN}
-    FROM (VALUES ('<20C', 0, 20), ('20-30C', 20, 30), ('30-35C', 30, 35), ('35-40C', 35, 40), ('40C+', 40, 50))
-         AS bins(temp_bin, low, high)
+    FROM {_BINS}
     LEFT JOIN ({STATION_GRID}) ON round(temperature, 6) > low AND round(temperature, 6) <= high GROUP BY temp_bin"""
 
 STATION_TYPE_PATTERNS = f"""
