@@ -72,6 +72,16 @@ def score_sums(sums: DataFrame, keys: Sequence[str]) -> DataFrame:
     return sums.groupBy(*keys).agg(*metrics_from({name: F.sum(name) for name in ERROR_SUMS}))
 
 
+def score_in_detail(scored: DataFrame, baseline: str) -> DataFrame:
+    """Per model, the metrics overall, per line and per period, with the rmse of a ``baseline`` column; in one pass."""
+    items = {"overall": F.lit("All"), "line": F.col("line"), "period": period_of(F.hour("ts"))}
+    entries = F.array(*[F.struct(F.lit(name).alias("report"), item.alias("item")) for name, item in items.items()])
+    n, *metrics = error_metrics(F.col("ridership"), F.col("predicted"))
+    baseline_rmse = F.sqrt(F.avg((F.col("ridership") - F.col(baseline)) ** 2)).alias("baseline_rmse")
+    reported = scored.select("*", F.inline(entries)).where(F.col("item").isNotNull())
+    return reported.groupBy("model", "report", "item").agg(n, baseline_rmse, *metrics)
+
+
 def rank_models(metrics: DataFrame) -> DataFrame:
     """Add ``rank`` to a table with one row per model: by ascending mape, nulls last, ties by name."""
     return metrics.withColumn("rank", F.row_number().over(Window.orderBy(F.asc_nulls_last("mape"), "model")))

@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from railtide.functions.clock import hour_number, hours, local_time, month_start, whole_hours
+from railtide.functions.clock import from_hour_number, hour_number, hours, local_time, past_the_hour, whole_hours
 from railtide.operators.versions import has_key
 from railtide.schemas import STATION_HOUR, STATION_KEYS
 from railtide.scratch import Cache
@@ -17,6 +17,8 @@ from railtide.streaming.base import STATION_FEED, LiveJob
 # The ``next_seen`` of a series' latest stretch; as a part of the key, it cannot be null.
 _NOT_YET = datetime.max
 
+_HOURS_PER_BITMAP = 48
+
 
 def _join_stretches(stretches: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Merge the stretches (first_seen, last_seen) of a group that overlap or lie at most an hour apart."""
@@ -32,14 +34,31 @@ def _join_stretches(stretches: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def unbroken_stretches(readings: DataFrame) -> DataFrame:
-    """Condense readings to stretches without a gap: first per clock hour, then per month, so no group is large."""
-    clock_hours = (
+    """Condense readings to stretches without a gap, of up to two days each; neighbouring ones are not yet joined.
+
+    Tasks combine readings into bitmaps of hours before anything is shuffled. Stretches that start in the same clock
+    hour are then merged, so no number of stray times can make a series large.
+    """
+    hour, seen = hour_number(F.col("ts")), F.col("seen")
+    place = (hour % _HOURS_PER_BITMAP).cast("int")
+    bitmaps = (
         readings.where(has_key(STATION_HOUR))
-        .groupBy(hour_number(F.col("ts")).alias("hour"), *STATION_KEYS)
-        .agg(F.min("ts").alias("first_seen"), F.max("ts").alias("last_seen"))
-        .withColumn("month", month_start(F.col("first_seen")))
+        .groupBy((hour - place).alias("base"), *STATION_KEYS, past_the_hour(F.col("ts")).alias("offset"))
+        .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), place)).alias("seen"))
+    )
+
+    def lacking(neighbours: Column) -> Column:
+        edges = seen.bitwiseAND(F.bitwise_not(neighbours))
+        return F.filter(F.lit(list(range(_HOURS_PER_BITMAP))), lambda bit: F.getbit(edges, bit) == 1)
+
+    runs = F.arrays_zip(lacking(F.shiftleft(seen, 1)), lacking(F.shiftright(seen, 1)))
+    first, last = (from_hour_number(F.col("base") + F.col(end), F.col("offset")) for end in ("first", "last"))
+    return (
+        bitmaps.select("*", F.inline(runs).alias("first", "last"))
+        .groupBy(F.col("base") + F.col("first"), *STATION_KEYS)
+        .agg(F.min(first).alias("first_seen"), F.max(last).alias("last_seen"))
+        .select(*STATION_KEYS, "first_seen", "last_seen")
     )
-    return _join_stretches(clock_hours, [*STATION_KEYS, "month"]).drop("month")
 
 
 class OutageTracker(LiveJob):

@@ -4,7 +4,11 @@ import re
 
 import pytest
 
+from railtide import SeriesSizes, add_lag_features, add_rolling_features, fill_gaps
 from railtide.plans import demand, evaluation, features, loading, reports
+from railtide.schemas import STATION_KEYS
+from railtide.sources.tables import read_table
+from railtide.streaming.outages import unbroken_stretches
 
 
 def plan_of(df, capsys) -> str:
@@ -23,6 +27,30 @@ def test_versions_gaps_and_rolling_statistics_share_one_shuffle(spark, sample_di
     assert "temperature" not in plan and "received_at" not in plan
 
 
+def test_naive_baselines_scan_and_shuffle_only_the_recent_readings(spark, sample_dir, capsys):
+    plan = plan_of(evaluation.naive_baseline_metrics(spark, sample_dir), capsys)
+    assert shuffles(plan) == 2
+    (filters,) = re.findall(r"PushedFilters: (.*)\nReadSchema: .*reading_id", plan)
+    assert "GreaterThanOrEqual(ts" in filters
+
+
+def test_outages_shuffle_stretches_and_not_readings(spark, sample_dir, capsys):
+    feed = read_table(spark, sample_dir, "station_hours")
+    plan = plan_of(unbroken_stretches(feed), capsys)
+    assert shuffles(plan) == 2 and "partial_bit_or" in plan and "Window" not in plan
+    assert unbroken_stretches(feed).count() < feed.count() / 10
+
+
+def test_a_chain_of_steps_shares_one_measurement(spark, sample_dir, monkeypatch):
+    feed = read_table(spark, sample_dir, "station_hours")
+    sizes = SeriesSizes.measure(feed, STATION_KEYS)
+    monkeypatch.delattr(SeriesSizes, "measure")
+    filled = fill_gaps(feed, STATION_KEYS, ["ridership"], version="reading_id", sizes=sizes)
+    assert add_rolling_features(add_lag_features(filled, sizes=sizes), sizes=sizes).count() == filled.count()
+    with pytest.raises(ValueError, match="sizes are those of series by"):
+        add_lag_features(filled, series=["line"], sizes=sizes)
+
+
 def test_a_line_filter_reaches_every_scan(spark, sample_dir, capsys):
     plan = plan_of(evaluation.forecast_vs_actual(spark, sample_dir, line="chosen"), capsys)
     pushed = re.findall(r"PushedFilters: .*", plan)
