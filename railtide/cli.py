@@ -89,6 +89,8 @@ COMMANDS = {
     "station-features": features.run_station_features,
     "training-sets": features.run_training_sets,
     "compare-models": forecasts.run_model_comparison,
+    "evaluate-models": evaluation.run_model_evaluation,
+    "holiday-outlook": forecasts.run_holiday_outlook,
     "train-live-model": forecasts.run_live_model_training,
     "score": forecasts.run_scoring,
     "evaluate": evaluation.run_evaluation,
@@ -99,6 +101,7 @@ COMMANDS = {
 }
 
 _ARGUMENT_TYPES = {"int": {"type": int}, "Sizes": {"type": int, "nargs": "*"}}
+_OPTION_NAMES = {"file_format": "--format"}
 
 
 def _summary(function: Callable) -> str:
@@ -117,8 +120,9 @@ def build_parser() -> argparse.ArgumentParser:
             if parameter.default is parameter.empty:
                 command.add_argument(parameter.name, **typed)
             else:
-                option = f"--{parameter.name.replace('_', '-')}"
-                command.add_argument(option, default=parameter.default, help="default: %(default)s", **typed)
+                option = _OPTION_NAMES.get(parameter.name, f"--{parameter.name.replace('_', '-')}")
+                described = {"dest": parameter.name, "default": parameter.default, "help": "default: %(default)s"}
+                command.add_argument(option, **described, **typed)
     return parser
 
 

@@ -2,34 +2,49 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from railtide.functions.calendar import HOLIDAYS, Holidays
 from railtide.functions.clock import HOURS_PER_DAY, HOURS_PER_WEEK, hours
 from railtide.functions.errors import error_metrics
-from railtide.models import Forecaster, NextHourForecaster, NotEnoughData, SeasonalForecaster
-from railtide.models.boosted import FORECAST_FEATURES, TREES, rank_features
+from railtide.models import BoostedForecaster, Forecaster, NextHourForecaster, NotEnoughData, SeasonalForecaster
+from railtide.models.boosted import FORECAST_FEATURES, PARTITIONS, TREES, rank_features
 from railtide.models.trainer import ModelTrainer
-from railtide.operators.features import future_hours
+from railtide.operators.features import build_features, future_hours
 from railtide.operators.holdout import TEST_DAYS, cutoff, label_split, latest_time, split_by_date
 from railtide.plans import inputs
-from railtide.plans.evaluation import publish_accuracy
+from railtide.plans.evaluation import publish_accuracy, run_model_evaluation
 from railtide.plans.features import build_line_features, build_station_features, run_line_features
 from railtide.schemas import LINE_HOUR, LINE_KEYS
 from railtide.scratch import materialize, work_folder
 from railtide.session import literal_rows
-from railtide.sources.loaders import load_line_data
+from railtide.sources.filesystem import read_text, require_path
+from railtide.sources.loaders import line_series, load_line_data
 from railtide.sources.metrics_files import save_metrics
-from railtide.sources.tables import read_parquet, table_path, write_table
+from railtide.sources.tables import read_parquet, read_table, table_path, write_table
 
 log = logging.getLogger(__name__)
 
 # A backtest fold counts for a line once the line has four weeks of training rows.
 MIN_BACKTEST_ROWS = 4 * HOURS_PER_WEEK
 
+# The observed calendar, with the Eids that are expected in the year of the holiday outlook.
+OUTLOOK_YEAR = 2026
+OUTLOOK_HOLIDAYS: Holidays = {
+    **HOLIDAYS,
+    "eid_fitr": [*HOLIDAYS["eid_fitr"], ("2026-03-20", "2026-03-22")],
+    "eid_adha": [*HOLIDAYS["eid_adha"], ("2026-05-27", "2026-05-31")],
+}
+
+
+def _read_holidays(spark: SparkSession, calendar: str | None) -> Holidays:
+    return json.loads(read_text(spark, require_path(spark, calendar, "holiday calendar"))) if calendar else HOLIDAYS
+
 
 def run_model_comparison(
     spark: SparkSession,
@@ -38,21 +53,47 @@ def run_model_comparison(
     test_days: int = TEST_DAYS,
     seq_length: int = HOURS_PER_WEEK,
     trees: int = TREES,
+    partitions: int = PARTITIONS,
+    calendar: str | None = None,
+    file_format: str | None = None,
 ) -> DataFrame:
-    """Train and rank all forecasters on line data; write ``features``, ``models``, ``predictions`` and ``metrics``."""
-    train, test = split_by_date(run_line_features(spark, source, f"{output}/features"), test_days)
+    """Train and rank all forecasters on line data; write ``features``, ``models``, ``predictions`` and ``metrics``.
+
+    ``accuracy`` gets the metrics per line and per period. Boosting trains in so many ``partitions``, and the seasonal
+    model takes its holidays from the JSON file ``calendar``, if one is given.
+    """
+    holidays = _read_holidays(spark, calendar)
+    table = run_line_features(spark, source, f"{output}/features", file_format=file_format)
     trainer = ModelTrainer(spark, f"{output}/models")
-    ranking = trainer.compare_models(train, test, seq_length=seq_length, trees=trees)
+    ranking = trainer.compare_models(*split_by_date(table, test_days), None, seq_length, trees, partitions, holidays)
     for name in trainer.models:
         trainer.save_model(name)
-    write_table(trainer.all_predictions(), f"{output}/predictions", partition_by=["model"])
+    predictions = write_table(trainer.all_predictions(), f"{output}/predictions", partition_by=["model"])
     save_metrics(ranking, f"{output}/metrics")
+    publish_accuracy(predictions, f"{output}/accuracy")
     return ranking
 
 
-def run_live_model_training(spark: SparkSession, source: str, model: str) -> None:
+def run_holiday_outlook(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    year: int,
+    calendar: str | None = None,
+    file_format: str | None = None,
+) -> DataFrame:
+    """Forecast each line's demand on the holidays of a year, with what each holiday adds or takes away.
+
+    The JSON file ``calendar`` maps each holiday's name to a month-day, or to a list of [first date, last date].
+    """
+    holidays = _read_holidays(spark, calendar)
+    model = SeasonalForecaster.fit(load_line_data(spark, source, file_format), LINE_KEYS, holidays=holidays)
+    return write_table(model.holiday_outlook(year), output)
+
+
+def run_live_model_training(spark: SparkSession, source: str, model: str, file_format: str | None = None) -> None:
     """Train the model for live scoring on all of the line data, and save it."""
-    NextHourForecaster.fit(load_line_data(spark, source), LINE_KEYS).save(spark, model)
+    NextHourForecaster.fit(load_line_data(spark, source, file_format), LINE_KEYS).save(spark, model)
 
 
 def run_scoring(spark: SparkSession, model: str, features: str, output: str) -> DataFrame:
@@ -65,18 +106,33 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_model_comparison(spark, table_path(data_dir, "line_hours"), work_folder(spark, "comparison"))
 
 
-def forecast_seasonal(spark: SparkSession, data_dir: str) -> DataFrame:
+def evaluate_trained_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accuracy of the three line forecasters overall, per line and per period, beside that of yesterday's count."""
+    comparison = work_folder(spark, "comparison")
+    run_model_comparison(spark, table_path(data_dir, "line_hours"), comparison)
+    return run_model_evaluation(spark, comparison, work_folder(spark, "evaluation"))
+
+
+def forecast_seasonal(spark: SparkSession, data_dir: str, holidays: Holidays = HOLIDAYS) -> DataFrame:
     """Each line's holdout, forecast from its trend, seasonality and holidays."""
     trainer = ModelTrainer(spark)
-    trainer.train_seasonal(*split_by_date(inputs.line_counts(spark, data_dir)))
+    trainer.train_seasonal(*split_by_date(inputs.line_counts(spark, data_dir)), holidays)
     return trainer.predictions["seasonal"]
 
 
-def forecast_next_month(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
+def forecast_next_month(spark: SparkSession, data_dir: str, days: int = 30, holidays: Holidays = HOLIDAYS) -> DataFrame:
     """Each line's next ``days`` beyond its data, forecast by a seasonal model of its whole history."""
     counts = inputs.line_counts(spark, data_dir)
     future = future_hours(counts, LINE_KEYS, days).select(*LINE_HOUR, "step")
-    return SeasonalForecaster.fit(counts, LINE_KEYS).predict(future)
+    return SeasonalForecaster.fit(counts, LINE_KEYS, holidays=holidays).predict(future)
+
+
+def forecast_holiday_demand(
+    spark: SparkSession, data_dir: str, year: int = OUTLOOK_YEAR, holidays: Holidays = OUTLOOK_HOLIDAYS
+) -> DataFrame:
+    """Each line's demand in every holiday hour of a coming year, with what the holiday adds or takes away."""
+    model = SeasonalForecaster.fit(inputs.line_counts(spark, data_dir), LINE_KEYS, holidays=holidays)
+    return model.holiday_outlook(year)
 
 
 def forecast_sequence(spark: SparkSession, data_dir: str, seq_length: int = HOURS_PER_WEEK) -> DataFrame:
@@ -86,23 +142,45 @@ def forecast_sequence(spark: SparkSession, data_dir: str, seq_length: int = HOUR
     return trainer.predictions["sequence"]
 
 
-def _train_boosted(table: DataFrame, features: Sequence[str] | None, trees: int) -> ModelTrainer:
+def _train_boosted(
+    table: DataFrame, features: Sequence[str] | None, trees: int, partitions: int = PARTITIONS
+) -> ModelTrainer:
     trainer = ModelTrainer(table.sparkSession, work_folder(table.sparkSession, "models"))
-    trainer.train_boosted(*split_by_date(table), features, trees)
+    trainer.train_boosted(*split_by_date(table), features, trees, partitions)
     return trainer
 
 
 def forecast_boosted(
-    spark: SparkSession, data_dir: str, features: Sequence[str] | None = None, trees: int = TREES
+    spark: SparkSession,
+    data_dir: str,
+    features: Sequence[str] | None = None,
+    trees: int = TREES,
+    partitions: int = PARTITIONS,
 ) -> DataFrame:
     """Each line's holdout, forecast by boosted trees on the engineered features."""
-    return _train_boosted(build_line_features(spark, data_dir), features, trees).predictions["boosted"]
+    return _train_boosted(build_line_features(spark, data_dir), features, trees, partitions).predictions["boosted"]
 
 
-def feature_importance(spark: SparkSession, data_dir: str, trees: int = TREES) -> DataFrame:
-    """The inputs of the boosted forecaster, ranked by their weight in it."""
-    model = _train_boosted(build_line_features(spark, data_dir), None, trees).models.get("boosted")
-    return rank_features(spark, model.importances() if model else dict.fromkeys(FORECAST_FEATURES, 0.0))
+def forecast_boosted_past_only(
+    spark: SparkSession, data_dir: str, trees: int = TREES, partitions: int = PARTITIONS
+) -> DataFrame:
+    """Each line's holdout, forecast one step ahead by boosted trees on inputs that leave out the hour itself."""
+    reports = line_series(read_table(spark, data_dir, "line_hours"), keep_versions=True)
+    table = materialize(build_features(reports, include_current=False, version="report_id"), "features")
+    return _train_boosted(table, None, trees, partitions).predictions["boosted"]
+
+
+def feature_importance(
+    spark: SparkSession, data_dir: str, trees: int = TREES, partitions: int = PARTITIONS
+) -> DataFrame:
+    """The inputs of the boosted forecaster, ranked by their share of the error that its splits remove."""
+    train, _ = split_by_date(build_line_features(spark, data_dir))
+    try:
+        shares = BoostedForecaster.fit(train, trees=trees, partitions=partitions).importances(spark)
+    except NotEnoughData as shortage:
+        log.warning("No input has any importance: %s", shortage)
+        shares = dict.fromkeys(FORECAST_FEATURES, 0.0)
+    return rank_features(spark, shares)
 
 
 def score_with_saved_model(spark: SparkSession, data_dir: str, trees: int = 10) -> DataFrame:
@@ -120,9 +198,11 @@ def score_with_saved_model(spark: SparkSession, data_dir: str, trees: int = 10)
     return before.join(after.select(*LINE_HOUR, "predicted"), list(LINE_HOUR))
 
 
-def forecast_stations_boosted(spark: SparkSession, data_dir: str, trees: int = TREES) -> DataFrame:
+def forecast_stations_boosted(
+    spark: SparkSession, data_dir: str, trees: int = TREES, partitions: int = PARTITIONS
+) -> DataFrame:
     """Every station's holdout, forecast by one boosted model for the whole network."""
-    trainer = _train_boosted(build_station_features(spark, data_dir), None, trees)
+    trainer = _train_boosted(build_station_features(spark, data_dir), None, trees, partitions)
     publish_accuracy(trainer.all_predictions(), work_folder(spark, "accuracy"))
     return trainer.predictions["boosted"]
 

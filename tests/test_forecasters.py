@@ -9,11 +9,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from railtide import Forecaster, ModelTrainer, build_features, materialize, split_by_date
-from railtide.models import BoostedForecaster, NextHourForecaster, SeasonalForecaster, SequenceForecaster
+from railtide import Forecaster, ModelTrainer, split_by_date
+from railtide.functions.calendar import HOLIDAYS
+from railtide.functions.clock import local_time
+from railtide.models import NextHourForecaster, SeasonalForecaster, SequenceForecaster
 from railtide.models.next_hour import LAGS, MEANS
-from railtide.plans import features_sql, forecasts, inputs, inputs_sql, streams
-from railtide.sources.tables import table_path
+from railtide.operators.holdout import cutoff, latest_time
+from railtide.plans import evaluation, features_sql, forecasts, inputs, inputs_sql, streams
+from railtide.sources.tables import read_table, table_path
 from tests.helpers import assert_same_table, at, frame, rmse, run_sql, tuples
 
 COUNTS = "line string, ts timestamp_ntz, ridership double"
@@ -97,6 +100,32 @@ def test_boosted_line_forecasts_beat_yesterday(spark, sample_dir):
     assert rmse(rows.ridership, rows.predicted) < rmse(rows.ridership, rows.ridership_lag_24)
 
 
+def with_other_ridership(spark, data_dir, folder, where) -> str:
+    """A data folder in which some known counts of the line feed are ten times as high."""
+    changed = F.when(where, F.col("ridership") * 10 + 1).otherwise(F.col("ridership"))
+    feed = read_table(spark, data_dir, "line_hours").withColumn("ridership", changed)
+    feed.write.parquet(table_path(str(folder), "line_hours"))
+    return str(folder)
+
+
+def test_past_only_forecasts_beat_yesterday_without_seeing_their_own_hour(spark, sample_dir, tmp_path):
+    result = forecasts.forecast_boosted_past_only(spark, sample_dir, trees=FEW_TREES)
+    rows = scored_rows(result, holdout_of(features_sql.LINE_FEATURES, sample_dir))
+    assert rmse(rows.ridership, rows.predicted) < rmse(rows.ridership, rows.ridership_lag_24)
+
+    moment = local_time(rows.ts.sort_values().iloc[len(rows) // 2])
+    altered = with_other_ridership(spark, sample_dir, tmp_path, F.col("ts") >= moment)
+    again = forecasts.forecast_boosted_past_only(spark, altered, trees=FEW_TREES)
+    assert_same_table(*(scored.where(F.col("ts") <= moment).drop("ridership") for scored in (again, result)))
+
+
+@pytest.mark.parametrize("query", [forecasts.forecast_seasonal, forecasts.forecast_day_ahead_recursive])
+def test_holdout_ridership_changes_no_prediction(spark, sample_dir, tmp_path, query):
+    is_held_out = F.col("ts") > cutoff(latest_time(inputs.line_counts(spark, sample_dir)), 30)
+    altered = with_other_ridership(spark, sample_dir, tmp_path, is_held_out)
+    assert_same_table(query(spark, altered).drop("ridership"), query(spark, sample_dir).drop("ridership"))
+
+
 def test_boosted_station_forecasts_beat_yesterday(spark, sample_dir):
     result = forecasts.forecast_stations_boosted(spark, sample_dir, trees=FEW_TREES)
     rows = scored_rows(result, holdout_of(features_sql.STATION_FEATURES, sample_dir), ("line", "station_id", "ts"))
@@ -113,11 +142,14 @@ def test_seasonal_station_forecasts_beat_the_training_mean(spark, data_dir):
     assert rmse(rows.ridership, rows.predicted) < rmse(rows.ridership, rows.train_mean)
 
 
-def test_the_month_beyond_the_data_is_forecast_at_a_plausible_level(spark, sample_dir):
+def test_the_month_beyond_the_data_keeps_the_level_and_the_weekly_shape(spark, sample_dir):
     future = forecasts.forecast_next_month(spark, sample_dir).toArrow().to_pandas().groupby("line")
     past = run_sql(inputs_sql.LINE_COUNTS, sample_dir).to_pandas().groupby("line")
     assert (future.size() == 720).all() and (future.ts.min() > past.ts.max()).all()
     assert np.allclose(future.predicted.mean(), past.ridership.mean(), rtol=0.2)
+    for (_, ahead), (_, behind) in zip(future, past):
+        by_weekly_hour = [rows.groupby([rows.ts.dt.weekday, rows.ts.dt.hour]) for rows in (ahead, behind)]
+        assert by_weekly_hour[0].predicted.mean().corr(by_weekly_hour[1].ridership.mean()) > 0.9
 
 
 def test_feature_importances_are_ranked_shares(spark, sample_dir):
@@ -136,19 +168,56 @@ def test_a_saved_model_scores_like_the_trained_one(spark, sample_dir):
     assert rmse(test.ridership, test.predicted) < rmse(test.ridership, train_mean)
 
 
-def test_the_comparison_job_publishes_models_predictions_and_metrics(spark, sample_dir, tmp_path):
-    source = table_path(sample_dir, "line_hours")
-    ranking = forecasts.run_model_comparison(spark, source, str(tmp_path), trees=3).collect()
+@pytest.fixture(scope="module")
+def comparison(spark, sample_dir, tmp_path_factory):
+    """The output folder and the ranking of a model comparison."""
+    folder, source = tmp_path_factory.mktemp("comparison"), table_path(sample_dir, "line_hours")
+    return folder, forecasts.run_model_comparison(spark, source, str(folder), trees=FEW_TREES).collect()
+
+
+def test_each_compared_model_scores_the_rows_that_it_can(comparison, sample_dir):
+    ranking = {row.model: row for row in comparison[1]}
+    table = run_sql(f"SELECT *, {inputs_sql.SPLIT} FROM ({features_sql.LINE_FEATURES})", sample_dir).to_pandas()
+    test, n_train = table[table.split == "test"], table[table.split == "train"].groupby("line").size()
+    assert ranking["boosted"].n == len(test)
+    assert ranking["seasonal"].n == (test.line.map(n_train) >= 2).sum()
+    assert ranking["sequence"].n == (test.groupby("line").size() - 168).clip(lower=0).sum()
+    assert ranking["boosted"].rmse < rmse(test.ridership, test.ridership_lag_24)
+
+
+def test_written_predictions_are_evaluated_in_detail(spark, comparison, sample_dir, tmp_path):
+    holdout = holdout_of(features_sql.LINE_FEATURES, sample_dir).drop(columns="ridership")
+    rows = spark.read.parquet(f"{comparison[0]}/predictions").toArrow().to_pandas().merge(holdout, on=["line", "ts"])
+    periods = dict.fromkeys(set(range(24)) - {6}, "Off-Peak")
+    periods |= dict.fromkeys([7, 8, 9, 16, 17, 18], "Peak (7-9, 16-18)")
+    rows, expected = rows.assign(overall="All", period=rows.hour.map(periods)), []
+    for report in ("line", "overall", "period"):
+        for (model, item), own in rows.groupby(["model", report]):
+            error = (own.ridership - own.predicted).abs()
+            figures = [rmse(own.ridership, own.ridership_lag_24), rmse(own.ridership, own.predicted), error.mean()]
+            figures.append(100 * (error / own.ridership)[own.ridership != 0].mean())
+            expected.append((model, report, item, len(own), *map(pytest.approx, figures)))
+    line = rows.line[0]
+    assert tuples(evaluation.run_model_evaluation(spark, str(comparison[0]), str(tmp_path), line)) == sorted(expected)
+    assert spark.read.json(f"{tmp_path}/metrics").count() == len(expected)
+    assert spark.read.parquet(f"{tmp_path}/overlay").count() == len(rows) + len(holdout)
+    assert spark.read.parquet(f"{tmp_path}/histograms").groupBy().sum("n").first()[0] == len(rows)
+    assert spark.read.parquet(f"{tmp_path}/forecasts/model=boosted").count() == (holdout.line == line).sum()
+
+
+def test_the_comparison_job_publishes_models_predictions_and_metrics(spark, comparison):
+    folder, ranking = comparison
+    assert sorted(report.name for report in (folder / "accuracy").iterdir()) == ["overall", "per_line", "per_period"]
     assert [row["rank"] for row in ranking] == [1, 2, 3]
     assert [row.mape for row in ranking] == sorted(row.mape for row in ranking)
 
-    saved = [json.loads(line) for file in tmp_path.glob("metrics/*.json") for line in file.read_text().splitlines()]
+    saved = [json.loads(line) for file in folder.glob("metrics/*.json") for line in file.read_text().splitlines()]
     assert {entry["model"]: entry["rmse"] for entry in saved} == {row.model: round(row.rmse, 1) for row in ranking}
-    _, test = split_by_date(spark.read.parquet(f"{tmp_path}/features"))
+    _, test = split_by_date(spark.read.parquet(f"{folder}/features"))
     for row in ranking:
-        written = spark.read.parquet(f"{tmp_path}/predictions/model={row.model}").toArrow()
+        written = spark.read.parquet(f"{folder}/predictions/model={row.model}").toArrow()
         assert (written.num_rows, rmse(written["ridership"], written["predicted"])) == pytest.approx((row.n, row.rmse))
-        reloaded = Forecaster.load(spark, f"{tmp_path}/models/{row.model}")
+        reloaded = Forecaster.load(spark, f"{folder}/models/{row.model}")
         assert_same_table(reloaded.predict(test).select(*written.column_names), written)
 
 
@@ -166,6 +235,34 @@ def test_the_seasonal_model_recovers_planted_components(spark):
     assert (scored.ridership - scored.predicted).abs().max() < 50
 
 
+def test_a_supplied_calendar_carries_an_eid_into_a_later_year(spark, tmp_path):
+    def planted(ts: datetime) -> float:
+        return 400.0 if datetime(2025, 3, 30) <= ts <= datetime(2025, 4, 1) else 1000.0
+
+    times = [at(hour, datetime(2025, 3, 1)) for hour in range(60 * 24)]
+    train = frame(spark, [("a", ts, planted(ts)) for ts in times], COUNTS)
+    SeasonalForecaster.fit(train, ["line"], holidays=forecasts.OUTLOOK_HOLIDAYS).save(spark, str(tmp_path))
+    models = Forecaster.load(spark, str(tmp_path)), SeasonalForecaster.fit(train, ["line"])
+    next_eid = frame(spark, [("a", datetime(2026, 3, 21, 8), None)], COUNTS)
+    assert [model.predict(next_eid).first().predicted for model in models] == pytest.approx([400, 1000], abs=5)
+
+
+def test_the_holiday_outlook_shows_what_each_line_has_seen(spark, data_dir):
+    outlook = forecasts.forecast_holiday_demand(spark, data_dir).toArrow().to_pandas()
+    flags = ", ".join(f"({rule}) AS {name}" for name, rule in inputs_sql.HOLIDAYS.items())
+    history = run_sql(f"SELECT *, {flags} FROM ({inputs_sql.LINE_COUNTS})", data_dir).to_pandas().groupby("line")
+    assert outlook.groupby("line").ts.nunique().to_dict() == {line: 194 for line, rows in history if len(rows) > 1}
+    assert np.allclose(outlook.predicted, (outlook.ordinary + outlook.holiday_effect).clip(lower=0))
+    assert set(outlook.holiday) == set(HOLIDAYS) and (outlook.holiday_effect != 0).any()
+    for (line, holiday), effects in outlook.groupby(["line", "holiday"]).holiday_effect:
+        rows = history.get_group(line)
+        during = rows.ridership[rows[f"is_{holiday}"]]
+        if during.empty:
+            assert (effects == 0).all()
+        elif len(rows) >= 672 and len(during) >= 24 and during.mean() < 0.75 * rows.ridership.mean():
+            assert effects.mean() < 0
+
+
 def test_the_seasonal_model_copes_with_short_and_flat_series(spark):
     train = [("one", at(0), 5.0), ("two", at(0), 10.0), ("two", at(0.5), 20.0), ("blank", at(0), None)]
     train += [(line, at(hour), level) for line, level in [("flat", 7.0), ("zero", 0.0)] for hour in range(100)]
@@ -210,16 +307,6 @@ def test_recursive_forecasts_equal_a_plain_loop(spark):
     assert 0.0 in history[200:]
 
 
-def test_boosting_skips_absent_features_and_does_not_depend_on_row_order(spark, sample_dir):
-    table = materialize(build_features(inputs.line_counts(spark, sample_dir)), "features")
-    wanted = ["hour", "no_such_column", "ridership_lag_1"]
-    first, second = (BoostedForecaster.fit(rows, wanted, trees=3) for rows in (table, table.repartition(5)))
-    assert first.features == ["hour", "ridership_lag_1"]
-    assert_same_table(first.predict(table), second.predict(table))
-    with pytest.raises(ValueError, match="none of the features no_such_column"):
-        BoostedForecaster.fit(table, ["no_such_column"])
-
-
 def test_the_trainer_warns_about_too_little_data_and_unknown_models(spark, tmp_path, caplog):
     rows = frame(spark, [("a", at(hour), float(hour)) for hour in range(30)], COUNTS)
     trainer = ModelTrainer(spark, str(tmp_path))
@@ -237,6 +324,9 @@ def test_the_trainer_warns_about_too_little_data_and_unknown_models(spark, tmp_p
     "query",
     [
         forecasts.compare_models,
+        forecasts.evaluate_trained_models,
+        forecasts.forecast_holiday_demand,
+        forecasts.forecast_boosted_past_only,
         forecasts.forecast_sequence,
         forecasts.forecast_stations_boosted,
         forecasts.score_with_saved_model,

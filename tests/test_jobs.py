@@ -8,8 +8,8 @@ from types import SimpleNamespace
 import pytest
 
 from railtide import ModelEvaluator, cli, load_line_data, load_ridership_data
-from railtide.plans import demand, evaluation, features, loading, reports, reports_sql, streams_sql
-from railtide.scratch import shared_folder
+from railtide.plans import clusters, demand, evaluation, features, features_sql, loading, reports, reports_sql, streams_sql
+from railtide.scratch import caching, shared_folder
 from railtide.sources.tables import read_table, table_path
 from tests.helpers import assert_same_table, at, frame, run_sql, tuples
 
@@ -114,6 +114,35 @@ def test_the_command_line_runs_queries_and_jobs(spark, sample_dir, tmp_path, cap
         cli.main(["cluster", f"{tmp_path}/nowhere", f"{tmp_path}/out"])
 
 
+def test_jobs_read_the_output_of_a_load_whatever_it_is_called(spark, sample_dir, tmp_path):
+    loaded = f"{tmp_path}/loaded.csv"
+    cli.main(["load-stations", table_path(sample_dir, "station_hours"), loaded, "--format", "parquet"])
+    for command in ("station-features", "cluster", "dashboard"):
+        cli.main([command, loaded, f"{tmp_path}/{command}"])
+    stated = {"station-features": features_sql.STATION_FEATURES, "dashboard": reports_sql.NETWORK_DASHBOARD}
+    for command, sql in stated.items():
+        expected = run_sql(sql, sample_dir)
+        assert_same_table(spark.read.parquet(f"{tmp_path}/{command}").select(*expected.column_names), expected)
+    assignments = spark.read.parquet(f"{tmp_path}/cluster/assignments")
+    assert_same_table(assignments, clusters.cluster_stations(spark, sample_dir))
+
+
+def test_the_holiday_outlook_takes_a_calendar_file(spark, sample_dir, tmp_path):
+    calendar = tmp_path / "calendar.json"
+    calendar.write_text(json.dumps({"leap_day": "02-29", "fair": [["2027-12-30", "2028-01-02"]]}))
+    source = table_path(sample_dir, "line_hours")
+    cli.main(["holiday-outlook", source, f"{tmp_path}/out", "2028", "--calendar", str(calendar)])
+    hours = spark.read.parquet(f"{tmp_path}/out").select("holiday", "ts").distinct()
+    assert tuples(hours.groupBy("holiday").count()) == [("fair", 25), ("leap_day", 24)]
+
+
+def test_cached_partitions_follow_the_size_of_the_data(spark, settings):
+    settings("spark.sql.shuffle.partitions", "64")
+    with caching() as cache:
+        assert cache(spark.range(1000, numPartitions=100)).rdd.getNumPartitions() == 100
+        assert cache(spark.range(10).selectExpr("id % 5").distinct()).rdd.getNumPartitions() == 1
+
+
 def test_the_command_line_runs_a_live_job_in_batches(spark, sample_dir, tmp_path):
     read_table(spark, sample_dir, "station_hours").repartition(2).write.parquet(f"{tmp_path}/inbox/station_hours")
     cli.main(["live", "outages", f"{tmp_path}/inbox", f"{tmp_path}/store", "--files-per-batch", "1"])
