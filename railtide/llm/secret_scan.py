@@ -24,7 +24,7 @@ from railtide.llm.trigrams import TrigramIndex, trigram_query
 PLACEHOLDER = "[REDACTED]"
 SEGMENT_BYTES = 2 << 20
 
-_FINDINGS = "spans array<struct<kind string, start long, end long, secret_start long, secret_end long>>, text string"
+_FINDINGS = "spans array<struct<kind string, start long, end long, match_start long, match_end long>>, text string"
 
 
 @dataclass(frozen=True)
@@ -37,29 +37,32 @@ class Rule:
     min_length: int = 1
 
 
+# A value assigned to a telling name, a cloud access key id, and a long hexadecimal number.
+_ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 BASE_RULES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    Rule("assign", _ASSIGNMENT, group=2, min_length=6),
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
 )
 
 # Publicly documented formats of keys and tokens.
+_KEY_LABEL = "[A-Z ]{0,16}PRIVATE KEY-----"
 FORMAT_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,16}PRIVATE KEY-----(?:[^-]|-(?!-))++-----END [A-Z ]{0,16}PRIVATE KEY-----"),
+    Rule("private_key", f"-----BEGIN {_KEY_LABEL}(?:[^-]|-(?!-))++-----END {_KEY_LABEL}"),
     Rule("github", r"\b(?:gh[pousr]_[A-Za-z0-9]{36,}|github_pat_\w{60,})"),
     Rule("slack", r"\bxox[abprs]-[A-Za-z0-9-]{20,}"),
     Rule("stripe", r"\b[rs]k_live_[A-Za-z0-9]{20,}"),
     Rule("google", r"\bAIza[\w-]{35}"),
     Rule("jwt", r"(?<![\w-])eyJ[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}"),
-    Rule("bearer", r"(?i)authorization:\x20*bearer\x20+([\w.~+/=-]+)", 1, 16),
-    Rule("url_password", r"://[^\s:/@]++:([^\s:/@\[\]]++)@", 1, 3),
+    Rule("bearer", r"(?i)authorization:\x20*bearer\x20+([\w.~+/=-]+)", group=1, min_length=16),
+    Rule("url_password", r"://[^\s:/@]++:([^\s:/@\[\]]++)@", group=1, min_length=3),
 )
 
 
 def scan_secrets(docs: DataFrame, rules: Sequence[Rule] = BASE_RULES + FORMAT_RULES, carry: bool = False) -> DataFrame:
     """One row per input row: ``doc_id``, the ``spans`` found, and the ``text`` with every secret replaced.
 
-    A span has its ``kind``, the ``start`` and ``end`` of the match, and those of the secret within it, in code points
+    A span has its ``kind``, the ``start`` and ``end`` of the secret, and those of the match around it, in code points
     from 0 with the end left out. Spans are ordered by start, then as the rules are; different kinds may overlap, and
     are then replaced as one. A rule without mandatory trigrams is run on every text. Texts of any length are read
     whole, and a null text counts as empty. Null ids and repeated rows are scanned like any other. Other columns are
@@ -88,16 +91,16 @@ def scan_secrets(docs: DataFrame, rules: Sequence[Rule] = BASE_RULES + FORMAT_RU
 def _verify(rule: Rule, text: str) -> list[tuple]:
     matches = re.finditer(rule.pattern, text, re.ASCII)
     passing = (match for match in matches if len(match[rule.group] or "") >= rule.min_length)
-    return [(rule.kind, *match.span(), *match.span(rule.group)) for match in passing]
+    return [(rule.kind, *match.span(rule.group), *match.span()) for match in passing]
 
 
 def _report(text: str, spans: list[tuple]) -> tuple[list[tuple], str | None]:
     """The spans in order, and the redacted text. A clean text is not sent back."""
     if not spans:
         return [], None
-    parts, covered = [], 0
-    for start, end in sorted(span[3:] for span in spans):
+    spans, parts, covered = sorted(spans, key=itemgetter(1)), [], 0
+    for _, start, end, *_ in spans:
         if start >= covered:
             parts += [text[covered:start], PLACEHOLDER]
         covered = max(covered, end)
-    return sorted(spans, key=itemgetter(1)), "".join(parts) + text[covered:]
+    return spans, "".join(parts) + text[covered:]
