@@ -1,7 +1,7 @@
 """Prepare a text corpus for training language models: filter it, remove repeats, scan it, tokenize and pack it.
 
-The operators read the columns ``doc_id`` and ``text`` and return ``doc_id`` beside their own findings, so other input
-columns can never clash with these. Those that a pipeline filters or rewrites by also take ``carry=True``, which adds
+The operators read an integer ``doc_id`` and a ``text``, and return ``doc_id`` beside their own findings, so other
+input columns can never clash with these. Those that score or rewrite documents also take ``carry=True``, which adds
 the whole input row as the struct ``doc`` and saves joining the findings back.
 """
 

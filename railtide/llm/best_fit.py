@@ -1,13 +1,13 @@
 """Bulk-synchronous best-fit: place pieces of known length into few sequences of a fixed capacity.
 
-A round range-sorts the waiting pieces and the open gaps together, longest first. Sweeping that order with a stack, on
-which gaps are pushed and from which pieces pop, would hand each piece its successor: the smallest free gap that fits.
-No stack is needed for it. The stack's height at any row follows from the row counts of the ranges before it, and a
-piece pops what was last pushed at its height. So pieces that want the same gap are told apart by their rank, and all
-matches are made at once. The gaps are then updated, and what is left goes into the next round.
+A superstep range-sorts the waiting pieces and the open gaps together, longest first. Sweeping that order with a stack,
+on which gaps are pushed and from which pieces pop, would hand each piece its successor: the smallest free gap that
+fits. No stack is needed for it. The stack's height at any row follows from the row counts of the ranges before it, and
+a piece pops what was last pushed at its height. So pieces that want the same gap are told apart by their rank, and all
+matches are made at once. The gaps are then updated, and what is left goes into the next superstep.
 
 A gap offers one slot for each time that the longest waiting piece within it fits, so even tiny pieces take few
-rounds. Only row counts per range and length are collected: at most twice the capacity plus the number of ranges.
+supersteps. Only row counts per range and length are collected: at most twice the capacity plus the number of ranges.
 """
 
 from __future__ import annotations
@@ -70,7 +70,8 @@ def _sequences_needed(runs: pd.DataFrame, capacity: int) -> int:
     if alone := pieces_from[capacity // 2 + 1]:
         return int(alone)
     by_volume = -(-_from_the_top((pieces - gaps) * lengths).max() // capacity)
-    by_count = (-((gaps_from[size::size].sum() - pieces_from[size]) // (capacity // size)) for size in lengths[pieces > 0])
+    surplus = {size: pieces_from[size] - gaps_from[size::size].sum() for size in lengths[pieces > 0]}
+    by_count = (-(-left_over // (capacity // size)) for size, left_over in surplus.items())
     return int(max(0, by_volume, *by_count))
 
 
@@ -91,7 +92,7 @@ def _sweep(runs: pd.DataFrame, capacity: int) -> pd.DataFrame:
 
 
 def _match(events: DataFrame, capacity: int) -> tuple[DataFrame, DataFrame]:
-    """The placements of one round, and the pieces and gaps for the next. Gaps that nothing fits are closed."""
+    """The placements of one superstep, and the pieces and gaps for the next. Gaps that nothing fits are closed."""
     before = F.col("height") + (F.col("row_key") - F.col("first")) * F.col("step")
     bottom, top = F.least(before, before + F.col("step")), F.greatest(before, before + F.col("step"))
     live, finds_partner = events.where(F.col("step") != 0), top > F.col("lowest")
@@ -114,7 +115,8 @@ def _match(events: DataFrame, capacity: int) -> tuple[DataFrame, DataFrame]:
         ),
         "placements",
     )
-    narrowed = matches.where(F.col("is_last") & (F.col("left") > 0)).select("left", F.lit(True), F.lit(0), "sequence_id")
+    still_open = matches.where(F.col("is_last") & (F.col("left") > 0))
+    narrowed = still_open.select(F.col("left").alias("size"), F.lit(True).alias("is_gap"), F.lit(0), "sequence_id")
     offset = capacity - F.col("left") - F.col("size")
     remaining = live.where(~finds_partner).select(*_EVENT).union(narrowed)
     return matches.select("id", "sequence_id", offset.alias("offset")), remaining

@@ -1,8 +1,8 @@
 """Connected components of a distributed edge list, by partition-aware star contraction (Park et al., 2016).
 
-Every node has a home partition. In a round, each partition merges the edges of its own nodes and replaces every set
+Every node has a home partition. In a step, each partition merges the edges of its own nodes and replaces every set
 that it finds with a two-level tree: nodes point to a leader with the same home, and the leaders to the set's first
-node. So even the largest component stays spread over all partitions, and chains halve from round to round.
+node. So even the largest component stays spread over all partitions, and chains halve from step to step.
 """
 
 from __future__ import annotations
@@ -53,7 +53,7 @@ def merge_sets(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.nda
 
 
 def _contract(batches: Iterator[pa.RecordBatch], homes: int) -> Iterator[pa.RecordBatch]:
-    """One partition's round: an edge from each node that it sees to that node's new parent."""
+    """One partition's step: an edge from each node that it sees to that node's new parent."""
     batches = list(batches)
     if not batches:
         return

@@ -52,7 +52,8 @@ def find_near_copies(
     """
     rows = _fingerprinted(docs, shingle_words, carry=False)
     classes, groups = _group(rows, max_distance)
-    named = classes.drop("first").join(groups, "root").select("fingerprint", F.col("first.doc_id").alias("component_id"))
+    names = groups.select("root", F.col("first.doc_id").alias("component_id"))
+    named = classes.join(names, "root").select("fingerprint", "component_id")
     return join_by_origin(rows, named, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 

@@ -38,7 +38,7 @@ def test_sites_decide_where_the_text_cannot(spark):
     known = [(site, label) for site, label in sites.items() for _ in range(30)]
     asked = ["good.example/a", "good.example/spam", "FINE.example/new", "bad.example/new", "new.example/a", "%%"]
     urls = [f"https://{site}/page?id=1" for site in [*asked, *(site for site, _ in known)]]
-    docs = frame(spark, [(n, "The same text.", url) for n, url in enumerate(urls)], "doc_id long, text string, url string")
+    docs = frame(spark, enumerate(urls), "doc_id long, url string").withColumn("text", F.lit("The same text."))
     labels = frame(spark, [(n, label) for n, (_, label) in enumerate(known, len(asked))], LABELS)
     scores = [score for _, score in tuples(score_quality(docs, labels, *url_site(F.col("url"))), "doc_id", "score")]
     good_path, bad_path, new_on_good, new_on_bad, new_host, no_host = scores[: len(asked)]

@@ -1,12 +1,15 @@
 """The named corpus queries on the sample data: against SQL where it can state them, and otherwise by their parts."""
 
 import hashlib
+import os
+import re
 import zlib
 
 import pytest
 from tokenizers import Tokenizer
 
 from railtide.llm import queries, queries_sql
+from railtide.llm.__main__ import main
 from railtide.llm.tokenizer import tokenizer_file
 from railtide.sources.tables import read_table
 from tests.helpers import assert_same_table, run_sql, tuples
@@ -20,9 +23,9 @@ STATED = {
 
 
 @pytest.fixture(scope="module")
-def data_dir(sample_dir):
+def data_dir():
     """The sample of middle size, which has enough labels to learn from."""
-    return sample_dir.replace("sf0.001", "sf0.01")
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
 @pytest.fixture(scope="module")
@@ -65,7 +68,7 @@ def test_licences_are_those_that_the_texts_state(spark, data_dir, texts):
     found = dict(tuples(queries.license_findings(spark, data_dir), "doc_id", "licenses"))
     stated = [(doc_id, name) for doc_id, text in texts for notice, name in notices.items() if notice in text]
     assert stated and all(name in found[doc_id] for doc_id, name in stated)
-    assert not any(found[doc_id] for doc_id, text in texts if "licen" not in text.lower() and "rights" not in text.lower())
+    assert not any(found[doc_id] for doc_id, text in texts if not re.search("(?i)licen|rights", text))
 
 
 def test_toxicity_on_held_out_documents(spark, data_dir):
@@ -77,3 +80,8 @@ def test_toxicity_on_held_out_documents(spark, data_dir):
 def test_quality_on_held_out_documents(spark, data_dir):
     rows = held_out(spark, data_dir, queries.quality_scores(spark, data_dir))
     assert (rows.keep == rows.quality).mean() > 0.95
+
+
+def test_the_command_line_writes_a_query(spark, data_dir, texts, tmp_path):
+    main(["secret_findings", data_dir, str(tmp_path)])
+    assert spark.read.parquet(str(tmp_path)).count() == len(texts)
