@@ -37,24 +37,25 @@ def encode(docs: DataFrame, tokenizer_path: str, leaf_symbols: int = LEAF_SYMBOL
     """
     if leaf_symbols < 1:
         raise ValueError("a leaf holds at least one symbol")
-    tokenizer = share_tokenizer(docs.sparkSession, tokenizer_path)
+    spark = docs.sparkSession
+    tokenizer = share_tokenizer(spark, tokenizer_path)
 
-    @codec_udf(tokenizer, "array<int>")
+    @codec_udf(spark, tokenizer, "array<int>")
     def encode_whole(codec: Codec, texts: pa.Array) -> Iterator[pa.Array]:
         for part in text_portions(texts, BYTES_AT_ONCE):
             yield _id_lists(codec.encode_all(part))
 
-    @codec_udf(tokenizer, "array<string>")
+    @codec_udf(spark, tokenizer, "array<string>")
     def cut_leaves(codec: Codec, texts: pa.Array) -> Iterator[pa.Array]:
         for part in text_portions(texts, BYTES_AT_ONCE):
             yield pa.array([_halve(stream.as_py().decode(), leaf_symbols) for stream in codec.spell_all(part)])
 
-    @codec_udf(tokenizer, "binary")
+    @codec_udf(spark, tokenizer, "binary")
     def encode_leaves(codec: Codec, streams: pa.Array) -> Iterator[pa.Array]:
         for part in text_portions(streams, BYTES_AT_ONCE):
             yield codec.merge_all(part).cast(pa.binary())
 
-    @codec_udf(tokenizer, "array<int>")
+    @codec_udf(spark, tokenizer, "array<int>")
     def join_leaves(codec: Codec, trees: pa.Array) -> Iterator[pa.Array]:
         joined = [concatenate(codec, [np.frombuffer(leaf, "<i4") for leaf in tree.as_py()]) for tree in trees]
         yield pa.array([ids[ids != codec.word_end] for ids in joined], pa.list_(pa.int32()))

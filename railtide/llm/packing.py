@@ -30,8 +30,9 @@ def cut_pieces(
     longer than ``capacity`` is cut into full pieces, except that its first may be shorter. ``ids`` holds little-endian
     unsigned 32-bit numbers. Null ids and repeated rows give pieces like any other. Other columns are ignored.
     """
+    spark = docs.sparkSession
 
-    @codec_udf(share_tokenizer(docs.sparkSession, tokenizer_path), "binary")
+    @codec_udf(spark, share_tokenizer(spark, tokenizer_path), "binary")
     def token_ids(codec: Codec, texts: pa.Array) -> Iterator[pa.Array]:
         for part in text_portions(texts, BYTES_AT_ONCE):
             yield codec.encode_all(part).cast(pa.binary())

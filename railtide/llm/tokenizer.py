@@ -25,8 +25,9 @@ from railtide.llm.arrays import binary_array, utf8
 
 ID_BYTES = 4
 BYTES_AT_ONCE = 6 << 20
-CACHE_BYTES = 48 << 20
+CACHED_PIECES = 600_000
 
+_MAX_CACHED_BYTES = 32
 _WORD_END = " "
 _FIRST_PRIVATE_SYMBOL = 0xF0000
 
@@ -83,15 +84,18 @@ def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
     )
 
 
-def codec_udf(tokenizer: Broadcast, returns: str) -> Callable[[Callable], Callable[..., Column]]:
-    """Make a column function of ``step(codec, batch)``, which yields arrays. A task keeps one codec and its caches."""
+def codec_udf(spark: SparkSession, tokenizer: Broadcast, returns: str) -> Callable[[Callable], Callable[..., Column]]:
+    """Make a column function of ``step(codec, batch)``, which yields arrays."""
 
     def decorate(step: Callable[[Codec, pa.Array], Iterator[pa.Array]]) -> Callable[..., Column]:
+        # A worker keeps a broadcast value for as long as its tasks use it, so they share one codec and its memory.
+        held = spark.sparkContext.broadcast([])
+
         def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            codec = None
             for batch in batches:
-                codec = codec or Codec(**tokenizer.value)
-                yield from step(codec, batch)
+                if not held.value:
+                    held.value.append(Codec(**tokenizer.value))
+                yield from step(held.value[0], batch)
 
         run.__name__ = step.__name__
         return F.arrow_udf(run, returns)
@@ -100,7 +104,7 @@ def codec_udf(tokenizer: Broadcast, returns: str) -> Callable[[Callable], Callab
 
 
 class Codec:
-    """Spells and merges. Ids are little-endian unsigned 32-bit numbers; the ``_all`` members take Arrow arrays."""
+    """Spells and merges. The ``_all`` methods take Arrow arrays, and give ids as little-endian 32-bit numbers."""
 
     def __init__(self, definition: str, added_symbols: dict[str, str], by_word: bool, folds: bool) -> None:
         tokenizer = Tokenizer.from_str(definition)
@@ -109,11 +113,8 @@ class Codec:
         longest_first = map(re.escape, sorted(added_symbols, key=len, reverse=True))
         self._added = re.compile(f"({'|'.join(longest_first) or '(?!)'})")
         self.word_end = self._model.token_to_id(_WORD_END)
-
-        text_cuts = _between_words if by_word else _nowhere
-        self.spell_all = _PieceCache(text_cuts, lambda text: self.spell(text).encode())
-        self.merge_all = _PieceCache(_after_word_ends, lambda stream: _packed(self.merge(stream)))
-        self.encode_all = _PieceCache(text_cuts, lambda text: _packed(self.encode(text)))
+        self._text_cuts = _between_words if by_word else _nowhere
+        self._spelled, self._merged, self._encoded = {}, {}, {}
 
     def spell(self, text: str) -> str:
         """The symbol stream of a text."""
@@ -134,35 +135,39 @@ class Codec:
         """The ids that the tokenizer file gives a text."""
         return [token for token in self.merge(self.spell(text)) if token != self.word_end]
 
-    def _spell_words(self, text: str) -> str:
-        normal = self._normalizer.normalize_str(text) if self._normalizer else text
-        return "".join(word + _WORD_END for word, _ in self._splitter.pre_tokenize_str(normal))
+    def spell_all(self, texts: pa.Array) -> pa.LargeBinaryArray:
+        return _by_piece(texts, self._text_cuts, lambda text: self.spell(text).encode(), self._spelled)
 
+    def merge_all(self, streams: pa.Array) -> pa.LargeBinaryArray:
+        return _by_piece(streams, _after_word_ends, lambda stream: _packed(self.merge(stream)), self._merged)
 
-class _PieceCache:
-    """Converts texts piece by piece, and each distinct piece only once. Texts mostly repeat the same few words."""
+    def encode_all(self, texts: pa.Array) -> pa.LargeBinaryArray:
+        return _by_piece(texts, self._text_cuts, lambda text: _packed(self.encode(text)), self._encoded)
 
-    def __init__(self, cuts: Callable[[np.ndarray], np.ndarray], convert: Callable[[str], bytes]) -> None:
-        self._cuts, self._convert = cuts, convert
-        self._pieces = self._results = pa.array([], pa.large_binary())
-
-    def __call__(self, texts: pa.Array) -> pa.LargeBinaryArray:
-        data, borders = utf8(texts)
-        is_edge = np.zeros(len(data) + 1, bool)
-        is_edge[borders] = is_edge[self._cuts(data)] = True
-        edges = np.flatnonzero(is_edge)
+    def _spell_words(self, text: str) -> str:
+        normal = self._normalizer.normalize_str(text) if self._normalizer else text
+        return "".join(word + _WORD_END for word, _ in self._splitter.pre_tokenize_str(normal))
 
-        # A dictionary lists values in the order of their first occurrence, so the known pieces keep their numbers.
-        known = len(self._pieces)
-        coded = pa.concat_arrays([self._pieces, binary_array(data, edges)]).dictionary_encode()
-        new = coded.dictionary[known:].to_numpy(zero_copy_only=False)
-        converted = pa.array((self._convert(piece.decode(errors="replace")) for piece in new), pa.large_binary())
-        results = pa.concat_arrays([self._results, converted])
-        fitting = np.searchsorted(utf8(coded.dictionary)[1][1:] + utf8(results)[1][1:], CACHE_BYTES)
-        self._pieces, self._results = coded.dictionary[:fitting], results[:fitting]
 
-        output, offsets = utf8(results.take(coded.indices[known:]))
-        return binary_array(output, offsets[np.searchsorted(edges, borders)])
+def _by_piece(
+    texts: pa.Array, cuts: Callable[[np.ndarray], np.ndarray], convert: Callable[[str], bytes], known: dict[bytes, bytes]
+) -> pa.LargeBinaryArray:
+    """Convert texts piece by piece. They mostly repeat the same few words, so each distinct piece is done only once."""
+    data, borders = utf8(texts)
+    is_edge = np.zeros(len(data) + 1, bool)
+    is_edge[borders] = is_edge[cuts(data)] = True
+    edges = np.flatnonzero(is_edge)
+    pieces = binary_array(data, edges).dictionary_encode()
+
+    def learn(piece: bytes) -> bytes:
+        result = convert(piece.decode(errors="replace"))
+        if len(known) < CACHED_PIECES and len(piece) <= _MAX_CACHED_BYTES:
+            known[piece] = result
+        return result
+
+    results = [known.get(piece) or learn(piece) for piece in pieces.dictionary.to_numpy(zero_copy_only=False)]
+    output, offsets = utf8(pa.array(results, pa.large_binary()).take(pieces.indices))
+    return binary_array(output, offsets[np.searchsorted(edges, borders)])
 
 
 def _between_words(data: np.ndarray) -> np.ndarray:
