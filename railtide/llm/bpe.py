@@ -16,12 +16,11 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from railtide.llm.arrays import portions, text_portions, utf8
+from railtide.llm.arrays import text_portions, utf8
 from railtide.llm.frames import per_document, whole_text
 from railtide.llm.tokenizer import BYTES_AT_ONCE, ID_BYTES, Codec, codec_udf, share_tokenizer
 
@@ -80,25 +79,27 @@ def encode(docs: DataFrame, tokenizer_path: str, leaf_symbols: int = LEAF_SYMBOL
 
 
 def decode(spark: SparkSession, ids: Column, tokenizer_path: str) -> Column:
-    """The text of a column of token ids, as the library decodes it with special tokens kept. Null counts as no ids."""
-    definition = spark.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
+    """The text of a column of token ids, as the library decodes it with special tokens kept.
+
+    Null counts as no ids, and ids that the tokenizer does not have are skipped.
+    """
+    definition = Path(tokenizer_path).read_text(encoding="utf-8")
+    tokenizer, ids = Tokenizer.from_str(definition), F.coalesce(ids, F.array().cast("array<int>"))
+    if tokenizer.decoder is None:
+        # The library then only joins the tokens, for which the ids need not leave the JVM.
+        tokens = map(tokenizer.id_to_token, range(tokenizer.get_vocab_size()))
+        vocabulary = F.split(F.lit("\0".join(tokens)), "\0")
+        return F.concat_ws(" ", F.transform(ids, lambda number: F.get(vocabulary, number)))
+
+    shared = spark.sparkContext.broadcast(definition)
 
     @F.arrow_udf("string")
     def texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokenizer = tokens = None
+        library = Tokenizer.from_str(shared.value)
         for batch in batches:
-            if tokenizer is None:
-                tokenizer = Tokenizer.from_str(definition.value)
-                tokens = pa.array(map(tokenizer.id_to_token, range(tokenizer.get_vocab_size())), pa.string())
-            for part in portions(batch.value_lengths().to_numpy(), BYTES_AT_ONCE // ID_BYTES):
-                # Without a decoder the library only joins the tokens, which Arrow does many times faster.
-                if tokenizer.decoder is None:
-                    lists = pa.concat_arrays([batch[part]])
-                    yield pc.binary_join(pa.ListArray.from_arrays(lists.offsets, tokens.take(lists.values)), " ")
-                else:
-                    yield pa.array([tokenizer.decode(row.as_py(), skip_special_tokens=False) for row in batch[part]])
-
-    return texts(F.coalesce(ids, F.array().cast("array<int>")))
+            yield pa.array([library.decode(row.as_py(), skip_special_tokens=False) for row in batch], pa.string())
+
+    return texts(F.array_compact(ids))
 
 
 def concatenate(codec: Codec, leaves: Sequence[np.ndarray]) -> np.ndarray:
