@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railtide.llm.arrays import offsets_of
-from railtide.llm.frames import per_document, store_numbered, whole_text
+from railtide.llm.frames import broadcast_if_small, per_document, store_numbered, whole_text
 from railtide.llm.perfect_hash import PerfectHash
 from railtide.scratch import materialize
 
@@ -165,7 +165,8 @@ def _probe_at_shards(texts: DataFrame, index: LineIndex, min_documents: int) ->
         hashes, "row_key long, doc_id long, number int, high long, low long"
     )
     probes = materialize(probes.withColumn("shard", F.pmod("high", index.n_shards)), "line-probes")
-    load = materialize(probes.groupBy("shard").agg(F.ceil(F.count("*") / PROBES_PER_TASK).alias("copies")), "load")
+    load = probes.groupBy("shard").agg(F.ceil(F.count("*") / PROBES_PER_TASK).alias("copies"))
+    load = broadcast_if_small(materialize(load, "shard-load"))
     asking = probes.join(load, "shard").withColumn("copy", F.pmod(F.xxhash64("row_key", "number"), "copies"))
     copies = index.shards.join(load, "shard").withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
     dropped = (

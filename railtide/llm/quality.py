@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from railtide.functions.numbers import doubles, lookup, quotient
 from railtide.llm.frames import per_document, store_numbered, whole_text
 from railtide.llm.labels import bounded_sample, known_labels
 from railtide.llm.site_priors import with_site_priors
@@ -34,7 +35,7 @@ _CHARACTER_CLASSES = (
     "".join(mark for mark in string.punctuation if mark not in _PUNCTUATION),
 )
 _IN_CLASS = np.array([[chr(byte) in members for byte in range(256)] for members in _CHARACTER_CLASSES], np.float64)
-_KNOT_QUANTILES = (0.05, 0.25, 0.75, 0.95)
+_KNOT_QUANTILES = (0.0, 0.05, 0.25, 0.75, 0.95)
 _RIDGE = 1.0
 _NEWTON_STEPS = 25
 # No site is so good or so bad that a clear text could not overrule it.
@@ -45,7 +46,7 @@ _MAX_PRIOR = 0.99
 class TextModel:
     """Logistic regression that is piecewise linear in each text statistic and flat beyond the range that it has seen.
 
-    ``rate`` is the share of good documents that it was fitted on.
+    ``knots`` and ``slopes`` run statistic by statistic. ``rate`` is the share of good documents in the training sample.
     """
 
     knots: np.ndarray
@@ -55,12 +56,13 @@ class TextModel:
     rate: float
 
     def log_odds(self, statistics: Column) -> Column:
-        terms = [
-            slope * F.greatest(F.least(statistics[number], F.lit(ceiling)) - knot, F.lit(0.0))
-            for number, ceiling in enumerate(self.ceilings.tolist())
-            for knot, slope in zip(self.knots[number].tolist(), self.slopes[number].tolist())
-        ]
-        return F.aggregate(F.array(*terms, F.lit(self.intercept)), F.lit(0.0), lambda total, term: total + term)
+        def term(slope: Column, place: Column) -> Column:
+            statistic = quotient(place, len(_KNOT_QUANTILES)).cast("int")
+            value = F.least(statistics[statistic], lookup(self.ceilings, statistic))
+            return slope * F.greatest(value - lookup(self.knots, place), F.lit(0.0))
+
+        terms = F.transform(doubles(self.slopes), term)
+        return F.aggregate(terms, F.lit(self.intercept), lambda total, part: total + part)
 
 
 def url_site(url: Column) -> tuple[Column, Column]:
@@ -126,7 +128,7 @@ def fit_text_model(labelled: DataFrame, max_documents: int = MAX_TRAINING_DOCUME
         return TextModel(np.empty(0), np.empty(0), np.empty(0), math.log(rate / (1 - rate)), rate)
 
     values = np.stack(sample["statistics"].to_numpy())
-    knots = np.quantile(values, [0, *_KNOT_QUANTILES], axis=0).T
+    knots = np.quantile(values, _KNOT_QUANTILES, axis=0).T
     hinges = np.maximum(values[:, :, None] - knots, 0).reshape(len(values), -1)
     centre, scale = hinges.mean(axis=0), np.repeat(values.std(axis=0), knots.shape[1]) + 1e-9
     design = np.column_stack([(hinges - centre) / scale, np.ones(len(values))])
@@ -137,7 +139,7 @@ def fit_text_model(labelled: DataFrame, max_documents: int = MAX_TRAINING_DOCUME
         step = np.linalg.solve(curvature, design.T @ (labels - fitted) - _RIDGE * weights)
         weights += step / max(1.0, np.abs(step).max())
     slopes = weights[:-1] / scale
-    return TextModel(knots, values.max(axis=0), slopes.reshape(knots.shape), float(weights[-1] - centre @ slopes), rate)
+    return TextModel(knots.ravel(), values.max(axis=0), slopes, float(weights[-1] - centre @ slopes), rate)
 
 
 def _probability(log_odds: Column) -> Column:
