@@ -44,13 +44,14 @@ class IncrementalLoad:
     def run_files(self, source: str) -> None:
         """``run`` on those Parquet files under ``source`` that are new or have changed; older ones are not opened."""
         spark = self.files.spark
-        feed = spark.read.parquet(require_path(spark, source, "station data"))
-        feed = with_local_times(feed).withColumns({name: F.col(f"_metadata.{name}") for name in _FILE})
-        unread = materialize(feed.select(*_FILE).distinct().join(self.files.read(), list(_FILE), "anti"), "files")
+        listing = spark.read.load(require_path(spark, source, "station data"), "binaryFile", recursiveFileLookup=True)
+        origin = [F.col(f"_metadata.{name}") for name in _FILE]
+        unread = materialize(listing.select(*origin).join(self.files.read(), list(_FILE), "anti"), "files")
         oldest = unread.agg(F.unix_micros(F.min("file_modification_time"))).first()[0]
         if oldest is not None:
-            recent = feed.where(F.col("file_modification_time") >= F.timestamp_micros(F.lit(oldest)))
-            self.run(recent.join(unread, list(_FILE), "semi"))
+            is_recent = F.col("file_modification_time") >= F.timestamp_micros(F.lit(oldest))
+            recent = spark.read.parquet(source).select("*", *origin).where(is_recent)
+            self.run(with_local_times(recent.join(unread, list(_FILE), "semi")))
             self.files.upsert(unread)
 
     def run(self, feed: DataFrame) -> None:

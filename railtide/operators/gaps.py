@@ -46,15 +46,15 @@ _HOURS_OF_ROW = """
 
 
 def series_spans(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per series, the ``first_ts`` and ``last_ts`` of its hourly grid.
+    """Per series, the ``first_ts`` and ``last_ts`` of its hourly grid, and its number of rows ``n_rows``.
 
-    Repeats and corrections do not change these, so they can be taken straight from a raw feed.
+    Repeats and corrections do not change the grid, so it can be taken straight from a raw feed.
     """
     steps = whole_hours(F.max("ts") - F.min("ts"))
     return (
         df.where(has_key([*keys, "ts"]))
         .groupBy(*keys)
-        .agg(F.min("ts").alias("first_ts"), (F.min("ts") + hours(steps)).alias("last_ts"))
+        .agg(F.min("ts").alias("first_ts"), (F.min("ts") + hours(steps)).alias("last_ts"), F.count("*").alias("n_rows"))
     )
 
 

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from railtide.functions.clock import HOURS_PER_DAY, HOURS_PER_WEEK, hours, local_time
 from railtide.functions.numbers import without_dust
-from railtide.operators.gaps import series_spans
 from railtide.operators.lookback import along_series, preceding_values
 
 TEST_DAYS = 30
@@ -23,11 +22,6 @@ def latest_time(df: DataFrame, time: str = "ts") -> datetime | None:
     return df.agg(F.max(time)).first()[0]
 
 
-def latest_grid_time(df: DataFrame, keys: Sequence[str]) -> datetime | None:
-    """The greatest time that filling the gaps of ``df`` would give, found without filling them."""
-    return latest_time(series_spans(df, keys), "last_ts")
-
-
 def cutoff(latest: datetime | None, days: int) -> Column:
     """The last time that counts as training when the ``days`` up to ``latest`` are held out."""
     if days < 1:

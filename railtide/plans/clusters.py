@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from railtide.models import clustering
 from railtide.models.clustering import StationClusterer
 from railtide.operators import profiles
-from railtide.operators.holdout import label_split
 from railtide.plans import inputs
 from railtide.plans.reports import publish_statistics
 from railtide.schemas import STATION_HOUR, present, require_columns
@@ -112,6 +111,6 @@ def cluster_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which stations changed archetype in the last 30 days, by clusters learned on the time before."""
-    labelled = label_split(inputs.station_grid(spark, data_dir), latest=inputs.station_grid_end(spark, data_dir))
+    labelled = inputs.split_station_grid(spark, data_dir)
     both = materialize(profiles.station_profiles(labelled, by=["split"]), "station-profiles")
     return clustering.archetype_changes(both.where(F.col("split") == "train"), both.where(F.col("split") == "test"))

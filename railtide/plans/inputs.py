@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railtide.operators.evaluation import pair_feeds
-from railtide.operators.gaps import fill_gaps
-from railtide.operators.holdout import latest_grid_time
+from railtide.operators.gaps import fill_gaps, series_spans
+from railtide.operators.holdout import TEST_DAYS, label_split, latest_time
 from railtide.operators.lookback import Lookback
 from railtide.operators.patterns import filter_line
+from railtide.operators.skew import SeriesSizes, rows_or_hours
 from railtide.operators.versions import current_readings, current_reports, only_finite
 from railtide.schemas import LINE_HOUR, STATION_HOUR, STATION_KEYS
 from railtide.scratch import materialize
@@ -30,17 +30,21 @@ def station_grid(
     interpolate: Sequence[str] = (),
     carry: Sequence[str] = (),
     lookback: Lookback | None = None,
+    sizes: SeriesSizes | None = None,
 ) -> DataFrame:
     """Gap-free hourly ridership of every station. Other columns are read and filled only if they are named."""
     feed = only_finite(read_table(spark, data_dir, "station_hours"))
     numeric = list(dict.fromkeys(["ridership", *interpolate]))
-    filled = fill_gaps(feed, STATION_KEYS, numeric, carry, version="reading_id", lookback=lookback)
+    filled = fill_gaps(feed, STATION_KEYS, numeric, carry, version="reading_id", lookback=lookback, sizes=sizes)
     return filled.drop("is_added", "is_measured")
 
 
-def station_grid_end(spark: SparkSession, data_dir: str) -> datetime | None:
-    """The greatest time in ``station_grid``."""
-    return latest_grid_time(read_table(spark, data_dir, "station_hours"), STATION_KEYS)
+def split_station_grid(spark: SparkSession, data_dir: str, test_days: int = TEST_DAYS) -> DataFrame:
+    """``station_grid`` with its ``split``. One pass finds both the sizes of the series and the end of their grids."""
+    spans = materialize(series_spans(read_table(spark, data_dir, "station_hours"), STATION_KEYS), "spans")
+    size = F.max(rows_or_hours(F.col("n_rows"), F.col("first_ts"), F.col("last_ts")))
+    grid = station_grid(spark, data_dir, sizes=SeriesSizes.measure(spans, STATION_KEYS, size))
+    return label_split(grid, test_days, latest_time(spans, "last_ts"))
 
 
 def station_times(spark: SparkSession, data_dir: str) -> DataFrame:

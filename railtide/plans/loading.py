@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from railtide.operators import quality
 from railtide.operators.gaps import fill_gaps
-from railtide.operators.holdout import TEST_DAYS, label_split
+from railtide.operators.holdout import TEST_DAYS
 from railtide.operators.patterns import get_line_names
 from railtide.operators.rollup import line_totals
 from railtide.operators.versions import current_readings, has_key, only_finite
@@ -137,5 +137,4 @@ def train_test_split(
     spark: SparkSession, data_dir: str, test_days: int = TEST_DAYS, output: str | None = None
 ) -> DataFrame:
     """Gap-free station ridership with its last ``test_days`` held out, each set written on its own."""
-    labelled = label_split(inputs.station_grid(spark, data_dir), test_days, inputs.station_grid_end(spark, data_dir))
-    return publish_splits(labelled, output or work_folder(spark, "split"))
+    return publish_splits(inputs.split_station_grid(spark, data_dir, test_days), output or work_folder(spark, "split"))

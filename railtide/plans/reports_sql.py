@@ -58,7 +58,8 @@ SEASONAL_FIGURES = f"""
 
 STATION_SEASONAL_FIGURES = f"""
     WITH scoped AS (SELECT ts, ridership, is_ramadan, round(temperature, 6) AS degrees,
-                           unnest([false, true]) AS all_lines, unnest([line, 'All Lines']) AS line FROM ({STATION_GRID})),
+                           unnest([false, true]) AS all_lines, unnest([line, 'All Lines']) AS line
+                    FROM ({STATION_GRID})),
     items AS (SELECT *, {_SEASONAL_ITEMS} FROM scoped)
     SELECT all_lines, line, report, item, {_MEAN} FROM items WHERE item IS NOT NULL GROUP BY ALL
     UNION ALL SELECT all_lines, line, 'temperature', temp_bin, {_MEAN}

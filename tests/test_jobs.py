@@ -8,7 +8,17 @@ from types import SimpleNamespace
 import pytest
 
 from railtide import ModelEvaluator, cli, load_line_data, load_ridership_data
-from railtide.plans import clusters, demand, evaluation, features, features_sql, loading, reports, reports_sql, streams_sql
+from railtide.plans import (
+    clusters,
+    demand,
+    evaluation,
+    features,
+    features_sql,
+    loading,
+    reports,
+    reports_sql,
+    streams_sql,
+)
 from railtide.scratch import caching, shared_folder
 from railtide.sources.tables import read_table, table_path
 from tests.helpers import assert_same_table, at, frame, run_sql, tuples
