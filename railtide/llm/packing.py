@@ -55,7 +55,7 @@ def cut_pieces(
 def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to the rows of ``cut_pieces``, filling few sequences by best fit.
 
-    Only ``doc_id``, ``piece`` and ``length`` are required. The rounds of packing move lengths alone, and the ids are
+    Only ``doc_id``, ``piece`` and ``length`` are required. The packing itself moves lengths alone, and the ids are
     shuffled once at the end. Ties are settled by a hash of ``doc_id`` and ``piece``. Every row is placed once,
     repeated or not; a length that is null or outside 1 to ``capacity`` is an error. No rows give no rows.
     """
@@ -72,7 +72,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence of packed pieces: ``sequence_id``, its ``ids``, and the pieces' ``doc_ids`` and ``offsets``."""
+    """One row per sequence: ``sequence_id``, its ``ids``, and its pieces' ``doc_ids`` and ``offsets``."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     return (
         packed.groupBy("sequence_id")

@@ -22,7 +22,10 @@ from railtide.session import literal_rows
 SHARD_COMPONENTS = 1 << 20
 LEAF_ROWS = 128
 
+# Waves grow by this factor, up to so many pairs of a shard and a block, which bounds the size of any one shuffle.
 _WAVE_GROWTH = 8
+_MAX_WAVE_CELLS = 100_000
+
 _MAX_SQUARED_NORM = 9e18
 _HIT_SCHEMA = "query_id long, vec_id long, score long"
 
@@ -84,7 +87,7 @@ def top_k_search(
         cells = visitors.groupBy("shard", "block").cogroup(wave.groupBy("shard", "block"))
         hits = cells.applyInArrow(search, _HIT_SCHEMA).union(best.drop("rank"))
         best = materialize(top_ranked(hits, ["query_id"], [F.desc("score"), F.asc("vec_id")], k), "best-hits")
-        start, end = end, min(end * _WAVE_GROWTH, shards)
+        start, end = end, min(end * _WAVE_GROWTH, end + max(_MAX_WAVE_CELLS // blocks, 1), shards)
     return best.select("query_id", "rank", "vec_id", "score")
 
 

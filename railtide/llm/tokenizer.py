@@ -150,7 +150,10 @@ class Codec:
 
 
 def _by_piece(
-    texts: pa.Array, cuts: Callable[[np.ndarray], np.ndarray], convert: Callable[[str], bytes], known: dict[bytes, bytes]
+    texts: pa.Array,
+    cuts: Callable[[np.ndarray], np.ndarray],
+    convert: Callable[[str], bytes],
+    known: dict[bytes, bytes],
 ) -> pa.LargeBinaryArray:
     """Convert texts piece by piece. They mostly repeat the same few words, so each distinct piece is done only once."""
     data, borders = utf8(texts)
