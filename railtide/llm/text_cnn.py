@@ -11,10 +11,10 @@ one channel of the embeddings starts from how much more often each row occurs in
 from __future__ import annotations
 
 import re
+import sys
 from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import xxhash
@@ -26,11 +26,12 @@ CHANNELS = 8
 WIDTHS = (1, 2, 3)
 FILTERS_PER_WIDTH = 8
 
-_WORD = re.compile(r"\w+")
+# Long texts are hashed in passages that end between words, to bound working memory.
+_PASSAGE = re.compile(r".{1,500000}\w*", re.DOTALL)
 _AFFIX = 4
-_ROWS_PER_WORD = 4
+_BASE = 0x9E3779B97F4A7C15
+_INVERSE_BASE = pow(_BASE, -1, 1 << 64)
 _SPAN = max(WIDTHS)
-_CACHED_WORDS = 200_000
 _WORDS_AT_ONCE = 50_000
 
 _BATCH = 32
@@ -43,17 +44,23 @@ _FIRST_SPREAD = 0.15
 
 
 def word_hasher() -> Callable[[str], np.ndarray]:
-    """A function from a text to its words' embedding rows, one line per word. It remembers recent words."""
+    """A function from a text to its words' embedding rows: two for each word, one for its stem and one for its ending.
 
-    @lru_cache(_CACHED_WORDS)
-    def digests(word: str) -> bytes:
-        return xxhash.xxh64_digest(word) + xxhash.xxh32_digest(word[:_AFFIX], 1) + xxhash.xxh32_digest(word[-_AFFIX:], 2)
-
-    def rows(text: str) -> np.ndarray:
-        hashes = np.frombuffer(b"".join(map(digests, _WORD.findall(text.lower()))), "<u4")
-        return (hashes % BUCKETS).reshape(-1, _ROWS_PER_WORD)
-
-    return rows
+    Words are runs of letters and digits in lower case. Running sums give the polynomial hash of any stretch at once.
+    """
+    in_words = np.strings.isalnum(np.arange(sys.maxunicode + 1, dtype="<u4").view("<U1"))
+
+    def passage_rows(passage: str) -> np.ndarray:
+        codes = np.frombuffer(f" {passage} ".encode("utf-32-le"), "<u4")
+        before, last = np.flatnonzero(np.diff(in_words.take(codes))).reshape(-1, 2).T
+        powers, inverses = (np.full(len(codes), base, np.uint64).cumprod() for base in (_BASE, _INVERSE_BASE))
+        sums = (codes * powers).cumsum()
+        starts = np.column_stack([before, before, before, np.maximum(last - _AFFIX, before)])
+        ends = np.column_stack([last, last, np.minimum(before + _AFFIX, last), last])
+        hashes = (sums[ends] - sums[starts]) * inverses[starts] + np.arange(starts.shape[1], dtype=np.uint64)
+        return scramble(hashes).astype(np.uint32) % BUCKETS
+
+    return lambda text: np.vstack([passage_rows(passage) for passage in _PASSAGE.findall(text.lower()) or [""]])
 
 
 @dataclass
