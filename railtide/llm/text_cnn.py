@@ -40,6 +40,7 @@ _EMBEDDING_RATE = 1.0
 _WEIGHT_DECAY = 1e-3
 _WORD_DROPOUT = 0.05
 _PRIOR_TEXTS = 5.0
+_CHANCE_DEVIATIONS = 2.0
 _FIRST_SPREAD = 0.15
 
 
@@ -144,7 +145,7 @@ def _copy_weights(texts: Sequence[np.ndarray]) -> np.ndarray:
 def _first_embeddings(
     texts: Sequence[np.ndarray], labels: np.ndarray, weights: np.ndarray, random: np.random.Generator
 ) -> np.ndarray:
-    """The first channel says how far a row's share of positive texts lies above the usual one; rare rows count less.
+    """The first channel says how far a row's share of positive texts lies beyond chance; rare rows count less.
 
     The others are random in proportion to a row's frequency, so filters can tell common words apart from the start.
     """
@@ -154,7 +155,8 @@ def _first_embeddings(
     usual, total = counts[1].sum() / max(counts.sum(), 1), counts.sum(axis=0)
     embeddings = random.standard_normal((BUCKETS, CHANNELS), np.float32)
     embeddings *= _FIRST_SPREAD * total[:, None] / weights.sum()
-    embeddings[:, 0] = np.maximum(counts[1] - usual * total - 1, 0) / (total + _PRIOR_TEXTS) / max(1 - usual, 0.1)
+    by_chance = usual * total + np.maximum(_CHANCE_DEVIATIONS * np.sqrt(total * usual * (1 - usual)), 1)
+    embeddings[:, 0] = np.maximum(counts[1] - by_chance, 0) / (total + _PRIOR_TEXTS) / max(1 - usual, 0.1)
     return embeddings
 
 
