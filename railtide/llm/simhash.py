@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railtide.llm.components import connected_components
-from railtide.llm.frames import join_by_origin, per_document, store_numbered, whole_text
+from railtide.llm.frames import broadcast_if_small, join_by_origin, per_document, store_numbered, whole_text
 from railtide.llm.pigeonring import BITS, link_fingerprints
 from railtide.scratch import materialize
 
@@ -50,7 +50,7 @@ def find_near_copies(
     the same result. Rows with a null id take part, but name a group only if it has no other. Other columns are
     ignored, and no rows give no rows.
     """
-    rows = _fingerprinted(docs, shingle_words, carry=False)
+    rows = _fingerprinted(docs, shingle_words)
     classes, groups = _group(rows, max_distance)
     names = groups.select("root", F.col("first.doc_id").alias("component_id"))
     named = classes.join(names, "root").select("fingerprint", "component_id")
@@ -60,15 +60,26 @@ def find_near_copies(
 def drop_near_copies(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_BIT_DISTANCE
 ) -> DataFrame:
-    """Of each group of ``find_near_copies`` exactly one row, that with the smallest id, with all its columns."""
-    rows = _fingerprinted(docs, shingle_words, carry=True)
+    """Of each group of ``find_near_copies`` exactly one row, that with the smallest id, with all its columns.
+
+    The texts are not stored but read a second time, so ``docs`` should be cheap to read.
+    """
+    content = F.xxhash64("text")
+    rows = _fingerprinted(docs, shingle_words, content.alias("content"))
     _, groups = _group(rows, max_distance)
-    return rows.join(groups.select("first.row_key").hint("shuffle_hash"), "row_key", "left_semi").select("doc.*")
+    marked = rows.join(groups.select("first.row_key", F.lit(True).alias("stays")), "row_key", "left")
+    verdicts = marked.groupBy("doc_id", "content").agg(F.max("stays").alias("stays"), F.count("*").alias("rows"))
+    surplus = materialize(verdicts.where(F.col("stays").isNull() | (F.col("rows") > 1)), "surplus-rows")
+
+    losers = broadcast_if_small(surplus.where(F.col("stays").isNull()))
+    kept = docs.join(losers, docs["doc_id"].eqNullSafe(losers["doc_id"]) & (content == losers["content"]), "left_anti")
+    # Only a winner that is itself a repeated row makes another shuffle necessary.
+    return kept if surplus.where("stays").isEmpty() else kept.dropDuplicates(["doc_id", "text"])
 
 
-def _fingerprinted(docs: DataFrame, shingle_words: int, carry: bool) -> DataFrame:
+def _fingerprinted(docs: DataFrame, shingle_words: int, *others: Column) -> DataFrame:
     fingerprint = simhash(whole_text(), shingle_words).alias("fingerprint")
-    return store_numbered(per_document(docs, fingerprint, carry=carry), "fingerprints")
+    return store_numbered(per_document(docs, fingerprint, *others), "fingerprints")
 
 
 def _group(rows: DataFrame, max_distance: int) -> tuple[DataFrame, DataFrame]:

@@ -33,14 +33,16 @@ def flag_toxic(docs: DataFrame, labels: DataFrame, carry: bool = False, **traini
     labels of both kinds, every text gets their smoothed rate, which without any labels flags nothing. Other columns
     are ignored, and no rows give no rows.
     """
-    calibrates = F.pmod(F.xxhash64("doc_id"), _CALIBRATION_ONE_IN) == 0
+    calibrates = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), _CALIBRATION_ONE_IN) == 0
     model = fit_toxicity(docs, labels.where(~calibrates), **training_bounds)
     lang = (F.col("lang") if "lang" in docs.columns else F.lit(None)).cast("string").alias("lang")
     score = toxicity_score(docs.sparkSession, whole_text(), model).alias("score")
-    scored = materialize(per_document(docs, lang, score, carry=carry), "toxicity-scores")
-    thresholds = materialize(calibrate(scored, labels.where(calibrates)), "toxicity-thresholds")
+    held_back = materialize(known_labels(labels.where(calibrates), "toxic"), "calibration-labels")
+    examples = per_document(docs, lang, F.col("text")).where(calibrates).join(broadcast_if_small(held_back), "doc_id")
+    thresholds = materialize(calibrate(examples.select("lang", score, "label")), "toxicity-thresholds")
     return (
-        scored.join(broadcast_if_small(thresholds), "lang", "left")
+        per_document(docs, lang, score, carry=carry)
+        .join(broadcast_if_small(thresholds), "lang", "left")
         .fillna({"threshold": DEFAULT_THRESHOLD})
         .withColumn("toxic", F.col("score") >= F.col("threshold"))
         .drop("lang")
@@ -81,11 +83,12 @@ def toxicity_score(spark: SparkSession, text: Column, model: TextCnn) -> Column:
             texts = (text.as_py().decode(errors="replace") for text in batch.cast(pa.large_binary()))
             yield pa.array([network.probability(hasher(text)) for text in texts], pa.float64())
 
-    return scores(text)
+    # If a score could be null, Spark would compute it a second time for the null check of any filter on it.
+    return F.coalesce(scores(text), F.lit(0.0))
 
 
-def calibrate(scored: DataFrame, labels: DataFrame) -> DataFrame:
-    """The ``threshold`` of each ``lang`` that costs least over all its labelled scores.
+def calibrate(examples: DataFrame) -> DataFrame:
+    """The ``threshold`` of each ``lang`` that costs least over all its rows of ``score`` and ``label``.
 
     The costs of misses and false alarms are those for which the default is right if scores are true probabilities.
     Straying from the default costs one mistake per unit of log odds, so a few labels cannot move a threshold far.
@@ -101,8 +104,7 @@ def calibrate(scored: DataFrame, labels: DataFrame) -> DataFrame:
         cost = (1 - DEFAULT_THRESHOLD) * misses + DEFAULT_THRESHOLD * false_alarms + straying
         return F.struct(cost.alias("cost"), F.lit(threshold).alias("threshold"))
 
-    labelled = scored.select("doc_id", "lang", "score").join(known_labels(labels, "toxic"), "doc_id")
-    return labelled.groupBy("lang").agg(F.least(*map(option, _THRESHOLDS)).threshold.alias("threshold"))
+    return examples.groupBy("lang").agg(F.least(*map(option, _THRESHOLDS)).threshold.alias("threshold"))
 
 
 def _within_bytes(sample: DataFrame, budget: int) -> DataFrame:

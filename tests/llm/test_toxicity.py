@@ -60,10 +60,9 @@ def test_held_out_accuracy_and_odd_rows(spark):
 def test_thresholds_follow_each_language_as_far_as_its_labels_reach(spark):
     groups = {"quiet": (0.01, 0.12, 40), "loud": (0.55, 0.99, 40), "usual": (0.01, 0.99, 40), "rare": (0.01, 0.12, 1)}
     cases = [(lang, group[label], label) for lang, group in groups.items() for label in (0, 1) * group[2]]
-    rows = [(number, *case) for number, case in enumerate(cases)]
-    table = frame(spark, rows, "doc_id long, lang string, score double, toxic int")
+    table = frame(spark, cases, "lang string, score double, label int")
     expected = {"quiet": 0.1, "loud": 0.6, "usual": DEFAULT_THRESHOLD, "rare": DEFAULT_THRESHOLD}
-    assert dict(calibrate(table, table).collect()) == expected
+    assert dict(calibrate(table).collect()) == expected
 
 
 def test_the_training_sample_keeps_its_bounds(spark, monkeypatch):
