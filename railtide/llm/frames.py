@@ -11,6 +11,9 @@ from railtide.scratch import materialize
 # Spark's increasing ids hold the task's number above this many bits of row number.
 _ROW_BITS = 33
 
+# Spark's batches of 64 MB are held several times over, outside the heap and in Python, by every task.
+_ARROW_BATCH_SETTING, ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 3 << 20
+
 
 def whole_text() -> Column:
     """A document's text, where null counts as empty."""
@@ -18,8 +21,13 @@ def whole_text() -> Column:
 
 
 def per_document(docs: DataFrame, *columns: Column, carry: bool = False) -> DataFrame:
-    """Select ``doc_id`` and ``columns``; with ``carry``, also the whole input row as the struct ``doc``."""
+    """Select ``doc_id`` and ``columns``; with ``carry``, also the whole input row as the struct ``doc``.
+
+    Unless the session has chosen a size for the batches that it sends to Python, this sets one that suits texts.
+    """
     require_columns(docs, ("doc_id", "text"), "the corpus")
+    if docs.sparkSession.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        docs.sparkSession.conf.set(_ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
     carried = [F.struct("*").alias("doc")] if carry else []
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), *columns, *carried)
 

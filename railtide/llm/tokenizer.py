@@ -24,8 +24,8 @@ from tokenizers import Tokenizer
 from railtide.llm.arrays import binary_array, utf8
 
 ID_BYTES = 4
-BYTES_AT_ONCE = 6 << 20
-CACHED_PIECES = 600_000
+BYTES_AT_ONCE = 3 << 20
+CACHED_PIECES = 340_000
 
 _MAX_CACHED_BYTES = 32
 _WORD_END = " "
@@ -46,7 +46,7 @@ _FOLDS_WORDS = [
     {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
     _BYTE_LEVEL | {"use_regex": False},
 ]
-_PLAIN_WORD = re.compile(" [A-Za-zÀ-ÖØ-öø-ÿ]+")
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -96,6 +96,9 @@ def codec_udf(spark: SparkSession, tokenizer: Broadcast, returns: str) -> Callab
                 if not held.value:
                     held.value.append(Codec(**tokenizer.value))
                 yield from step(held.value[0], batch)
+                # Arrow and numpy allocate apart, and each would otherwise hold on to its own peak.
+                for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+                    pool.release_unused()
 
         run.__name__ = step.__name__
         return F.arrow_udf(run, returns)
@@ -119,7 +122,7 @@ class Codec:
     def spell(self, text: str) -> str:
         """The symbol stream of a text."""
         if self._by_word and _PLAIN_WORD.fullmatch(text):
-            word = text[1:].lower() if self._folds else text
+            word = text.lstrip().lower() if self._folds else text
             return word.encode().decode("latin-1").translate(_BYTE_SYMBOLS) + _WORD_END
         return "".join(self._symbols.get(part) or self._spell_words(part) for part in self._added.split(text) if part)
 
@@ -133,7 +136,7 @@ class Codec:
 
     def encode(self, text: str) -> list[int]:
         """The ids that the tokenizer file gives a text."""
-        return [token for token in self.merge(self.spell(text)) if token != self.word_end]
+        return [number for token in self._model.tokenize(self.spell(text)) if (number := token.id) != self.word_end]
 
     def spell_all(self, texts: pa.Array) -> pa.LargeBinaryArray:
         return _by_piece(texts, self._text_cuts, lambda text: self.spell(text).encode(), self._spelled)
@@ -174,18 +177,20 @@ def _by_piece(
 
 
 def _between_words(data: np.ndarray) -> np.ndarray:
-    """Cuts that no token spans: before a blank that follows a visible character, or a stop that follows a-z."""
-    blanks = np.flatnonzero((data[3:] == ord(" ")) | (data[3:] == ord("\n"))) + 3
-    stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
+    """Cuts that no token spans: before a blank after a visible character, after a lone line break, before a stop."""
+    blanks = np.flatnonzero((data[3:-1] == ord(" ")) | (data[3:-1] == ord("\n"))) + 3
+    stops = np.flatnonzero((data[2:] == ord(".")) | (data[2:] == ord(","))) + 2
 
-    def behind(places: np.ndarray, back: int, low: int, high: int) -> np.ndarray:
-        found = data[places - back]
+    def holds(places: np.ndarray, low: int, high: int) -> np.ndarray:
+        found = data[places]
         return (low <= found) & (found <= high)
 
-    # In UTF-8, all white space beyond ASCII starts with C2, E1, E2 or E3.
-    visible = behind(blanks, 1, 0x21, 0x7E) | behind(blanks, 2, 0xC3, 0xDF)
-    visible |= behind(blanks, 3, 0xE0, 0xE0) | behind(blanks, 3, 0xE4, 0xEF)
-    return np.concatenate([blanks[visible], stops[behind(stops, 1, ord("a"), ord("z"))]])
+    # In UTF-8, all white space beyond ASCII starts with C2, E1, E2 or E3, and C3 9F to C3 B6 are small letters.
+    visible = holds(blanks - 1, 0x21, 0x7E) | holds(blanks - 2, 0xC3, 0xDF)
+    blanks = blanks[visible | holds(blanks - 3, 0xE0, 0xE0) | holds(blanks - 3, 0xE4, 0xEF)]
+    line_starts = blanks[(data[blanks] == ord("\n")) & holds(blanks + 1, 0x21, 0x7E)] + 1
+    ends_word = holds(stops - 1, ord("a"), ord("z")) | (holds(stops - 2, 0xC3, 0xC3) & holds(stops - 1, 0x9F, 0xB6))
+    return np.concatenate([blanks, line_starts, stops[ends_word]])
 
 
 def _after_word_ends(data: np.ndarray) -> np.ndarray:

@@ -19,7 +19,7 @@ from tests.llm.corpus import documents, odd_documents, ordered, prose
 
 FRAGMENTS = [
     *(" ", "  ", "\n", "\r\n", "\t", "\x1c", "\x85", "\u00a0", "\u2003", "\u3000", ".", ",", "'", "'s", "'re", "!"),
-    *("a", "aaaa", " the", " Word", " ÉTÉ", " ß", "İ", "Σ", "×", "漢", "क", "🙂", "12"),
+    *("a", "aaaa", " the", " Word", " ÉTÉ", " ß", "İ", "Σ", "×", "÷", "é", "漢", "क", "🙂", "12"),
     *("e\u0301", "\u0301", "\u1112", "\u1161"),
     *("<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "</w>", "\U000f0000", "\x00"),
 ]
