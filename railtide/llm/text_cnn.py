@@ -40,7 +40,9 @@ _EMBEDDING_RATE = 1.0
 _WEIGHT_DECAY = 1e-3
 _WORD_DROPOUT = 0.05
 _PRIOR_TEXTS = 5.0
+_SUPPORT = 10.0
 _CHANCE_DEVIATIONS = 2.0
+_CHANCE_TEXTS = 2.0
 _FIRST_SPREAD = 0.15
 
 
@@ -104,13 +106,16 @@ def train(texts: Sequence[np.ndarray], labels: np.ndarray, prior: float, steps:
     model, taps = _untrained(random)
     if len(set(labels)) == 2:
         weights = _copy_weights(texts)
-        model.embeddings = _first_embeddings(texts, labels, weights, random)
+        counts = _row_counts(texts, labels, weights)
+        model.embeddings = _first_embeddings(counts, random)
+        # Rows that few texts have learn slowly, or a single puzzling text would be memorized by any rare word in it.
+        row_rates = _EMBEDDING_RATE * (counts.sum(axis=0) / (counts.sum(axis=0) + _SUPPORT)) ** 2
         chances = weights / np.bincount(labels, weights)[labels] / 2
         optimizer = _Adam([model.filters, model.filter_bias, model.weights, model.bias])
         for step in range(steps):
             drawn = random.choice(len(texts), _BATCH, p=chances)
             batch = [texts[number][random.random(len(texts[number])) >= _WORD_DROPOUT] for number in drawn]
-            _descend(model, optimizer, taps, batch, labels[drawn], pace=1 - step / steps)
+            _descend(model, optimizer, taps, row_rates, batch, labels[drawn], pace=1 - step / steps)
     else:
         model.weights[:] = 0
     model.bias += np.log(prior / (1 - prior))
@@ -142,26 +147,35 @@ def _copy_weights(texts: Sequence[np.ndarray]) -> np.ndarray:
     return np.array([1 / copies[signature] for signature in signatures])
 
 
-def _first_embeddings(
-    texts: Sequence[np.ndarray], labels: np.ndarray, weights: np.ndarray, random: np.random.Generator
-) -> np.ndarray:
+def _row_counts(texts: Sequence[np.ndarray], labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Per class and embedding row, the weight of the texts that use the row."""
+    counts = np.zeros((2, BUCKETS))
+    for words, label, weight in zip(texts, labels, weights):
+        counts[label, np.unique(words)] += weight
+    return counts
+
+
+def _first_embeddings(counts: np.ndarray, random: np.random.Generator) -> np.ndarray:
     """The first channel says how far a row's share of positive texts lies beyond chance; rare rows count less.
 
     The others are random in proportion to a row's frequency, so filters can tell common words apart from the start.
     """
-    counts = np.zeros((2, BUCKETS))
-    for words, label, weight in zip(texts, labels, weights):
-        counts[label, np.unique(words)] += weight
     usual, total = counts[1].sum() / max(counts.sum(), 1), counts.sum(axis=0)
     embeddings = random.standard_normal((BUCKETS, CHANNELS), np.float32)
-    embeddings *= _FIRST_SPREAD * total[:, None] / weights.sum()
-    by_chance = usual * total + np.maximum(_CHANCE_DEVIATIONS * np.sqrt(total * usual * (1 - usual)), 1)
+    embeddings *= _FIRST_SPREAD * total[:, None] / max(total.max(), 1)
+    by_chance = usual * total + np.maximum(_CHANCE_DEVIATIONS * np.sqrt(total * usual * (1 - usual)), _CHANCE_TEXTS)
     embeddings[:, 0] = np.maximum(counts[1] - by_chance, 0) / (total + _PRIOR_TEXTS) / max(1 - usual, 0.1)
     return embeddings
 
 
 def _descend(
-    model: TextCnn, optimizer: _Adam, taps: np.ndarray, batch: list[np.ndarray], labels: np.ndarray, pace: float
+    model: TextCnn,
+    optimizer: _Adam,
+    taps: np.ndarray,
+    row_rates: np.ndarray,
+    batch: list[np.ndarray],
+    labels: np.ndarray,
+    pace: float,
 ) -> None:
     """One step against the log loss of a batch."""
     places, inputs = [], []
@@ -177,8 +191,8 @@ def _descend(
     for words, place, blame in zip(batch, places, peak_error):
         position = place[:, None] + np.arange(1 - _SPAN, 1)
         inside = (position >= 0) & (position < len(words))
-        change = (pace * _EMBEDDING_RATE / len(batch) * blame[:, None, None] * by_tap)[inside]
-        np.subtract.at(model.embeddings, words[position[inside]], change[:, None].astype(np.float32))
+        rows, change = words[position[inside]], (pace / len(batch) * blame[:, None, None] * by_tap)[inside]
+        np.subtract.at(model.embeddings, rows, (row_rates[rows][..., None] * change[:, None]).astype(np.float32))
 
     filter_gradient = np.einsum("bfi,bf->if", inputs, peak_error) / len(batch) * taps + _WEIGHT_DECAY * model.filters
     weight_gradient = error @ active / len(batch) + _WEIGHT_DECAY * model.weights
