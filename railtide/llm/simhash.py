@@ -71,10 +71,15 @@ def drop_near_copies(
     verdicts = marked.groupBy("doc_id", "content").agg(F.max("stays").alias("stays"), F.count("*").alias("rows"))
     surplus = materialize(verdicts.where(F.col("stays").isNull() | (F.col("rows") > 1)), "surplus-rows")
 
-    losers = broadcast_if_small(surplus.where(F.col("stays").isNull()))
-    kept = docs.join(losers, docs["doc_id"].eqNullSafe(losers["doc_id"]) & (content == losers["content"]), "left_anti")
-    # Only a winner that is itself a repeated row makes another shuffle necessary.
-    return kept if surplus.where("stays").isEmpty() else kept.dropDuplicates(["doc_id", "text"])
+    def held_against(listed: DataFrame, how: str) -> DataFrame:
+        listed = broadcast_if_small(listed)
+        return docs.join(listed, docs["doc_id"].eqNullSafe(listed["doc_id"]) & (content == listed["content"]), how)
+
+    # A winner that is itself a repeated row is set aside with the losers, and one of its rows comes back.
+    kept, repeated = held_against(surplus, "left_anti"), surplus.where("stays")
+    if repeated.isEmpty():
+        return kept
+    return kept.union(held_against(repeated, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def _fingerprinted(docs: DataFrame, shingle_words: int, *others: Column) -> DataFrame:

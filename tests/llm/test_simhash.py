@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 from railtide.llm.components import connected_components
 from railtide.llm.pigeonring import Ring, link_fingerprints
 from railtide.llm.simhash import drop_near_copies, find_near_copies
+from railtide.scratch import materialize
 from tests.helpers import frame, tuples
 from tests.llm.corpus import documents, lower_ascii, odd_documents, ordered, prose
 
@@ -117,5 +118,15 @@ def test_dropping_keeps_one_whole_row_of_each_group(spark):
     assert tuples(kept, "doc_id") == ordered((group[0][2],) for group in brute_force(corpus()))
 
 
+def test_a_repeated_row_does_not_send_the_others_through_a_shuffle(spark, capsys):
+    rng = random.Random(1)
+    rows = [(number, prose(rng, 30)) for number in range(20)]
+    kept = drop_near_copies(materialize(documents(spark, [*rows, rows[7]]), "test"))
+    assert [row[:2] for row in tuples(kept)] == rows
+    kept.explain("formatted")
+    shuffled = re.findall(r"ShuffleQueryStage .*rowCount=(\d+)", capsys.readouterr().out)
+    assert 1 <= sum(map(int, shuffled)) <= 2
+
+
 def test_no_rows(spark):
     assert find_near_copies(documents(spark, [])).count() == 0
