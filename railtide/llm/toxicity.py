@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import chain, zip_longest
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -107,10 +108,14 @@ def calibrate(examples: DataFrame) -> DataFrame:
 
 
 def _within_bytes(sample: DataFrame, budget: int) -> DataFrame:
-    """Take whole texts of a bounded sample, in a fixed random order, as long as they fit the budget."""
-    sizes = sample.select(F.xxhash64("doc_id", "label"), "doc_id", F.octet_length("text")).collect()
+    """Take whole texts of a bounded sample, in a fixed random order, as long as they fit the budget.
+
+    The classes take turns, so that the common one cannot use up the budget before the rare one has had its share.
+    """
+    sizes = sorted(sample.select(F.xxhash64("doc_id", "label"), "label", "doc_id", F.octet_length("text")).collect())
+    turns = zip_longest(*([row for row in sizes if row.label == label] for label in (1, 0)))
     taken = []
-    for _, doc_id, size in sorted(sizes):
+    for *_, doc_id, size in filter(None, chain.from_iterable(turns)):
         if size <= budget:
             taken.append(doc_id)
             budget -= size

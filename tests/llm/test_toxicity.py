@@ -78,3 +78,9 @@ def test_no_labels_and_no_rows(spark):
     no_labels = frame(spark, [], LABELS)
     assert set(tuples(flag_toxic(documents(spark, odd_documents()), no_labels), "toxic")) == {(False,)}
     assert flag_toxic(documents(spark, []), frame(spark, [(1, 1)], LABELS)).count() == 0
+
+
+def test_a_tight_byte_budget_keeps_the_rare_toxic_examples(spark):
+    rows = [(number, int(number < 6), "x" * 100) for number in range(600)] + [(600, 1, "x" * 5000)]
+    sample = toxicity._within_bytes(frame(spark, rows, "doc_id long, label int, text string"), budget=2000)
+    assert tuples(sample.groupBy("label").count()) == [(0, 14), (1, 6)]
