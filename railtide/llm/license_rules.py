@@ -33,9 +33,12 @@ CUES = (
     "cc-by",
 )
 
-_NOT_DENIED = "(?<!(?:not|never|no longer) (?:licensed|released|distributed|published|available) )"
+# Normalised, "isn't" reads "isn t".
+_NOT_DENIED = (
+    "(?<!(?:not|n t|never|no longer)(?: be| been)?(?: licensed| released| distributed| published| available| used)? )"
+)
 _GRANT = (
-    f"(?:{_NOT_DENIED}under|governed by|subject to|license(?: identifier)?)"
+    f"(?:{_NOT_DENIED}(?:under|governed by|subject to)|license(?: identifier)?)"
     "(?: either)?(?:(?: [a-z0-9]+){1,6}? or)??(?: the| an?)?(?: terms(?: and conditions)? of(?: the)?)? "
 )
 _VERSION = "(?: license)?(?: version | v ?| )?"
@@ -112,7 +115,7 @@ SENTENCES = {
     },
     "cc0_name": f"{_GRANT}(?:cc0|creative commons (?:zero|cc0))",
     "unlicense": f"free and unencumbered software released|{_GRANT}unlicense",
-    "public_domain": "(?:released|placed|dedicated) (?:in|into|to) the public domain|work is in the public domain",
+    "public_domain": f"(?:{_NOT_DENIED}(?:released|placed|dedicated) (?:in|into|to)|work is in) the public domain",
 }
 
 

@@ -49,6 +49,13 @@ CASES = [
     ("This is free and unencumbered software released into the public domain.", ["Unlicense"], "public_domain"),
     ("© 2024 Example. All rights reserved.", ["All-Rights-Reserved"], "proprietary"),
     ("This file is not licensed under the MIT License.", [], "unknown"),
+    ("This file isn't licensed under the MIT License.", [], "unknown"),
+    ("The images are not under the Apache License 2.0.", [], "unknown"),
+    ("The logo may not be used under the CC BY 4.0 license.", [], "unknown"),
+    ("The data is not subject to the terms of the MIT License.", [], "unknown"),
+    ("It has not been released into the public domain. All rights reserved.", ["All-Rights-Reserved"], "proprietary"),
+    ("It is no longer under the GPL but under the MIT License.", ["MIT"], "permissive"),
+    ("This work is in the public domain.", ["Public-Domain"], "public_domain"),
     ("Licensed under the Example Public License.", [], "unknown"),
     ("She studied at MIT under a professor who provided all the right answers.", [], "none"),
     ("A plain sentence. " * 50_000 + "Released under the MIT License.", ["MIT"], "permissive"),
