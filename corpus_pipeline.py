@@ -1,12 +1,15 @@
 """From raw documents to packed training sequences: ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT``.
 
-Each stage takes ``(spark, docs, sf_dir)``. Its result is written as Parquet to the shared checkpoint folder and read
-back as the next stage's documents, so a lost executor never costs more than part of one stage.
+Each stage takes ``(spark, docs, sf_dir)``. Its result is written as Parquet to a shared folder and read back as the
+next stage's documents, so a lost executor never costs more than part of one stage. With ``--stage-dir``, neither does
+the loss of the whole application: started again, it goes on after the last stage that was finished.
 """
 
 from __future__ import annotations
 
 import argparse
+import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,10 +21,13 @@ from railtide.llm.secret_scan import scan_secrets
 from railtide.llm.simhash import drop_near_copies
 from railtide.llm.tokenizer import tokenizer_file
 from railtide.llm.toxicity import flag_toxic
-from railtide.scratch import materialize
+from railtide.scratch import work_folder
 from railtide.session import build_session
+from railtide.sources.filesystem import find, is_complete
 from railtide.sources.tables import read_table, write_table
 
+log = logging.getLogger(__name__)
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that reach their language's toxicity threshold."""
@@ -59,16 +65,28 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, stage_dir: str | None = None) -> DataFrame:
     """Take the documents of a data folder through all stages, and return the packed pieces.
 
     All stages but the last return the columns that they were given, whatever their names, and leave rows that they do
     not change as they are, nulls included. A null text is otherwise treated as empty, and texts of any length are read
     whole. Repeated rows last until the third stage, which keeps one. No rows give no rows.
+
+    The stages' results stay in ``stage_dir``, by default a new folder under the checkpoint folder. A run takes up the
+    last finished result that it finds there, so give each version of the input a folder of its own. Every attempt at a
+    stage writes to a new subfolder, and nothing is overwritten.
     """
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+    folder = stage_dir or work_folder(spark, "corpus-stages")
+    docs, remaining = read_table(spark, sf_dir, "documents"), STAGES
+    for done, (name, _) in enumerate(STAGES, start=1):
+        if finished := [attempt for attempt in find(spark, f"{folder}/{name}/*") if is_complete(spark, attempt)]:
+            docs, remaining = spark.read.parquet(finished[0]), STAGES[done:]
+            log.info("Stage %s was already finished in %s", name, finished[0])
+    for name, stage in remaining:
+        attempt = f"{folder}/{name}/{uuid.uuid4().hex}"
+        stage(spark, docs, sf_dir).write.parquet(attempt)
+        docs = spark.read.parquet(attempt)
+        log.info("Stage %s left %d rows in %s", name, docs.count(), attempt)
     return docs
 
 
@@ -88,5 +106,8 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Filter, deduplicate, redact and pack a text corpus.")
     parser.add_argument("data_dir", help="the folder with documents.parquet and labels.parquet")
     parser.add_argument("output", help="where to write the packed pieces")
+    parser.add_argument("--stage-dir", help="a shared folder for the stages' results, from which a stopped run goes on")
     arguments = parser.parse_args()
-    write_table(run(build_session(), arguments.data_dir), arguments.output)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    log.setLevel(logging.INFO)
+    write_table(run(build_session(), arguments.data_dir, arguments.stage_dir), arguments.output)
