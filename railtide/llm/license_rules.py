@@ -11,8 +11,12 @@ from typing import NamedTuple
 # From the least to the most restrictive for reuse as training data.
 CATEGORIES = ("public_domain", "permissive", "copyleft", "no_derivatives", "noncommercial", "proprietary")
 
-# Every known sentence holds one of these, so texts and sentences without any need no closer look.
+_GRANT_WORDS = ("under", "governed by", "subject to")
+
+# Every known sentence holds one of these, so texts and sentences without any need no closer look. A space stands for
+# any spacing or punctuation. Grants are caught by their opening words, whichever licence they go on to name.
 CUES = (
+    *_GRANT_WORDS,
     "licen",
     "copyright",
     "©",
@@ -27,10 +31,10 @@ CUES = (
     "domain",
     "commons",
     "proprietary",
-    "gpl",
-    "cc0",
+    "unencumbered",
+    "later",
     "cc by",
-    "cc-by",
+    "cc attribution",
 )
 
 # Normalised, "isn't" reads "isn t".
@@ -38,7 +42,7 @@ _NOT_DENIED = (
     "(?<!(?:not|n t|never|no longer)(?: be| been)?(?: licensed| released| distributed| published| available| used)? )"
 )
 _GRANT = (
-    f"(?:{_NOT_DENIED}(?:under|governed by|subject to)|license(?: identifier)?)"
+    f"(?:{_NOT_DENIED}(?:{'|'.join(_GRANT_WORDS)})|license(?: identifier)?)"
     "(?: either)?(?:(?: [a-z0-9]+){1,6}? or)??(?: the| an?)?(?: terms(?: and conditions)? of(?: the)?)? "
 )
 _VERSION = "(?: license)?(?: version | v ?| )?"
@@ -118,6 +122,9 @@ SENTENCES = {
     "public_domain": f"(?:{_NOT_DENIED}(?:released|placed|dedicated) (?:in|into|to)|work is in) the public domain",
 }
 
+# What else a sentence has to hold for an everyday phrase to count: "Needs Python 3.8 or later" widens no grant.
+CONTEXTS = {"or_later": f"licen|gpl|at your option|{_CC_NAME}"}
+
 
 class LicenseRule(NamedTuple):
     """A licence and the identifiers of the consecutive sentences that state it.

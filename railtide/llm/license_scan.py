@@ -6,6 +6,7 @@ and the sequence of these identifiers is matched against ordered rules.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
@@ -14,17 +15,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railtide.llm.frames import per_document, whole_text
-from railtide.llm.license_rules import CATEGORIES, CUES, RULES, SENTENCES, LicenseRule
+from railtide.llm.license_rules import CATEGORIES, CONTEXTS, CUES, RULES, SENTENCES, LicenseRule
 
 # Notices are wrapped and commented out, so a line break ends a sentence only before a line without words.
 _SENTENCE_END = r"[.!?](?<!\bv\.)\s|\n[^\p{L}\p{N}\n]*+\n"
+_GAP = "[^a-z0-9]+"
 
 
 def scan_licenses(
     docs: DataFrame,
     sentences: Mapping[str, str] = SENTENCES,
     rules: Sequence[LicenseRule] = RULES,
-    cues: Sequence[str] = CUES,
+    cues: Sequence[str] | None = None,
     carry: bool = False,
 ) -> DataFrame:
     """One row per input row: ``doc_id``, ``licenses``, ``category``, ``evidence`` and ``unknown_sentences``.
@@ -34,12 +36,17 @@ def scan_licenses(
     ``evidence`` lists the ``sentence`` number (from 0) and ``id`` of every known sentence; other prose between them
     does not break a sequence. ``unknown_sentences`` numbers those that speak of a licence but match no pattern.
 
+    ``cues`` only save time, so every sentence that a pattern matches must hold one. The built-in ``sentences`` have
+    their own; with other patterns and no cues, every sentence is looked at.
+
     Texts of any length are read whole, and null or empty ones have the category ``none``. Null ids and repeated rows
     are scanned like any other. Other columns are ignored, and no rows give no rows.
     """
+    if cues is None:
+        cues = CUES if sentences is SENTENCES else ()
 
     def has_cue(text: Column) -> Column:
-        return reduce(or_, (text.contains(cue) for cue in cues))
+        return reduce(or_, (_holds(text, cue) for cue in cues)) if cues else F.lit(True)
 
     def identified(sentence: Column) -> Column:
         return sentence.withField("ids", _identify(sentence.text, sentences))
@@ -72,17 +79,27 @@ def scan_licenses(
     )
 
 
+def _holds(text: Column, cue: str) -> Column:
+    """Whether a text has the words of a cue in a row, however they are spaced or punctuated."""
+    words = cue.split()
+    if len(words) < 2:
+        return text.contains(cue)
+    return text.contains(words[0]) & text.rlike(_GAP.join(map(re.escape, words)))
+
+
 def _normalise(sentence: Column) -> Column:
     spelled = F.replace(F.replace(sentence, F.lit("licence"), F.lit("license")), F.lit("©"), F.lit(" copyright "))
-    return F.trim(F.regexp_replace(spelled, "[^a-z0-9]+", " "))
+    return F.trim(F.regexp_replace(spelled, _GAP, " "))
 
 
 def _identify(sentence: Column, patterns: Mapping[str, str]) -> Column:
     """The identifiers of the known sentences that a normalised one holds, in the order in which they start."""
-    places = [
-        F.struct(F.regexp_instr(sentence, F.lit(rf"\b(?:{pattern})\b")).alias("place"), F.lit(name).alias("id"))
-        for name, pattern in patterns.items()
-    ]
+
+    def place(name: str) -> Column:
+        start = F.regexp_instr(sentence, F.lit(rf"\b(?:{patterns[name]})\b"))
+        return F.when(sentence.rlike(CONTEXTS[name]), start).otherwise(0) if name in CONTEXTS else start
+
+    places = [F.struct(place(name).alias("place"), F.lit(name).alias("id")) for name in patterns]
     return F.sort_array(F.filter(F.array(*places), lambda known: known.place > 0)).id
 
 

@@ -2,6 +2,7 @@
 
 import pytest
 
+from railtide.llm.license_rules import LicenseRule
 from railtide.llm.license_scan import scan_licenses
 from railtide.scratch import materialize
 from tests.helpers import tuples
@@ -59,6 +60,21 @@ CASES = [
     ("Licensed under the Example Public License.", [], "unknown"),
     ("She studied at MIT under a professor who provided all the right answers.", [], "none"),
     ("A plain sentence. " * 50_000 + "Released under the MIT License.", ["MIT"], "permissive"),
+    ("Released under MIT.", ["MIT"], "permissive"),
+    ("License\n\nDistributed under Apache 2.0.", ["Apache-2.0"], "permissive"),
+    ("Available under BSD-3-Clause.", ["BSD-3-Clause"], "permissive"),
+    ("Under Expat. Under ISC. Under BSL-1.0.", ["MIT", "ISC", "BSL-1.0"], "permissive"),
+    ("Subject to the terms of the MPL 2.0.", ["MPL-2.0"], "copyleft"),
+    ("# Governed\n# by EPL-2.0.", ["EPL-2.0"], "copyleft"),
+    ("All rights reserved. Released under MIT.", ["MIT"], "permissive"),
+    ("Shared under CC_BY_NC 4.0.", ["CC-BY-NC-4.0"], "noncommercial"),
+    ("Photo: CC BY 4.0", [], "unknown"),
+    ("Photo: CC Attribution 4.0", [], "unknown"),
+    ("This is free and unencumbered software released to all.", ["Unlicense"], "public_domain"),
+    ("It is not released under MIT.", [], "none"),
+    ("Sooner or later it rains under the bridge.", [], "none"),
+    ("Released under GPL v2. Needs Python 3.8 or later.", ["GPL-2.0-only"], "copyleft"),
+    ("Released under GPL v2. Or, at your option, any later version.", ["GPL-2.0-or-later"], "copyleft"),
 ]
 
 
@@ -73,6 +89,17 @@ def test_known_notices(findings, number):
     assert (findings[number].licenses, findings[number].category) == CASES[number][1:]
 
 
+def test_cues_change_no_result_whatever_the_spacing(spark):
+    texts = [text.replace(" ", gap) for text, *_ in CASES if len(text) < 1000 for gap in (" ", "_", "\u00a0", "\n * ")]
+    docs = documents(spark, list(enumerate(texts)))
+    assert tuples(scan_licenses(docs)) == tuples(scan_licenses(docs, cues=[""]))
+
+
+def test_own_sentences_are_found_without_cues(spark):
+    docs, rule = documents(spark, [(1, "Buy me a beer.")]), LicenseRule("Beerware", "permissive", "beer")
+    assert scan_licenses(docs, {"beer": "buy me a beer"}, [rule]).first().licenses == ["Beerware"]
+
+
 def test_evidence_names_its_sentences(spark):
     text = "Hello. Copyright 2020 Example, all rights reserved! Plain prose. See the license file."
     row = scan_licenses(documents(spark, [(1, text)]), carry=True).first()
