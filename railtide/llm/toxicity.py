@@ -26,23 +26,24 @@ _CALIBRATION_ONE_IN = 6
 def flag_toxic(docs: DataFrame, labels: DataFrame, carry: bool = False, **training_bounds: int) -> DataFrame:
     """One row per input row: ``doc_id``, ``score`` from 0 to 1, its language's ``threshold``, and ``toxic``.
 
-    ``labels`` has ``doc_id`` and ``toxic``. A sixth of them calibrates the thresholds, and the classifier is fitted on
-    the others within the ``training_bounds`` of ``fit_toxicity``. A score depends on the whole text and on nothing
+    ``labels`` has ``doc_id`` and ``toxic``. The classifier is fitted on a sample of them within the
+    ``training_bounds`` of ``fit_toxicity``, and every labelled row outside that sample calibrates the thresholds. A
+    fixed sixth is never drawn, so that small corpora have some too. A score depends on the whole text and on nothing
     else, so repeated texts score alike; null counts as empty and is scored too. A language without calibration labels,
     and a null or absent ``lang``, have the default threshold. A null id is scored but has no label. Unless there are
     labels of both kinds, every text gets their smoothed rate, which without any labels flags nothing. Other columns
     are ignored, and no rows give no rows.
     """
-    calibrates = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), _CALIBRATION_ONE_IN) == 0
-    model = fit_toxicity(docs, labels.where(~calibrates), **training_bounds)
+    reserved = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), _CALIBRATION_ONE_IN) == 0
+    model, trained = _fit(docs, labels.where(~reserved), **training_bounds)
     lang = (F.col("lang") if "lang" in docs.columns else F.lit(None)).cast("string").alias("lang")
     score = toxicity_score(docs.sparkSession, whole_text(), model).alias("score")
-    held_back = materialize(known_labels(labels.where(calibrates), "toxic"), "calibration-labels")
-    examples = per_document(docs, lang, F.col("text")).where(calibrates).join(broadcast_if_small(held_back), "doc_id")
-    thresholds = materialize(calibrate(examples.select("lang", score, "label")), "toxicity-thresholds")
+    scores = materialize(per_document(docs, lang, score), "toxicity-scores")
+    thresholds = materialize(_calibrate_unseen(scores, labels, trained), "toxicity-thresholds")
+    # Carried rows are scored again, which spares storing or shuffling a copy of the corpus.
+    scored = per_document(docs, lang, score, carry=True) if carry else scores
     return (
-        per_document(docs, lang, score, carry=carry)
-        .join(broadcast_if_small(thresholds), "lang", "left")
+        scored.join(broadcast_if_small(thresholds), "lang", "left")
         .fillna({"threshold": DEFAULT_THRESHOLD})
         .withColumn("toxic", F.col("score") >= F.col("threshold"))
         .drop("lang")
@@ -56,6 +57,13 @@ def fit_toxicity(
 
     Up to half of the sample is toxic, however rare that is; the scores are corrected to the rate among all labels.
     """
+    return _fit(docs, labels, max_documents, max_bytes)[0]
+
+
+def _fit(
+    docs: DataFrame, labels: DataFrame, max_documents: int = MAX_TRAINING_DOCUMENTS, max_bytes: int = MAX_TRAINING_BYTES
+) -> tuple[TextCnn, DataFrame]:
+    """The classifier, and the ``doc_id`` of each text that it was trained on."""
     texts = per_document(docs, whole_text().alias("text"))
     labelled = materialize(known_labels(labels, "toxic").join(texts, "doc_id", "left_semi"), "toxicity-labels")
     counts = {0: 0, 1: 0} | dict(labelled.groupBy("label").count().collect())
@@ -64,12 +72,13 @@ def fit_toxicity(
     )
     drawn = texts.join(F.broadcast(clean.union(toxic)), "doc_id")
     drawn = materialize(drawn.groupBy("doc_id", "label").agg(F.max("text").alias("text")), "toxicity-sample")
-    sample = _within_bytes(drawn, max_bytes).toArrow().sort_by("doc_id")
+    taken = _within_bytes(drawn, max_bytes)
+    sample = taken.toArrow().sort_by("doc_id")
 
     hasher = word_hasher()
     words = [hasher(text.as_py().decode(errors="replace")) for text in sample["text"].cast(pa.large_binary())]
     prior = (counts[1] + 0.1) / (counts[0] + counts[1] + 1)
-    return train(words, sample["label"].to_numpy(), prior)
+    return train(words, sample["label"].to_numpy(), prior), taken.select("doc_id")
 
 
 def toxicity_score(spark: SparkSession, text: Column, model: TextCnn) -> Column:
@@ -87,11 +96,12 @@ def toxicity_score(spark: SparkSession, text: Column, model: TextCnn) -> Column:
     return F.coalesce(scores(text), F.lit(0.0))
 
 
-def calibrate(examples: DataFrame) -> DataFrame:
+def calibrate(examples: DataFrame, clean_weight: float = 1.0, toxic_weight: float = 1.0) -> DataFrame:
     """The ``threshold`` of each ``lang`` that costs least over all its rows of ``score`` and ``label``.
 
     The costs of misses and false alarms are those for which the default is right if scores are true probabilities.
     Straying from the default costs one mistake per unit of log odds, so a few labels cannot move a threshold far.
+    The weights say how much a row of each class counts.
     """
 
     def log_odds(share: float) -> float:
@@ -99,7 +109,7 @@ def calibrate(examples: DataFrame) -> DataFrame:
 
     def option(threshold: float) -> Column:
         flagged, toxic = F.col("score") >= threshold, F.col("label") == 1
-        misses, false_alarms = F.count_if(toxic & ~flagged), F.count_if(flagged & ~toxic)
+        misses, false_alarms = toxic_weight * F.count_if(toxic & ~flagged), clean_weight * F.count_if(flagged & ~toxic)
         straying = abs(log_odds(threshold) - log_odds(DEFAULT_THRESHOLD))
         cost = (1 - DEFAULT_THRESHOLD) * misses + DEFAULT_THRESHOLD * false_alarms + straying
         return F.struct(cost.alias("cost"), F.lit(threshold).alias("threshold"))
@@ -107,6 +117,22 @@ def calibrate(examples: DataFrame) -> DataFrame:
     return examples.groupBy("lang").agg(F.least(*map(option, _THRESHOLDS)).threshold.alias("threshold"))
 
 
+def _calibrate_unseen(scores: DataFrame, labels: DataFrame, trained: DataFrame) -> DataFrame:
+    """Calibrate on every labelled row whose id is not among the ``trained`` ones.
+
+    Training takes a larger share of the rarer class. The other is weighted down to match, or thresholds would lean
+    its way.
+    """
+    known = materialize(known_labels(labels, "toxic"), "calibration-labels")
+    seen = F.broadcast(trained.withColumn("seen", F.lit(True)))
+    examples = scores.join(broadcast_if_small(known), "doc_id").join(seen, "doc_id", "left")
+    examples = materialize(examples.select("lang", "score", "label", "seen"), "calibration-examples")
+    unseen = F.col("seen").isNull()
+    left = dict(examples.groupBy("label").agg(F.avg(unseen.cast("int")).alias("share")).where("share > 0").collect())
+    weights = (min(left.values()) / left[label] if label in left else 1.0 for label in (0, 1))
+    return calibrate(examples.where(unseen), *weights)
+
+
 def _within_bytes(sample: DataFrame, budget: int) -> DataFrame:
     """Take whole texts of a bounded sample, in a fixed random order, as long as they fit the budget.
 

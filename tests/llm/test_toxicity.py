@@ -65,6 +65,48 @@ def test_thresholds_follow_each_language_as_far_as_its_labels_reach(spark):
     assert dict(calibrate(table).collect()) == expected
 
 
+@pytest.fixture
+def stated_scores(monkeypatch):
+    """Skip training, and let each text be its own score."""
+    monkeypatch.setattr(toxicity, "train", lambda *_: None)
+    monkeypatch.setattr(toxicity, "toxicity_score", lambda spark, text, model: text.cast("double"))
+
+
+@pytest.mark.parametrize("bounds", [{"max_documents": 40}, {"max_bytes": 200}, {}])
+def test_every_label_either_trains_or_calibrates(spark, monkeypatch, stated_scores, bounds):
+    trained, calibrated = [], []
+
+    def recording(examples, *others):
+        calibrated.extend(row.score for row in examples.collect())
+        return calibrate(examples, *others)
+
+    monkeypatch.setattr(toxicity, "word_hasher", lambda: float)
+    monkeypatch.setattr(toxicity, "train", lambda texts, *_: trained.extend(texts))
+    monkeypatch.setattr(toxicity, "calibrate", recording)
+    scores = [number / 1000 for number in range(600)]
+    labels = frame(spark, [(number, int(number % 5 == 0)) for number in range(600)], LABELS)
+    flag_toxic(documents(spark, list(enumerate(map(str, scores)))), labels, **bounds)
+    assert sorted(trained + calibrated) == scores
+    assert trained and len(calibrated) >= 80
+
+
+@pytest.mark.parametrize("carry", [False, True])
+def test_a_rare_language_gets_a_threshold_from_all_its_labels(spark, stated_scores, carry):
+    groups = [("en", "0.01", 0), ("en", "0.99", 1)] * 500 + [("rare", "0.01", 0), ("rare", "0.12", 1)] * 3
+    rows = [(number, *group) for number, group in enumerate(groups)]
+    docs = frame(spark, rows, "doc_id long, lang string, text string, toxic int")
+    result = flag_toxic(docs, docs, carry=carry, max_documents=20).where("doc_id >= 1000")
+    assert tuples(result, "threshold", "toxic") == [(0.1, False)] * 3 + [(0.1, True)] * 3
+
+
+def test_training_on_most_toxic_labels_does_not_raise_thresholds(spark, stated_scores):
+    # Half of the texts that score 0.45 are toxic, but few of those that training leaves over are.
+    groups = [("0.45", 1), ("0.45", 0)] * 200 + [("0.01", 0)] * 3000
+    rows = [(number, *group) for number, group in enumerate(groups)]
+    docs = frame(spark, rows, "doc_id long, text string, toxic int")
+    assert set(tuples(flag_toxic(docs, docs, max_documents=400), "threshold")) == {(DEFAULT_THRESHOLD,)}
+
+
 def test_the_training_sample_keeps_its_bounds(spark, monkeypatch):
     monkeypatch.setattr(toxicity, "train", lambda *arguments: arguments)
     docs = documents(spark, [(number, "four " * 20) for number in range(500)])
