@@ -33,11 +33,14 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def task_count(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions, or of cores if that is greater."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Distribute rows that are about to multiply. Left alone, Spark would size the tasks by their few bytes."""
-    spark = df.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return df.repartition(tasks, *keys)
+    return df.repartition(task_count(df.sparkSession), *keys)
 
 
 def literal_rows(spark: SparkSession, rows: Sequence[Mapping], schema: str) -> DataFrame:
