@@ -12,12 +12,11 @@ shuffle, with the same result.
 from __future__ import annotations
 
 from functools import reduce
-from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from railtide.llm.frames import join_by_origin, per_document, store_numbered, whole_text
+from railtide.llm.frames import join_by_origin, lower_ascii, per_document, store_numbered, whole_text
 from railtide.scratch import materialize
 
 MAX_FILTER_WORDS = 1 << 22
@@ -52,7 +51,7 @@ def drop_exact_copies(docs: DataFrame, max_words: int = MAX_FILTER_WORDS) -> Dat
 
 def _split(docs: DataFrame, max_words: int, carry: bool) -> tuple[DataFrame, DataFrame]:
     """The hashed rows that are certainly unique, and those that may be repeated."""
-    digest = F.sha2(_lower_ascii(whole_text()), 256).alias("text_sha256")
+    digest = F.sha2(lower_ascii(whole_text()), 256).alias("text_sha256")
     hashed = store_numbered(per_document(docs, digest, carry=carry), "text-hashes")
     words = max(hashed.count(), 1)
     repeats = materialize(_bits_set_twice(hashed, words, max_words), "repeat-filter")
@@ -87,9 +86,3 @@ def _word(words: int) -> Column:
 def _bits() -> list[Column]:
     places = (_hash_digits(16 + 4 * lane, 4) % _LANE_BITS + lane * _LANE_BITS for lane in range(_LANES))
     return [F.call_function("shiftleft", F.lit(1).cast("long"), place.cast("int")) for place in places]
-
-
-def _lower_ascii(text: Column) -> Column:
-    """Lower-case A-Z only. ``lower`` is much faster than ``translate``, and does the same to plain ASCII."""
-    is_ascii = F.octet_length(text) == F.length(text)
-    return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +22,12 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
+def lower_ascii(text: Column) -> Column:
+    """Lower-case A-Z only. ``lower`` is much faster than ``translate``, and does the same to plain ASCII."""
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
+
+
 def per_document(docs: DataFrame, *columns: Column, carry: bool = False) -> DataFrame:
     """Select ``doc_id`` and ``columns``; with ``carry``, also the whole input row as the struct ``doc``.
 
