@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -52,3 +52,23 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.LargeBinaryArray:
 def text_portions(texts: pa.Array, budget: int) -> Iterator[pa.Array]:
     """Consecutive slices of whole texts, of about ``budget`` bytes each."""
     return (texts[part] for part in portions(np.diff(utf8(texts)[1]), budget))
+
+
+def rows_of(batches: Iterable[pa.RecordBatch], at_once: int = 256) -> Iterator[tuple]:
+    """The rows of Arrow batches as tuples, of which only a few exist at a time."""
+    for batch in batches:
+        for start in range(0, len(batch), at_once):
+            yield from zip(*(column.to_pylist() for column in batch.slice(start, at_once).columns))
+
+
+def batches_of(rows: Iterable[tuple], schema: pa.Schema, bulky: str, budget: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """The reverse of ``rows_of``. A batch ends once its rows, with their ``bulky`` column, weigh ``budget`` bytes."""
+    rows, place = iter(rows), schema.get_field_index(bulky)
+    while True:
+        taken, weight = [], 0
+        while weight < budget and (row := next(rows, None)):
+            taken.append(row)
+            weight += 8 * len(row) + len(row[place])
+        if not taken:
+            return
+        yield pa.record_batch(list(zip(*taken)), schema)
