@@ -6,14 +6,20 @@ runs without holding a second copy of the corpus.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from railtide.functions.numbers import label_of
 from railtide.llm import bpe
+from railtide.llm.centroids import cluster_vectors, integer_vectors
 from railtide.llm.exact_dedup import find_exact_copies
 from railtide.llm.labels import is_held_out, learnable_labels
 from railtide.llm.license_scan import scan_licenses
 from railtide.llm.line_dedup import build_line_index, drop_repeated_lines
+from railtide.llm.main_text import extract_main_text
+from railtide.llm.manifest import build_manifest
 from railtide.llm.packing import PACKING_TOKENIZER, cut_pieces, pack_pieces
 from railtide.llm.quality import score_quality
 from railtide.llm.search import quantize, top_k_search
@@ -26,6 +32,8 @@ from railtide.sources.tables import read_table
 WORD_TOKENIZER = "word_bpe_49k.json"
 QUERY_EVERY = 50
 NEIGHBOURS = 5
+EMBEDDING_DIMENSIONS = 64
+CLUSTERING_SCALE = 64
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,3 +115,33 @@ def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2(bpe.decode(spark, F.col("ids"), tokenizer), 256).alias("decoded_sha256"),
     )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page as plain text, with the neighbouring page that it was held against."""
+    extracted = extract_main_text(read_table(spark, data_dir, "pages"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars, "partner_id", "n_shared")
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's cluster and squared distance, with the inertias (null beyond 64 bits) and a centroid digest."""
+    vectors = integer_vectors(read_table(spark, data_dir, "embeddings"), EMBEDDING_DIMENSIONS, CLUSTERING_SCALE)
+    clustering, cluster = cluster_vectors(vectors), F.col("cluster")
+    digests = [hashlib.sha256(",".join(map(str, centroid)).encode()).hexdigest() for centroid in clustering.centroids]
+    return clustering.assignments.withColumns(
+        {
+            "cluster_inertia": label_of(list(map(str, clustering.inertias)), cluster).try_cast("long"),
+            "inertia": F.lit(str(sum(clustering.inertias))).try_cast("long"),
+            "centroid_sha256": label_of(digests, cluster).cast("string"),
+        }
+    )
+
+
+def manifest_audit(spark: SparkSession, data_dir: str, copy: DataFrame | None = None) -> DataFrame:
+    """Whether each document of the corpus, or of a ``copy`` of it, folds to the root of the corpus's manifest."""
+    docs = read_table(spark, data_dir, "documents")
+    siblings = F.array_join(F.transform("proof", lambda step: F.concat(step.left, step.right)), "")
+    audit = build_manifest(docs).verify(docs if copy is None else copy)
+    proof = F.sha2(siblings, 256).alias("proof_sha256")
+    return audit.select("doc_id", "leaf", "subroot", "root", proof, "folded_root", "verified")

@@ -1,6 +1,7 @@
 """The named corpus queries on the sample data: against SQL where it can state them, and otherwise by their parts."""
 
 import hashlib
+import html
 import os
 import re
 import zlib
@@ -10,9 +11,12 @@ from tokenizers import Tokenizer
 
 from railtide.llm import queries, queries_sql
 from railtide.llm.__main__ import main
+from railtide.llm.manifest import LEAF_FIELDS
 from railtide.llm.tokenizer import tokenizer_file
 from railtide.sources.tables import read_table
 from tests.helpers import assert_same_table, run_sql, tuples
+from tests.llm.test_centroids import brute_force as plain_k_means
+from tests.llm.test_manifest import brute_force as plain_audit
 from tests.llm.test_simhash import brute_force as near_copy_groups
 
 STATED = {
@@ -82,6 +86,39 @@ def test_quality_on_held_out_documents(spark, data_dir):
     assert (rows.keep == rows.quality).mean() > 0.95
 
 
+def test_page_texts_are_the_articles_of_the_pages(spark, data_dir):
+    expected = []
+    for page_id, url, page in tuples(read_table(spark, data_dir, "pages")):
+        blocks = re.split("<[^>]*>", re.search("(?s)<article>.*</article>", page)[0])
+        text = "\n".join(filter(None, (" ".join(html.unescape(block).split()) for block in blocks)))
+        expected.append((page_id, url, text, len(text)))
+    assert tuples(queries.page_texts(spark, data_dir), "page_id", "url", "text", "n_chars") == expected
+
+
+def test_cluster_inertias_and_digests(spark, data_dir):
+    rows, centroids = plain_k_means(tuples(read_table(spark, data_dir, "embeddings"), "vec_id", "embedding"), 64)
+    inertias = [sum(distance for _, own, distance in rows if own == cluster) for cluster in range(16)]
+    digests = [hashlib.sha256(",".join(map(str, centroid)).encode()).hexdigest() for centroid in centroids]
+    expected = [(*row, inertias[row[1]], sum(inertias), digests[row[1]]) for row in rows]
+    assert tuples(queries.vector_clusters(spark, data_dir)) == expected
+
+
+def test_the_corpus_passes_its_own_audit(spark, data_dir):
+    rows = tuples(read_table(spark, data_dir, "documents"), *LEAF_FIELDS)
+    result = tuples(queries.manifest_audit(spark, data_dir))
+    assert result == plain_audit(rows, rows) and all(verified for *_, verified in result)
+
+
+@pytest.mark.parametrize(
+    "query, name",
+    [(queries.page_texts, "pages"), (queries.vector_clusters, "embeddings"), (queries.manifest_audit, "documents")],
+)
+def test_an_empty_table_gives_no_rows(spark, data_dir, tmp_path, query, name):
+    read_table(spark, data_dir, name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
+    result = query(spark, str(tmp_path))
+    assert result.collect() == [] and "void" not in dict(result.dtypes).values()
+
+
 def test_the_command_line_writes_a_query(spark, data_dir, texts, tmp_path):
     main(["secret_findings", data_dir, str(tmp_path)])
     assert spark.read.parquet(str(tmp_path)).count() == len(texts)
