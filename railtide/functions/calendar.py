@@ -8,13 +8,13 @@ from __future__ import annotations
 
 import operator
 from collections.abc import Mapping, Sequence
-from datetime import datetime
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from railtide.functions.clock import local_time
+from railtide.functions.clock import day_number
 from railtide.functions.numbers import lookup
 
 # Thursday and Friday, counting Monday as 0.
@@ -44,7 +44,7 @@ HAJJ = {2024: ("06-07", "06-19"), 2025: ("05-27", "06-08"), OTHER_YEARS: ("06-01
 Periods = Mapping[int | None, tuple[str, str]]
 
 # A calendar of named holidays. Each is a month-day, for that whole day in every year, or periods from 00:00 of a first
-# date to 00:00 of a last one.
+# date to 00:00 of a last one. A period of a single date is that whole day.
 Holidays = Mapping[str, str | Sequence[Sequence[str]]]
 
 # The observed calendar.
@@ -100,14 +100,21 @@ def is_prayer_hour(hour: Column, month: Column) -> Column:
     return F.getbit(lookup(masks, month - 1).cast("int"), hour) == 1
 
 
+def _in_periods(ts: Column, periods: Sequence[Sequence[int]]) -> Column:
+    """Whether ``ts`` lies in any period of day numbers. These are two lookups in sets, however long the calendar."""
+    day, is_midnight = day_number(ts), ts == ts.cast("date").cast("timestamp_ntz")
+    whole_days = [whole for period in periods for whole in (range(*period) if len(period) > 1 else period)]
+    last_days = [period[1] for period in periods if len(period) > 1 and period[0] <= period[1]]
+    return day.isin(whole_days) | (day.isin(last_days) & is_midnight)
+
+
 def on_holidays(ts: Column, holidays: Holidays) -> dict[str, Column]:
     """For each holiday of a calendar, whether ``ts`` falls on it."""
 
     def falls_on(dates: str | Sequence[Sequence[str]]) -> Column:
         if isinstance(dates, str):
             return _day_code(ts) == _code_of(dates)
-        periods = [ts.between(*(local_time(datetime.fromisoformat(day)) for day in period)) for period in dates]
-        return reduce(operator.or_, periods, F.lit(False))
+        return _in_periods(ts, [[date.fromisoformat(day).toordinal() for day in period] for period in dates])
 
     return {name: falls_on(dates) for name, dates in holidays.items()}
 
@@ -118,14 +125,9 @@ def holiday_number(ts: Column, holidays: Holidays) -> Column:
     return F.coalesce(*[F.when(is_now, number) for number, is_now in enumerate(tests, start=1)], F.lit(0))
 
 
-def observed_holidays(ts: Column) -> dict[str, Column]:
-    """For each public holiday of the observed calendar, by the name of its flag, whether ``ts`` falls on it."""
-    return dict(zip(OBSERVED_HOLIDAYS, on_holidays(ts, HOLIDAYS).values()))
-
-
 def is_observed_holiday(ts: Column) -> Column:
     """Whether ``ts`` falls on any holiday of the observed calendar."""
-    return reduce(operator.or_, observed_holidays(ts).values())
+    return reduce(operator.or_, on_holidays(ts, HOLIDAYS).values())
 
 
 def planning_calendar(ts: Column) -> dict[str, Column]:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 HOURS_PER_DAY = 24
 HOURS_PER_WEEK = 168
+MICROS_PER_HOUR = 3_600_000_000
 
 DAY_NAMES = ("Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun")
 
@@ -57,6 +58,21 @@ def from_hour_number(number: Column, offset: Column) -> Column:
     return _origin() + (hours(number) + offset)
 
 
+def micros(ts: Column) -> Column:
+    """The running number of the microsecond, from the same start as ``hour_number``."""
+    return F.call_function("div", ts - _origin(), F.expr("INTERVAL 1 MICROSECOND"))
+
+
+def from_micros(number: Column) -> Column:
+    """The time with the given ``micros``."""
+    return _origin() + F.expr("INTERVAL 1 MICROSECOND") * number
+
+
+def day_number(ts: Column) -> Column:
+    """The running number of the date of ``ts``, as Python's ``date.toordinal`` gives it."""
+    return F.datediff(ts.cast("date"), _origin().cast("date")) + 1
+
+
 def week_start(ts: Column) -> Column:
     """The date of the Monday on or before ``ts``."""
     return F.date_sub(ts.cast("date"), F.weekday(ts))

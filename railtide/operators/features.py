@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from railtide.functions import calendar, climate
 from railtide.functions.clock import DATE_PARTS, HOURS_PER_DAY, hours
 from railtide.functions.numbers import DUST, flag, lookup
+from railtide.operators.holidays import as_calendar
 from railtide.operators.lookback import Lookback, along_series, along_table, lag_name, lagged, rolling, rolling_names
 from railtide.operators.skew import SeriesSizes
 from railtide.operators.versions import has_key, only_finite, without_old_versions
@@ -47,10 +48,11 @@ def add_prayer_flags(df: DataFrame) -> DataFrame:
     return df.withColumns(flags).withColumn("any_prayer", F.greatest(*flags))
 
 
-def add_holiday_flags(df: DataFrame) -> DataFrame:
-    """Flag each observed public holiday; ``is_holiday`` becomes any of them, whatever was reported."""
-    flags = {name: flag(is_now) for name, is_now in calendar.observed_holidays(F.col("ts")).items()}
-    return df.withColumns(flags).withColumn("is_holiday", F.greatest(*flags))
+def add_holiday_flags(df: DataFrame, holidays: calendar.Holidays | DataFrame = calendar.HOLIDAYS) -> DataFrame:
+    """Flag each holiday of a calendar as ``is_<name>``; ``is_holiday`` becomes any of them, whatever was reported."""
+    falls_on = calendar.on_holidays(F.col("ts"), as_calendar(holidays))
+    flags = {f"is_{name}": flag(is_now) for name, is_now in falls_on.items()}
+    return df.withColumns(flags).withColumn("is_holiday", flag(sum(map(F.col, flags), F.lit(0)) > 0))
 
 
 def add_cyclical_features(df: DataFrame) -> DataFrame:
@@ -164,18 +166,21 @@ def get_feature_names(lags: Sequence[int] | None = None, rolling_windows: Sequen
     return [*PRAYER_FEATURES, *HOLIDAY_FEATURES, *CYCLICAL_FEATURES, *history, *HEAT_FEATURES, "is_weekend"]
 
 
-def complete_features(df: DataFrame, history: Sequence[str]) -> DataFrame:
+def complete_features(
+    df: DataFrame, history: Sequence[str], holidays: calendar.Holidays | DataFrame = calendar.HOLIDAYS
+) -> DataFrame:
     """Finish a table that has its ``history`` columns: drop rows with any null and add the remaining features.
 
     Those are never null on a complete row, so rows are dropped first and nothing is computed in vain.
     """
     table = df.drop("is_weekend", "is_holiday")
     table = _with_missing_date_parts(table.where(has_key(table.columns)), _CYCLES)
-    for step in (add_prayer_flags, add_holiday_flags, add_cyclical_features, add_weekend_flag):
+    holidays = as_calendar(holidays)
+    table = add_holiday_flags(table, holidays)
+    for step in (add_prayer_flags, add_cyclical_features, add_weekend_flag, add_temperature_features):
         table = step(table)
-    table = add_temperature_features(table)
-    added = [*PRAYER_FEATURES, *HOLIDAY_FEATURES, *CYCLICAL_FEATURES, *history, "is_weekend"]
-    added += ["temperature", *HEAT_FEATURES]
+    added = [*PRAYER_FEATURES, *(f"is_{name}" for name in holidays), "is_holiday", *CYCLICAL_FEATURES, *history]
+    added += ["is_weekend", "temperature", *HEAT_FEATURES]
     return table.select(*[name for name in table.columns if name not in added], *added)
 
 
@@ -189,15 +194,16 @@ def build_features(
     across_series: bool = False,
     version: str | None = None,
     sizes: SeriesSizes | None = None,
+    holidays: calendar.Holidays | DataFrame = calendar.HOLIDAYS,
 ) -> DataFrame:
     """The complete forecasting feature table; rows with a null in any column are dropped.
 
-    The options are those of ``add_rolling_features``.
+    The options are those of ``add_rolling_features`` and ``add_holiday_flags``.
     """
     require_columns(df, ["ts", "ridership"])
     history = history_features(lags, rolling_windows, include_current)
     with_history = _look_back(only_finite(df), history, series, across_series, version, sizes)
-    return complete_features(with_history, history_feature_names(lags, rolling_windows))
+    return complete_features(with_history, history_feature_names(lags, rolling_windows), holidays)
 
 
 def future_hours(df: DataFrame, keys: Sequence[str], days: int = 30) -> DataFrame:
