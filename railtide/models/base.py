@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import uuid
 from abc import ABC, abstractmethod
 from typing import ClassVar
 
@@ -50,6 +51,11 @@ class Forecaster(ABC):
         return kinds[description["forecaster"]]._restore(spark, folder, description["settings"])
 
 
+def new_part(kind: str) -> str:
+    """A fresh name for a part of a saved model. Until the description names it, an earlier model stays whole."""
+    return f"{kind}-{uuid.uuid4().hex}"
+
+
 def as_passengers(value: Column | str) -> Column:
     """A model's raw output as a forecast: no fewer than zero passengers."""
     return at_least(F.col(value) if isinstance(value, str) else value, 0.0)

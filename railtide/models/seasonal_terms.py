@@ -31,19 +31,22 @@ HOLIDAY_SIZE = 0.05
 # A yearly cycle that has not been seen in full extrapolates badly, so it is kept this much smaller.
 PARTIAL_YEAR_DAMPING = 0.1
 
+# An hour is expected to grow in proportion to a given trend. It is likely to differ from that by this share.
+GIVEN_TREND = {"trend per year": (1, 0.3)}
+
 # The noise assumed before any is measured, as a share of the mean, and how many days that guess is worth.
 ASSUMED_NOISE, ASSUMED_NOISE_DAYS = 0.1, 2
 
 
-def _design(n_holidays: int, hour: np.ndarray, holiday: np.ndarray, first: np.ndarray, span: np.ndarray) -> np.ndarray:
+def _design(n_holidays: int, own_trend: bool, *inputs: np.ndarray) -> np.ndarray:
     """One row of ``TERMS`` per hour number; ``first`` and ``span`` place the training history."""
-    hour, holiday, first, span = (np.reshape(values, (-1, 1)) for values in (hour, holiday, first, span))
+    hour, holiday, growth, first, span = (np.reshape(values, (-1, 1)) for values in inputs)
     weekday = hour // HOURS_PER_DAY % 7
     angle = 2 * np.pi * (hour % HOURS_PER_YEAR) / HOURS_PER_YEAR * np.arange(1, YEARLY_HARMONICS + 1)
     return np.hstack(
         [
             np.ones(hour.shape),
-            np.maximum(hour - first - span * np.array(TREND_KNOTS), 0) / HOURS_PER_YEAR,
+            np.maximum(hour - first - span * np.array(TREND_KNOTS), 0) / HOURS_PER_YEAR if own_trend else growth,
             (weekday == np.array(WEEKEND_DAYS)).any(axis=1, keepdims=True),
             weekday == np.arange(7),
             np.sin(angle),
@@ -54,13 +57,15 @@ def _design(n_holidays: int, hour: np.ndarray, holiday: np.ndarray, first: np.nd
     )
 
 
-def _fit(n_holidays: int, hour: np.ndarray, holiday: np.ndarray, count: np.ndarray, mean: np.ndarray) -> np.ndarray:
+def _fit(n_holidays: int, own_trend: bool, *history: np.ndarray) -> np.ndarray:
     """Return [first hour, span, weights...]. A first fit measures the noise, which sets the second's penalty."""
+    hour, holiday, growth, count, mean = history
     first, span = hour[0], hour[-1] - hour[0]
     level = np.abs(mean).mean() or 1.0
-    terms, target, weight = _design(n_holidays, hour, holiday, first, span), mean / level, count / count.mean()
+    terms = _design(n_holidays, own_trend, hour, holiday, growth, first, span)
+    target, weight = mean / level - growth, count / count.mean()
     damping = {"yearly": PARTIAL_YEAR_DAMPING} if span < HOURS_PER_YEAR else {}
-    groups = TERMS | {"holiday": (n_holidays, HOLIDAY_SIZE)}
+    groups = TERMS | ({} if own_trend else GIVEN_TREND) | {"holiday": (n_holidays, HOLIDAY_SIZE)}
     sizes = np.concatenate([np.full(width, size * damping.get(name, 1)) for name, (width, size) in groups.items()])
     gram, moment = (terms.T * weight) @ terms, (terms.T * weight) @ target
 
@@ -69,22 +74,23 @@ def _fit(n_holidays: int, hour: np.ndarray, holiday: np.ndarray, count: np.ndarr
 
     residual = weight @ (target - terms @ solve(ASSUMED_NOISE**2)) ** 2
     noise_variance = (residual + ASSUMED_NOISE_DAYS * ASSUMED_NOISE**2) / (len(hour) + ASSUMED_NOISE_DAYS)
-    return np.concatenate([[first, span], level * solve(noise_variance)])
+    weights = solve(noise_variance)
+    weights[1] += not own_trend
+    return np.concatenate([[first, span], level * weights])
 
 
-def fit_each(n_holidays: int, hours: pa.Array, holidays: pa.Array, counts: pa.Array, means: pa.Array) -> pa.Array:
-    """Fit one regression per row; each argument holds a list with an entry per day of history."""
-    histories = zip(hours, holidays, counts, means)
-    fitted = [_fit(n_holidays, *(column.values.to_numpy() for column in history)) for history in histories]
-    return pa.array(fitted, pa.list_(pa.float64()))
+def fit_each(n_holidays: int, own_trend: bool, days: pa.Array) -> pa.Array:
+    """Fit one regression per list of days, each with its hour number, holiday, given growth, rows and their mean."""
+    histories = ([field.to_numpy() for field in history.values.flatten()] for history in days)
+    return pa.array([_fit(n_holidays, own_trend, *history) for history in histories], pa.list_(pa.float64()))
 
 
-def evaluate(n_holidays: int, hours: pa.Array, holidays: pa.Array, fitted: pa.Array) -> pa.Array:
-    """Each row's value under its own regression, null where it has none."""
+def evaluate(n_holidays: int, own_trend: bool, fitted: pa.Array, *inputs: pa.Array) -> pa.Array:
+    """Each row's value for its hour number, holiday and growth under its own regression, null where it has none."""
     known = fitted.is_valid().to_numpy(zero_copy_only=False)
     values = np.zeros(len(known))
     if known.any():
         model = fitted.flatten().to_numpy().reshape(known.sum(), -1)
-        terms = _design(n_holidays, hours.to_numpy()[known], holidays.to_numpy()[known], model[:, 0], model[:, 1])
+        terms = _design(n_holidays, own_trend, *(column.to_numpy()[known] for column in inputs), *model[:, :2].T)
         values[known] = np.einsum("ij,ij->i", terms, model[:, 2:])
     return pa.array(values, mask=~known)
