@@ -3,14 +3,20 @@
 from railtide.models.base import Forecaster, NotEnoughData
 from railtide.models.boosted import BoostedForecaster
 from railtide.models.next_hour import NextHourForecaster
+from railtide.models.packaged import PackagedForecaster
 from railtide.models.seasonal import SeasonalForecaster
 from railtide.models.sequence import SequenceForecaster
+from railtide.models.sequence_trees import SequenceTreesForecaster
+from railtide.models.trend import TrendForecaster
 
 __all__ = [
     "BoostedForecaster",
     "Forecaster",
     "NextHourForecaster",
     "NotEnoughData",
+    "PackagedForecaster",
     "SeasonalForecaster",
     "SequenceForecaster",
+    "SequenceTreesForecaster",
+    "TrendForecaster",
 ]
