@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from railtide.schemas import LINE_MEASURES, STATION_MEASURES
+from railtide.functions.parsing import DATE_FORMATS, parse_time_loosely, unless_missing
+from railtide.schemas import LINE_MEASURES, STATION_KEYS, STATION_MEASURES
 from railtide.sources.filesystem import require_path, require_replaceable
 
-# Declared types by column name; any other column is text.
+log = logging.getLogger(__name__)
+
+# Declared types by column name.
 COLUMN_TYPES = {
+    **dict.fromkeys((*STATION_KEYS, "station_type"), T.StringType()),
     **dict.fromkeys(("timestamp", "ts", "received_at"), T.TimestampNTZType()),
     **dict.fromkeys(("reading_id", "report_id", "plan_id", "n_stations"), T.LongType()),
     **dict.fromkeys((*STATION_MEASURES, *LINE_MEASURES), T.DoubleType()),
@@ -23,22 +28,59 @@ _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ig
 # An empty field is null in any case. Naming a marker that never occurs keeps a quoted "" an empty text.
 _UNUSED_NULL_MARKER = "\x00null\x00"
 
+_NUMBER = r"\A\s*[-+]?(?:(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][-+]?[0-9]+)?|inf|Infinity)\s*\z"
 
-def read_csv(spark: SparkSession, path: str, columns: Sequence[str] | None = None, **options) -> DataFrame:
-    """Read a CSV file or folder with declared types; a malformed record or a differing header is an error.
 
-    Without ``columns``, the names come from the first file's header. ``options`` go to Spark's reader.
-    """
+def _read_declared(
+    spark: SparkSession, path: str, names: Sequence[str], as_text: Collection[str] = (), **options
+) -> DataFrame:
+    """Read with the declared types, and other columns as text. A malformed record or differing header is an error."""
+    kinds = [T.StringType() if name in as_text else COLUMN_TYPES.get(name, T.StringType()) for name in names]
+    schema = T.StructType(list(map(T.StructField, names, kinds)))
     reader = spark.read.options(**_DIALECT, **options)
-    names = columns or reader.csv(require_path(spark, path, "CSV data")).columns
-    schema = T.StructType([T.StructField(name, COLUMN_TYPES.get(name, T.StringType())) for name in names])
-    table = reader.csv(path, schema, mode="FAILFAST", enforceSchema=False, nullValue=_UNUSED_NULL_MARKER)
+    return reader.csv(path, schema, mode="FAILFAST", enforceSchema=False, nullValue=_UNUSED_NULL_MARKER)
+
+
+def _header(spark: SparkSession, path: str, **options) -> list[str]:
+    return spark.read.options(**_DIALECT, **options).csv(require_path(spark, path, "CSV data")).columns
+
+
+def _readings(name: str, date_formats: Sequence[str]) -> tuple[Column, dict[str, Column]]:
+    """A column's text, and by name each way in which it might be read; a way gives null for text that it cannot."""
+    text, kind = unless_missing(F.col(f"`{name}`")), COLUMN_TYPES.get(name, T.DoubleType())
+    if kind == T.TimestampNTZType():
+        return text, {date_format: parse_time_loosely(text, date_format) for date_format in date_formats}
+    return text, {} if kind == T.StringType() else {"number": F.when(text.rlike(_NUMBER), text.try_cast(kind))}
+
+
+def read_csv(spark: SparkSession, path: str, date_format: str | None = None) -> DataFrame:
+    """Read a CSV file or folder, after one pass over all of its rows that infers what is not declared.
+
+    A column of an unknown name is numeric if all of its values are. Times may have any one of the ``DATE_FORMATS``. If
+    several fit, the first is taken with a warning, unless ``date_format`` names one. A malformed record, text in a
+    declared number, times that fit no format and a header that differs from the first file's are errors.
+    """
+    names = _header(spark, path)
+    columns = {name: _readings(name, [date_format] if date_format else DATE_FORMATS) for name in names}
+    trials = [(name, way, text, value) for name, (text, ways) in columns.items() for way, value in ways.items()]
+    verdicts = F.array(*(F.bool_and(F.when(text.isNotNull(), value.isNotNull())) for *_, text, value in trials))
+    fitting = {}
+    for (name, way, _, value), fits in zip(trials, _read_declared(spark, path, names, names).agg(verdicts).first()[0]):
+        if fits and name in fitting:
+            log.warning("The dates of %s in %s are ambiguous: read as %s, not as %s", name, path, fitting[name][0], way)
+        elif fits is not False:
+            fitting.setdefault(name, (way, value))
+    if unread := [name for name in names if name not in fitting and COLUMN_TYPES.get(name) == T.TimestampNTZType()]:
+        raise ValueError(f"no single date format reads every {unread[0]} in {path}; known: {', '.join(DATE_FORMATS)}")
+    table = _read_declared(spark, path, names, fitting).withColumns({name: read for name, (_, read) in fitting.items()})
     return table.withColumnRenamed("timestamp", "ts")
 
 
 def read_published_csv(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
     """Read what ``write_csv`` wrote. Its files are of bounded size and read whole, so text may hold line breaks."""
-    return read_csv(spark, require_path(spark, path, "CSV data"), columns, multiLine=True, lineSep="\n")
+    whole_files = {"multiLine": True, "lineSep": "\n"}
+    table = _read_declared(spark, path, columns or _header(spark, path, **whole_files), **whole_files)
+    return table.withColumnRenamed("timestamp", "ts")
 
 
 def write_csv(df: DataFrame, path: str, rows_per_file: int = 2_000_000) -> DataFrame:

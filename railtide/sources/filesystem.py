@@ -2,18 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from typing import NamedTuple
+from functools import reduce
 
-from pyspark.sql import SparkSession
-
-
-class File(NamedTuple):
-    """A file as it is now: its path as a URI, its bytes, and the milliseconds since 1970 at which it was modified."""
-
-    path: str
-    size: int
-    modified: int
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -65,16 +57,34 @@ def find(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in _glob(spark, pattern)]
 
 
-def list_files(spark: SparkSession, path: str) -> Iterator[File]:
-    """The file at ``path``, or all files under that folder, including those that Spark's readers pass over."""
-    filesystem, location = _resolve(spark, path)
-    folders = [location]
-    while folders:
-        for status in filesystem.listStatus(folders.pop()):
-            if status.isDirectory():
-                folders.append(status.getPath())
-            else:
-                yield File(status.getPath().toUri().toString(), status.getLen(), status.getModificationTime())
+def _as_objects(spark: SparkSession, java_array):
+    """A copy as an array of plain objects. Py4J finds no method that takes those for an array of any other type."""
+    objects = spark.sparkContext._gateway.new_array(spark._jvm.Object, len(java_array))
+    spark._jvm.System.arraycopy(java_array, 0, objects, 0, len(objects))
+    return objects
+
+
+def _path_table(spark: SparkSession, java_strings) -> DataFrame:
+    """A Java array of paths as a table. It never passes through Python, which would cost a call for each entry."""
+    listed = spark._jvm.java.util.Arrays.asList(_as_objects(spark, java_strings))
+    paths = spark._jsparkSession.createDataset(listed, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(paths.toDF(), spark).select(F.regexp_replace("value", ":///", ":/").alias("path"))
+
+
+def all_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path`` of everything under a folder, even what Spark's readers pass over. It is listed level by level."""
+    jvm, levels = spark._jvm, []
+    while statuses := _glob(spark, folder + "/*" * len(levels)):
+        paths = _as_objects(spark, jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(statuses))
+        levels.append(_path_table(spark, jvm.org.apache.commons.lang3.ArrayUtils.toStringArray(paths)))
+    return reduce(DataFrame.union, levels)
+
+
+def empty_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path``, as a URI, of the files under a folder that Spark lists but never scans, as they have no bytes."""
+    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    scanned = files.select(F.regexp_replace("_metadata.file_path", ":///", ":/").alias("path"))
+    return _path_table(spark, files._jdf.inputFiles()).join(scanned, "path", "anti")
 
 
 def starts_with(spark: SparkSession, path: str, prefix: bytes) -> bool:
@@ -90,12 +100,6 @@ def starts_with(spark: SparkSession, path: str, prefix: bytes) -> bool:
         stream.close()
 
 
-def size_of(spark: SparkSession, path: str) -> int:
-    """The bytes in a file, or in all files under a folder."""
-    filesystem, location = _resolve(spark, path)
-    return filesystem.getContentSummary(location).getLength()
-
-
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write one small file, creating its folder and replacing an earlier version."""
     filesystem, location = _resolve(spark, path)
@@ -106,6 +110,14 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a new small file under another name and then rename it, so that nobody ever sees a part of it."""
+    write_text(spark, f"{path}.draft", text)
+    filesystem, location = _resolve(spark, path)
+    if not filesystem.rename(location.suffix(".draft"), location):
+        raise OSError(f"could not publish {path}; is another job writing there?")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of one small file."""
     filesystem, location = _resolve(spark, path)

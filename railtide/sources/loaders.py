@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from railtide.functions.calendar import HOLIDAYS, Holidays
 from railtide.functions.clock import DATE_PARTS
 from railtide.operators.features import add_date_parts
 from railtide.operators.gaps import fill_gaps
 from railtide.operators.lookback import Lookback
+from railtide.operators.skew import SeriesSizes
 from railtide.operators.versions import current_reports, only_finite, report_versions
 from railtide.schemas import LINE_PLANS, REPORTED_FLAGS, STATION_KEYS, present, require_columns
 from railtide.sources.csv_files import read_csv
-from railtide.sources.filesystem import require_path, starts_with
+from railtide.sources.filesystem import read_text, require_path, starts_with
 from railtide.sources.tables import read_parquet
 
 REQUIRED_COLUMNS = ("ts", "line", "ridership")
@@ -24,23 +28,27 @@ _PARQUET_MAGIC = b"PAR1"
 _BOOKKEEPING = ("reading_id", "received_at", "is_added", "is_measured", *DATE_PARTS)
 
 
-def read_source(spark: SparkSession, path: str, what: str, file_format: str | None = None) -> DataFrame:
-    """Read hourly counts and check the required columns. By default the files themselves tell their format."""
+def read_source(
+    spark: SparkSession, path: str, what: str, file_format: str | None = None, date_format: str | None = None
+) -> DataFrame:
+    """Read hourly counts and check the required columns. By default the files themselves tell both formats."""
     if file_format is None:
         is_parquet = starts_with(spark, require_path(spark, path, what), _PARQUET_MAGIC)
         file_format = "parquet" if is_parquet or path.rstrip("/").endswith(".parquet") else "csv"
     if file_format not in ("csv", "parquet"):
         raise ValueError(f"unknown file format {file_format!r}; use 'csv' or 'parquet'")
-    table = read_parquet(spark, path, what) if file_format == "parquet" else read_csv(spark, path)
+    table = read_parquet(spark, path, what) if file_format == "parquet" else read_csv(spark, path, date_format)
     return require_columns(table.withColumnRenamed("timestamp", "ts"), REQUIRED_COLUMNS, f"{what} at {path}")
 
 
-def station_series(readings: DataFrame, lookback: Lookback | None = None, mark_added: bool = False) -> DataFrame:
+def station_series(
+    readings: DataFrame, lookback: Lookback | None = None, mark_added: bool = False, sizes: SeriesSizes | None = None
+) -> DataFrame:
     """Turn raw readings into gap-free hourly series with date parts.
 
     A series is a line and station, or a line if there is no ``station_id``. Numeric columns are
     interpolated, flags included, and others are carried forward. If there is a ``reading_id``, the highest
-    is an hour's current version; otherwise an hour must not occur twice. ``lookback`` is passed on to
+    is an hour's current version; otherwise an hour must not occur twice. ``lookback`` and ``sizes`` are passed on to
     ``fill_gaps``, and ``mark_added`` keeps its ``is_added`` column.
     """
     require_columns(readings, REQUIRED_COLUMNS, "the station data")
@@ -53,6 +61,7 @@ def station_series(readings: DataFrame, lookback: Lookback | None = None, mark_a
         carry=[field.name for field in values if not isinstance(field.dataType, NumericType)],
         version="reading_id" if "reading_id" in readings.columns else None,
         lookback=lookback,
+        sizes=sizes,
     )
     series = add_date_parts(filled.drop("is_measured"))
     return series if mark_added else series.drop("is_added")
@@ -73,14 +82,18 @@ def line_series(reports: DataFrame, keep_versions: bool = False) -> DataFrame:
     return add_date_parts(rows.withColumns(flags), ["hour", "day_of_week", "month"])
 
 
-def load_ridership_data(spark: SparkSession, path: str, file_format: str | None = None) -> DataFrame:
+def load_ridership_data(
+    spark: SparkSession, path: str, file_format: str | None = None, date_format: str | None = None
+) -> DataFrame:
     """Read station readings and return them as ``station_series``."""
-    return station_series(read_source(spark, path, "station data", file_format))
+    return station_series(read_source(spark, path, "station data", file_format, date_format))
 
 
-def load_line_data(spark: SparkSession, path: str, file_format: str | None = None) -> DataFrame:
+def load_line_data(
+    spark: SparkSession, path: str, file_format: str | None = None, date_format: str | None = None
+) -> DataFrame:
     """Read line totals and return them as ``line_series``."""
-    return line_series(read_source(spark, path, "line data", file_format))
+    return line_series(read_source(spark, path, "line data", file_format, date_format))
 
 
 def load_line_plans(spark: SparkSession, path: str) -> DataFrame:
@@ -88,3 +101,8 @@ def load_line_plans(spark: SparkSession, path: str) -> DataFrame:
     if not path.endswith(".json"):
         return read_parquet(spark, path, "line plans")
     return spark.read.json(require_path(spark, path, "line plans"), LINE_PLANS, multiLine=True, mode="FAILFAST")
+
+
+def load_holidays(spark: SparkSession, path: str | None) -> Holidays:
+    """Read a JSON file that maps each holiday to a month-day or to its periods; without one, the observed calendar."""
+    return json.loads(read_text(spark, require_path(spark, path, "holiday calendar"))) if path else HOLIDAYS
