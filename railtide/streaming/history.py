@@ -58,7 +58,9 @@ class _LookbackJob(LiveJob):
         self.reports = self._table(
             "reports", f"{_LINE_COUNTS}, report_id bigint", LINE_HOUR, version=["report_id"], time="ts"
         )
-        self.weeks = self._table("weeks", "line string, week date, n_rows bigint", _LINE_WEEK)
+        self.weeks = self._table(
+            "weeks", "line string, week date, n_rows bigint", _LINE_WEEK, time="week", part_days=364
+        )
         self.output = self._table("output", f"{_LINE_COUNTS}, {derived}", LINE_HOUR, time="ts")
 
     @abstractmethod

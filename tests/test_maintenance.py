@@ -37,7 +37,7 @@ def test_late_readings_mend_the_table_and_may_move_a_grid(spark, tmp_path):
         return frame(spark, rows, FEED)
 
     first = [(100, station, hour, 10 * hour) for station in ("late", "moved", "blanked") for hour in (0, 1, 5)]
-    first.append((99, "quiet", 0, 7))
+    first.append((99, "quiet", -200, 7))
     second = [(200, "late", 3, 0), (200, "moved", -0.5, 4), (200, "blanked", 5, None), (200, "new", 9, 1)]
     load = IncrementalLoad(spark, str(tmp_path))
     load.run(feed(*first))
@@ -55,11 +55,11 @@ def test_late_readings_mend_the_table_and_may_move_a_grid(spark, tmp_path):
             "moved": [(at(hour - 0.5), 4) for hour in range(6)],
             "blanked": [(at(hour), value) for hour, value in enumerate([0, 10, 10, 10, 10, 10])],
             "new": [(at(9), 1)],
-            "quiet": [(at(0), 7)],
+            "quiet": [(at(-200), 7)],
         }
     assert load.loaded_until() == at(200)
     rewritten = spark.read.parquet(f"{tmp_path}/hourly").where("commit > 1")
-    assert rewritten.where("station_id = 'quiet' OR (station_id = 'late' AND hour(ts) < 2)").isEmpty()
+    assert tuples(rewritten.groupBy("commit").count()) == [(2, 19)]
 
 
 def test_a_row_that_lands_late_with_an_old_receipt_time_is_loaded(spark, tmp_path):
@@ -76,7 +76,7 @@ def test_a_row_that_lands_late_with_an_old_receipt_time_is_loaded(spark, tmp_pat
     assert load("first", 2000, (1, 0, 0), (3, 2, 20)) == [(0, True), (10, False), (20, True)]
     assert load("late", 1000, (2, 1, 99)) == [(0, True), (99, True), (20, True)]
     assert load("first", 3000, (1, 0, 0), (3, 2, 20), (4, 2, 21)) == [(0, True), (99, True), (21, True)]
-    assert spark.read.parquet(f"{tmp_path}/store/readings").count() == 4
+    assert tuples(IncrementalLoad(spark, f"{tmp_path}/store").readings.read(), "reading_id") == [(1,), (2,), (4,)]
 
     commits = len(list(tmp_path.glob("store/*/commit=*")))
     run_incremental_load(spark, str(inbox), f"{tmp_path}/store")

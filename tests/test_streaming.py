@@ -1,6 +1,7 @@
 """Live jobs give the batch result for any order of arrival, also when they are killed in the middle of a batch."""
 
 import os
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,6 +11,7 @@ from railtide.models import NextHourForecaster, SeasonalForecaster
 from railtide.plans import features_sql, inputs, loading_sql, streams_sql
 from railtide.schemas import FORECAST_LOG, LINE_HOURS, STATION_HOURS
 from railtide.sources.tables import read_table
+from railtide.streaming import ingest
 from railtide.streaming.accuracy import AccuracyMonitor
 from railtide.streaming.history import LiveFeatures, LiveScoring
 from railtide.streaming.ingest import FileIngest, ReadingIngest
@@ -83,6 +85,16 @@ def test_an_empty_file_is_quarantined_once(spark, tmp_path):
         assert tuples(job.rejected_files.read(), "reason") == [("missing columns: timestamp,line,ridership",)]
 
 
+def test_the_folder_is_swept_once_and_not_in_every_batch(spark, tmp_path):
+    job, folder = FileIngest(spark, str(tmp_path)), tmp_path / "inbox" / "station_files"
+    folder.mkdir(parents=True)
+    for hour in range(2):
+        (folder / f"{hour}.csv").write_text(f"timestamp,line,ridership\n{at(hour)},A,1\n")
+    with patch.object(ingest, "unread_files", wraps=ingest.unread_files) as sweep:
+        job.run(job.watch(str(folder.parent), maxFilesPerTrigger=1))
+    assert job.result().count() == 2 and sweep.call_count == 1
+
+
 def test_daily_totals_set_each_late_row_aside_once(spark, awkward_dir, tmp_path):
     job = scramble(lambda: DailyLineTotals(spark, str(tmp_path)), awkward_dir, 3)
     expected = run_sql(streams_sql.CLOSED_DAILY_TOTALS, awkward_dir)
@@ -132,8 +144,10 @@ def test_a_correction_revises_exactly_the_rows_that_read_it(spark, tmp_path):
 
     job = LiveFeatures(spark, str(tmp_path))
     job.apply(reports(*[(row, row * 10, row) for row in range(600)]))
+    before = job.result()
     job.apply(reports((1000, 3000, 9999)))
     assert tuples(job.result().where("ridership_lag_168 = 9999"), "ridership") == [(468,)]
-    revised = spark.read.parquet(f"{tmp_path}/output/commit=2")
+    revised, rewritten = job.result().exceptAll(before), spark.read.parquet(f"{tmp_path}/output/commit=2")
+    assert tuples(rewritten, "ts") == [(at(row * 10),) for row in range(600) if 17 <= row * 10 // 168 <= 27]
     assert tuples(revised, "ts") == [(at(row * 10),) for row in range(300, 469)]
     assert revised.na.drop().count() == 169
