@@ -26,3 +26,18 @@ OUTAGES = f"""
     WHERE next_seen > last_seen + INTERVAL 1 HOUR"""
 
 DAILY_METRICS = f"SELECT model, line, ts::DATE AS day, {METRICS} FROM ({FORECAST_PAIRS}) GROUP BY ALL"
+
+FINAL_DAILY_TOTALS = f"""
+    WITH in_time AS (FROM station_hours WHERE received_at BETWEEN ts::DATE AND ts::DATE + INTERVAL 48 HOUR)
+    SELECT line, ts::DATE AS day, count(*) AS n_readings, coalesce(sum(ridership), 0)::DOUBLE AS ridership
+    FROM ({highest("in_time", f"{STATION}, ts", "reading_id")}) GROUP BY ALL"""
+
+DEMAND_ALERTS = f"""
+    WITH in_time AS (FROM station_hours WHERE received_at <= ts + INTERVAL 48 HOUR),
+    normed AS (SELECT {STATION}, ts, ridership::DOUBLE AS ridership, (count(*) OVER before)::INT AS n_history,
+                      avg(ridership) OVER before AS usual, stddev(ridership) OVER before AS spread
+               FROM ({highest("in_time", f"{STATION}, ts", "reading_id")}) WHERE ridership IS NOT NULL
+               WINDOW before AS (PARTITION BY {STATION}, ts::TIME ORDER BY ts
+                                 RANGE BETWEEN INTERVAL 28 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING))
+    SELECT *, if(ridership > usual, 'surge', 'drop') AS kind
+    FROM normed WHERE n_history >= 14 AND abs(ridership - usual) > 3 * spread + 1e-9"""
