@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from railtide.functions.calendar import is_observed_holiday, planning_calendar
@@ -87,29 +87,32 @@ def load_summary(readings: DataFrame, keys: Sequence[str] = STATION_KEYS) -> Dat
         F.coalesce(F.sum("n_grid"), F.lit(0)).alias("loaded_rows"),
         F.min("first_ts").alias("first_ts"),
         F.max("last_ts").alias("last_ts"),
-        F.count_distinct("line").alias("n_lines"),
-    )
-    reach = series.groupBy(F.to_date("first_ts").alias("first")).agg(F.to_date(F.max("last_ts")).alias("last"))
-    days = reach.select(F.explode(F.sequence("first", "last")).alias("day"))
-    figures = _side_by_side(
-        readings.agg(F.count("*").alias("raw_rows")), totals, days.agg(F.count_distinct("day").alias("n_days"))
     )
+    figures = _side_by_side(readings.agg(F.count("*").alias("raw_rows")), totals, grid_coverage(series))
     net_filled = (F.col("loaded_rows") - F.col("kept_rows")).alias("net_filled")
     return figures.select(
         "raw_rows", "kept_rows", "loaded_rows", net_filled, "first_ts", "last_ts", "n_lines", "n_days"
     )
 
 
-def loaded_summary(loaded: DataFrame) -> DataFrame:
-    """One row on a gap-free table that marks its filled hours in ``is_added``."""
-    return loaded.agg(
-        F.count("*").alias("loaded_rows"),
-        F.min("ts").cast("string").alias("first_ts"),
-        F.max("ts").cast("string").alias("last_ts"),
-        F.count_distinct("line").alias("n_lines"),
-        F.count_distinct(F.col("ts").cast("date")).alias("n_days"),
-        F.count_if("is_added").alias("hours_filled"),
-    )
+def observe_load(loaded: DataFrame) -> tuple[DataFrame, Observation]:
+    """A gap-free table with ``is_added``, and the figures that Spark gathers on it while it is written."""
+    observation = Observation()
+    figures = {
+        "loaded_rows": F.count("*"),
+        "first_ts": F.min("ts").cast("string"),
+        "last_ts": F.max("ts").cast("string"),
+        "hours_filled": F.count_if("is_added"),
+    }
+    return loaded.observe(observation, *(figure.alias(name) for name, figure in figures.items())), observation
+
+
+def grid_coverage(spans: DataFrame) -> DataFrame:
+    """One row with the exact numbers of lines and of days on the grids of ``series_spans``."""
+    reach = spans.groupBy(F.to_date("first_ts").alias("first")).agg(F.to_date(F.max("last_ts")).alias("last"))
+    days = reach.select(F.explode(F.sequence("first", "last")).alias("day"))
+    n_lines, n_days = F.count_distinct("line").alias("n_lines"), F.count_distinct("day").alias("n_days")
+    return _side_by_side(spans.agg(n_lines), days.agg(n_days))
 
 
 def _about_distinct(*columns: str) -> Column:

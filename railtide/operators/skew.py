@@ -56,6 +56,11 @@ class SeriesSizes:
         sizes = df.groupBy(_fingerprint(keys).alias("series")).agg(size.alias("size"))
         return cls(keys, [row.series for row in sizes.where(F.col("size") > limit).take(_MAX_LISTED + 1)])
 
+    @classmethod
+    def of_spans(cls, spans: DataFrame, keys: Sequence[str]) -> SeriesSizes:
+        """The same from a stored table of ``series_spans``, for callers that need those anyway."""
+        return cls.measure(spans, keys, F.max(rows_or_hours(F.col("n_rows"), F.col("first_ts"), F.col("last_ts"))))
+
     def of(self, keys: Sequence[str]) -> SeriesSizes:
         """Return these sizes, or raise a ValueError if they were measured for other series keys."""
         if list(keys) != list(self.keys):

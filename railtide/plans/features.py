@@ -16,12 +16,13 @@ from railtide.operators.holdout import TEST_DAYS, MinMaxScale, input_windows, la
 from railtide.operators.lookback import along_table, lagged, rolling
 from railtide.operators.versions import report_versions
 from railtide.plans import inputs
-from railtide.plans.loading import publish_splits, run_line_rollup
+from railtide.plans.loading import publish_splits, run_line_rollup, run_series_store
 from railtide.schemas import LINE_HOUR, LINE_KEYS, STATION_KEYS, present
 from railtide.scratch import materialize, work_folder
 from railtide.sources.csv_files import read_published_csv
 from railtide.sources.filesystem import is_complete, write_text
 from railtide.sources.loaders import line_series, load_line_data, read_source, station_series
+from railtide.sources.series_table import SeriesTable
 from railtide.sources.tables import read_table, table_path, write_table
 
 log = logging.getLogger(__name__)
@@ -66,6 +67,18 @@ def run_station_features(
     return _publish_features(table, output, lags, windows)
 
 
+def _features_of(stored: SeriesTable, lags: Sizes, windows: Sizes) -> DataFrame:
+    with_history = stored.look_back(features.history_features(lags, windows))
+    return features.complete_features(with_history, features.history_feature_names(lags, windows))
+
+
+def run_stored_features(
+    spark: SparkSession, store: str, output: str, lags: Sizes = None, windows: Sizes = None
+) -> DataFrame:
+    """Build and write the feature table of stored series, in a single stage without any shuffle."""
+    return _publish_features(_features_of(SeriesTable.open(spark, store), lags, windows), output, lags, windows)
+
+
 def run_training_sets(
     spark: SparkSession, source: str, output: str, test_days: int = TEST_DAYS, file_format: str | None = None
 ) -> DataFrame:
@@ -94,6 +107,12 @@ def build_station_features(spark: SparkSession, data_dir: str, lags: Sizes = Non
     return run_station_features(spark, source, work_folder(spark, "features"), lags, windows)
 
 
+def stored_station_features(spark: SparkSession, data_dir: str, lags: Sizes = None, windows: Sizes = None) -> DataFrame:
+    """The feature table of every station, read off a bucketed and sorted store of their series without a shuffle."""
+    stored = run_series_store(spark, table_path(data_dir, "station_hours"), work_folder(spark, "series-table"))
+    return _features_of(stored, lags, windows)
+
+
 def stations_to_training_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line-level training and test sets, built all the way from the station readings."""
     return run_training_sets(spark, table_path(data_dir, "station_hours"), work_folder(spark, "training-sets"))

@@ -12,7 +12,7 @@ from railtide.operators.gaps import fill_gaps, series_spans
 from railtide.operators.holdout import TEST_DAYS, label_split, latest_time
 from railtide.operators.lookback import Lookback
 from railtide.operators.patterns import filter_line
-from railtide.operators.skew import SeriesSizes, rows_or_hours
+from railtide.operators.skew import SeriesSizes
 from railtide.operators.versions import current_readings, current_reports, only_finite
 from railtide.schemas import LINE_HOUR, STATION_HOUR, STATION_KEYS
 from railtide.scratch import materialize
@@ -42,8 +42,7 @@ def station_grid(
 def split_station_grid(spark: SparkSession, data_dir: str, test_days: int = TEST_DAYS) -> DataFrame:
     """``station_grid`` with its ``split``. One pass finds both the sizes of the series and the end of their grids."""
     spans = materialize(series_spans(read_table(spark, data_dir, "station_hours"), STATION_KEYS), "spans")
-    size = F.max(rows_or_hours(F.col("n_rows"), F.col("first_ts"), F.col("last_ts")))
-    grid = station_grid(spark, data_dir, sizes=SeriesSizes.measure(spans, STATION_KEYS, size))
+    grid = station_grid(spark, data_dir, sizes=SeriesSizes.of_spans(spans, STATION_KEYS))
     return label_split(grid, test_days, latest_time(spans, "last_ts"))
 
 

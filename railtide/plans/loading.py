@@ -2,33 +2,58 @@
 
 from __future__ import annotations
 
+import json
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from railtide.operators import quality
-from railtide.operators.gaps import fill_gaps
+from railtide.operators.gaps import fill_gaps, series_spans
 from railtide.operators.holdout import TEST_DAYS
 from railtide.operators.patterns import get_line_names
 from railtide.operators.rollup import line_totals
+from railtide.operators.skew import SeriesSizes
 from railtide.operators.versions import current_readings, has_key, only_finite
 from railtide.plans import inputs
-from railtide.schemas import LINE_KEYS, LINE_MEASURES, STATION_HOUR, STATION_KEYS, require_columns
-from railtide.scratch import work_folder
+from railtide.schemas import LINE_KEYS, LINE_MEASURES, STATION_HOUR, STATION_KEYS, present, require_columns
+from railtide.scratch import materialize, work_folder
+from railtide.session import literal_rows
 from railtide.sources.archive import unpack_archive
 from railtide.sources.csv_files import write_csv
 from railtide.sources.deliveries import Deliveries, read_lines, unread_files
+from railtide.sources.filesystem import read_text, write_text
 from railtide.sources.loaders import line_series, read_source, station_series
+from railtide.sources.series_table import SeriesTable
 from railtide.sources.tables import read_table, table_path, write_table
+from railtide.sources.undeclared import UndeclaredFiles
 
 log = logging.getLogger(__name__)
 
+_LOAD_REPORT = (
+    "loaded_rows bigint, first_ts timestamp_ntz, last_ts timestamp_ntz, n_lines bigint, n_days bigint, "
+    "hours_filled bigint"
+)
+
 
 def _publish_series(readings: DataFrame, output: str) -> DataFrame:
-    """Write the gap-free table, which marks its filled hours in ``is_added``, and report on it."""
-    loaded = write_table(station_series(readings, mark_added=True), output)
-    log.info("Loaded into %s: %s", output, quality.loaded_summary(loaded).first().asDict())
+    """Write the gap-free table, which marks its filled hours in ``is_added``, with a report in ``_report.json``.
+
+    The table is not read again for that. Most figures are observed on the write, and the distinct counts follow from
+    the spans of the series, which the load has to measure anyway.
+    """
+    keys = present(readings, STATION_KEYS)
+    spans = materialize(series_spans(readings, keys), "spans")
+    series = station_series(readings, mark_added=True, sizes=SeriesSizes.of_spans(spans, keys))
+    observed, observation = quality.observe_load(series)
+    loaded = write_table(observed, output)
+    # Spark may answer an empty input without running the observed step.
+    figures = {"loaded_rows": 0, "hours_filled": 0} if spans.isEmpty() else observation.get
+    figures |= quality.grid_coverage(spans).first().asDict()
+    report = {name: figures.get(name) for name in StructType.fromDDL(_LOAD_REPORT).names}
+    write_text(readings.sparkSession, f"{output}/_report.json", json.dumps(report))
+    log.info("Loaded into %s: %s", output, report)
     return loaded.drop("is_added")
 
 
@@ -60,6 +85,28 @@ def run_file_load(spark: SparkSession, folder: str, output: str) -> DataFrame:
     return _publish_series(deliveries.as_feed(), f"{output}/loaded")
 
 
+def run_undeclared_load(spark: SparkSession, folder: str, output: str) -> DataFrame:
+    """Load a folder of CSV files of unknown formats into ``loaded``, with a row for each file, hour and column.
+
+    What was inferred of each file goes to ``layouts``, and what is unusable to ``quarantine``.
+    """
+    files = UndeclaredFiles.from_lines(read_lines(spark, folder))
+    rejected = files.deliveries.rejected_files().unionByName(unread_files(spark, folder))
+    _quarantine(rejected, files.deliveries.bad_records(), f"{output}/quarantine")
+    layouts = write_table(files.layouts(), f"{output}/layouts")
+    if ambiguous := layouts.where("is_ambiguous").select("file_name").distinct().count():
+        log.warning("The dates of %d files fit several formats equally well; see %s/layouts", ambiguous, output)
+    return write_table(files.loaded(), f"{output}/loaded")
+
+
+def run_series_store(
+    spark: SparkSession, source: str, store: str, buckets: int | None = None, file_format: str | None = None
+) -> SeriesTable:
+    """Load station readings into a bucketed, sorted table, from which features are built without any shuffle."""
+    series = station_series(read_source(spark, source, "station data", file_format))
+    return SeriesTable.write(series, store, present(series, STATION_KEYS), buckets)
+
+
 def run_line_rollup(spark: SparkSession, source: str, output: str, file_format: str | None = None) -> DataFrame:
     """Add station readings up to hourly line totals and publish them as CSV, replacing earlier output."""
     readings = read_source(spark, source, "station data", file_format)
@@ -118,6 +165,13 @@ def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.load_summary(read_table(spark, data_dir, "station_hours"))
 
 
+def observed_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a real station load says of the table that it wrote: rows, time range, lines, days and hours filled."""
+    output = work_folder(spark, "station-series")
+    run_station_load(spark, table_path(data_dir, "station_hours"), output)
+    return literal_rows(spark, [json.loads(read_text(spark, f"{output}/_report.json"))], _LOAD_REPORT)
+
+
 def approx_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cheap monthly coverage of the raw station feed, with estimated distinct counts."""
     return quality.monthly_coverage(read_table(spark, data_dir, "station_hours"))

@@ -31,19 +31,61 @@ _NUMBERS_ARE_PLAIN = " AND ".join(
     rf"coalesce(regexp_full_match({_field(name)}, '-?[0-9]+(\.[0-9]+)?'), true)" for name in _NUMBERS
 )
 
-_CHECKED_FILES = rf"""
+
+def _records(files: str) -> str:
+    return rf"""
     texts AS (SELECT file_id, file_name,
                      [r FOR r IN string_split_regex(coalesce(body, ''), '\r?\n') IF r <> ''] AS lines
-              FROM station_files),
+              FROM {files}),
     headed AS (SELECT *, {_fields("coalesce(lines[1], '')")} AS names FROM texts),
     files AS (SELECT *, coalesce(array_to_string(
                   [c FOR c IN ['timestamp', 'line', 'ridership'] IF NOT list_contains(names, c)], ','), '') AS missing
               FROM headed),
     records AS (SELECT file_id, names, missing, unnest(lines) AS record, generate_subscripts(lines, 1) AS number
                 FROM files),
-    good AS (SELECT * FROM (SELECT *, {_fields("record")} AS fields FROM records WHERE number > 1)
-             WHERE missing = '' AND regexp_full_match(record, '{_FIELD}(,{_FIELD})*') AND len(fields) = len(names)
-               AND {_field("line")} IS NOT NULL AND {_NUMBERS_ARE_PLAIN}
+    sound AS (SELECT * FROM (SELECT *, {_fields("record")} AS fields FROM records WHERE number > 1)
+              WHERE missing = '' AND regexp_full_match(record, '{_FIELD}(,{_FIELD})*') AND len(fields) = len(names)
+                AND {_field("line")} IS NOT NULL)"""
+
+
+def _time(date: str) -> str:
+    text = _field("timestamp")
+    shapes = [f"'{date} {time}'" for time in ("%H:%M", "%H:%M:%S")]
+    tries = [(f"try_strptime({text}, {shape})", shape) for shape in shapes]
+    return f"CASE {' '.join(f'WHEN strftime({time}, {shape}) = {text} THEN {time}' for time, shape in tries)} END"
+
+
+def inferred_cells(files: str) -> str:
+    """What loading a table of files gives if their date formats and types have to be inferred."""
+    series = f"file_id, {STATION}, column_name"
+    return rf"""
+    WITH {_records(files)},
+    tried AS (SELECT *, unnest([1, 2, 3, 4]) AS place,
+                     unnest(['yyyy-MM-dd', 'yyyy/MM/dd', 'MM/dd/yyyy', 'dd/MM/yyyy']) AS date_format,
+                     unnest([{", ".join(map(_time, ["%Y-%m-%d", "%Y/%m/%d", "%m/%d/%Y", "%d/%m/%Y"]))}]) AS ts
+              FROM sound),
+    formats AS (SELECT file_id, date_format, count(*) OVER (PARTITION BY file_id, count(ts)) > 1 AS is_ambiguous
+                FROM tried GROUP BY file_id, place, date_format
+                QUALIFY row_number() OVER (PARTITION BY file_id ORDER BY count(ts) DESC, place) = 1),
+    timed AS (SELECT *, {_field("line")} AS line, coalesce({_field("station_id")}, '') AS station_id
+              FROM tried JOIN formats USING (file_id, date_format)),
+    named AS (SELECT *, unnest(list_distinct(names)) AS column_name
+              FROM ({highest("timed", f"file_id, {STATION}, ts", "number")})),
+    cells AS (SELECT {series}, ts, fields[list_position(names, column_name)] AS field,
+                     if(field IN ('', 'n/a', 'NA', 'NaN'), NULL, field) AS value
+              FROM named WHERE column_name NOT IN ('timestamp', 'line', 'station_id')),
+    typed AS (SELECT *, bool_and(regexp_full_match(value, '-?[0-9]+(\.[0-9]+)?'))
+                            OVER (PARTITION BY file_id, column_name) AS is_number,
+                     if(is_number, try_cast(value AS DOUBLE), NULL) AS number_value,
+                     if(is_number, NULL, value) AS text_value
+              FROM cells)
+    SELECT file_id, {STATION}, ts, column_name, number_value, text_value, date_format, is_ambiguous
+    FROM ({on_grid("FROM typed", series, ["number_value"], ["text_value"])}) JOIN formats USING (file_id)"""
+
+
+_CHECKED_FILES = f"""
+    {_records("station_files")},
+    good AS (SELECT * FROM sound WHERE {_NUMBERS_ARE_PLAIN}
                AND strftime(try_cast({_field("timestamp")} AS TIMESTAMP), '%Y-%m-%d %H:%M:%S') = {_field("timestamp")})
 """
 
@@ -82,6 +124,11 @@ LOAD_SUMMARY = f"""
            min(ts) AS first_ts, max(ts) AS last_ts, count(DISTINCT line) AS n_lines, count(DISTINCT ts::DATE) AS n_days
     FROM ({STATION_COUNTS})"""
 
+LOADED_FIGURES = f"""
+    SELECT count(*) AS loaded_rows, min(ts) AS first_ts, max(ts) AS last_ts, count(DISTINCT line) AS n_lines,
+           count(DISTINCT ts::DATE) AS n_days, count(*) FILTER (is_added) AS hours_filled
+    FROM ({on_grid(READINGS, STATION, ["ridership"])})"""
+
 SERIES_GAPS = f"""
     WITH runs AS (SELECT *, count_if(NOT is_added) OVER (PARTITION BY {STATION} ORDER BY ts) AS run
                   FROM ({on_grid(READINGS, STATION, ["ridership"])})),
