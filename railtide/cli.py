@@ -9,20 +9,42 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-from railtide.plans import clusters, demand, evaluation, features, forecasts, loading, maintenance, reports, streams
+from railtide.plans import (
+    calendars,
+    clusters,
+    demand,
+    evaluation,
+    features,
+    forecasts,
+    loading,
+    maintenance,
+    reports,
+    streams,
+    training,
+    trends,
+)
 from railtide.session import build_session
 from railtide.sources.tables import write_table
 from railtide.streaming.accuracy import AccuracyMonitor
+from railtide.streaming.alerts import DemandAlerts
+from railtide.streaming.closing import ClosedDays
 from railtide.streaming.history import LiveFeatures, LiveScoring
 from railtide.streaming.ingest import FileIngest, ReadingIngest
 from railtide.streaming.outages import OutageTracker
 from railtide.streaming.totals import DailyLineTotals, HourlyLineTotals
 
+PLANS = (
+    *(loading, reports, calendars, features, forecasts, trends, training),
+    *(evaluation, clusters, demand, maintenance, streams),
+)
+
 LIVE_JOBS = {
     "readings": ReadingIngest,
     "files": FileIngest,
     "hourly-totals": HourlyLineTotals,
     "daily-totals": DailyLineTotals,
+    "closed-days": ClosedDays,
+    "alerts": DemandAlerts,
     "outages": OutageTracker,
     "features": LiveFeatures,
     "accuracy": AccuracyMonitor,
@@ -34,7 +56,7 @@ def named_queries() -> dict[str, Callable]:
     """The public functions of the plans that take a session and a data folder."""
     return {
         name: function
-        for module in (loading, reports, features, forecasts, evaluation, clusters, demand, maintenance, streams)
+        for module in PLANS
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__
         and not name.startswith("_")
@@ -80,17 +102,26 @@ def run_live_job(
 COMMANDS = {
     "load-stations": loading.run_station_load,
     "load-files": loading.run_file_load,
+    "load-undeclared": loading.run_undeclared_load,
+    "store-series": loading.run_series_store,
     "load-new": maintenance.run_incremental_load,
     "merge-recounts": maintenance.run_recount_merge,
     "line-table": loading.run_line_rollup,
     "dashboard": reports.run_line_dashboard,
     "seasonal-dashboard": reports.run_seasonal_dashboard,
+    "period-impact": calendars.run_period_impact,
+    "holiday-calendar": calendars.run_calendar_export,
     "line-features": features.run_line_features,
     "station-features": features.run_station_features,
+    "stored-features": features.run_stored_features,
     "training-sets": features.run_training_sets,
     "compare-models": forecasts.run_model_comparison,
     "evaluate-models": evaluation.run_model_evaluation,
     "holiday-outlook": forecasts.run_holiday_outlook,
+    "trends": trends.run_trend_analysis,
+    "train-sequence": training.run_sequence_training,
+    "publish-model": training.run_model_publication,
+    "score-raw": training.run_raw_scoring,
     "train-live-model": forecasts.run_live_model_training,
     "score": forecasts.run_scoring,
     "evaluate": evaluation.run_evaluation,
@@ -100,7 +131,11 @@ COMMANDS = {
     "live": run_live_job,
 }
 
-_ARGUMENT_TYPES = {"int": {"type": int}, "Sizes": {"type": int, "nargs": "*"}}
+_ARGUMENT_TYPES = {
+    **dict.fromkeys(("int", "int | None"), {"type": int}),
+    "float": {"type": float},
+    "Sizes": {"type": int, "nargs": "*"},
+}
 _OPTION_NAMES = {"file_format": "--format"}
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import logging
 from collections.abc import Sequence
 
@@ -13,7 +12,7 @@ from railtide.functions.calendar import HOLIDAYS, Holidays
 from railtide.functions.clock import HOURS_PER_DAY, HOURS_PER_WEEK, hours
 from railtide.functions.errors import error_metrics
 from railtide.models import BoostedForecaster, Forecaster, NextHourForecaster, NotEnoughData, SeasonalForecaster
-from railtide.models.boosted import FORECAST_FEATURES, PARTITIONS, TREES, rank_features
+from railtide.models.boosted import FORECAST_FEATURES, PARTITIONS, STATION_PARTITIONS, TREES, rank_features
 from railtide.models.trainer import ModelTrainer
 from railtide.operators.features import build_features, future_hours
 from railtide.operators.holdout import TEST_DAYS, cutoff, label_split, latest_time, split_by_date
@@ -23,8 +22,7 @@ from railtide.plans.features import build_line_features, build_station_features,
 from railtide.schemas import LINE_HOUR, LINE_KEYS
 from railtide.scratch import materialize, work_folder
 from railtide.session import literal_rows
-from railtide.sources.filesystem import read_text, require_path
-from railtide.sources.loaders import line_series, load_line_data
+from railtide.sources.loaders import line_series, load_holidays, load_line_data
 from railtide.sources.metrics_files import save_metrics
 from railtide.sources.tables import read_parquet, read_table, table_path, write_table
 
@@ -42,10 +40,6 @@ OUTLOOK_HOLIDAYS: Holidays = {
 }
 
 
-def _read_holidays(spark: SparkSession, calendar: str | None) -> Holidays:
-    return json.loads(read_text(spark, require_path(spark, calendar, "holiday calendar"))) if calendar else HOLIDAYS
-
-
 def run_model_comparison(
     spark: SparkSession,
     source: str,
@@ -62,7 +56,7 @@ def run_model_comparison(
     ``accuracy`` gets the metrics per line and per period. Boosting trains in so many ``partitions``, and the seasonal
     model takes its holidays from the JSON file ``calendar``, if one is given.
     """
-    holidays = _read_holidays(spark, calendar)
+    holidays = load_holidays(spark, calendar)
     table = run_line_features(spark, source, f"{output}/features", file_format=file_format)
     trainer = ModelTrainer(spark, f"{output}/models")
     ranking = trainer.compare_models(*split_by_date(table, test_days), None, seq_length, trees, partitions, holidays)
@@ -86,7 +80,7 @@ def run_holiday_outlook(
 
     The JSON file ``calendar`` maps each holiday's name to a month-day, or to a list of [first date, last date].
     """
-    holidays = _read_holidays(spark, calendar)
+    holidays = load_holidays(spark, calendar)
     model = SeasonalForecaster.fit(load_line_data(spark, source, file_format), LINE_KEYS, holidays=holidays)
     return write_table(model.holiday_outlook(year), output)
 
@@ -199,7 +193,7 @@ def score_with_saved_model(spark: SparkSession, data_dir: str, trees: int = 10)
 
 
 def forecast_stations_boosted(
-    spark: SparkSession, data_dir: str, trees: int = TREES, partitions: int = PARTITIONS
+    spark: SparkSession, data_dir: str, trees: int = TREES, partitions: int = STATION_PARTITIONS
 ) -> DataFrame:
     """Every station's holdout, forecast by one boosted model for the whole network."""
     trainer = _train_boosted(build_station_features(spark, data_dir), None, trees, partitions)

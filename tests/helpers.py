@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import glob
 import os
+import subprocess
+import sys
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from itertools import count
+from pathlib import Path
 from unittest.mock import patch
 
 import duckdb
@@ -87,6 +90,18 @@ def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tab
             assert left.equals(right), f"values differ in {name}"
 
 
+def run_elsewhere(program: str, folder: Path) -> None:
+    """Run Python code with a ``spark`` of its own, in a folder from which its workers cannot import the library."""
+    opening = f"""
+import sys
+sys.path.insert(0, {str(Path(__file__).parents[1])!r})
+from railtide import build_session
+spark = build_session("local[4]", {{"spark.sql.shuffle.partitions": "2", "spark.log.level": "OFF"}})
+"""
+    environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
+    subprocess.run([sys.executable, "-c", opening + program], cwd=folder, env=environment, check=True, timeout=600)
+
+
 class Stopped(Exception):
     """Stands for a job being killed."""
 

@@ -6,6 +6,7 @@ from datetime import date
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from railtide import ModelEvaluator, cli, load_line_data, load_ridership_data
 from railtide.plans import (
@@ -15,6 +16,7 @@ from railtide.plans import (
     features,
     features_sql,
     loading,
+    loading_sql,
     reports,
     reports_sql,
     streams_sql,
@@ -38,6 +40,17 @@ def test_a_load_replaces_earlier_output_and_reports_on_itself(spark, sample_dir,
     assert "'loaded_rows': 4" in caplog.text and "'n_days': 2, 'hours_filled': 2" in caplog.text
 
 
+def test_a_load_reports_without_reading_its_output(spark, sample_dir, tmp_path, monkeypatch):
+    def write_and_lose(df, path):
+        df.write.format("noop").mode("overwrite").save()
+        return df.where(F.raise_error("the output was read again").cast("boolean"))
+
+    monkeypatch.setattr(loading, "write_table", write_and_lose)
+    loading.run_station_load(spark, table_path(sample_dir, "station_hours"), str(tmp_path))
+    (expected,) = run_sql(loading_sql.LOADED_FIGURES, sample_dir).to_pylist()
+    assert (tmp_path / "_report.json").read_text() == json.dumps(expected, default=str)
+
+
 def test_training_and_test_sets_are_written_apart(spark, sample_dir, tmp_path):
     loading.train_test_split(spark, sample_dir, test_days=2, output=str(tmp_path))
     assert folders_in(tmp_path) == ["split=test", "split=train"]
