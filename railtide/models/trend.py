@@ -11,7 +11,7 @@ the fit needs nothing else. Fitted values are plain column expressions.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -97,8 +97,9 @@ class TrendForecaster(Forecaster):
         n_holidays = len(holidays)
 
         @F.arrow_udf("array<double>")
-        def products(at: pa.Array, holiday: pa.Array, value: pa.Array, times: pa.Array, scale: pa.Array) -> pa.Array:
-            return products_each(n_holidays, at, holiday, value, times, scale)
+        def products(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for batch in batches:
+                yield from products_each(n_holidays, batch)
 
         @F.arrow_udf(_WEIGHTS)
         def weights(summed: pa.Array, times: pa.Array) -> pa.Array:
@@ -122,7 +123,7 @@ class TrendForecaster(Forecaster):
             .groupBy(*keys, "block")
             .agg(F.sort_array(F.collect_list(F.struct("at", "holiday", "ridership"))).alias("rows"))
             .join(series, list(keys))
-            .withColumn("products", products("rows.at", "rows.holiday", "rows.ridership", "_times", "_scale"))
+            .withColumn("products", products(F.struct("rows", "_times", "_scale")))
         )
         summed = _added_up(blocks, keys, (rows.agg(F.max("block")).first()[0] or 0) + 1).join(series, list(keys))
         parameters = spread(summed, *keys).select(*series.columns, weights("products", "_times").alias("_weights"))

@@ -3,6 +3,7 @@
 All sizes are in scaled units, in which a series' time span and its greatest absolute ridership are 1.
 """
 
+from collections.abc import Iterator
 from itertools import accumulate
 
 import numpy as np
@@ -65,16 +66,16 @@ def _design(n_holidays: int, micros: np.ndarray, holiday: np.ndarray, times: np.
     )
 
 
-def products_each(
-    n_holidays: int, micros: pa.Array, holidays: pa.Array, values: pa.Array, times: pa.Array, scales: pa.Array
-) -> pa.Array:
-    """For each block of rows, the summed products of all terms and the scaled value, as a flattened square."""
-    squares = []
-    for *lists, scale in zip(micros, holidays, values, times, scales.to_pylist()):
-        at, holiday, value, anchors = (column.values.to_numpy() for column in lists)
-        columns = np.column_stack([_design(n_holidays, at, holiday, anchors), value / scale])
-        squares.append((columns.T @ columns).ravel())
-    return pa.array(squares, pa.list_(pa.float64()))
+def products_each(n_holidays: int, blocks: pa.Array) -> Iterator[pa.Array]:
+    """For each block of rows, the summed products of all terms and the scaled value, as a flattened square.
+
+    They are given one by one, as a square can be far larger than a short block.
+    """
+    for block in blocks:
+        at, holiday, value = (field.to_numpy() for field in block["rows"].values.flatten())
+        terms = _design(n_holidays, at, holiday, block["_times"].values.to_numpy())
+        columns = np.column_stack([terms, value / block["_scale"].as_py()])
+        yield pa.array([(columns.T @ columns).ravel()], pa.list_(pa.float64()))
 
 
 def lasso(gram: np.ndarray, moment: np.ndarray, penalty: float) -> np.ndarray:

@@ -81,6 +81,7 @@ def test_alerts_equal_the_batch_result_across_a_change_of_clocks(spark, settings
         for _ in range(rng.choice([0, 1, 1, 2, 3])):
             ridership = rng.choice([None, 0, 200, *[100 + rng.randrange(10)] * 40])
             rows.append(reading("S", hour, ridership, hour + rng.choice([-30, 1, 1, 1, 24, 48, 48.5, 400])))
+    rows += [reading("S", 24 * 110 + time, 0, 24 * 111) for time in (2, 2.5, 23)]
     data_dir = write_tables(str(tmp_path), {"station_hours": rows + rows[::7]})
     expected = run_sql(streams_sql.DEMAND_ALERTS, data_dir)
     assert set(expected["kind"].to_pylist()) == {"surge", "drop"}

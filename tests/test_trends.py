@@ -97,8 +97,9 @@ def test_the_size_of_the_blocks_changes_nothing_and_a_tight_prior_stiffens(count
 def test_the_seasonal_forecaster_follows_a_late_break_with_this_trend(spark, tmp_path):
     table = frame(spark, planted("late break", ROWS, 24, -60, noise=50, beyond=720), SCHEMA)
     train, test = (table.where((F.col("ts") < local_time(at(ROWS))) == side) for side in (True, False))
-    SeasonalForecaster.fit(train, ["line"], trend=TrendForecaster.fit(train, ["line"])).save(spark, str(tmp_path))
-    models = Forecaster.load(spark, str(tmp_path)), SeasonalForecaster.fit(train, ["line"])
+    given = {"train": train, "keys": ["line"], "holidays": {"founding_day": "02-22"}}
+    SeasonalForecaster.fit(**given, trend=TrendForecaster.fit(**given)).save(spark, str(tmp_path))
+    models = Forecaster.load(spark, str(tmp_path)), SeasonalForecaster.fit(**given)
     following, stiff = (rmse(rows.ridership, rows.predicted) for rows in (m.predict(test).toPandas() for m in models))
     assert following < 90 and following < stiff / 5
 
