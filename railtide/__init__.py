@@ -18,7 +18,9 @@ from railtide.operators.features import (
 )
 from railtide.operators.gaps import fill_gaps
 from railtide.operators.holdout import split_by_date
+from railtide.operators.holidays import holidays_between
 from railtide.operators.patterns import filter_line, get_line_names
+from railtide.operators.periods import join_periods
 from railtide.operators.skew import SeriesSizes
 from railtide.scratch import materialize
 from railtide.session import build_session
@@ -44,6 +46,8 @@ __all__ = [
     "filter_line",
     "get_feature_names",
     "get_line_names",
+    "holidays_between",
+    "join_periods",
     "load_line_data",
     "load_ridership_data",
     "materialize",

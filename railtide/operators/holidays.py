@@ -38,6 +38,13 @@ def holidays_between(spark: SparkSession, first_year: int, last_year: int) -> Da
     return holiday_periods(literal_rows(spark, years, "first_year int, last_year int"))
 
 
+def holidays_over(df: DataFrame, years_ahead: int = 0, including: int | None = None) -> DataFrame:
+    """The ``holiday_periods`` from the first year of ``ts`` to ``years_ahead`` after its last, or to a further year."""
+    first, last, other = F.year(F.min("ts")), F.year(F.max("ts")) + years_ahead, F.lit(including)
+    years = F.least(first, other).alias("first_year"), F.greatest(last, other).alias("last_year")
+    return holiday_periods(df.agg(*years))
+
+
 def as_calendar(holidays: Holidays | DataFrame) -> Holidays:
     """A calendar as it is, or from a table of ``holiday``, ``first_day`` and ``last_day``.
 

@@ -24,15 +24,17 @@ DAYS_BEFORE = 28
 
 # All lines meet a network-wide period, so it is listed so many times and each row picks one of its copies.
 NETWORK_COPIES = 16
+MAX_BROADCAST_ROWS = 200_000
 
 _CELL = ("_scope", "_copy", "_shift", "_bin")
 
 
-def join_periods(rows: DataFrame, periods: DataFrame, network_copies: int = NETWORK_COPIES) -> DataFrame:
+def join_periods(rows: DataFrame, periods: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Each row once for every period that holds its ``line`` and ``ts``, with the period's other columns.
 
     Rows with a null line or time match nothing, and neither do periods without both ends or without any length. A
     table without ``line`` is all network-wide. Apart from ``line``, the two must not share a column name.
+    If the periods take at most ``max_broadcast_rows`` entries, the rows are not shuffled.
     """
     require_columns(rows, LINE_HOUR, "the rows")
     periods = _usable(periods)
@@ -44,7 +46,7 @@ def join_periods(rows: DataFrame, periods: DataFrame, network_copies: int = NETW
     # With bins of 2 ** shift hours, a period spans from one to five of them.
     shift = (2 * F.floor(F.log2(last - first + 1) / 2)).cast("int")
     sized = periods.withColumns({"_shift": shift, "_everywhere": F.col("line").isNull()})
-    copies = F.sequence(F.lit(0), F.when(F.col("_everywhere"), network_copies - 1).otherwise(0))
+    copies = F.sequence(F.lit(0), F.when(F.col("_everywhere"), NETWORK_COPIES - 1).otherwise(0))
     listed = (
         sized.withColumn("_bin", F.explode(F.sequence(_bin(first), _bin(last))))
         .withColumn("_copy", F.explode(copies))
@@ -52,9 +54,12 @@ def join_periods(rows: DataFrame, periods: DataFrame, network_copies: int = NETW
     )
 
     # There are at most two kinds for each of a dozen widths.
-    kinds = [F.struct(*map(F.lit, kind)) for kind in sized.select("_shift", "_everywhere").distinct().collect()]
-    in_use = F.array(*kinds).cast("array<struct<_shift: int, _everywhere: boolean>>")
-    copy = F.when(F.col("_everywhere"), F.pmod(F.hash(*LINE_HOUR), network_copies)).otherwise(0)
+    entries = F.sum((_bin(last) - _bin(first) + 1) * F.size(copies)).alias("entries")
+    kinds = sized.groupBy("_shift", "_everywhere").agg(entries).collect()
+    listed = listed.hint("broadcast" if sum(kind.entries for kind in kinds) <= max_broadcast_rows else "merge")
+    in_use = F.array(*(F.struct(*map(F.lit, kind[:2])) for kind in kinds))
+    in_use = in_use.cast("array<struct<_shift: int, _everywhere: boolean>>")
+    copy = F.when(F.col("_everywhere"), F.pmod(F.hash(*LINE_HOUR), NETWORK_COPIES)).otherwise(0)
     asking = rows.where(has_key(LINE_HOUR)).select("*", F.inline(in_use))
     asking = asking.select("*", _scope(), copy.alias("_copy"), _bin(hour_number(F.col("ts"))).alias("_bin"))
     is_inside = (F.col("ts") >= F.col("start_ts")) & (F.col("ts") < F.col("end_ts"))

@@ -5,11 +5,10 @@ from __future__ import annotations
 import json
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from railtide.operators import periods
 from railtide.operators.demand import planning_hours
-from railtide.operators.holidays import as_calendar, holiday_periods, holidays_between
+from railtide.operators.holidays import as_calendar, holidays_between, holidays_over
 from railtide.operators.versions import current_readings
 from railtide.plans import inputs
 from railtide.sources.filesystem import write_text
@@ -45,8 +44,7 @@ def run_period_impact(
 
 def holiday_calendar(spark: SparkSession, data_dir: str, years_ahead: int = YEARS_AHEAD) -> DataFrame:
     """Every public holiday from the first year of the line feed until ``years_ahead`` after its last."""
-    years = F.year(F.min("ts")).alias("first_year"), (F.year(F.max("ts")) + years_ahead).alias("last_year")
-    return holiday_periods(read_table(spark, data_dir, "line_hours").agg(*years))
+    return holidays_over(read_table(spark, data_dir, "line_hours"), years_ahead)
 
 
 def period_impact(spark: SparkSession, data_dir: str) -> DataFrame:

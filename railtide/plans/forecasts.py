@@ -16,6 +16,7 @@ from railtide.models.boosted import FORECAST_FEATURES, PARTITIONS, STATION_PARTI
 from railtide.models.trainer import ModelTrainer
 from railtide.operators.features import build_features, future_hours
 from railtide.operators.holdout import TEST_DAYS, cutoff, label_split, latest_time, split_by_date
+from railtide.operators.holidays import holidays_over
 from railtide.plans import inputs
 from railtide.plans.evaluation import publish_accuracy, run_model_evaluation
 from railtide.plans.features import build_line_features, build_station_features, run_line_features
@@ -79,10 +80,11 @@ def run_holiday_outlook(
     """Forecast each line's demand on the holidays of a year, with what each holiday adds or takes away.
 
     The JSON file ``calendar`` maps each holiday's name to a month-day, or to a list of [first date, last date].
+    Without one, the public holidays are worked out for all years that are needed.
     """
-    holidays = load_holidays(spark, calendar)
-    model = SeasonalForecaster.fit(load_line_data(spark, source, file_format), LINE_KEYS, holidays=holidays)
-    return write_table(model.holiday_outlook(year), output)
+    counts = load_line_data(spark, source, file_format)
+    holidays = load_holidays(spark, calendar) if calendar else holidays_over(counts, including=year)
+    return write_table(SeasonalForecaster.fit(counts, LINE_KEYS, holidays=holidays).holiday_outlook(year), output)
 
 
 def run_live_model_training(spark: SparkSession, source: str, model: str, file_format: str | None = None) -> None:
@@ -114,9 +116,15 @@ def forecast_seasonal(spark: SparkSession, data_dir: str, holidays: Holidays = H
     return trainer.predictions["seasonal"]
 
 
-def forecast_next_month(spark: SparkSession, data_dir: str, days: int = 30, holidays: Holidays = HOLIDAYS) -> DataFrame:
-    """Each line's next ``days`` beyond its data, forecast by a seasonal model of its whole history."""
+def forecast_next_month(
+    spark: SparkSession, data_dir: str, days: int = 30, holidays: Holidays | None = None
+) -> DataFrame:
+    """Each line's next ``days`` beyond its data, forecast by a seasonal model of its whole history.
+
+    Without ``holidays``, the public ones are worked out for all years that are needed.
+    """
     counts = inputs.line_counts(spark, data_dir)
+    holidays = holidays_over(counts, days // 365 + 1) if holidays is None else holidays
     future = future_hours(counts, LINE_KEYS, days).select(*LINE_HOUR, "step")
     return SeasonalForecaster.fit(counts, LINE_KEYS, holidays=holidays).predict(future)
 
