@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railtide.schemas import require_columns
@@ -28,14 +28,15 @@ def lower_ascii(text: Column) -> Column:
     return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
 
 
-def per_document(docs: DataFrame, *columns: Column, carry: bool = False) -> DataFrame:
-    """Select ``doc_id`` and ``columns``; with ``carry``, also the whole input row as the struct ``doc``.
+def use_text_batches(spark: SparkSession) -> None:
+    """Unless a session has chosen a size for the batches that it sends to Python, set one that suits texts."""
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
 
-    Unless the session has chosen a size for the batches that it sends to Python, this sets one that suits texts.
-    """
+
+def per_document(docs: DataFrame, *columns: Column, carry: bool = False) -> DataFrame:
+    """Select ``doc_id`` and ``columns``; with ``carry``, also the whole input row as the struct ``doc``."""
     require_columns(docs, ("doc_id", "text"), "the corpus")
-    if docs.sparkSession.conf.get(_ARROW_BATCH_SETTING, None) is None:
-        docs.sparkSession.conf.set(_ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
     carried = [F.struct("*").alias("doc")] if carry else []
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), *columns, *carried)
 

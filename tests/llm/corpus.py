@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import io
 import random
+import re
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +23,7 @@ CLASHING_NAMES = (
     *("doc", "row_key", "origin", "word", "bits", "count", "kept", "keep_id", "text_sha256", "fingerprint", "root"),
     *("first", "lines", "dropped_lines", "n_lines", "spans", "found", "score", "toxic", "threshold", "label", "ids"),
     *("piece", "start", "length", "tree", "leaf", "copies", "legal", "evidence", "matched", "host", "path", "a.b"),
+    *("row", "identity", "block", "words", "stays", "prefix", "hit", "shard", "site", "has_words"),
 )
 
 
@@ -62,3 +66,10 @@ def lower_ascii(text: str | None) -> str:
 
 def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffled_rows(df: DataFrame) -> list[int]:
+    """The rows that each shuffle of a DataFrame moved, once it has been collected."""
+    with redirect_stdout(io.StringIO()) as plan:
+        df.explain("formatted")
+    return [round(float(rows)) for rows in re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", plan.getvalue())]
