@@ -72,3 +72,9 @@ def batches_of(rows: Iterable[tuple], schema: pa.Schema, bulky: str, budget: int
         if not taken:
             return
         yield pa.record_batch(list(zip(*taken)), schema)
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. Arrow and numpy allocate apart, and each would hold on to its own peak."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()

@@ -21,7 +21,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from railtide.llm.arrays import binary_array, utf8
+from railtide.llm.arrays import binary_array, release_memory, utf8
 
 ID_BYTES = 4
 BYTES_AT_ONCE = 3 << 20
@@ -96,9 +96,7 @@ def codec_udf(spark: SparkSession, tokenizer: Broadcast, returns: str) -> Callab
                 if not held.value:
                     held.value.append(Codec(**tokenizer.value))
                 yield from step(held.value[0], batch)
-                # Arrow and numpy allocate apart, and each would otherwise hold on to its own peak.
-                for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
-                    pool.release_unused()
+                release_memory()
 
         run.__name__ = step.__name__
         return F.arrow_udf(run, returns)

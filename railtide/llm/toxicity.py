@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import io
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from itertools import chain, zip_longest
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from railtide.llm.arrays import release_memory, rows_of
 from railtide.llm.frames import broadcast_if_small, per_document, whole_text
 from railtide.llm.labels import bounded_sample, known_labels
+from railtide.llm.sieve import identity, with_findings
 from railtide.llm.text_cnn import TextCnn, train, word_hasher
 from railtide.scratch import materialize
 
@@ -34,16 +39,31 @@ def flag_toxic(docs: DataFrame, labels: DataFrame, carry: bool = False, **traini
     labels of both kinds, every text gets their smoothed rate, which without any labels flags nothing. Other columns
     are ignored, and no rows give no rows.
     """
+    return _flagged(docs, labels, [F.struct("*").alias("doc")] if carry else [], training_bounds)
+
+
+def drop_toxic(docs: DataFrame, labels: DataFrame, **training_bounds: int) -> DataFrame:
+    """The rows that ``flag_toxic`` does not flag, with all their columns. No copy of the texts is stored."""
+    own = identity(whole_text(), _lang(docs))
+    toxic = _flagged(docs, labels, [own.alias("identity")], training_bounds).where("toxic")
+    findings = materialize(toxic.select("identity", "toxic").distinct(), "toxic-rows")
+    return with_findings(docs, own, findings).where(F.col("toxic").isNull()).select("row.*")
+
+
+def _lang(docs: DataFrame) -> Column:
+    return (F.col("lang") if "lang" in docs.columns else F.lit(None)).cast("string")
+
+
+def _flagged(docs: DataFrame, labels: DataFrame, others: list[Column], training_bounds: dict[str, int]) -> DataFrame:
+    """Score every text once, and judge the stored scores by the thresholds that they give."""
     reserved = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), _CALIBRATION_ONE_IN) == 0
     model, trained = _fit(docs, labels.where(~reserved), **training_bounds)
-    lang = (F.col("lang") if "lang" in docs.columns else F.lit(None)).cast("string").alias("lang")
-    score = toxicity_score(docs.sparkSession, whole_text(), model).alias("score")
-    scores = materialize(per_document(docs, lang, score), "toxicity-scores")
+    with toxicity_scorer(docs.sparkSession, model) as score:
+        scored = per_document(docs, _lang(docs).alias("lang"), score(whole_text()).alias("score"), *others)
+        scores = materialize(scored, "toxicity-scores")
     thresholds = materialize(_calibrate_unseen(scores, labels, trained), "toxicity-thresholds")
-    # Carried rows are scored again, which spares storing or shuffling a copy of the corpus.
-    scored = per_document(docs, lang, score, carry=True) if carry else scores
     return (
-        scored.join(broadcast_if_small(thresholds), "lang", "left")
+        scores.join(broadcast_if_small(thresholds), "lang", "left")
         .fillna({"threshold": DEFAULT_THRESHOLD})
         .withColumn("toxic", F.col("score") >= F.col("threshold"))
         .drop("lang")
@@ -73,16 +93,40 @@ def _fit(
     drawn = texts.join(F.broadcast(clean.union(toxic)), "doc_id")
     drawn = materialize(drawn.groupBy("doc_id", "label").agg(F.max("text").alias("text")), "toxicity-sample")
     taken = _within_bytes(drawn, max_bytes)
-    sample = taken.toArrow().sort_by("doc_id")
-
-    hasher = word_hasher()
-    words = [hasher(text.as_py().decode(errors="replace")) for text in sample["text"].cast(pa.large_binary())]
     prior = (counts[1] + 0.1) / (counts[0] + counts[1] + 1)
-    return train(words, sample["label"].to_numpy(), prior), taken.select("doc_id")
-
-
-def toxicity_score(spark: SparkSession, text: Column, model: TextCnn) -> Column:
-    """The model's probability for a non-null text. The model has a fixed size of about 17 MB, and is broadcast."""
+    return _train_in_a_task(taken, prior), taken.select("doc_id")
+
+
+def _train_in_a_task(sample: DataFrame, prior: float) -> TextCnn:
+    """Fit the bounded sample on an executor, which hashes the texts as they stream in. Only the weights come back."""
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> bytes:
+        hasher, words, labels, weights = word_hasher(), [], [], io.BytesIO()
+        for label, text in rows_of(batches):
+            labels.append(label)
+            words.append(hasher(text.decode(errors="replace")))
+        np.savez(weights, **vars(train(words, np.array(labels), prior)))
+        return weights.getvalue()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weights = io.BytesIO(fit(batches))
+        release_memory()
+        while part := weights.read(1 << 20):
+            yield pa.record_batch({"part": [part]})
+
+    in_order = sample.repartition(1).sortWithinPartitions("doc_id").select("label", F.col("text").cast("binary"))
+    received = io.BytesIO()
+    received.writelines(row.part for row in in_order.mapInArrow(run, "part binary").toLocalIterator())
+    # Without any rows, Spark starts no task.
+    if not received.tell():
+        return train([], np.array([]), prior)
+    received.seek(0)
+    return TextCnn(**np.load(received))
+
+
+@contextmanager
+def toxicity_scorer(spark: SparkSession, model: TextCnn) -> Iterator[Callable[[Column], Column]]:
+    """Give a column function from a non-null text to its score. The model's 17 MB are broadcast meanwhile."""
     weights = spark.sparkContext.broadcast(vars(model))
 
     @F.arrow_udf("double")
@@ -92,8 +136,10 @@ def toxicity_score(spark: SparkSession, text: Column, model: TextCnn) -> Column:
             texts = (text.as_py().decode(errors="replace") for text in batch.cast(pa.large_binary()))
             yield pa.array([network.probability(hasher(text)) for text in texts], pa.float64())
 
-    # If a score could be null, Spark would compute it a second time for the null check of any filter on it.
-    return F.coalesce(scores(text), F.lit(0.0))
+    try:
+        yield scores
+    finally:
+        weights.destroy()
 
 
 def calibrate(examples: DataFrame, clean_weight: float = 1.0, toxic_weight: float = 1.0) -> DataFrame:

@@ -1,13 +1,17 @@
 """The convolutional classifier by held-out accuracy, and its calibration. The "insults" are made up for the tests."""
 
+import copy
+import math
 import random
+from contextlib import nullcontext
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from railtide.llm import text_cnn, toxicity
-from railtide.llm.toxicity import DEFAULT_THRESHOLD, calibrate, fit_toxicity, flag_toxic
+from railtide.llm.toxicity import DEFAULT_THRESHOLD, calibrate, drop_toxic, fit_toxicity, flag_toxic
 from tests.helpers import frame, tuples
 from tests.llm.corpus import documents, odd_documents, prose
 
@@ -45,6 +49,46 @@ def test_scoring_in_blocks_changes_nothing(order_model, monkeypatch):
     assert [model.probability(text) for text in held_out] == pytest.approx(whole, abs=1e-5)
 
 
+def plain_probability(model, words):
+    """The network in plain loops: embed, slide each filter over the padded text, pool, and weigh."""
+    span, channels = max(text_cnn.WIDTHS), text_cnn.CHANNELS
+    padding = [np.zeros(channels)] * (span - 1)
+    embedded = padding + [sum(model.embeddings[row].astype(float) for row in rows) for rows in words] + padding
+    log_odds = float(model.bias)
+    for number, width in enumerate(np.repeat(text_cnn.WIDTHS, text_cnn.FILTERS_PER_WIDTH)):
+        taps = model.filters[:, number].reshape(span, channels)
+        places = range(len(embedded) - span + 1)
+        peak = max(sum(taps[tap] @ embedded[place + tap] for tap in range(width)) for place in places)
+        log_odds += model.weights[number] * max(peak + model.filter_bias[number], 0)
+    return 1 / (1 + math.exp(-log_odds))
+
+
+def test_the_forward_pass_equals_plain_loops(order_model):
+    model, held_out = order_model
+    for words in [*held_out[:10], held_out[0][:1], held_out[0][:0]]:
+        assert model.probability(words) == pytest.approx(plain_probability(model, words), abs=1e-5)
+
+
+def test_the_gradients_equal_finite_differences(order_model):
+    random_numbers, words = np.random.default_rng(0), order_model[1][0][:6]
+    model, taps = text_cnn._untrained(random_numbers)
+    model.embeddings, model.filters = random_numbers.normal(0, 0.3, model.embeddings.shape), model.filters.astype(float)
+    stepped, gradients = copy.deepcopy(model), []
+    recorder = SimpleNamespace(step=lambda found, _: gradients.extend(found))
+    text_cnn._descend(stepped, recorder, taps, np.ones(text_cnn.BUCKETS), [words], np.array([1]), pace=1)
+    found = dict(zip(("filters", "filter_bias", "weights", "bias"), gradients))
+    for name, gradient in (found | {"embeddings": model.embeddings - stepped.embeddings}).items():
+        values = getattr(model, name).reshape(-1)
+        decay = text_cnn._WEIGHT_DECAY * (name in ("filters", "weights"))
+        for place in random_numbers.choice(np.flatnonzero(gradient), 8):
+            losses = []
+            for change in (1e-6, -1e-6):
+                values[place] += change
+                losses.append(-math.log(plain_probability(model, words)) + decay * values[place] ** 2 / 2)
+                values[place] -= change
+            assert np.ravel(gradient)[place] == pytest.approx((losses[0] - losses[1]) / 2e-6, abs=1e-6)
+
+
 def test_held_out_accuracy_and_odd_rows(spark):
     buried = prose(random.Random(2), 70_000) + " GRUBWIT!"
     rows = [*labelled_corpus(900), *odd_documents(), (5000, buried)]
@@ -68,8 +112,8 @@ def test_thresholds_follow_each_language_as_far_as_its_labels_reach(spark):
 @pytest.fixture
 def stated_scores(monkeypatch):
     """Skip training, and let each text be its own score."""
-    monkeypatch.setattr(toxicity, "train", lambda *_: None)
-    monkeypatch.setattr(toxicity, "toxicity_score", lambda spark, text, model: text.cast("double"))
+    monkeypatch.setattr(toxicity, "_train_in_a_task", lambda *_: None)
+    monkeypatch.setattr(toxicity, "toxicity_scorer", lambda *_: nullcontext(lambda text: text.cast("double")))
 
 
 @pytest.mark.parametrize("bounds", [{"max_documents": 40}, {"max_bytes": 200}, {}])
@@ -80,13 +124,12 @@ def test_every_label_either_trains_or_calibrates(spark, monkeypatch, stated_scor
         calibrated.extend(row.score for row in examples.collect())
         return calibrate(examples, *others)
 
-    monkeypatch.setattr(toxicity, "word_hasher", lambda: float)
-    monkeypatch.setattr(toxicity, "train", lambda texts, *_: trained.extend(texts))
+    monkeypatch.setattr(toxicity, "_train_in_a_task", lambda sample, _: trained.extend(sample.collect()))
     monkeypatch.setattr(toxicity, "calibrate", recording)
     scores = [number / 1000 for number in range(600)]
     labels = frame(spark, [(number, int(number % 5 == 0)) for number in range(600)], LABELS)
     flag_toxic(documents(spark, list(enumerate(map(str, scores)))), labels, **bounds)
-    assert sorted(trained + calibrated) == scores
+    assert sorted([float(row.text) for row in trained] + calibrated) == scores
     assert trained and len(calibrated) >= 80
 
 
@@ -108,12 +151,19 @@ def test_training_on_most_toxic_labels_does_not_raise_thresholds(spark, stated_s
 
 
 def test_the_training_sample_keeps_its_bounds(spark, monkeypatch):
-    monkeypatch.setattr(toxicity, "train", lambda *arguments: arguments)
+    monkeypatch.setattr(toxicity, "_train_in_a_task", lambda sample, prior: (sample.toPandas(), prior))
     docs = documents(spark, [(number, "four " * 20) for number in range(500)])
     labels = frame(spark, [(number, int(number % 5 == 0)) for number in range(900)], LABELS)
-    texts, drawn, prior = fit_toxicity(docs, labels, max_documents=60)
-    assert 20 <= drawn.sum() <= 30 and 40 <= len(texts) <= 60 and prior == pytest.approx(0.2, abs=0.001)
-    assert [len(text) for text in fit_toxicity(docs, labels, max_bytes=1050)[0]] == [20] * 10
+    drawn, prior = fit_toxicity(docs, labels, max_documents=60)
+    assert 20 <= drawn.label.sum() <= 30 and 40 <= len(drawn) <= 60 and prior == pytest.approx(0.2, abs=0.001)
+    assert fit_toxicity(docs, labels, max_bytes=1050)[0].text.tolist() == ["four " * 20] * 10
+
+
+def test_rows_that_share_an_id_are_dropped_by_their_own_text(spark, stated_scores):
+    rows = [(1, "0.9"), (1, "0.1"), (None, "0.9"), (None, "0.1"), *[(2, "0.9"), (3, "0.1")] * 2]
+    docs = documents(spark, rows)
+    kept = drop_toxic(docs, frame(spark, [], LABELS))
+    assert kept.columns == docs.columns and tuples(kept, "doc_id", "text") == [(n, "0.1") for n in (None, 1, 3, 3)]
 
 
 def test_no_labels_and_no_rows(spark):
