@@ -14,13 +14,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from railtide.llm.frames import use_text_batches
 from railtide.llm.labels import learnable_labels
 from railtide.llm.line_dedup import build_line_index, drop_repeated_lines
 from railtide.llm.packing import PACKING_TOKENIZER, cut_pieces, pack_pieces
 from railtide.llm.secret_scan import scan_secrets
 from railtide.llm.simhash import drop_near_copies
 from railtide.llm.tokenizer import tokenizer_file
-from railtide.llm.toxicity import flag_toxic
+from railtide.llm.toxicity import drop_toxic
 from railtide.scratch import work_folder
 from railtide.session import build_session
 from railtide.sources.filesystem import find, is_complete
@@ -30,29 +31,53 @@ log = logging.getLogger(__name__)
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that reach their language's toxicity threshold."""
-    flagged = flag_toxic(docs, learnable_labels(spark, sf_dir), carry=True)
-    return flagged.where(~F.col("toxic")).select("doc.*")
+    """Drop the documents that reach their language's toxicity threshold.
+
+    Texts of any length are scored whole, a null one as empty, and a null language has the default threshold. Repeated
+    rows stay or go together. All columns, whatever their names, are left as they are, and no rows give no rows.
+    """
+    use_text_batches(spark)
+    return drop_toxic(docs, learnable_labels(spark, sf_dir))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut boilerplate lines out of the texts. Every document stays, even if none of its text does."""
+    """Cut boilerplate lines out of the texts. Every document stays, even if none of its text does.
+
+    Texts of any length are read whole, and null and empty ones stay as they are. A repeated row counts each time, and
+    all rows with the largest id keep a line. Only ``text`` and ``n_chars`` can change, and no rows give no rows.
+    """
+    use_text_batches(spark)
     cleaned = drop_repeated_lines(docs, build_line_index(docs), carry=True)
     return _rewritten(cleaned, "dropped_lines")
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of exact or near copies."""
+    """Keep the document with the smallest id of each group of exact or near copies.
+
+    Texts of any length are read whole; null, empty and blank ones form one group. A null id loses to any other, and of
+    a repeated row one stays. All columns, whatever their names, are left as they are, and no rows give no rows.
+    """
+    use_text_batches(spark)
     return drop_near_copies(docs)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials in the texts with a placeholder. Every document stays."""
+    """Replace credentials in the texts with a placeholder. Every document stays.
+
+    Texts of any length are read whole, and null and empty ones stay as they are. Repeated rows and null ids are treated
+    like any other. Only ``text`` and ``n_chars`` can change, and no rows give no rows.
+    """
+    use_text_batches(spark)
     return _rewritten(scan_secrets(docs, carry=True), "spans")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize and pack: one row per piece of a document, with its token ids and its place in a sequence."""
+    """Tokenize and pack: one row per piece of a document, with its token ids and its place in a sequence.
+
+    A long text gives several pieces, and a null or empty one a piece with just the end token. Repeated rows and null
+    ids are packed like any other. Other columns are ignored, and no rows give no rows.
+    """
+    use_text_batches(spark)
     return pack_pieces(cut_pieces(docs, tokenizer_file(PACKING_TOKENIZER)))
 
 
