@@ -1,7 +1,8 @@
 """What the licence scan knows: the sentences of common licence notices, and the sequences that make up a licence.
 
 Patterns are Java regular expressions over normalised sentences: lower case, ``license`` spelled with an s, and single
-spaces in place of everything but letters and digits, so that ``Version 2.0`` reads ``version 2 0``.
+spaces in place of everything but letters and digits, so that ``Version 2.0`` reads ``version 2 0``. The plus of
+``GPL-2.0+`` is spelled out as ``or later``.
 """
 
 from __future__ import annotations
@@ -33,27 +34,40 @@ CUES = (
     "proprietary",
     "unencumbered",
     "later",
+    "cc0",
     "cc by",
     "cc attribution",
 )
 
-# Normalised, "isn't" reads "isn t".
-_NOT_DENIED = (
-    "(?<!(?:not|n t|never|no longer)(?: be| been)?(?: licensed| released| distributed| published| available| used)? )"
-)
-_GRANT = (
-    f"(?:{_NOT_DENIED}(?:{'|'.join(_GRANT_WORDS)})|license(?: identifier)?)"
-    "(?: either)?(?:(?: [a-z0-9]+){1,6}? or)??(?: the| an?)?(?: terms(?: and conditions)? of(?: the)?)? "
-)
-_VERSION = "(?: license)?(?: version | v ?| )?"
+# Normalised, "isn't" reads "isn t". A denial reaches over four words, unless one of them makes an exception.
+_DENIAL = r"(?:\b(?:(?:can)?not|never|no longer)|n t)"
+_DENIED_WORDS = r"(?: (?!(?:and|but|except|only|than|unless)\b)[a-z]{1,13})?" * 4
+_LINK = f"(?:{'|'.join(_GRANT_WORDS)})"
+_GRANTING_LINK = f"{_LINK}(?<!{_DENIAL}{_DENIED_WORDS} {_LINK})"
+_LEAD_IN = "(?: either)?(?:(?: [a-z0-9]+){1,6}? or)??(?: the| an?)?(?: terms(?: and conditions)? of(?: the)?)? "
+# What has to follow a name that is also an institution or an everyday word.
+_NAME_END = r"(?=$| (?:license|terms|or|and|see|copyright|[0-9]+)s?\b)"
+_VERSION = "(?: license)?(?: version | ?v ?| )?"
 _PUBLISHED = "(?: as published by the free software foundation)?(?: either)?"
 
 _GNU_NAMES = {
     "gpl": "general public license|gpl",
     "lgpl": "(?:lesser|library) general public license|lgpl",
     "agpl": "affero general public license|agpl",
+    "gfdl": "free documentation license|gfdl",
 }
-_GNU_VERSIONS = (("gpl", "2.0"), ("gpl", "3.0"), ("lgpl", "2.1"), ("lgpl", "3.0"), ("agpl", "3.0"))
+_GNU_VERSIONS = (
+    ("gpl", "1.0"),
+    ("gpl", "2.0"),
+    ("gpl", "3.0"),
+    ("lgpl", "2.0"),
+    ("lgpl", "2.1"),
+    ("lgpl", "3.0"),
+    ("agpl", "3.0"),
+    ("gfdl", "1.2"),
+    ("gfdl", "1.3"),
+)
+_MPL_VERSIONS = ("1.1", "2.0")
 _CC_TERMS = {"NC": "(?:nc|non ?commercial)", "ND": "(?:nd|no ?deriv(?:ative)?s)", "SA": "(?:sa|share ?alike)"}
 _CC_CATEGORIES = {
     "BY": "permissive",
@@ -70,28 +84,72 @@ _ANY_CC_TERM = f" (?:{'|'.join(_CC_TERMS.values())})"
 
 def _number(version: str) -> str:
     major, minor = version.split(".")
-    return f"{major}(?: 0)?" if minor == "0" else f"{major} {minor}"
+    return rf"{major}(?: 0|(?! 1\b))" if minor == "0" else f"{major} {minor}"
+
+
+def _grant(name: str, end: str = "") -> str:
+    """The ways to grant a licence by name: "License: X", "licensed under X", "under X" and "is X licensed"."""
+    return (
+        f"(?:license(?: identifier)?|licensed {_GRANTING_LINK}){_LEAD_IN}(?:{name})"
+        f"|{_GRANTING_LINK}{_LEAD_IN}(?:{name}){end}"
+        rf"|(?:^|(?:is|are|s|as)(?: an?)? )(?:{name}) licensed(?! (?:the|its?|an?|this)\b)"
+    )
+
+
+def _gnu_name(family: str, version: str) -> str:
+    name = f"(?:gnu )?(?:{_GNU_NAMES[family]})"
+    return f"{name}{_PUBLISHED}{_VERSION}{_number(version)}|version {_number(version)} of the {name}"
 
 
 def _cc_grant(terms: str) -> str:
+    """A grant by name, or a credit such as "Photo: CC BY 4.0", which needs only the short name and a version."""
     conditions = "".join(f" {_CC_TERMS[term]}" for term in terms.split("-")[1:])
-    return rf"{_GRANT}{_CC_NAME}{conditions}(?!{_ANY_CC_TERM}\b)"
+    credit = f"cc (?<!(?:{_DENIAL}|{_LINK}|terms of)(?: the| an?)? cc )(?:by|attribution){conditions}(?= [1-4] [05])"
+    return "|".join([_grant(rf"{_CC_NAME}{conditions}(?!{_ANY_CC_TERM}\b)"), credit])
+
+
+_GRANTS = {
+    "mit_name": _grant("mit|expat", _NAME_END),
+    "isc_name": _grant("isc", _NAME_END),
+    "bsd_2_name": _grant("bsd 2 clause|2 clause bsd|simplified bsd"),
+    "bsd_3_name": _grant("bsd 3 clause|3 clause bsd|(?:new|modified|revised) bsd"),
+    "apache_name": _grant(f"apache(?: software)?{_VERSION}2(?: 0)?"),
+    "boost_name": _grant("boost software license|bsl 1 0"),
+    "epl_name": _grant(f"(?:eclipse public|epl){_VERSION}2(?: 0)?"),
+    **{f"mpl_{version}": _grant(f"(?:mozilla public|mpl){_VERSION}{_number(version)}") for version in _MPL_VERSIONS},
+    **{f"{family}_{version}": _grant(_gnu_name(family, version)) for family, version in _GNU_VERSIONS},
+    **{
+        f"{family}_any": _grant(f"(?:gnu )?(?:{names})(?!{_PUBLISHED}{_VERSION}[0-9])")
+        for family, names in _GNU_NAMES.items()
+    },
+    **{f"cc_{terms.lower()}": _cc_grant(terms) for terms in _CC_CATEGORIES},
+    "cc0_name": _grant("cc0|creative commons (?:zero|cc0)"),
+    "unlicense": f"free and unencumbered software released|{_grant('unlicense')}",
+}
 
+# The headings of whole licence texts.
+_TITLES = {
+    **{
+        f"title_{family}_{version}": f"^gnu (?:{_GNU_NAMES[family]}) version {_number(version)}"
+        for family, version in _GNU_VERSIONS
+    },
+    **{f"title_mpl_{version}": f"^mozilla public license version {_number(version)}$" for version in _MPL_VERSIONS},
+    "title_apache": "^apache license version 2 0(?: january 2004|$)",
+    "title_cc0": "^(?:creative commons legal code )?cc0 1 0 universal$",
+}
 
 SENTENCES = {
+    **_GRANTS,
+    **_TITLES,
     "copyright": "copyright(?: c)? (?:19|20)[0-9]{2}",
     "rights_reserved": "all rights reserved",
     "confidential": "proprietary and confidential|confidential and proprietary",
     "as_is": "software is provided(?: by(?: [a-z0-9]+){1,12}?)? as is",
     "no_liability": "in no event (?:shall|will)(?: [a-z0-9]+){1,12}? liable",
-    "mit_name": f"{_GRANT}(?:mit|expat)",
     "mit_permission": "permission is hereby granted free of charge to any person obtaining a copy",
     "mit_notice": "copyright notice and this permission notice shall be included",
-    "isc_name": f"{_GRANT}isc",
     "isc_permission": "permission to use copy modify and(?: or)? distribute this software for any purpose",
     "isc_notice": "provided that the above copyright notice and this permission notice appear in all copies",
-    "bsd_2_name": f"{_GRANT}(?:bsd 2 clause|2 clause bsd|simplified bsd)",
-    "bsd_3_name": f"{_GRANT}(?:bsd 3 clause|3 clause bsd|(?:new|modified|revised) bsd)",
     "bsd_permission": "redistribution and use in source and binary forms",
     "bsd_source": "redistributions of source code must retain",
     "bsd_binary": "redistributions in binary form must reproduce",
@@ -99,49 +157,58 @@ SENTENCES = {
     "bsd_endorsement": "be used to endorse or promote products",
     "zlib_permission": "permission is granted to anyone to use this software for any purpose",
     "zlib_origin": "origin of this software must not be misrepresented",
-    "apache_name": f"{_GRANT}apache(?: software)?{_VERSION}2(?: 0)?",
-    "boost_name": f"{_GRANT}(?:boost software license|bsl 1 0)",
-    "mpl_name": f"{_GRANT}(?:mozilla public|mpl){_VERSION}2(?: 0)?",
-    "epl_name": f"{_GRANT}(?:eclipse public|epl){_VERSION}2(?: 0)?",
-    **{
-        f"{family}_{version}": f"{_GRANT}(?:gnu )?(?:{_GNU_NAMES[family]}){_PUBLISHED}{_VERSION}{_number(version)}"
-        for family, version in _GNU_VERSIONS
-    },
-    **{
-        f"{family}_any": f"{_GRANT}(?:gnu )?(?:{names})(?!{_PUBLISHED}{_VERSION}[0-9])"
-        for family, names in _GNU_NAMES.items()
-    },
     "or_later": "or(?: at your option)?(?: any)? later",
-    **{f"cc_{terms.lower()}": _cc_grant(terms) for terms in _CC_CATEGORIES},
     **{
-        f"cc_{version}": f"{_CC_NAME}(?:{_ANY_CC_TERM}){{0,2}}{_VERSION}{version.replace('.', ' ')}"
+        f"cc_v{version}": f"{_CC_NAME}(?:{_ANY_CC_TERM}){{0,2}}{_VERSION}{version.replace('.', ' ')}"
         for version in _CC_VERSIONS
     },
-    "cc0_name": f"{_GRANT}(?:cc0|creative commons (?:zero|cc0))",
-    "unlicense": f"free and unencumbered software released|{_GRANT}unlicense",
-    "public_domain": f"(?:{_NOT_DENIED}(?:released|placed|dedicated) (?:in|into|to)|work is in) the public domain",
+    "public_domain": (
+        f"(?:(?:released|placed|dedicated)(?<!{_DENIAL}(?: be| been)? [a-z]{{6,9}}) (?:in|into|to)|work is in)"
+        " the public domain"
+    ),
 }
 
-# What else a sentence has to hold for an everyday phrase to count: "Needs Python 3.8 or later" widens no grant.
-CONTEXTS = {"or_later": f"licen|gpl|at your option|{_CC_NAME}"}
+_LICENSING_VERBS = "released|(?:re)?distribute[ds]?|published|available|shared|provided|offered|used?|governed|subject"
+
+# What else a sentence has to hold for an everyday phrase to count. "Needs Python 3.8 or later" widens no grant, and
+# "It runs under Apache 2.0" makes none.
+CONTEXTS = {
+    "or_later": f"licen|gpl|at your option|{_CC_NAME}",
+    **dict.fromkeys(_GRANTS, rf"licen|^under|\b(?:{_LICENSING_VERBS}|terms|(?:is|are) under)\b|{_CC_NAME}"),
+}
 
 
 class LicenseRule(NamedTuple):
     """A licence and the identifiers of the consecutive sentences that state it.
 
-    A ``fallback`` holds only if no earlier rule did: open licences often start by reserving all rights.
+    A ``fallback`` holds only if no earlier rule did: open licences often start by reserving all rights. ``quotes`` is
+    a pattern of the identifiers that the licence's own text holds, such as its sample notice. After the rule's
+    sentences, these state nothing.
     """
 
     name: str
     category: str
     sentences: str
     fallback: bool = False
+    quotes: str = ""
 
 
 _BSD = "bsd_permission bsd_source bsd_binary"
+_ANY_GPL = "[al]?gpl_[^>]+"
+_GNU_QUOTES = dict.fromkeys(_GNU_NAMES, _ANY_GPL) | {"gfdl": "gfdl_[^>]+|cc_by-sa"}
 
-# Rules are tried in this order and use up their sentences, so longer forms stand before their parts.
+# Rules are tried in this order and use up their sentences, so titles come first, and longer forms before their parts.
 RULES = (
+    *(
+        LicenseRule(f"{family.upper()}-{version}", "copyleft", f"title_{family}_{version}", quotes=_GNU_QUOTES[family])
+        for family, version in _GNU_VERSIONS
+    ),
+    *(
+        LicenseRule(f"MPL-{version}", "copyleft", f"title_mpl_{version}", quotes=f"mpl_{version}|{_ANY_GPL}")
+        for version in _MPL_VERSIONS
+    ),
+    LicenseRule("Apache-2.0", "permissive", "title_apache"),
+    LicenseRule("CC0-1.0", "public_domain", "title_cc0"),
     LicenseRule("BSD-4-Clause", "permissive", f"{_BSD} bsd_advertising bsd_endorsement"),
     LicenseRule("BSD-3-Clause", "permissive", f"{_BSD} bsd_endorsement"),
     LicenseRule("BSD-2-Clause", "permissive", _BSD),
@@ -156,7 +223,7 @@ RULES = (
     LicenseRule("Zlib", "permissive", "zlib_permission zlib_origin"),
     LicenseRule("Apache-2.0", "permissive", "apache_name"),
     LicenseRule("BSL-1.0", "permissive", "boost_name"),
-    LicenseRule("MPL-2.0", "copyleft", "mpl_name"),
+    *(LicenseRule(f"MPL-{version}", "copyleft", f"mpl_{version}") for version in _MPL_VERSIONS),
     LicenseRule("EPL-2.0", "copyleft", "epl_name"),
     *(
         LicenseRule(f"{family.upper()}-{version}-{scope}", "copyleft", f"{family}_{version}{more}")
@@ -165,7 +232,7 @@ RULES = (
     ),
     *(LicenseRule(family.upper(), "copyleft", f"{family}_any") for family in _GNU_NAMES),
     *(
-        LicenseRule(f"CC-{terms}-{version}", category, f"cc_{terms.lower()} cc_{version}")
+        LicenseRule(f"CC-{terms}-{version}", category, f"cc_{terms.lower()} cc_v{version}")
         for terms, category in _CC_CATEGORIES.items()
         for version in _CC_VERSIONS
     ),

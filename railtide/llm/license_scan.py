@@ -7,6 +7,7 @@ and the sequence of these identifiers is matched against ordered rules.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
@@ -20,6 +21,7 @@ from railtide.llm.license_rules import CATEGORIES, CONTEXTS, CUES, RULES, SENTEN
 # Notices are wrapped and commented out, so a line break ends a sentence only before a line without words.
 _SENTENCE_END = r"[.!?](?<!\bv\.)\s|\n[^\p{L}\p{N}\n]*+\n"
 _GAP = "[^a-z0-9]+"
+_VERSION_PLUS = r"((?:gpl|gfdl)[^a-z0-9]*v?[0-9][0-9.]*)\+"
 
 
 def scan_licenses(
@@ -89,18 +91,17 @@ def _holds(text: Column, cue: str) -> Column:
 
 def _normalise(sentence: Column) -> Column:
     spelled = F.replace(F.replace(sentence, F.lit("licence"), F.lit("license")), F.lit("©"), F.lit(" copyright "))
-    return F.trim(F.regexp_replace(spelled, _GAP, " "))
+    return F.trim(F.regexp_replace(F.regexp_replace(spelled, _VERSION_PLUS, "$1 or later "), _GAP, " "))
 
 
 def _identify(sentence: Column, patterns: Mapping[str, str]) -> Column:
     """The identifiers of the known sentences that a normalised one holds, in the order in which they start."""
-
-    def place(name: str) -> Column:
-        start = F.regexp_instr(sentence, F.lit(rf"\b(?:{patterns[name]})\b"))
-        return F.when(sentence.rlike(CONTEXTS[name]), start).otherwise(0) if name in CONTEXTS else start
-
-    places = [F.struct(place(name).alias("place"), F.lit(name).alias("id")) for name in patterns]
-    return F.sort_array(F.filter(F.array(*places), lambda known: known.place > 0)).id
+    by_context = defaultdict(list)
+    for name, pattern in patterns.items():
+        start = F.regexp_instr(sentence, F.lit(rf"\b(?:{pattern})\b"))
+        by_context[CONTEXTS.get(name, "")].append(F.struct(start.alias("place"), F.lit(name).alias("id")))
+    tried = (F.when(sentence.rlike(context), F.array(*places)) for context, places in by_context.items())
+    return F.sort_array(F.filter(F.flatten(F.array_compact(F.array(*tried))), lambda known: known.place > 0)).id
 
 
 def _match(ids: Column, rules: Sequence[LicenseRule]) -> Column:
@@ -112,6 +113,7 @@ def _match(ids: Column, rules: Sequence[LicenseRule]) -> Column:
                 F.lit(CATEGORIES.index(rule.category)).alias("severity"),
                 F.lit(f"<{'><'.join(rule.sentences.split())}>").alias("sequence"),
                 F.lit(rule.fallback).alias("fallback"),
+                F.lit(f"<(?:{rule.quotes})>").alias("quotes"),
             )
             for rule in rules
         )
@@ -122,7 +124,9 @@ def _match(ids: Column, rules: Sequence[LicenseRule]) -> Column:
 
     def apply(so_far: Column, rule: Column) -> Column:
         holds = so_far.rest.contains(rule.sequence) & ~(rule.fallback & (F.size(so_far.matched) > 0))
-        used_up = F.replace(so_far.rest, rule.sequence, F.lit("|"))
+        start = F.position(rule.sequence, so_far.rest)
+        unquoted = F.regexp_replace(F.substr(so_far.rest, start), rule.quotes, F.lit("|"))
+        used_up = F.concat(F.left(so_far.rest, start - 1), F.replace(unquoted, rule.sequence, F.lit("|")))
         return F.when(holds, state(used_up, F.concat(so_far.matched, F.array(rule)))).otherwise(so_far)
 
     nothing = F.slice(table, 1, 0)

@@ -1,10 +1,15 @@
 """The licence scan on notices with known answers. The notices quote public licences; their holders are made up."""
 
+import os
+from pathlib import Path
+
 import pytest
+import regex
 
-from railtide.llm.license_rules import LicenseRule
+from railtide.llm.license_rules import CONTEXTS, RULES, SENTENCES, LicenseRule
 from railtide.llm.license_scan import scan_licenses
 from railtide.scratch import materialize
+from railtide.sources.tables import read_table
 from tests.helpers import tuples
 from tests.llm.corpus import documents, odd_documents, ordered, plan_of
 
@@ -25,6 +30,12 @@ ISC = "Permission to use, copy, modify, and/or distribute this software for any
 GNU = """# You can redistribute it and/or modify it under the terms of the GNU {} Public License
 # as published by the Free Software Foundation; either version {} of the License, or
 # (at your option) any later version."""
+LGPL_TEXT = """GNU LESSER GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007\n
+You may convey a copy of the modified version under the GNU GPL."""
+MPL_TEXT = "MOZILLA PUBLIC LICENSE\nVersion 1.1\n\nPortions are Copyright (C) ______. All Rights Reserved."
+GFDL_TEXT = """GNU Free Documentation License\nVersion 1.3, 3 November 2008\n
+The operator may republish it under CC-BY-SA, provided it is eligible for relicensing."""
+RESERVED = ["All-Rights-Reserved"]
 
 CASES = [
     (BSD, ["BSD-2-Clause"], "permissive"),
@@ -68,15 +79,67 @@ CASES = [
     ("# Governed\n# by EPL-2.0.", ["EPL-2.0"], "copyleft"),
     ("All rights reserved. Released under MIT.", ["MIT"], "permissive"),
     ("Shared under CC_BY_NC 4.0.", ["CC-BY-NC-4.0"], "noncommercial"),
-    ("Photo: CC BY 4.0", [], "unknown"),
-    ("Photo: CC Attribution 4.0", [], "unknown"),
+    ("Photo: CC BY 4.0", ["CC-BY-4.0"], "permissive"),
+    ("Photo: CC Attribution 4.0", ["CC-BY-4.0"], "permissive"),
     ("This is free and unencumbered software released to all.", ["Unlicense"], "public_domain"),
     ("It is not released under MIT.", [], "none"),
     ("Sooner or later it rains under the bridge.", [], "none"),
     ("Released under GPL v2. Needs Python 3.8 or later.", ["GPL-2.0-only"], "copyleft"),
     ("Released under GPL v2. Or, at your option, any later version.", ["GPL-2.0-or-later"], "copyleft"),
+    ("She studied under MIT professors. Copyright 2024 Acme. All rights reserved.", RESERVED, "proprietary"),
+    ("The paper was published under MIT professors. All rights reserved.", RESERVED, "proprietary"),
+    ("You cannot use this under the MIT License. All rights reserved.", RESERVED, "proprietary"),
+    ("You may not use this except under the MIT License.", ["MIT"], "permissive"),
+    ("The site runs under Apache 2.0.", [], "none"),
+    ("Licensed under MIT by Example.", ["MIT"], "permissive"),
+    ("Licensed under GPLv3.", ["GPL-3.0-only"], "copyleft"),
+    ("Licensed under LGPLv2.1+, for Python 3.8+", ["LGPL-2.1-or-later"], "copyleft"),
+    ("Licensed under GPLv2, for Python 3.8+", ["GPL-2.0-only"], "copyleft"),
+    ("Released under version 3 of the GNU Affero General Public License.", ["AGPL-3.0-only"], "copyleft"),
+    ("SPDX-License-Identifier: GPL-2.0+", ["GPL-2.0-or-later"], "copyleft"),
+    ("Photo: CC BY-NC 4.0", ["CC-BY-NC-4.0"], "noncommercial"),
+    ("The logo is not CC BY 4.0.", [], "unknown"),
+    ("This project is MIT licensed.", ["MIT"], "permissive"),
+    ("This project is not MIT licensed.", [], "unknown"),
+    ("MIT licensed the patent to Example.", [], "unknown"),
+    (LGPL_TEXT, ["LGPL-3.0"], "copyleft"),
+    (MPL_TEXT, ["MPL-1.1"], "copyleft"),
+    (GFDL_TEXT, ["GFDL-1.3"], "copyleft"),
+    (f"License: GPL-2.0\n\n{LGPL_TEXT} CC BY-NC 4.0", ["LGPL-3.0", "GPL-2.0-only", "CC-BY-NC-4.0"], "noncommercial"),
 ]
 
+# The whole licence texts that Debian systems carry, by file name.
+SYSTEM_TEXTS = Path("/usr/share/common-licenses")
+WHOLE_TEXTS = {
+    **{name: name for name in ("Apache-2.0", "CC0-1.0", "GFDL-1.2", "GFDL-1.3", "LGPL-2.1", "MPL-1.1", "MPL-2.0")},
+    **{name: f"{name}.0" for name in ("GPL-1", "GPL-2", "GPL-3", "LGPL-2", "LGPL-3")},
+    "BSD": "BSD-3-Clause",
+}
+PATTERNS = {name: regex.compile(rf"\b(?:{pattern})\b") for name, pattern in SENTENCES.items()}
+
+
+def plain_evidence(text):
+    """Every sentence against every pattern, with no cues."""
+    sentences = regex.split(r"(?<!\bv(?=\.))[.!?][ \t-\r]|\n[^\p{L}\p{N}\n]*\n", (text or "").lower())
+    for number, sentence in enumerate(sentences):
+        sentence = regex.sub(r"(?<=(?:gpl|gfdl)[^a-z0-9]*v?[0-9][0-9.]*)\+", " or later ", sentence)
+        words = " ".join(regex.findall("[a-z0-9]+", sentence.replace("licence", "license").replace("©", " copyright ")))
+        lacking = {context for context in set(CONTEXTS.values()) if not regex.search(context, words)}
+        found = {name: pattern.search(words) for name, pattern in PATTERNS.items() if CONTEXTS.get(name) not in lacking}
+        yield from ((number, name) for _, name in sorted((hit.start(), name) for name, hit in found.items() if hit))
+
+
+def plain_licenses(ids):
+    found = []
+    for rule in RULES:
+        wanted = rule.sentences.split()
+        for at in range(len(ids)):
+            if ids[at : at + len(wanted)] == wanted and not (rule.fallback and found):
+                found.append(rule.name)
+                later = ("-" if regex.fullmatch(rule.quotes, name) else name for name in ids[at + len(wanted) :])
+                ids = [*ids[:at], *"-" * len(wanted), *later]
+    return list(dict.fromkeys(found))
+
 
 @pytest.fixture(scope="module")
 def findings(spark):
@@ -89,6 +152,20 @@ def test_known_notices(findings, number):
     assert (findings[number].licenses, findings[number].category) == CASES[number][1:]
 
 
+@pytest.mark.skipif(not all((SYSTEM_TEXTS / name).exists() for name in WHOLE_TEXTS), reason="no licence texts here")
+def test_a_whole_licence_text_states_only_itself(spark):
+    docs = documents(spark, enumerate((SYSTEM_TEXTS / name).read_text() for name in WHOLE_TEXTS))
+    assert [row[1] for row in tuples(scan_licenses(docs))] == [[name] for name in WHOLE_TEXTS.values()]
+
+
+def test_a_plain_matcher_agrees_on_the_notices_and_a_whole_corpus(spark):
+    corpus = read_table(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"), "documents")
+    texts = [text for text, *_ in CASES if len(text) < 1000] + [text for (text,) in tuples(corpus, "text")]
+    for row in scan_licenses(documents(spark, enumerate(texts))).collect():
+        evidence = list(plain_evidence(texts[row.doc_id]))
+        assert (row.evidence, row.licenses) == (evidence, plain_licenses([name for _, name in evidence]))
+
+
 def test_cues_change_no_result_whatever_the_spacing(spark):
     texts = [text.replace(" ", gap) for text, *_ in CASES if len(text) < 1000 for gap in (" ", "_", "\u00a0", "\n * ")]
     docs = documents(spark, list(enumerate(texts)))
