@@ -71,6 +71,12 @@ def url_site(url: Column) -> tuple[Column, Column]:
     return F.lower(F.try_parse_url(url, F.lit("HOST"))), folder
 
 
+def numbered_urls(pages: DataFrame) -> DataFrame:
+    """``doc_id`` and ``url`` of the pages whose path ends in a number, for sites that publish a document by its id."""
+    number = F.regexp_extract(F.try_parse_url("url", F.lit("PATH")), "/([0-9]+)/?$", 1)
+    return pages.select(number.try_cast("long").alias("doc_id"), "url").na.drop()
+
+
 def score_quality(
     docs: DataFrame,
     labels: DataFrame,
@@ -78,28 +84,35 @@ def score_quality(
     path: Column,
     carry: bool = False,
     max_documents: int = MAX_TRAINING_DOCUMENTS,
+    urls: DataFrame | None = None,
 ) -> DataFrame:
     """One row per input row: ``doc_id``, ``text_score``, ``host_prior``, ``site_prior``, ``score`` and ``keep``.
 
     ``labels`` has ``doc_id`` and ``quality``. The text model is fitted on at most ``max_documents`` of them; the site
     statistics cover every row, by its label if it has one and otherwise by its ``text_score``. ``score`` is the
-    probability of good quality, and ``keep`` is true from 0.5.
+    probability of good quality, and ``keep`` is true from 0.5. A document that ``urls`` lists by ``doc_id`` belongs to
+    the site of its first ``url`` with a host, and any other to its ``host`` and ``path``.
 
-    Texts of any length are read whole, and null counts as empty. Null hosts form one site, as do the null paths of a
-    host. A null id is scored but has no label; repeated rows each count for their site and score alike. Unless there
-    are labels of both kinds, texts are no evidence, and without any labels all are kept. Other columns are ignored,
-    and no rows give no rows.
+    Texts of any length are read whole. One without a letter or digit, such as a null, empty or blank one, scores 0 on
+    any site. Null hosts form one site, as do the null paths of a host. A null id is scored but has no label; repeated
+    rows each count for their site and score alike. Unless there are labels of both kinds, words are no evidence, and
+    without any labels all texts with words are kept. Other columns are ignored, and no rows give no rows.
     """
-    host, path = (F.coalesce(part.cast("string"), F.lit("")) for part in (host, path))
-    keys = F.xxhash64(host).alias("host"), F.xxhash64(host, path).alias("path")
-    measured = per_document(docs, *keys, text_statistics(whole_text()).alias("statistics"), carry=carry)
+    text = whole_text()
+    measures = text.rlike(r"[\p{L}\p{N}]").alias("has_words"), text_statistics(text).alias("statistics")
+    measured = per_document(docs, _site(host, path).alias("site"), *measures, carry=carry)
+    if urls is not None:
+        measured = _at_listed_sites(measured, urls)
+    measured = measured.select("*", "site.*").drop("site")
     known = materialize(known_labels(labels, "quality"), "quality-labels")
     rows = store_numbered(measured.join(known, "doc_id", "left"), "text-statistics")
 
-    model = fit_text_model(rows.where(F.col("label").isNotNull()), max_documents)
+    model = fit_text_model(rows.where(F.col("label").isNotNull() & F.col("has_words")), max_documents)
     rows = rows.withColumn("log_odds", model.log_odds(F.col("statistics"))).drop("statistics")
     rows = rows.withColumn("text_score", _probability(F.col("log_odds")))
-    rows = with_site_priors(rows.withColumn("seen", F.coalesce("label", "text_score")))
+    # A text without words, such as that of a failed download, counts for its site as an average one.
+    guess = F.when(F.col("has_words"), F.col("text_score")).otherwise(model.rate)
+    rows = with_site_priors(rows.withColumn("seen", F.coalesce("label", guess)))
 
     prior = F.least(F.greatest("site_prior", F.lit(1 - _MAX_PRIOR)), F.lit(_MAX_PRIOR))
     evidence = F.col("log_odds") - math.log(model.rate / (1 - model.rate))
@@ -142,8 +155,20 @@ def fit_text_model(labelled: DataFrame, max_documents: int = MAX_TRAINING_DOCUME
     return TextModel(knots.ravel(), values.max(axis=0), slopes, float(weights[-1] - centre @ slopes), rate)
 
 
+def _site(host: Column, path: Column) -> Column:
+    host, path = (F.coalesce(part.cast("string"), F.lit("")) for part in (host, path))
+    return F.struct(F.xxhash64(host).alias("host"), F.xxhash64(host, path).alias("path"))
+
+
+def _at_listed_sites(measured: DataFrame, urls: DataFrame) -> DataFrame:
+    host, path = url_site(F.col("url"))
+    listed = urls.where(host.isNotNull()).groupBy("doc_id").agg(F.min("url").alias("url"))
+    site = F.when(F.col("url").isNull(), F.col("site")).otherwise(_site(host, path))
+    return measured.join(materialize(listed, "listed-sites"), "doc_id", "left").withColumn("site", site).drop("url")
+
+
 def _probability(log_odds: Column) -> Column:
-    return 1 / (1 + F.exp(-log_odds))
+    return F.when(F.col("has_words"), 1 / (1 + F.exp(-log_odds))).otherwise(0.0)
 
 
 def _measure(text: bytes) -> list[float]:

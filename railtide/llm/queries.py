@@ -21,13 +21,14 @@ from railtide.llm.line_dedup import build_line_index, drop_repeated_lines
 from railtide.llm.main_text import extract_main_text
 from railtide.llm.manifest import build_manifest
 from railtide.llm.packing import PACKING_TOKENIZER, cut_pieces, pack_pieces
-from railtide.llm.quality import score_quality
+from railtide.llm.quality import numbered_urls, score_quality
 from railtide.llm.search import quantize, top_k_search
 from railtide.llm.secret_scan import BASE_RULES, scan_secrets
 from railtide.llm.simhash import find_near_copies
 from railtide.llm.tokenizer import tokenizer_file
 from railtide.llm.toxicity import DEFAULT_THRESHOLD, flag_toxic
-from railtide.sources.tables import read_table
+from railtide.sources.filesystem import find
+from railtide.sources.tables import read_table, table_path
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 QUERY_EVERY = 50
@@ -66,9 +67,11 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's chance of being of good quality. Its source serves as the host, and its language as the path."""
+    """Every document's chance of being of good quality. Its site is that of its page, or else its source and lang."""
     docs, labels = read_table(spark, data_dir, "documents"), learnable_labels(spark, data_dir)
-    return score_quality(docs, labels, host=F.col("source"), path=F.col("lang")).withColumn("held_out", is_held_out())
+    urls = numbered_urls(read_table(spark, data_dir, "pages")) if find(spark, table_path(data_dir, "pages")) else None
+    scored = score_quality(docs, labels, host=F.col("source"), path=F.col("lang"), urls=urls)
+    return scored.withColumn("held_out", is_held_out())
 
 
 def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,14 +3,15 @@
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from railtide.llm.frames import store_numbered
-from railtide.llm.quality import score_quality, url_site
+from railtide.llm.quality import numbered_urls, score_quality, url_site
 from railtide.llm.site_priors import with_site_priors
 from tests.helpers import frame, tuples
-from tests.llm.corpus import documents, odd_documents, prose
+from tests.llm.corpus import documents, odd_documents, ordered, prose
 
 LABELS = "doc_id long, quality int"
 DAMAGE = [
@@ -69,7 +70,46 @@ def test_priors_recover_planted_sites_and_leave_each_document_out(spark):
     assert strength.std() < 1e-3 and 11 < strength.mean() < 23
 
 
+def test_posteriors_equal_a_plain_computation(spark):
+    rng = np.random.default_rng(1)
+    rows = pd.DataFrame({"path": rng.integers(0, 40, 500)}).assign(host=lambda rows: rows.path // 5)
+    rows["seen"] = rng.normal(rng.normal(0.5, 0.2, 8)[rows.host] + rng.normal(0, 0.1, 40)[rows.path], 0.2)
+    noise = ((rows.seen - rows.groupby("path").seen.transform("mean")) ** 2).sum() / (500 - rows.path.nunique())
+
+    def strength(families):
+        excess = sum((n * (m - np.average(m, weights=n)) ** 2).sum() - (len(n) - 1) * noise for n, m in families)
+        return noise * sum(n.sum() - (n**2).sum() / n.sum() for n, _ in families) / excess
+
+    paths = rows.groupby(["host", "path"]).seen.agg(n="count", m="mean").reset_index()
+    per_path = strength([(own.n, own.m) for _, own in paths.groupby("host")])
+    paths["weight"] = paths.n * per_path / (paths.n + per_path)
+    weights = paths.groupby("host").weight.sum()
+    means = (paths.weight * paths.m).groupby(paths.host).sum() / weights
+    per_host = strength([(weights, means)])
+    overall = np.average(means, weights=weights / (weights + per_host))
+
+    table = store_numbered(frame(spark, rows.itertuples(index=False), "path long, host long, seen double"), "test")
+    for row in with_site_priors(table).collect():
+        siblings, own = paths[(paths.host == row.host) & (paths.path != row.path)], rows.seen[rows.path == row.path]
+        host_prior = np.average([*siblings.m, overall], weights=[*siblings.weight, per_host])
+        site_prior = (own.sum() - row.seen + per_path * host_prior) / (len(own) - 1 + per_path)
+        assert (row.host_prior, row.site_prior) == pytest.approx((host_prior, site_prior))
+
+
+def test_pages_give_sites_and_no_site_saves_a_text_without_words(spark):
+    hosts = ["good.example", "fine.example", "bad.example", "worse.example"]
+    urls = [f"https://{hosts[n % 4]}/{'ab'[n // 4 % 2]}/{n}{['', '/', '?page=2#top'][n % 3]}" for n in range(240)]
+    pages = frame(spark, [(url,) for url in [*urls, urls[0], None, "%%/7", "https://good.example/about"]], "url string")
+    texts = dict.fromkeys(range(241), "The same text.") | {4: None, 8: "", 12: " \n", 16: ". . ."}
+    labels = frame(spark, [(n, int(n % 4 < 2)) for n in range(20, 240)], LABELS)
+    scored = score_quality(documents(spark, texts.items()), labels, F.lit("feed"), F.lit(""), urls=numbered_urls(pages))
+    scores = [score for _, score in tuples(scored, "doc_id", "score")]
+    assert len(scores) == 241 and scores[2] < 0.1 < scores[240] < 0.9 < scores[0]
+    assert scores[4:20:4] == [0, 0, 0, 0]
+
+
 def test_no_labels_and_no_rows(spark):
     no_labels, site = frame(spark, [], LABELS), F.lit("one")
-    assert set(tuples(score_quality(documents(spark, odd_documents()), no_labels, site, site), "keep")) == {(True,)}
+    verdicts = tuples(score_quality(documents(spark, odd_documents()), no_labels, site, site), "doc_id", "keep")
+    assert verdicts == ordered((doc_id, bool(text and text.strip())) for doc_id, text in odd_documents())
     assert score_quality(documents(spark, []), no_labels, site, site).count() == 0
