@@ -8,9 +8,10 @@ bucket, and only pairs that pass all of them get the full Hamming check.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import combinations, count
 
 import numpy as np
@@ -27,6 +28,8 @@ BITS = 64
 MAX_DISTANCE = 7
 BLOCK_ROWS = 512
 
+# Beyond so many blocks, the tiles of a bucket repeat its rows more often than the keys of a longer chain do.
+_MAX_BLOCKS = 4
 _CHANCE_BUCKET_ROWS = 16
 _ROWS_AT_ONCE = 100_000
 
@@ -62,6 +65,18 @@ class Ring:
             if all(spent <= self.budget(half // 2 + 1) for spent, half in enumerate(hidden, 1)):
                 yield sum(mask for half, mask in enumerate(halves) if half not in hidden)
 
+    def tables(self, length: int) -> list[tuple[int, int]]:
+        """The start and the mask of each way to key a fingerprint by a chain of so many segments."""
+        return [(start, mask) for start in range(self.segments) for mask in self.key_masks(start, length)]
+
+    def parents(self, length: int) -> list[int]:
+        """For each of the ``tables``, the number of one a segment shorter whose buckets it subdivides."""
+        shorter = self.tables(length - 1)
+        return [
+            next(number for number, (origin, part) in enumerate(shorter) if origin == start and part & mask == part)
+            for start, mask in self.tables(length)
+        ]
+
     def key_length(self, rows: int) -> int:
         """The shortest chain of two or more segments whose keys bring few unrelated fingerprints together."""
         for length in range(2, self.segments):
@@ -76,38 +91,63 @@ def link_fingerprints(
     """Edges ``(a, b)`` that connect the same fingerprints as all pairs within ``distance`` would.
 
     ``fingerprints`` is a stored table of distinct values in ``fingerprint``. Tasks give back spanning forests, never
-    all pairs. A bucket above ``block_rows`` is cut into blocks, and every two blocks are compared as a tile of their
-    own. Neither that nor ``key_length`` changes what is connected.
+    all pairs. A bucket far above ``block_rows`` is split by the keys of ever longer chains. What is then still above it
+    is cut into blocks, and every two blocks are compared as a tile of their own. Neither that nor ``key_length``
+    changes what is connected.
     """
     ring = Ring(distance)
-    length = key_length or ring.key_length(fingerprints.count())
-    starts, masks = zip(*((start, mask) for start in range(ring.segments) for mask in ring.key_masks(start, length)))
-    signed_masks = F.array(*(F.lit(mask).cast("long") for mask in np.array(masks, np.uint64).view(np.int64).tolist()))
-    keyed = fingerprints.select("fingerprint", F.posexplode(signed_masks).alias("table", "mask")).select(
-        "fingerprint", "table", F.col("fingerprint").bitwiseAND(F.col("mask")).alias("key")
-    )
-    tiles = (
-        _with_tiles(keyed, block_rows)
-        .repartition("table", "key", "tile")
-        .groupBy("table", "key", "tile")
-        .agg(F.collect_list("fingerprint").alias("members"))
-        .where(F.size("members") > 1)
-        .select("table", "members")
-    )
-    return tiles.mapInArrow(partial(_link_tiles, ring=ring, starts=np.array(starts)), "a long, b long")
-
 
-def _with_tiles(keyed: DataFrame, block_rows: int) -> DataFrame:
-    """Add ``tile``. A row of a crowded bucket is repeated for each other block that its own has to meet."""
-    sizes = keyed.groupBy("table", "key").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
-    crowded = broadcast_if_small(materialize(sizes.where(F.col("blocks") > 1), "crowded-buckets"))
-    blocks = F.coalesce("blocks", F.lit(1))
-    own, other = F.pmod(F.xxhash64("fingerprint"), blocks), F.col("other")
+    def forests(length: int, tiled: DataFrame) -> DataFrame:
+        starts = np.array([start for start, _ in ring.tables(length)])
+        return (
+            tiled.repartition("table", "key", "tile")
+            .groupBy("table", "key", "tile")
+            .agg(F.collect_list("fingerprint").alias("members"))
+            .where(F.size("members") > 1)
+            .select("table", "members")
+            .mapInArrow(partial(_link_tiles, ring=ring, starts=starts), "a long, b long")
+        )
+
+    levels = _tiles_by_length(fingerprints, ring, key_length or ring.key_length(fingerprints.count()), block_rows)
+    return reduce(DataFrame.union, (forests(length, tiled) for length, tiled in levels))
+
+
+def _tiles_by_length(rows: DataFrame, ring: Ring, length: int, block_rows: int) -> Iterator[tuple[int, DataFrame]]:
+    """For each length of chain that is needed, the rows that are compared under its keys, with their tiles."""
+    rows, parents = rows.select("fingerprint", F.lit(0).alias("table")), [0] * len(ring.tables(length))
+    overfull = F.col("blocks") > _MAX_BLOCKS
+    while True:
+        keyed = _keyed(rows, ring.tables(length), parents)
+        sizes = keyed.groupBy("table", "key").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
+        crowded = materialize(sizes.where(F.col("blocks") > 1), "crowded-buckets")
+        sized = keyed.join(broadcast_if_small(crowded), ["table", "key"], "left").fillna({"blocks": 1})
+        if length == ring.segments or crowded.where(overfull).isEmpty():
+            yield length, _with_tiles(sized)
+            return
+        yield length, _with_tiles(sized.where(~overfull))
+        rows = materialize(sized.where(overfull).select("fingerprint", "table"), "overfull-buckets")
+        length += 1
+        parents = ring.parents(length)
+
+
+def _keyed(rows: DataFrame, tables: list[tuple[int, int]], parents: list[int]) -> DataFrame:
+    """Each row with its ``key`` in every one of the ``tables`` whose parent is the row's own ``table``."""
+    children = [[] for _ in range(max(parents) + 1)]
+    for number, ((_, mask), parent) in enumerate(zip(tables, parents)):
+        children[parent].append({"table": number, "mask": int(np.uint64(mask).view(np.int64))})
+    lookup = F.from_json(F.lit(json.dumps(children)), "array<array<struct<table: int, mask: long>>>")
+    masked = rows.select("fingerprint", F.inline(F.get(lookup, "table")))
+    return masked.select("fingerprint", "table", F.col("fingerprint").bitwiseAND(F.col("mask")).alias("key"))
+
+
+def _with_tiles(sized: DataFrame) -> DataFrame:
+    """Add ``tile``. A row of a bucket of several ``blocks`` is repeated for each other one that its own has to meet."""
+    blocks, other = F.col("blocks"), F.col("other")
+    own = F.pmod(F.xxhash64("fingerprint"), blocks)
     return (
-        keyed.join(crowded, ["table", "key"], "left")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        sized.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .where((own != other) | (blocks == 1))
-        .select(*keyed.columns, (F.least(own, other) * blocks + F.greatest(own, other)).alias("tile"))
+        .select("fingerprint", "table", "key", (F.least(own, other) * blocks + F.greatest(own, other)).alias("tile"))
     )
 
 

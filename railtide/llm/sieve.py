@@ -32,18 +32,9 @@ def with_findings(rows: DataFrame, own_identity: Column, findings: DataFrame) ->
     ``findings`` is a stored table with at most one row per ``identity``. ``rows`` is read twice, so it should be cheap
     to read.
     """
-    blocks = min(findings.count() // _IDS_PER_BLOCK + 1, MAX_BLOCKS)
-    block, word, bits = _place(F.col("identity.doc_id"), blocks)
-    words = F.array(*(F.bit_or(F.when(word == number, bits).otherwise(0)) for number in range(_BLOCK_WORDS)))
-    sieve = materialize(findings.groupBy(block.alias("block")).agg(words.alias("words")), "sieve")
-
-    block, word, bits = _place(F.col("row.doc_id").cast("long"), blocks)
-    packed = rows.select(F.struct("*").alias("row"), own_identity.alias("identity"))
-    probed = packed.join(F.broadcast(sieve), block == F.col("block"), "left")
-    may_have_one = F.col("words")[word].bitwiseAND(bits).eqNullSafe(bits)
+    suspects, others = _sift(_packed(rows, own_identity), findings)
     # Against a stored table, adaptive execution can split the join of a row that is repeated very often.
-    joined = probed.where(may_have_one).select(*packed.columns).join(findings.hint("merge"), "identity", "left")
-    return joined.unionByName(probed.where(~may_have_one).select(*packed.columns), allowMissingColumns=True)
+    return suspects.join(findings.hint("merge"), "identity", "left").unionByName(others, allowMissingColumns=True)
 
 
 def without_surplus(docs: DataFrame, own_identity: Column, contenders: DataFrame, winners: DataFrame) -> DataFrame:
@@ -51,14 +42,32 @@ def without_surplus(docs: DataFrame, own_identity: Column, contenders: DataFrame
     marked = contenders.join(winners.select("row_key", F.lit(True).alias("stays")), "row_key", "left")
     verdicts = marked.groupBy("identity").agg((F.count("stays") > 0).alias("stays"), F.count("*").alias("rows"))
     surplus = materialize(verdicts.where(~F.col("stays") | (F.col("rows") > 1)).drop("rows"), "surplus-rows")
-    judged = with_findings(docs, own_identity, surplus)
-    kept = judged.where(F.col("stays").isNull())
-    if not surplus.where("stays").isEmpty():
-        # A winner that is itself a repeated row is set aside with the losers, and one of its rows comes back.
-        kept = kept.union(judged.where("stays").dropDuplicates(["identity"]))
+    losers, repeated_winners = surplus.where("NOT stays"), surplus.where("stays")
+    suspects, others = _sift(_packed(docs, own_identity), losers)
+    kept = suspects.join(losers.hint("merge"), "identity", "left_anti").unionByName(others)
+    if not repeated_winners.isEmpty():
+        suspects, others = _sift(kept, repeated_winners)
+        kept = suspects.dropDuplicates(["identity"]).unionByName(others)
     return kept.select("row.*")
 
 
+def _packed(rows: DataFrame, own_identity: Column) -> DataFrame:
+    return rows.select(F.struct("*").alias("row"), own_identity.alias("identity"))
+
+
+def _sift(packed: DataFrame, findings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The packed rows that may have one of the findings, and those that certainly have none."""
+    blocks = min(findings.count() // _IDS_PER_BLOCK + 1, MAX_BLOCKS)
+    block, word, bits = _place(F.col("identity.doc_id"), blocks)
+    words = F.array(*(F.bit_or(F.when(word == number, bits).otherwise(0)) for number in range(_BLOCK_WORDS)))
+    sieve = materialize(findings.groupBy(block.alias("block")).agg(words.alias("words")), "sieve")
+
+    block, word, bits = _place(F.col("row.doc_id").cast("long"), blocks)
+    probed = packed.join(F.broadcast(sieve), block == F.col("block"), "left")
+    may_have_one = F.col("words")[word].bitwiseAND(bits).eqNullSafe(bits)
+    return probed.where(may_have_one).select(*packed.columns), probed.where(~may_have_one).select(*packed.columns)
+
+
 def _place(doc_id: Column, blocks: int) -> tuple[Column, Column, Column]:
     """The block of an id, its word in that block, and its bits in that word."""
     digest = F.xxhash64(doc_id)

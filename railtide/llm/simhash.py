@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railtide.llm.components import connected_components
-from railtide.llm.frames import broadcast_if_small, join_by_origin, per_document, store_numbered, whole_text
+from railtide.llm.frames import join_by_origin, per_document, store_numbered, whole_text
 from railtide.llm.pigeonring import BITS, link_fingerprints
+from railtide.llm.sieve import identity, without_surplus
 from railtide.scratch import materialize
 
 SHINGLE_WORDS = 4
@@ -62,24 +63,13 @@ def drop_near_copies(
 ) -> DataFrame:
     """Of each group of ``find_near_copies`` exactly one row, that with the smallest id, with all its columns.
 
-    The texts are not stored but read a second time, so ``docs`` should be cheap to read.
+    The texts are not stored but read again, so ``docs`` should be cheap to read. Only rows that may have to go are
+    shuffled.
     """
-    content = F.xxhash64("text")
-    rows = _fingerprinted(docs, shingle_words, content.alias("content"))
+    own_identity = identity(F.col("text"))
+    rows = _fingerprinted(docs, shingle_words, own_identity.alias("identity"))
     _, groups = _group(rows, max_distance)
-    marked = rows.join(groups.select("first.row_key", F.lit(True).alias("stays")), "row_key", "left")
-    verdicts = marked.groupBy("doc_id", "content").agg(F.max("stays").alias("stays"), F.count("*").alias("rows"))
-    surplus = materialize(verdicts.where(F.col("stays").isNull() | (F.col("rows") > 1)), "surplus-rows")
-
-    def held_against(listed: DataFrame, how: str) -> DataFrame:
-        listed = broadcast_if_small(listed)
-        return docs.join(listed, docs["doc_id"].eqNullSafe(listed["doc_id"]) & (content == listed["content"]), how)
-
-    # A winner that is itself a repeated row is set aside with the losers, and one of its rows comes back.
-    kept, repeated = held_against(surplus, "left_anti"), surplus.where("stays")
-    if repeated.isEmpty():
-        return kept
-    return kept.union(held_against(repeated, "left_semi").dropDuplicates(["doc_id", "text"]))
+    return without_surplus(docs, own_identity, rows, groups.select("first.row_key"))
 
 
 def _fingerprinted(docs: DataFrame, shingle_words: int, *others: Column) -> DataFrame:

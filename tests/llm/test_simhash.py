@@ -10,6 +10,7 @@ import xxhash
 from hypothesis import given
 from hypothesis import strategies as st
 
+from railtide.llm import pigeonring
 from railtide.llm.components import connected_components
 from railtide.llm.pigeonring import Ring, link_fingerprints
 from railtide.llm.simhash import drop_near_copies, find_near_copies
@@ -95,6 +96,23 @@ def test_links_connect_what_all_pairs_would(spark, without_coalescing, key_lengt
     assert components(tuples(link_fingerprints(table, 4, key_length, block_rows))) == components(close_pairs(values))
 
 
+@pytest.mark.parametrize("distance", range(1, 7))
+def test_every_longer_key_subdivides_a_shorter_one(distance):
+    ring = Ring(distance)
+    for length in range(2, ring.segments + 1):
+        shorter = ring.tables(length - 1)
+        for (start, mask), parent in zip(ring.tables(length), ring.parents(length), strict=True):
+            assert shorter[parent][0] == start and not shorter[parent][1] & ~mask
+
+
+def test_a_crowded_bucket_shuffles_rows_in_proportion_to_its_size(spark):
+    def tiled_rows(size):
+        table = spark.range(size).selectExpr("shiftleft(xxhash64(id), 19) AS fingerprint")
+        return sum(tiled.count() for _, tiled in pigeonring._tiles_by_length(table, Ring(4), 2, 512))
+
+    assert tiled_rows(40_000) < 12 * tiled_rows(4_000)
+
+
 def test_components_of_chains_stars_and_random_graphs(spark):
     rng = random.Random(5)
     edges = [(n, n + 1) for n in range(300)] + [(-1, -n) for n in range(2, 500)] + [(2**63 - 1, -(2**63))] * 2
