@@ -4,8 +4,9 @@ Lines are counted by their 128-bit hashes. The distinct hashes are dealt to shar
 hash with three compact arrays: a fingerprint, the number of documents and the document that keeps the line. A line
 that only one document has needs no slot, since failing the fingerprint says just that.
 
-An index within ``max_broadcast_bytes`` goes to the documents, which are then rewritten without any shuffle. A larger
-one stays where it is and the documents send their hashes to its shards. Lines of text are never joined.
+The index is never gathered in one place, whatever its size. Documents send their line hashes to its shards, which
+answer with the numbers of the lines that have to go. Lines of text are never joined, the corpus is not stored, and
+documents that lose nothing pass straight through.
 """
 
 from __future__ import annotations
@@ -22,15 +23,14 @@ from pyspark.sql import functions as F
 from railtide.llm.arrays import offsets_of
 from railtide.llm.frames import broadcast_if_small, per_document, store_numbered, whole_text
 from railtide.llm.perfect_hash import PerfectHash
+from railtide.llm.sieve import identity, with_findings
 from railtide.scratch import materialize
 
 SHARD_LINES = 250_000
-MAX_BROADCAST_BYTES = 128 << 20
-PROBES_PER_TASK = 2_000_000
+PROBES_PER_TASK = 250_000
 
 _NULL_ID = np.iinfo(np.int64).min
 _ARRAY_TYPES = {"fingerprints": "<i8", "counts": "<u4", "owners": "<i8"}
-_BYTES_PER_LINE = 21
 _SHARD_SCHEMA = "shard long, level_sizes array<long>, bits binary, fingerprints binary, counts binary, owners binary"
 
 
@@ -75,19 +75,27 @@ def drop_repeated_lines(
     index: LineIndex,
     min_documents: int = 5,
     carry: bool = False,
-    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+    probes_per_task: int = PROBES_PER_TASK,
 ) -> DataFrame:
     """One row per input row: ``doc_id``, ``n_lines``, ``dropped_lines`` (numbers from 0) and the ``text`` that stays.
 
     A key that ``min_documents`` or more documents hold loses all its lines, except in the largest ``doc_id`` among
     them. Rows that share that id all keep it, and a null id counts as the smallest. A null or empty text is one empty
     line; texts of any length are read whole. Other columns are ignored, and no rows give no rows.
+
+    ``docs`` is read several times, so it should be cheap to read. A shard is copied once for every ``probes_per_task``
+    lines that ask it, so a line that most documents hold is no burden on any task.
     """
     if min_documents < 2:
         raise ValueError("a repeated line is in at least 2 documents")
     texts = per_document(docs, whole_text().alias("text"), carry=carry)
-    probe = _probe_in_place if index.n_lines * _BYTES_PER_LINE <= max_broadcast_bytes else _probe_at_shards
-    marked = probe(texts, index, min_documents).withColumn("lines", F.split("text", "\n"))
+    own_identity = identity(F.col("text"))
+    losses = _probe(texts.withColumn("identity", own_identity), index, min_documents, probes_per_task)
+    marked = with_findings(texts, own_identity, losses).select(
+        "row.*",
+        F.split("row.text", "\n").alias("lines"),
+        F.coalesce("dropped_lines", F.array().cast("array<int>")).alias("dropped_lines"),
+    )
     staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped_lines")
     kept = F.array_join(F.transform(staying, lambda number: F.get("lines", number)), "\n")
     carried = ["doc"] if carry else []
@@ -126,58 +134,37 @@ def _build(lines: pa.Table) -> pa.Table:
     return pa.Table.from_pylist([row])
 
 
-def _probe_in_place(texts: DataFrame, index: LineIndex, min_documents: int) -> DataFrame:
-    """Add ``dropped_lines`` from a broadcast of the whole index."""
-    rows = texts.sparkSession.sparkContext.broadcast([row.asDict() for row in index.shards.collect()])
-    n_shards, min_chars = index.n_shards, index.min_chars
-
-    @F.arrow_udf("array<int>")
-    def dropped_lines(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        shards = {row["shard"]: _Shard(row) for row in rows.value}
-        for doc_ids, batch in batches:
-            lines = _hash_lines(doc_ids, batch, min_chars)
-            homes = lines["high"].to_numpy() % n_shards
-            drops = np.zeros(len(lines), bool)
-            for number, shard in shards.items():
-                own = np.flatnonzero(homes == number)
-                drops[own] = shard.drops(lines.take(own), min_documents)
-            per_row = np.bincount(lines["row"].to_numpy()[drops], minlength=len(batch))
-            yield pa.ListArray.from_arrays(offsets_of(per_row), lines["number"].to_numpy()[drops])
-
-    return texts.withColumn("dropped_lines", dropped_lines("doc_id", "text"))
-
-
-def _probe_at_shards(texts: DataFrame, index: LineIndex, min_documents: int) -> DataFrame:
-    """Add ``dropped_lines`` by sending each line's hash to a copy of its shard. Busy shards get more copies."""
+def _probe(texts: DataFrame, index: LineIndex, min_documents: int, probes_per_task: int) -> DataFrame:
+    """The stored ``dropped_lines`` of each ``identity`` that loses any, from a copy of each line's shard."""
     min_chars = index.min_chars
 
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lines = _hash_lines(batch["doc_id"], batch["text"], min_chars)
-            yield from lines.set_column(0, "row_key", batch["row_key"].take(lines["row"].to_numpy())).to_batches()
+            yield from lines.set_column(0, "identity", batch["identity"].take(lines["row"].to_numpy())).to_batches()
 
     def answer(lines: pa.Table, shard: pa.Table) -> pa.Table:
         drops = _Shard(shard.to_pylist()[0]).drops(lines, min_documents) if len(shard) else np.zeros(len(lines), bool)
-        return lines.select(["row_key", "number"]).filter(drops)
+        return lines.select(["identity", "number"]).filter(drops)
 
-    stored = store_numbered(texts, "texts")
-    probes = stored.select("row_key", "doc_id", "text").mapInArrow(
-        hashes, "row_key long, doc_id long, number int, high long, low long"
+    line = f"identity {texts.schema['identity'].dataType.simpleString()}"
+    probes = texts.select("identity", "doc_id", "text").mapInArrow(
+        hashes, f"{line}, doc_id long, number int, high long, low long"
     )
-    probes = materialize(probes.withColumn("shard", F.pmod("high", index.n_shards)), "line-probes")
-    load = probes.groupBy("shard").agg(F.ceil(F.count("*") / PROBES_PER_TASK).alias("copies"))
+    probes = store_numbered(probes.withColumn("shard", F.pmod("high", index.n_shards)), "line-probes")
+    load = probes.groupBy("shard").agg(F.ceil(F.count("*") / probes_per_task).alias("copies"))
     load = broadcast_if_small(materialize(load, "shard-load"))
-    asking = probes.join(load, "shard").withColumn("copy", F.pmod(F.xxhash64("row_key", "number"), "copies"))
+    asking = probes.join(load, "shard").withColumn("copy", F.pmod(F.xxhash64("row_key"), "copies"))
     copies = index.shards.join(load, "shard").withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
     dropped = (
-        asking.groupBy("shard", "copy")
+        asking.drop("copies", "row_key")
+        .groupBy("shard", "copy")
         .cogroup(copies.drop("copies").groupBy("shard", "copy"))
-        .applyInArrow(answer, "row_key long, number int")
-        .groupBy("row_key")
-        .agg(F.sort_array(F.collect_list("number")).alias("dropped_lines"))
+        .applyInArrow(answer, f"{line}, number int")
+        .groupBy("identity")
+        .agg(F.sort_array(F.collect_set("number")).alias("dropped_lines"))
     )
-    none = F.array().cast("array<int>")
-    return stored.join(dropped, "row_key", "left").withColumn("dropped_lines", F.coalesce("dropped_lines", none))
+    return materialize(dropped, "dropped-lines")
 
 
 def _hash_lines(doc_ids: pa.Array, texts: pa.Array, min_chars: int) -> pa.Table:

@@ -6,12 +6,11 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from railtide.llm import line_dedup
 from railtide.llm.line_dedup import build_line_index, drop_repeated_lines
 from railtide.llm.perfect_hash import PerfectHash
 from railtide.scratch import materialize
 from tests.helpers import tuples
-from tests.llm.corpus import documents, lower_ascii, odd_documents, ordered, plan_of, prose
+from tests.llm.corpus import documents, lower_ascii, odd_documents, ordered, prose, shuffled_rows
 
 
 def corpus():
@@ -60,23 +59,24 @@ def test_the_hash_refuses_equal_keys():
         PerfectHash.build(np.ones((2, 2), np.int64))
 
 
-def test_a_small_index_is_probed_without_a_shuffle(indexed):
-    result, expected = drop_repeated_lines(*indexed), ordered(brute_force(corpus()))
+def test_matches_brute_force_and_shuffles_only_texts_that_lose_lines(spark, indexed):
+    rng = random.Random(2)
+    rows = [*corpus(), *((number, prose(rng, 20)) for number in range(1000, 3000))]
+    docs = materialize(documents(spark, rows), "test")
+    result, expected = drop_repeated_lines(docs, indexed[1]), ordered(brute_force(rows))
     assert indexed[1].n_shards > 3 and sum(len(row[2]) for row in expected) > 200
     assert tuples(result) == expected
-    assert "Exchange" not in plan_of(result)
+    losing = sum(bool(row[2]) for row in expected)
+    assert losing - 5 <= max(shuffled_rows(result)) <= losing + 30
 
 
-def test_a_large_index_gives_the_same_result_at_its_shards(indexed, monkeypatch):
-    monkeypatch.setattr(line_dedup, "PROBES_PER_TASK", 50)
-    result = drop_repeated_lines(*indexed, carry=True, max_broadcast_bytes=0)
+def test_busy_shards_are_copied_with_the_same_result(indexed):
+    result = drop_repeated_lines(*indexed, carry=True, probes_per_task=50)
     assert tuples(result.drop("doc")) == ordered(brute_force(corpus()))
 
 
-@pytest.mark.parametrize("max_bytes", [line_dedup.MAX_BROADCAST_BYTES, -1])
-def test_an_empty_index_drops_nothing(spark, max_bytes):
+def test_an_empty_index_drops_nothing(spark):
     nothing, rows = documents(spark, []), odd_documents()
     index = build_line_index(nothing)
-    assert drop_repeated_lines(nothing, index, max_broadcast_bytes=max_bytes).count() == 0
-    result = drop_repeated_lines(documents(spark, rows), index, max_broadcast_bytes=max_bytes)
-    assert tuples(result) == ordered(brute_force(rows))
+    assert drop_repeated_lines(nothing, index).count() == 0
+    assert tuples(drop_repeated_lines(documents(spark, rows), index)) == ordered(brute_force(rows))
