@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,6 +35,15 @@ def use_text_batches(spark: SparkSession) -> None:
         spark.conf.set(_ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
 
 
+def release_finished_work(spark: SparkSession) -> None:
+    """Let Spark drop the broadcasts and shuffle files that nothing refers to any more.
+
+    Its cleaner learns of them only from a garbage collection, which it would not ask for until half an hour has passed.
+    """
+    gc.collect()
+    spark._jvm.System.gc()
+
+
 def per_document(docs: DataFrame, *columns: Column, carry: bool = False) -> DataFrame:
     """Select ``doc_id`` and ``columns``; with ``carry``, also the whole input row as the struct ``doc``."""
     require_columns(docs, ("doc_id", "text"), "the corpus")

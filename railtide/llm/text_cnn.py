@@ -10,6 +10,7 @@ one channel of the embeddings starts from how much more often each row occurs in
 
 from __future__ import annotations
 
+import io
 import re
 import sys
 from collections import Counter
@@ -75,6 +76,19 @@ class TextCnn:
     weights: np.ndarray
     bias: np.ndarray
 
+    def to_bytes(self) -> bytes:
+        """The weights. Embeddings are in half precision, without the rows of zeros that no training text has used."""
+        used, buffer = self.embeddings.any(axis=1), io.BytesIO()
+        compact = {"embeddings": self.embeddings[used].astype(np.float16), "used": np.packbits(used)}
+        np.savez(buffer, **vars(self) | compact)
+        return buffer.getvalue()
+
+    @classmethod
+    def from_bytes(cls, data: bytes) -> TextCnn:
+        stored, embeddings = dict(np.load(io.BytesIO(data))), np.zeros((BUCKETS, CHANNELS), np.float32)
+        embeddings[np.unpackbits(stored.pop("used")).view(bool)] = stored["embeddings"]
+        return cls(**stored | {"embeddings": embeddings})
+
     def probability(self, words: np.ndarray) -> float:
         """How likely a hashed text is to be positive. It depends on nothing but the text."""
         starts = range(0, len(words) + _SPAN - 1, _WORDS_AT_ONCE)

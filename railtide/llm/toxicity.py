@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import io
 import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -19,6 +18,7 @@ from railtide.llm.labels import bounded_sample, known_labels
 from railtide.llm.sieve import identity, with_findings
 from railtide.llm.text_cnn import TextCnn, train, word_hasher
 from railtide.scratch import materialize
+from railtide.session import literal_rows
 
 DEFAULT_THRESHOLD = 0.3
 MAX_TRAINING_DOCUMENTS = 10_000
@@ -26,6 +26,7 @@ MAX_TRAINING_BYTES = 32 << 20
 
 _THRESHOLDS = (0.02, 0.05, 0.1, 0.15, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 0.95)
 _CALIBRATION_ONE_IN = 6
+_MODEL_PART_BYTES = 1 << 16
 
 
 def flag_toxic(docs: DataFrame, labels: DataFrame, carry: bool = False, **training_bounds: int) -> DataFrame:
@@ -101,37 +102,32 @@ def _train_in_a_task(sample: DataFrame, prior: float) -> TextCnn:
     """Fit the bounded sample on an executor, which hashes the texts as they stream in. Only the weights come back."""
 
     def fit(batches: Iterator[pa.RecordBatch]) -> bytes:
-        hasher, words, labels, weights = word_hasher(), [], [], io.BytesIO()
+        hasher, words, labels = word_hasher(), [], []
         for label, text in rows_of(batches):
             labels.append(label)
             words.append(hasher(text.decode(errors="replace")))
-        np.savez(weights, **vars(train(words, np.array(labels), prior)))
-        return weights.getvalue()
+        return train(words, np.array(labels), prior).to_bytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights = io.BytesIO(fit(batches))
+        weights = fit(batches)
         release_memory()
-        while part := weights.read(1 << 20):
-            yield pa.record_batch({"part": [part]})
+        for start in range(0, len(weights), _MODEL_PART_BYTES):
+            yield pa.record_batch({"part": [weights[start : start + _MODEL_PART_BYTES]]})
 
     in_order = sample.repartition(1).sortWithinPartitions("doc_id").select("label", F.col("text").cast("binary"))
-    received = io.BytesIO()
-    received.writelines(row.part for row in in_order.mapInArrow(run, "part binary").toLocalIterator())
+    received = b"".join(row.part for row in in_order.mapInArrow(run, "part binary").collect())
     # Without any rows, Spark starts no task.
-    if not received.tell():
-        return train([], np.array([]), prior)
-    received.seek(0)
-    return TextCnn(**np.load(received))
+    return TextCnn.from_bytes(received) if received else train([], np.array([]), prior)
 
 
 @contextmanager
 def toxicity_scorer(spark: SparkSession, model: TextCnn) -> Iterator[Callable[[Column], Column]]:
-    """Give a column function from a non-null text to its score. The model's 17 MB are broadcast meanwhile."""
-    weights = spark.sparkContext.broadcast(vars(model))
+    """Give a column function from a non-null text to its score. The model, at most 9 MB, is broadcast meanwhile."""
+    weights = spark.sparkContext.broadcast(model.to_bytes())
 
     @F.arrow_udf("double")
     def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        network, hasher = TextCnn(**weights.value), word_hasher()
+        network, hasher = TextCnn.from_bytes(weights.value), word_hasher()
         for batch in batches:
             texts = (text.as_py().decode(errors="replace") for text in batch.cast(pa.large_binary()))
             yield pa.array([network.probability(hasher(text)) for text in texts], pa.float64())
@@ -191,5 +187,5 @@ def _within_bytes(sample: DataFrame, budget: int) -> DataFrame:
         if size <= budget:
             taken.append(doc_id)
             budget -= size
-    ids = sample.sparkSession.createDataFrame(pa.table({"doc_id": pa.array(taken, pa.int64())}))
+    ids = literal_rows(sample.sparkSession, [{"doc_id": doc_id} for doc_id in taken], "doc_id long")
     return sample.join(F.broadcast(ids), "doc_id", "left_semi")

@@ -42,6 +42,13 @@ def test_wide_filters_learn_word_order(order_model):
     assert np.mean([(model.probability(text) > 0.5) == number % 2 for number, text in enumerate(held_out)]) > 0.95
 
 
+def test_stored_weights_are_small_and_give_the_same_scores(order_model):
+    model, held_out = order_model
+    restored = text_cnn.TextCnn.from_bytes(model.to_bytes())
+    assert all(restored.probability(text) == pytest.approx(model.probability(text), abs=2e-3) for text in held_out)
+    assert len(model.to_bytes()) < model.embeddings.nbytes / 50
+
+
 def test_scoring_in_blocks_changes_nothing(order_model, monkeypatch):
     model, held_out = order_model
     whole = [model.probability(text) for text in held_out]
