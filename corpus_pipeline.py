@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railtide.llm.frames import use_text_batches
+from railtide.llm.frames import release_finished_work, use_text_batches
 from railtide.llm.labels import learnable_labels
 from railtide.llm.line_dedup import build_line_index, drop_repeated_lines
 from railtide.llm.packing import PACKING_TOKENIZER, cut_pieces, pack_pieces
@@ -36,7 +36,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     Texts of any length are scored whole, a null one as empty, and a null language has the default threshold. Repeated
     rows stay or go together. All columns, whatever their names, are left as they are, and no rows give no rows.
     """
-    use_text_batches(spark)
+    _start_stage(spark)
     return drop_toxic(docs, learnable_labels(spark, sf_dir))
 
 
@@ -46,7 +46,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     Texts of any length are read whole, and null and empty ones stay as they are. A repeated row counts each time, and
     all rows with the largest id keep a line. Only ``text`` and ``n_chars`` can change, and no rows give no rows.
     """
-    use_text_batches(spark)
+    _start_stage(spark)
     cleaned = drop_repeated_lines(docs, build_line_index(docs), carry=True)
     return _rewritten(cleaned, "dropped_lines")
 
@@ -57,7 +57,7 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     Texts of any length are read whole; null, empty and blank ones form one group. A null id loses to any other, and of
     a repeated row one stays. All columns, whatever their names, are left as they are, and no rows give no rows.
     """
-    use_text_batches(spark)
+    _start_stage(spark)
     return drop_near_copies(docs)
 
 
@@ -67,7 +67,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     Texts of any length are read whole, and null and empty ones stay as they are. Repeated rows and null ids are treated
     like any other. Only ``text`` and ``n_chars`` can change, and no rows give no rows.
     """
-    use_text_batches(spark)
+    _start_stage(spark)
     return _rewritten(scan_secrets(docs, carry=True), "spans")
 
 
@@ -77,7 +77,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     A long text gives several pieces, and a null or empty one a piece with just the end token. Repeated rows and null
     ids are packed like any other. Other columns are ignored, and no rows give no rows.
     """
-    use_text_batches(spark)
+    _start_stage(spark)
     return pack_pieces(cut_pieces(docs, tokenizer_file(PACKING_TOKENIZER)))
 
 
@@ -115,6 +115,11 @@ def run(spark: SparkSession, sf_dir: str, stage_dir: str | None = None) -> DataF
     return docs
 
 
+def _start_stage(spark: SparkSession) -> None:
+    release_finished_work(spark)
+    use_text_batches(spark)
+
+
 def _rewritten(result: DataFrame, changes: str) -> DataFrame:
     """The carried documents, with the new ``text`` and its length wherever the list ``changes`` is not empty."""
     changed = F.size(changes) > 0
