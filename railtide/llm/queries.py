@@ -15,6 +15,7 @@ from railtide.functions.numbers import label_of
 from railtide.llm import bpe
 from railtide.llm.centroids import cluster_vectors, integer_vectors
 from railtide.llm.exact_dedup import find_exact_copies
+from railtide.llm.frames import use_text_batches
 from railtide.llm.labels import is_held_out, learnable_labels
 from railtide.llm.license_scan import scan_licenses
 from railtide.llm.line_dedup import build_line_index, drop_repeated_lines
@@ -44,13 +45,13 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint and the group of near copies that it belongs to."""
-    groups = find_near_copies(read_table(spark, data_dir, "documents"))
+    groups = find_near_copies(_documents_for_python(spark, data_dir))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines each document loses as boilerplate, with a digest of the text that stays."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = _documents_for_python(spark, data_dir)
     return drop_repeated_lines(docs, build_line_index(docs)).select(
         "doc_id",
         "n_lines",
@@ -61,14 +62,14 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity score, judged by the default threshold (predicted) and by its language's (toxic)."""
-    flagged = flag_toxic(read_table(spark, data_dir, "documents"), learnable_labels(spark, data_dir))
+    flagged = flag_toxic(_documents_for_python(spark, data_dir), learnable_labels(spark, data_dir))
     predicted = (F.col("score") >= DEFAULT_THRESHOLD).cast("int").alias("predicted")
     return flagged.select("doc_id", is_held_out().alias("held_out"), "score", predicted, "threshold", "toxic")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's chance of being of good quality. Its site is that of its page, or else its source and lang."""
-    docs, labels = read_table(spark, data_dir, "documents"), learnable_labels(spark, data_dir)
+    docs, labels = _documents_for_python(spark, data_dir), learnable_labels(spark, data_dir)
     urls = numbered_urls(read_table(spark, data_dir, "pages")) if find(spark, table_path(data_dir, "pages")) else None
     scored = score_quality(docs, labels, host=F.col("source"), path=F.col("lang"), urls=urls)
     return scored.withColumn("held_out", is_held_out())
@@ -89,7 +90,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
     base = [rule.kind for rule in BASE_RULES]
-    return scan_secrets(read_table(spark, data_dir, "documents")).select(
+    return scan_secrets(_documents_for_python(spark, data_dir)).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base),
         F.sha2(listed(of_kinds(*base)), 256).alias("base_sha256"),
@@ -105,14 +106,14 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The place of every piece of every document in training sequences of 1,024 tokens."""
-    pieces = cut_pieces(read_table(spark, data_dir, "documents"), tokenizer_file(PACKING_TOKENIZER, tokenizer_dir))
+    pieces = cut_pieces(_documents_for_python(spark, data_dir), tokenizer_file(PACKING_TOKENIZER, tokenizer_dir))
     return pack_pieces(pieces.drop("ids"))
 
 
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's number of BPE tokens, with digests of the ids and of the text that they decode to."""
     tokenizer = tokenizer_file(WORD_TOKENIZER, tokenizer_dir)
-    return bpe.encode(read_table(spark, data_dir, "documents"), tokenizer).select(
+    return bpe.encode(_documents_for_python(spark, data_dir), tokenizer).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
@@ -148,3 +149,8 @@ def manifest_audit(spark: SparkSession, data_dir: str, copy: DataFrame | None =
     audit = build_manifest(docs).verify(docs if copy is None else copy)
     proof = F.sha2(siblings, 256).alias("proof_sha256")
     return audit.select("doc_id", "leaf", "subroot", "root", proof, "folded_root", "verified")
+
+
+def _documents_for_python(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_text_batches(spark)
+    return read_table(spark, data_dir, "documents")
