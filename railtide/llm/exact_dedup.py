@@ -1,12 +1,12 @@
 """Exact deduplication by two-pass Bloom filtering, in DataFrame functions only.
 
-The first pass feeds every text's hash to a counting Bloom filter and keeps the bits that were set twice. The second
-pass holds each row against those bits. A row that misses one is certainly unique and passes straight through; only
-the others are shuffled and compared by their full SHA-256.
+In the first pass each task notes which bits of a Bloom filter its texts' hashes set once and which twice. Only these
+sparse bitmaps are shuffled, a segment of the filter at a time, and merged into the bits that were set twice anywhere.
+The second pass holds each row against those bits. A row that misses one is certainly unique and passes straight
+through; only the others are shuffled and compared by their full SHA-256.
 
-The filter is blocked: all bits of a hash lie in one 64-bit word, so a probe is one lookup. What is broadcast has at
-most ``max_words`` words. A corpus with more repeated texts than they can tell apart sends more rows through the
-shuffle, with the same result.
+The filter is blocked: all bits of a hash lie in one 64-bit word, so a probe is one lookup. It keeps about one word for
+each repeated text, and is broadcast in shards of at most ``max_words`` words, one after the other.
 """
 
 from __future__ import annotations
@@ -16,14 +16,19 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from railtide.llm.frames import join_by_origin, lower_ascii, per_document, store_numbered, whole_text
-from railtide.scratch import materialize
+from railtide.functions.numbers import quotient
+from railtide.llm.frames import join_by_origin, lower_ascii, origin, per_document, store_numbered, whole_text
+from railtide.llm.sieve import identity, without_surplus
+from railtide.scratch import materialize, work_folder
 
 MAX_FILTER_WORDS = 1 << 22
 
 # A hash sets one bit in each of three lanes of its word.
 _LANES = 3
 _LANE_BITS = 21
+_SEGMENT_WORDS = 1 << 15
+# A hash's spot is its first 15 hexadecimal digits. Each word of the filter stands for a run of spots.
+_SPOTS = 1 << 60
 
 
 def find_exact_copies(docs: DataFrame, max_words: int = MAX_FILTER_WORDS) -> DataFrame:
@@ -33,7 +38,7 @@ def find_exact_copies(docs: DataFrame, max_words: int = MAX_FILTER_WORDS) -> Dat
     texts the largest ``doc_id`` stays, and a null id loses to every other. Repeated rows each count towards
     ``group_size`` and get the same verdict. Other columns are ignored, and no rows give no rows.
     """
-    unique, suspects = _split(docs, max_words, carry=False)
+    unique, suspects = _split(docs, max_words)
     groups = suspects.groupBy("text_sha256").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
     alone = unique.withColumns({"keep_id": F.col("doc_id"), "group_size": F.lit(1).cast("long")})
     kept = F.col("doc_id").eqNullSafe(F.col("keep_id"))
@@ -43,46 +48,72 @@ def find_exact_copies(docs: DataFrame, max_words: int = MAX_FILTER_WORDS) -> Dat
 
 
 def drop_exact_copies(docs: DataFrame, max_words: int = MAX_FILTER_WORDS) -> DataFrame:
-    """The rows that ``find_exact_copies`` keeps, with all their columns. Of a repeated row, one stays."""
-    unique, suspects = _split(docs, max_words, carry=True)
-    winners = suspects.groupBy("text_sha256").agg(F.max_by("doc", F.struct("doc_id", "row_key")).alias("doc"))
-    return unique.select("doc").union(winners.select("doc")).select("doc.*")
+    """The rows that ``find_exact_copies`` keeps, with all their columns. Of a repeated row, one stays.
 
-
-def _split(docs: DataFrame, max_words: int, carry: bool) -> tuple[DataFrame, DataFrame]:
-    """The hashed rows that are certainly unique, and those that may be repeated."""
-    digest = F.sha2(lower_ascii(whole_text()), 256).alias("text_sha256")
-    hashed = store_numbered(per_document(docs, digest, carry=carry), "text-hashes")
-    words = max(hashed.count(), 1)
-    repeats = materialize(_bits_set_twice(hashed, words, max_words), "repeat-filter")
-
-    mask = reduce(Column.bitwiseOR, _bits())
-    probed = hashed.join(F.broadcast(repeats), _word(words) % max_words == repeats.word, "left")
-    hit = F.col("bits").bitwiseAND(mask).eqNullSafe(mask)
-    return probed.where(~hit).select(*hashed.columns), probed.where(hit).select(*hashed.columns)
+    The texts are not stored but read again, so ``docs`` should be cheap to read.
+    """
+    own_identity = identity(F.col("text"))
+    _, suspects = _split(docs, max_words, own_identity.alias("identity"))
+    winners = suspects.groupBy("text_sha256").agg(F.max(F.struct("doc_id", "row_key")).alias("last"))
+    return without_surplus(docs, own_identity, suspects, winners.select("last.row_key"))
 
 
-def _bits_set_twice(hashed: DataFrame, words: int, max_words: int) -> DataFrame:
-    """Count into a filter of ``words`` words, and fold those that can hold a repeated hash into ``max_words``."""
-    counters = hashed.select(_word(words).alias("word"), F.explode(F.array(*_bits())).alias("bit"))
-    twice = counters.groupBy("word", "bit").count().where(F.col("count") > 1)
+def _split(docs: DataFrame, max_words: int, *others: Column) -> tuple[DataFrame, DataFrame]:
+    """The hashed rows that are certainly unique, and those that may be repeated."""
+    hashed = per_document(docs, F.sha2(lower_ascii(whole_text()), 256).alias("text_sha256"), *others)
+    # In this order, the pass over one shard skips the stored pages of all others.
+    hashed = store_numbered(hashed.withColumn("spot", _hash_digits(0, 15)).sortWithinPartitions("spot"), "text-hashes")
+    word_spots = _SPOTS // max(hashed.count(), 1) + 1
+    repeats = materialize(_bits_set_twice(hashed, quotient(F.col("spot"), word_spots)), "repeat-filter")
+    probed = _probe(hashed, repeats, word_spots, max_words)
+    return probed.where("NOT hit").drop("hit"), probed.where("hit").drop("hit")
+
+
+def _bits_set_twice(hashed: DataFrame, word: Column) -> DataFrame:
+    """The ``bits`` that were set twice in each ``word`` that has enough of them to hold a repeated hash."""
+    own_bits = F.array(*((word % _SEGMENT_WORDS * 64 + place).cast("int") for place in _places()))
+    gathered = F.sort_array(F.flatten(F.collect_list("set"))).alias("set")
+    per_task = (
+        hashed.select(origin().alias("origin"), quotient(word, _SEGMENT_WORDS).alias("segment"), own_bits.alias("set"))
+        .groupBy("origin", "segment")
+        .agg(gathered)
+        .select("segment", F.filter("set", lambda bit, at: ~bit.eqNullSafe(F.get("set", at - 2))).alias("set"))
+    )
+    twice = F.array_distinct(F.filter("set", lambda bit, at: bit.eqNullSafe(F.get("set", at - 1))))
     return (
-        twice.groupBy("word")
-        .agg(F.bit_or("bit").alias("bits"))
+        per_task.groupBy("segment")
+        .agg(gathered)
+        .select("segment", F.explode(twice).alias("bit"))
+        .groupBy((F.col("segment") * _SEGMENT_WORDS + quotient(F.col("bit"), 64)).alias("word"))
+        .agg(F.bit_or(_bit_at(F.col("bit") % 64)).alias("bits"))
         .where(F.bit_count("bits") >= _LANES)
-        .groupBy((F.col("word") % max_words).alias("word"))
-        .agg(F.bit_or("bits").alias("bits"))
     )
 
 
+def _probe(hashed: DataFrame, repeats: DataFrame, word_spots: int, max_words: int) -> DataFrame:
+    """The hashed rows, stored with whether they ``hit`` all their bits among the ``repeats``."""
+    shards = repeats.count() // max_words + 1
+    shard_words = _SPOTS // word_spots // shards + 1
+    mask = reduce(Column.bitwiseOR, map(_bit_at, _places()))
+    hit = F.col("bits").bitwiseAND(mask).eqNullSafe(mask).alias("hit")
+    folder = work_folder(hashed.sparkSession, "probed-hashes")
+    for shard in range(shards):
+        first, end = shard * shard_words, (shard + 1) * shard_words
+        words = repeats.where(F.col("word").between(first, end - 1))
+        folded = words.groupBy((F.col("word") % max_words).alias("word")).agg(F.bit_or("bits").alias("bits"))
+        rows = hashed.where(F.col("spot").between(first * word_spots, end * word_spots - 1))
+        probed = rows.join(F.broadcast(folded), quotient(F.col("spot"), word_spots) % max_words == folded.word, "left")
+        probed.select(*hashed.drop("spot").columns, hit).write.parquet(f"{folder}/shard={shard}")
+    return hashed.sparkSession.read.parquet(folder).drop("shard")
+
+
 def _hash_digits(start: int, length: int) -> Column:
     return F.conv(F.substring("text_sha256", start + 1, length), 16, 10).cast("long")
 
 
-def _word(words: int) -> Column:
-    return _hash_digits(0, 15) % words
+def _places() -> list[Column]:
+    return [_hash_digits(16 + 4 * lane, 4) % _LANE_BITS + lane * _LANE_BITS for lane in range(_LANES)]
 
 
-def _bits() -> list[Column]:
-    places = (_hash_digits(16 + 4 * lane, 4) % _LANE_BITS + lane * _LANE_BITS for lane in range(_LANES))
-    return [F.call_function("shiftleft", F.lit(1).cast("long"), place.cast("int")) for place in places]
+def _bit_at(place: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("long"), place.cast("int"))

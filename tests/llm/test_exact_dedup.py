@@ -7,8 +7,9 @@ import pytest
 
 from railtide.llm import exact_dedup
 from railtide.llm.exact_dedup import drop_exact_copies, find_exact_copies
+from railtide.scratch import materialize
 from tests.helpers import tuples
-from tests.llm.corpus import documents, lower_ascii, odd_documents, ordered, plan_of
+from tests.llm.corpus import documents, lower_ascii, odd_documents, ordered, plan_of, shuffled_rows
 
 ROWS = [
     *((number, f"Unique text {number}") for number in range(600)),
@@ -28,18 +29,34 @@ def brute_force(rows):
 
 
 @pytest.mark.parametrize("max_words", [exact_dedup.MAX_FILTER_WORDS, 1])
-def test_matches_brute_force_even_with_a_saturated_filter(spark, max_words):
+def test_matches_brute_force_however_small_the_shards_of_the_filter(spark, max_words):
     result = find_exact_copies(documents(spark, ROWS), max_words)
     assert tuples(result) == ordered(brute_force(ROWS))
     assert "Python" not in plan_of(result) and "Arrow" not in plan_of(result)
 
 
-def test_unique_rows_pass_the_filter(spark):
-    _, suspects = exact_dedup._split(documents(spark, ROWS), exact_dedup.MAX_FILTER_WORDS, carry=False)
+@pytest.mark.parametrize("max_words", [exact_dedup.MAX_FILTER_WORDS, 2])
+def test_unique_rows_pass_the_filter(spark, monkeypatch, max_words):
+    monkeypatch.setattr(exact_dedup, "_SEGMENT_WORDS", 100)
+    _, suspects = exact_dedup._split(documents(spark, ROWS), max_words)
     repeated = sum(size > 1 for _, _, size, _, _ in brute_force(ROWS))
     assert repeated <= suspects.count() <= repeated + 5
 
 
+def test_a_mostly_unique_corpus_shuffles_far_fewer_rows_than_it_has(spark, monkeypatch):
+    moved = []
+
+    def measured(df, purpose):
+        df.collect()
+        moved.extend(shuffled_rows(df))
+        return materialize(df, purpose)
+
+    monkeypatch.setattr(exact_dedup, "materialize", measured)
+    docs = spark.range(20_000, numPartitions=4).selectExpr("id AS doc_id", "string(id % 19900) AS text")
+    assert measured(find_exact_copies(docs), "test").where("NOT kept").count() == 100
+    assert 100 < sum(moved) < 4000
+
+
 def test_dropping_keeps_one_whole_row_of_each_text(spark):
     docs = documents(spark, ROWS)
     kept = drop_exact_copies(docs)
@@ -49,4 +66,4 @@ def test_dropping_keeps_one_whole_row_of_each_text(spark):
 
 
 def test_no_rows(spark):
-    assert find_exact_copies(documents(spark, [])).count() == 0
+    assert find_exact_copies(documents(spark, [])).count() == drop_exact_copies(documents(spark, [])).count() == 0
