@@ -18,6 +18,11 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return mixed ^ (mixed >> 31)
 
 
+def narrowed(values: np.ndarray) -> np.ndarray:
+    """Integers in the smallest signed type that holds them all."""
+    return values.astype(np.min_scalar_type(min(values.min(initial=-1), ~values.max(initial=0))))
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where consecutive runs of the given lengths start, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

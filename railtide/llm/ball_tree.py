@@ -8,6 +8,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from railtide.llm.arrays import narrowed
+
 NO_SCORE = np.iinfo(np.int64).min
 
 # Bounds are widened by this share, so that rounding never prunes a tie.
@@ -42,7 +44,7 @@ class BallTree:
                 opposite = own[np.linalg.norm(own - outermost, axis=1).argmax()]
                 order[start:end] = order[start:end][np.argsort(own @ (outermost - opposite))]
                 spans += [(start, (start + end) // 2), ((start + end) // 2, end)]
-        return cls(ids[order], vectors[order], np.array(spans), np.array(centres), np.array(radii))
+        return cls(ids[order], narrowed(vectors[order]), np.array(spans), np.array(centres), np.array(radii))
 
     def to_bytes(self) -> bytes:
         buffer = io.BytesIO()
@@ -63,7 +65,7 @@ class BallTree:
         points = queries.astype(np.float64)
         norms = np.linalg.norm(points, axis=1)
         reach = np.linalg.norm(self.centres, axis=1) + self.radii
-        factors = points if norms.max() * reach[0] < _EXACT_IN_DOUBLES else queries
+        factors = points if norms.max() * reach[0] < _EXACT_IN_DOUBLES else queries.astype(np.int64)
 
         frontier = [(0.0, 0, np.arange(len(queries)), np.full(len(queries), np.inf))]
         while frontier:

@@ -1,30 +1,36 @@
 """Exact top-k inner product search: branch and bound in one ball tree per shard.
 
-Vectors are dealt to shards by a hash of their id, so no value, however frequent, crowds one. Blocks of queries visit
-the shards in growing waves. After each wave a query's kth score so far is shared with all shards of the next, which
-then prune by it and return only what can still make the list.
+Vectors are dealt to shards by a hash of their id, so no value, however frequent, crowds one. The trees are stored once
+and never shuffled: one bounded block of queries at a time is broadcast, and visits the shards in growing waves. After
+each wave a query's kth hit so far is shared with all shards of the next, which then prune by it and return only what
+can still make the list.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import partial, reduce
+
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from railtide.llm.arrays import unnest
+from railtide.llm.arrays import narrowed, unnest
 from railtide.llm.ball_tree import NO_SCORE, BallTree
 from railtide.operators.ordering import top_ranked
 from railtide.schemas import require_columns
 from railtide.scratch import materialize
-from railtide.session import literal_rows
+from railtide.session import literal_rows, spread
 
 SHARD_COMPONENTS = 1 << 20
+BLOCK_COMPONENTS = 1 << 22
 LEAF_ROWS = 128
 
-# Waves grow by this factor, up to so many pairs of a shard and a block, which bounds the size of any one shuffle.
 _WAVE_GROWTH = 8
-_MAX_WAVE_CELLS = 100_000
+_QUERIES_AT_ONCE = 8192
 
 _MAX_SQUARED_NORM = 9e18
 _HIT_SCHEMA = "query_id long, vec_id long, score long"
@@ -48,61 +54,97 @@ def quantize(embeddings: DataFrame, scale: int = 256) -> DataFrame:
 
 
 def top_k_search(
-    queries: DataFrame, vectors: DataFrame, k: int, shard_components: int = SHARD_COMPONENTS, leaf_rows: int = LEAF_ROWS
+    queries: DataFrame,
+    vectors: DataFrame,
+    k: int,
+    shard_components: int = SHARD_COMPONENTS,
+    leaf_rows: int = LEAF_ROWS,
+    block_components: int = BLOCK_COMPONENTS,
 ) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's ``k`` highest inner products, or all if fewer.
 
     Both tables are as ``quantize`` returns them. The row with the query's own id is no candidate, and ties go to the
     smaller ``vec_id``. Shorter and empty vectors count as padded with zeros. If either table is empty, so is the
-    result. A task holds one shard and one block of queries, each of about ``shard_components`` numbers.
+    result. A shard has about ``shard_components`` numbers, and a block of queries about ``block_components``.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    best = literal_rows(vectors.sparkSession, [], f"{_HIT_SCHEMA}, rank int")
     n_vectors, width = vectors.agg(F.count("*"), F.greatest(F.max(F.size("vector")), F.lit(1))).first()
-    shard_rows = max(shard_components // width, 1)
-    block_rows = max(shard_components // max(width, leaf_rows), 1)
-    shards, blocks = n_vectors // shard_rows + 1, queries.count() // block_rows + 1
+    shards = n_vectors // max(shard_components // width, 1) + 1
+    blocks = queries.count() // max(block_components // width, 1) + 1
 
     def build(rows: pa.Table) -> pa.Table:
         tree = BallTree.build(rows["vec_id"].to_numpy(), _matrix(rows, width), leaf_rows)
         return pa.table({"shard": rows["shard"][:1], "tree": [tree.to_bytes()]})
 
-    def search(block: pa.Table, shard: pa.Table) -> pa.Table:
-        if not len(block) or not len(shard):
-            return pa.table(dict.fromkeys(("query_id", "vec_id", "score"), pa.array([], pa.int64())))
-        query_ids, floors = block["vec_id"].to_numpy(), block["floor"].fill_null(NO_SCORE).to_numpy()
-        hits = BallTree.from_bytes(shard["tree"][0].as_py()).search(query_ids, _matrix(block, width), floors, k)
-        found = np.nonzero(hits.scores != NO_SCORE)
-        return pa.table({"query_id": query_ids[found[0]], "vec_id": hits.ids[found], "score": hits.scores[found]})
-
-    dealt = vectors.select("vec_id", "vector", _deal(shards).alias("shard"))
+    dealt = spread(vectors.select("vec_id", "vector", _deal(shards).alias("shard")), "shard")
     trees = materialize(dealt.groupBy("shard").applyInArrow(build, "shard long, tree binary"), "ball-trees")
-    asked = queries.select("vec_id", "vector", _deal(blocks).alias("block"))
+    asked = queries.select("vec_id", F.slice("vector", 1, width).alias("vector"))
+    in_turn = (_Block.of(asked.where(_deal(blocks) == number).toArrow(), width) for number in range(blocks))
+    lists = (_visit_shards(block, trees, shards, k) for block in in_turn)
+    return reduce(DataFrame.union, lists).select("query_id", "rank", "vec_id", "score")
+
+
+@dataclass(frozen=True)
+class _Block:
+    """Queries in the order of their ``ids``, each with the score and the id of its kth hit so far."""
+
+    ids: np.ndarray
+    vectors: np.ndarray
+    floors: np.ndarray
+    floor_ids: np.ndarray
+
+    @classmethod
+    def of(cls, rows: pa.Table, width: int) -> _Block:
+        rows = rows.sort_by("vec_id")
+        ids = rows["vec_id"].to_numpy()
+        return cls(ids, narrowed(_matrix(rows, width)), np.full(len(ids), NO_SCORE), np.zeros_like(ids))
+
+    def raise_floors(self, kth: pa.Table) -> None:
+        places = np.searchsorted(self.ids, kth["query_id"].to_numpy())
+        self.floors[places], self.floor_ids[places] = kth["score"].to_numpy(), kth["vec_id"].to_numpy()
+
+    def search(self, tree: BallTree, k: int) -> Iterator[pa.RecordBatch]:
+        """The hits in one tree that rank above their query's kth."""
+        for start in range(0, len(self.ids), _QUERIES_AT_ONCE):
+            part = slice(start, start + _QUERIES_AT_ONCE)
+            hits = tree.search(self.ids[part], self.vectors[part], self.floors[part], k)
+            gains = (hits.scores > self.floors[part, None]) | (hits.ids < self.floor_ids[part, None])
+            found = np.nonzero(gains & (hits.scores != NO_SCORE))
+            query_ids = self.ids[part][found[0]]
+            yield pa.record_batch({"query_id": query_ids, "vec_id": hits.ids[found], "score": hits.scores[found]})
+
+
+def _visit_shards(block: _Block, trees: DataFrame, shards: int, k: int) -> DataFrame:
+    """The stored and ranked hits of one block of queries."""
+    best = literal_rows(trees.sparkSession, [], f"{_HIT_SCHEMA}, rank int")
     start, end = 0, 1
     while start < shards:
-        kth = best.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").alias("floor"))
-        visitors = asked.join(kth, "vec_id", "left").withColumn("shard", _each(start, end))
-        wave = trees.where(F.col("shard").between(start, end - 1)).withColumn("block", _each(0, blocks))
-        cells = visitors.groupBy("shard", "block").cogroup(wave.groupBy("shard", "block"))
-        hits = cells.applyInArrow(search, _HIT_SCHEMA).union(best.drop("rank"))
+        if start:
+            block.raise_floors(best.where(F.col("rank") == k).toArrow())
+        visitors = trees.sparkSession.sparkContext.broadcast(block)
+        wave = trees.where(F.col("shard").between(start, end - 1))
+        hits = wave.mapInArrow(partial(_search_trees, visitors=visitors, k=k), _HIT_SCHEMA).union(best.drop("rank"))
         best = materialize(top_ranked(hits, ["query_id"], [F.desc("score"), F.asc("vec_id")], k), "best-hits")
-        start, end = end, min(end * _WAVE_GROWTH, end + max(_MAX_WAVE_CELLS // blocks, 1), shards)
-    return best.select("query_id", "rank", "vec_id", "score")
+        visitors.destroy()
+        start, end = end, end * _WAVE_GROWTH
+    return best
 
 
-def _deal(parts: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id"), parts)
+def _search_trees(batches: Iterator[pa.RecordBatch], visitors: Broadcast, k: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for tree in batch["tree"]:
+            yield from visitors.value.search(BallTree.from_bytes(tree.as_py()), k)
 
 
-def _each(start: int, end: int) -> Column:
-    return F.explode(F.sequence(F.lit(start).cast("long"), F.lit(end - 1).cast("long")))
+def _deal(parts: int) -> Column:
+    return F.pmod(F.xxhash64("vec_id"), parts)
 
 
 def _matrix(rows: pa.Table, width: int) -> np.ndarray:
     """The vectors, padded with zeros or cut to ``width``; what is cut would only meet zeros."""
     values, offsets = unnest(rows["vector"].combine_chunks())
     lengths = np.diff(offsets)
-    matrix = np.zeros((len(rows), max(width, lengths.max())), np.int64)
+    matrix = np.zeros((len(rows), lengths.max(initial=width)), np.int64)
     matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = values
     return matrix[:, :width]

@@ -6,9 +6,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from railtide.llm import search
 from railtide.llm.ball_tree import NO_SCORE, BallTree
 from railtide.llm.search import quantize, top_k_search
+from railtide.scratch import materialize
 from tests.helpers import frame, tuples
+from tests.llm.corpus import shuffled_rows
 
 SCHEMA = "vec_id long, embedding array<double>"
 
@@ -51,12 +54,35 @@ def test_matches_brute_force_over_waves_of_shards(spark):
     repeated = [(5, usable[5]), (610, [-1.0] * 6)]
     table = frame(spark, [*usable.items(), *unusable, *repeated], SCHEMA)
     vectors = quantize(table.withColumns(dict.fromkeys(["vector", "score", "rank", "shard"], F.lit("extra"))))
-    result = top_k_search(vectors.where("vec_id % 10 = 0"), vectors, 5, shard_components=300, leaf_rows=8)
+    asked = vectors.where("vec_id % 10 = 0")
+    result = top_k_search(asked, vectors, 5, shard_components=300, leaf_rows=8, block_components=150)
 
     exact = {vec_id: [math.floor(256 * x) for x in vector] for vec_id, vector in usable.items()}
     assert tuples(result) == list(brute_force({key: exact[key] for key in exact if key % 10 == 0}, exact, 5))
 
 
+def test_only_hits_that_beat_the_shared_kth_are_shuffled_even_among_ties(spark, monkeypatch):
+    waves = []
+
+    def measured(df, purpose):
+        if purpose == "best-hits":
+            df.collect()
+            waves.append(shuffled_rows(df))
+        return materialize(df, purpose)
+
+    monkeypatch.setattr(search, "materialize", measured)
+    vectors = quantize(spark.range(4000).selectExpr("id AS vec_id", "array(1.0, 0.5) AS embedding"))
+    result = top_k_search(vectors.where("vec_id = 7"), vectors, 5, shard_components=130)
+    assert [row[2] for row in tuples(result)] == [0, 1, 2, 3, 4]
+    assert len(waves) == 3 and all(len(shuffles) == 1 and shuffles[0] <= 45 for shuffles in waves)
+
+
+@pytest.mark.parametrize(("extreme", "size"), [(0, 1), (127, 1), (128, 2), (-128, 1), (-129, 2), (2**31, 8)])
+def test_trees_store_narrow_integers(extreme, size):
+    tree = BallTree.build(np.arange(1), np.array([[0, extreme]]), leaf_rows=8)
+    assert tree.vectors.itemsize == size and tree.vectors.tolist() == [[0, extreme]]
+
+
 def test_fewer_rows_than_k_and_no_rows(spark):
     two, none = (quantize(frame(spark, rows, SCHEMA)) for rows in ([(1, [1.0]), (2, [-0.5])], []))
     assert tuples(top_k_search(two, two, 5)) == [(1, 1, 2, -32768), (2, 1, 1, -32768)]
