@@ -10,7 +10,7 @@ from railtide.operators.versions import has_key
 from railtide.schemas import FORECAST_HOUR, FORECAST_LOG, STATION_COUNTS, STATION_HOUR
 from railtide.scratch import Cache
 from railtide.sources.keyed_table import distinct_days
-from railtide.streaming.base import FORECAST_FEED, STATION_FEED, LiveJob
+from railtide.streaming.base import FORECAST_FEED, SPARSE_PART_DAYS, STATION_FEED, LiveJob
 
 
 class AccuracyMonitor(LiveJob):
@@ -27,6 +27,7 @@ class AccuracyMonitor(LiveJob):
             "model string, line string, day date, n bigint, rmse double, mae double, mape double",
             ["model", "line", "day"],
             time="day",
+            part_days=SPARSE_PART_DAYS,
         )
 
     def _update(self, batch: DataFrame, cache: Cache) -> None:

@@ -12,7 +12,7 @@ from railtide.functions.clock import from_hour_number, hour_number, hours, local
 from railtide.operators.versions import has_key
 from railtide.schemas import STATION_HOUR, STATION_KEYS
 from railtide.scratch import Cache
-from railtide.streaming.base import STATION_FEED, LiveJob
+from railtide.streaming.base import SPARSE_PART_DAYS, STATION_FEED, LiveJob
 
 # The ``next_seen`` of a series' latest stretch; as a part of the key, it cannot be null.
 _NOT_YET = datetime.max
@@ -74,7 +74,9 @@ class OutageTracker(LiveJob):
         super().__init__(spark, folder)
         times = "next_seen timestamp_ntz, first_seen timestamp_ntz, last_seen timestamp_ntz"
         keys = [*STATION_KEYS, "next_seen"]
-        self.gaps = self._table("gaps", f"line string, station_id string, {times}", keys, time="next_seen")
+        self.gaps = self._table(
+            "gaps", f"line string, station_id string, {times}", keys, time="next_seen", part_days=SPARSE_PART_DAYS
+        )
 
     def _update(self, batch: DataFrame, cache: Cache) -> None:
         arrived = cache(unbroken_stretches(batch))

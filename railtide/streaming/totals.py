@@ -12,7 +12,7 @@ from railtide.operators.versions import has_key
 from railtide.schemas import LINE_HOUR, STATION_COUNTS, STATION_HOUR, STATION_HOURS
 from railtide.scratch import Cache
 from railtide.sources.keyed_table import distinct_days
-from railtide.streaming.base import STATION_FEED, LiveJob
+from railtide.streaming.base import SPARSE_PART_DAYS, STATION_FEED, LiveJob
 
 # A day closes this many hours after it began.
 CLOSING_HOURS = 48
@@ -55,12 +55,15 @@ class DailyLineTotals(LiveJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.readings = self._table("readings", STATION_COUNTS, STATION_HOUR, version=["reading_id"], time="ts")
-        self.late = self._table("late", STATION_HOURS, [*LINE_HOUR, "reading_id"], time="ts")
+        self.late = self._table(
+            "late", STATION_HOURS, [*LINE_HOUR, "reading_id"], time="ts", part_days=SPARSE_PART_DAYS
+        )
         self.totals = self._table(
             "totals",
             "line string, day date, n_readings bigint, ridership double, n_late bigint",
             ["line", "day"],
             time="day",
+            part_days=SPARSE_PART_DAYS,
         )
 
     def _update(self, batch: DataFrame, cache: Cache) -> None:
