@@ -119,6 +119,7 @@ COMMANDS = {
     "evaluate-models": evaluation.run_model_evaluation,
     "holiday-outlook": forecasts.run_holiday_outlook,
     "trends": trends.run_trend_analysis,
+    "trend-outlook": trends.run_trend_outlook,
     "train-sequence": training.run_sequence_training,
     "publish-model": training.run_model_publication,
     "score-raw": training.run_raw_scoring,

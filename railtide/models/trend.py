@@ -4,15 +4,15 @@ The trend is continuous and may bend at candidates that are spread evenly over t
 change of slope has a Laplace prior, so in the most probable fit most are exactly zero. Daily, weekly and yearly cycles
 and the holidays are fitted along with it.
 
-No task sees a whole series. Blocks of rows are reduced to the summed products of their terms, those are added up, and
-the fit needs nothing else. Fitted values are plain column expressions.
+The fit needs only the summed products of a series' terms, and fitted values are plain column expressions.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
+from statistics import NormalDist
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,50 +20,31 @@ from pyspark.sql import functions as F
 
 from railtide.functions.calendar import HOLIDAYS, Holidays, holiday_number
 from railtide.functions.clock import HOURS_PER_DAY, HOURS_PER_WEEK, MICROS_PER_HOUR, from_micros, micros
-from railtide.functions.numbers import quotient
+from railtide.functions.numbers import finite, quotient
 from railtide.models.base import Forecaster, as_passengers, new_part
 from railtide.models.seasonal_terms import HOURS_PER_YEAR, YEARLY_HARMONICS
-from railtide.models.trend_terms import fit_each, products_each
+from railtide.models.trend_sums import BLOCK_ROWS, CANDIDATES, counted_rows, in_blocks, series_outlines, summed_products
+from railtide.models.trend_terms import fit_each
 from railtide.operators.holidays import as_calendar
-from railtide.operators.ordering import with_series_position
-from railtide.operators.versions import only_finite
 from railtide.schemas import require_columns
 from railtide.scratch import materialize
 from railtide.session import spread
 
-CANDIDATES = 25
 PRIOR_SCALE = 0.05
-# A scaled change of slope of this size makes a candidate a changepoint.
 NOTABLE_CHANGE = 0.01
-BLOCK_ROWS = 8192
+COVERAGE = 0.8
 
 COMPONENTS = ("trend", "daily", "weekly", "yearly", "holiday")
 
-_BLOCKS_AT_ONCE = 32
 _WEIGHTS = (
     "level double, slope double, bends array<double>, daily array<double>, weekly array<double>, "
     "yearly array<double>, holidays array<double>"
 )
 
 
-def _is_candidate(row: Column, rows: Column, candidates: int) -> Column:
-    """Whether a row, counted from 0, is one of up to so many that divide the first four fifths evenly."""
-    last = quotient(4 * rows, 5) - 1
-    count = F.least(last, F.lit(candidates))
-    nearest = F.round(F.try_divide(row * count, last))
-    return nearest.between(1, count) & (F.round(F.try_divide(nearest * last, count)) == row)
-
-
-def _added_up(blocks: DataFrame, keys: Sequence[str], most_blocks: int) -> DataFrame:
-    """Each series' sum of ``products``, formed a bounded number of blocks at a time and always in the same order."""
-    in_order = F.sort_array(F.collect_list(F.struct("block", "products"))).products
-    parts = F.col("parts")
-    total = F.aggregate(F.slice(parts, 2, _BLOCKS_AT_ONCE), parts[0], lambda a, b: F.zip_with(a, b, lambda x, y: x + y))
-    while most_blocks > 1:
-        merged = blocks.groupBy(*keys, quotient(F.col("block"), _BLOCKS_AT_ONCE).alias("merged"))
-        blocks = merged.agg(in_order.alias("parts")).withColumns({"block": F.col("merged"), "products": total})
-        most_blocks = math.ceil(most_blocks / _BLOCKS_AT_ONCE)
-    return blocks.select(*keys, "products")
+def is_notable(bend: Column) -> Column:
+    """Whether a scaled change of slope makes its candidate a changepoint."""
+    return F.abs(bend) >= NOTABLE_CHANGE
 
 
 @dataclass(frozen=True)
@@ -85,48 +66,33 @@ class TrendForecaster(Forecaster):
         prior_scale: float = PRIOR_SCALE,
         candidates: int = CANDIDATES,
         block_rows: int = BLOCK_ROWS,
+        own_priors: DataFrame | None = None,
     ) -> TrendForecaster:
         """Fit every series on all of its rows that have a time and a finite ridership.
 
         ``prior_scale`` is that of a change of slope, with the series' time span and its greatest absolute ridership
         scaled to 1. A greater one lets the trend bend more. ``block_rows`` bounds a task's memory, and no more.
+        A series that has a positive ``prior_scale`` in the table ``own_priors`` takes that, or the least of several.
         """
         if prior_scale <= 0:
             raise ValueError(f"the scale of the prior must be positive, got {prior_scale}")
         holidays = as_calendar(holidays)
         n_holidays = len(holidays)
 
-        @F.arrow_udf("array<double>")
-        def products(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for batch in batches:
-                yield from products_each(n_holidays, batch)
-
         @F.arrow_udf(_WEIGHTS)
-        def weights(summed: pa.Array, times: pa.Array) -> pa.Array:
-            return fit_each(n_holidays, prior_scale, summed, times)
-
-        require_columns(train, [*keys, "ts", "ridership"], "the training data")
-        counts = only_finite(train.select(*keys, "ts", F.col("ridership").cast("double"))).na.drop()
-        ts, row = F.col("ts"), F.col("position") - 1
-        inputs = {"at": micros(ts), "holiday": holiday_number(ts, holidays), "block": quotient(row, block_rows)}
-        rows = materialize(with_series_position(counts, keys).withColumns(inputs), "trend-rows")
-
-        knots = F.sort_array(F.collect_list(F.when(_is_candidate(row, F.col("series_rows"), candidates), F.col("at"))))
-        series = rows.groupBy(*keys).agg(
-            F.concat(F.array(F.min("at")), knots, F.array(F.max("at"))).alias("_times"),
-            F.coalesce(F.nullifzero(F.max(F.abs("ridership"))), F.lit(1.0)).alias("_scale"),
-            F.avg("ridership").alias("_average"),
-        )
-        series = materialize(series, "trend-series")
-        blocks = (
-            spread(rows, *keys, "block")
-            .groupBy(*keys, "block")
-            .agg(F.sort_array(F.collect_list(F.struct("at", "holiday", "ridership"))).alias("rows"))
-            .join(series, list(keys))
-            .withColumn("products", products(F.struct("rows", "_times", "_scale")))
-        )
-        summed = _added_up(blocks, keys, (rows.agg(F.max("block")).first()[0] or 0) + 1).join(series, list(keys))
-        parameters = spread(summed, *keys).select(*series.columns, weights("products", "_times").alias("_weights"))
+        def weights(priors: pa.Array, summed: pa.Array, times: pa.Array) -> pa.Array:
+            return fit_each(n_holidays, priors, summed, times)
+
+        rows = in_blocks(train, keys, holidays, block_rows)
+        series, prior = series_outlines(rows, keys, candidates), F.lit(float(prior_scale))
+        summed = summed_products(rows, series, keys, n_holidays).join(series, list(keys))
+        if own_priors is not None:
+            require_columns(own_priors, [*keys, "prior_scale"], "the table of priors")
+            usable = own_priors.where(finite(F.col("prior_scale")) > 0)
+            own = usable.groupBy(*keys).agg(F.min("prior_scale").alias("own"))
+            summed, prior = summed.join(own, list(keys), "left"), F.coalesce("own", prior)
+        fitted = weights(prior, "products", "_times").alias("_weights")
+        parameters = spread(summed, *keys).select(*series.columns, fitted)
         return cls(list(keys), materialize(parameters, "trend-model"), holidays)
 
     def changepoints(self) -> DataFrame:
@@ -144,7 +110,7 @@ class TrendForecaster(Forecaster):
             (_trend(at) * F.col("_scale")).alias("trend"),
             (slope * per_day).alias("slope_before"),
             (bend * per_day).alias("slope_change"),
-            (F.abs(bend) >= NOTABLE_CHANGE).alias("is_changepoint"),
+            is_notable(bend).alias("is_changepoint"),
         )
 
     def components(self, df: DataFrame) -> DataFrame:
@@ -175,11 +141,49 @@ class TrendForecaster(Forecaster):
         """Forecast the rows of fitted series from their time alone."""
         return self.components(df).select(*df.columns, as_passengers("fitted").alias("predicted"))
 
+    def predict_bands(self, history: DataFrame, df: DataFrame, coverage: float = COVERAGE) -> DataFrame:
+        """``predict``, with the ``lower`` and ``upper`` end of a band that is meant to hold that share of the counts.
+
+        The band allows for the noise that ``history`` shows around the fit at that hour of the day, and for the trend
+        going on to bend as often and as much as it has. It takes both as normal and the fitted weights as known, so it
+        is too narrow for a series that has not yet shown all of its seasons. A series without history gets no band.
+        """
+        if not 0 < coverage < 1:
+            raise ValueError(f"the coverage must lie between 0 and 1, got {coverage}")
+        # The series' overall noise counts as one more row of every hour, which steadies those that were rarely seen.
+        own = F.try_element_at("_by_hour", F.hour("ts"))
+        noise = F.coalesce((own.squares + F.col("_noise")) / (own.n + 1), "_noise")
+        drift = F.col("_drift") * F.greatest(micros(F.col("ts")) - F.col("_end"), F.lit(0)) ** 3
+        fitted, margin = F.col("fitted"), NormalDist().inv_cdf((1 + coverage) / 2) * F.sqrt(noise + drift)
+        ends = {"predicted": fitted, "lower": fitted - margin, "upper": fitted + margin}
+        rows = self.components(df).join(self._uncertainty(history), list(self.keys), "left")
+        return rows.select(*df.columns, *(as_passengers(value).alias(name) for name, value in ends.items()))
+
     def with_growth(self, df: DataFrame, name: str) -> DataFrame:
         """The rows of fitted series, with the share by which the trend lies above the series' mean ridership."""
         growth = F.try_divide(_trend(F.col("_at")) * F.col("_scale"), "_average") - 1
         return self._joined(df).select(*df.columns, F.coalesce(growth, F.lit(0.0)).alias(name))
 
+    def _uncertainty(self, history: DataFrame) -> DataFrame:
+        """Per series, its squared errors overall and by hour, and the ``_drift`` of its trend beyond its ``_end``.
+
+        Bends that come at random add a variance that grows with the cube of the time ahead. ``_drift`` is its factor: a
+        third of the squared changes of slope per unit of time, over the stretch in which the trend could bend.
+        """
+        rows, error = self.components(counted_rows(history, self.keys)), F.col("ridership") - F.col("fitted")
+        hourly = rows.groupBy(*self.keys, F.hour("ts").alias("hour")).agg(
+            F.count("*").alias("n"), F.sum(error**2).alias("squares")
+        )
+        noise = hourly.groupBy(*self.keys).agg(
+            (F.sum("squares") / F.sum("n")).alias("_noise"),
+            F.map_from_entries(F.collect_list(F.struct("hour", F.struct("n", "squares")))).alias("_by_hour"),
+        )
+        bending = F.aggregate("_weights.bends", F.lit(0.0), lambda total, bend: total + bend * bend)
+        stretch = F.element_at("_times", -2) - F.col("_times")[0]
+        drift = F.coalesce(F.try_divide(bending * (F.col("_scale") / _span()) ** 2, stretch) / 3, F.lit(0.0))
+        trends = self.parameters.select(*self.keys, drift.alias("_drift"), F.element_at("_times", -1).alias("_end"))
+        return materialize(noise.join(trends, list(self.keys)), "trend-uncertainty")
+
     def _joined(self, df: DataFrame) -> DataFrame:
         timed = df.where(F.col("ts").isNotNull()).withColumn("_at", micros(F.col("ts")))
         return timed.join(self.parameters, list(self.keys))

@@ -3,7 +3,7 @@
 All sizes are in scaled units, in which a series' time span and its greatest absolute ridership are 1.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import accumulate
 
 import numpy as np
@@ -101,6 +101,11 @@ def lasso(gram: np.ndarray, moment: np.ndarray, penalty: float) -> np.ndarray:
     return weights
 
 
+def _squared_error(products: np.ndarray, weights: np.ndarray) -> float:
+    errors = np.append(weights, -1)
+    return max(errors @ products @ errors, 0)
+
+
 def _mode(products: np.ndarray, sizes: np.ndarray, prior_scale: float, noise: float) -> tuple[float, np.ndarray]:
     """Alternate between the weights and the noise variance; return the negative log posterior and the weights."""
     rows, smooth = products[0, 0], len(sizes)
@@ -111,8 +116,7 @@ def _mode(products: np.ndarray, sizes: np.ndarray, prior_scale: float, noise: fl
         rest = gram[smooth:, smooth:] - gram[smooth:, :smooth] @ explained
         bends = lasso(rest[:-1, :-1], rest[:-1, -1], noise / prior_scale)
         weights = np.concatenate([explained[:, -1] - explained[:, :-1] @ bends, bends])
-        errors = np.append(weights, -1)
-        residual = max(errors @ products @ errors, 0)
+        residual = _squared_error(products, weights)
         earlier, noise = noise, np.clip(residual / rows, *NOISE_RANGE)
         if abs(noise - earlier) <= 1e-6 * noise:
             break
@@ -120,7 +124,8 @@ def _mode(products: np.ndarray, sizes: np.ndarray, prior_scale: float, noise: fl
     return (rows * np.log(noise) + residual / noise) / 2 + prior, weights
 
 
-def _fit(n_holidays: int, prior_scale: float, products: np.ndarray, times: np.ndarray) -> dict:
+def _most_probable(n_holidays: int, prior_scale: float, products: np.ndarray, times: np.ndarray) -> list[np.ndarray]:
+    """The weights of each group of ``TERMS``, then those of the holidays, and last the bends."""
     span_hours = (times[-1] - times[0]) / MICROS_PER_HOUR
     groups = TERMS | {"holiday": (n_holidays, HOLIDAY_SIZE)}
     sizes = np.concatenate(
@@ -132,8 +137,12 @@ def _fit(n_holidays: int, prior_scale: float, products: np.ndarray, times: np.nd
     square = products.reshape(len(sizes) + len(times) - 1, -1)
     # The posterior can have a mode with little noise and one with much, so the search starts from both ends.
     _, weights = min((_mode(square, sizes, prior_scale, noise) for noise in NOISE_RANGE), key=lambda mode: mode[0])
-    borders = list(accumulate(width for width, _ in groups.values()))
-    (level, slope), hour, weekday, weekend_hour, yearly, holiday_hour, holiday, bends = np.split(weights, borders)
+    return np.split(weights, list(accumulate(width for width, _ in groups.values())))
+
+
+def _fit(n_holidays: int, prior_scale: float, products: np.ndarray, times: np.ndarray) -> dict:
+    weights = _most_probable(n_holidays, prior_scale, products, times)
+    (level, slope), hour, weekday, weekend_hour, yearly, holiday_hour, holiday, bends = weights
     return {
         "level": level,
         "slope": slope,
@@ -145,9 +154,30 @@ def _fit(n_holidays: int, prior_scale: float, products: np.ndarray, times: np.nd
     }
 
 
-def fit_each(n_holidays: int, prior_scale: float, products: pa.Array, times: pa.Array) -> pa.Array:
+def _by_series(*columns: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
+    return zip(*((entry.values.to_numpy() for entry in column) for column in columns))
+
+
+def fit_each(n_holidays: int, prior_scales: pa.Array, products: pa.Array, times: pa.Array) -> pa.Array:
     """The most probable weights of each series, with the cycles and holidays laid out as tables by hour."""
-    series = zip(*((entry.values.to_numpy() for entry in column) for column in (products, times)))
+    series = zip(prior_scales.to_pylist(), _by_series(products, times))
     tables = dict.fromkeys(("bends", "daily", "weekly", "yearly", "holidays"), pa.list_(pa.float64()))
     kind = pa.struct({"level": pa.float64(), "slope": pa.float64(), **tables})
-    return pa.array([_fit(n_holidays, prior_scale, *one) for one in series], kind)
+    return pa.array([_fit(n_holidays, prior_scale, *one) for prior_scale, one in series], kind)
+
+
+def try_each(
+    n_holidays: int, prior_scales: Sequence[float], fitted: pa.Array, held_out: pa.Array, times: pa.Array
+) -> pa.Array:
+    """For each series and prior, the bends learned from the ``fitted`` products, and the root mean squared errors."""
+
+    def trial(prior_scale: float, fitted: np.ndarray, held_out: np.ndarray, times: np.ndarray) -> tuple:
+        groups = _most_probable(n_holidays, prior_scale, fitted, times)
+        weights = np.concatenate(groups)
+        squares = (products.reshape(len(weights) + 1, -1) for products in (fitted, held_out))
+        return prior_scale, groups[-1], *(np.sqrt(_squared_error(square, weights) / square[0, 0]) for square in squares)
+
+    errors = dict.fromkeys(("train_error", "validation_error"), pa.float64())
+    kind = pa.struct({"prior_scale": pa.float64(), "bends": pa.list_(pa.float64()), **errors})
+    series = _by_series(fitted, held_out, times)
+    return pa.array([[trial(prior_scale, *one) for prior_scale in prior_scales] for one in series], pa.list_(kind))
