@@ -7,7 +7,7 @@ than the centroids is collected or sent out.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -73,22 +73,42 @@ def cluster_vectors(
         return Clustering(literal_rows(vectors.sparkSession, [], _ASSIGNMENT), [], [])
     centroids = np.array([row.vector for row in seeds], np.int64)
     simplex = Simplex.spanning(centroids, pivots)
+    projected = materialize(_with_apexes(vectors, simplex), "apexes")
+    for _ in range(rounds):
+        centroids = _moved(projected, simplex, centroids)
+    assignments = materialize(_assigned(projected, simplex, centroids), "cluster-assignments")
+    sums = dict(assignments.groupBy("cluster").agg(F.sum(F.col("distance").cast("decimal(38, 0)"))).collect())
+    return Clustering(assignments, centroids.tolist(), [int(sums.get(number, 0)) for number in range(len(centroids))])
+
+
+def assign_vectors(vectors: DataFrame, centroids: Sequence[Sequence[int]], pivots: int = PIVOTS) -> DataFrame:
+    """Sort further rows of ``integer_vectors`` into known clusters, in one pass and without a shuffle.
+
+    Each row gives its ``vec_id``, its nearest ``cluster`` and its squared ``distance``; ties go to the smaller number.
+    Null vectors and those of another length than the centroids are left out. Null ids and repeated rows stay, other
+    columns are ignored, and no rows give no rows.
+    """
+    if not len(centroids) or pivots < 1:
+        raise ValueError("there must be at least 1 centroid and 1 pivot")
+    known = np.array(centroids, np.int64)
+    simplex = Simplex.spanning(known, pivots)
+    return _assigned(_with_apexes(vectors.where(F.size("vector") == known.shape[1]), simplex), simplex, known)
+
 
+def _with_apexes(vectors: DataFrame, simplex: Simplex) -> DataFrame:
     @F.arrow_udf("array<double>")
     def apex(batch: pa.Array) -> pa.Array:
         return _lists(simplex.project(_matrix(batch)))
 
-    projected = materialize(vectors.select("vec_id", "vector", apex("vector").alias("apex")), "apexes")
-    for _ in range(rounds):
-        centroids = _moved(projected, simplex, centroids)
+    return vectors.select("vec_id", "vector", apex("vector").alias("apex"))
 
+
+def _assigned(projected: DataFrame, simplex: Simplex, centroids: np.ndarray) -> DataFrame:
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, _, (cluster, distance, _) in _search(batches, simplex, centroids):
             yield pa.record_batch({"vec_id": ids, "cluster": cluster.astype(np.int32), "distance": distance})
 
-    assignments = materialize(projected.mapInArrow(assign, _ASSIGNMENT), "cluster-assignments")
-    sums = dict(assignments.groupBy("cluster").agg(F.sum(F.col("distance").cast("decimal(38, 0)"))).collect())
-    return Clustering(assignments, centroids.tolist(), [int(sums.get(number, 0)) for number in range(len(centroids))])
+    return projected.mapInArrow(assign, _ASSIGNMENT)
 
 
 def _moved(projected: DataFrame, simplex: Simplex, centroids: np.ndarray) -> np.ndarray:

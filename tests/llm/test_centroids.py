@@ -9,10 +9,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from railtide.llm.centroids import cluster_vectors, integer_vectors
+from railtide.llm.centroids import assign_vectors, cluster_vectors, integer_vectors
 from railtide.llm.simplex import Simplex
 from tests.helpers import frame, tuples
-from tests.llm.corpus import ordered
+from tests.llm.corpus import ordered, plan_of
 
 
 def all_distances(vectors, centroids):
@@ -67,6 +67,20 @@ def test_no_rows(spark):
     assert clustering.assignments.isEmpty() and clustering.centroids == []
 
 
+def test_further_vectors_go_to_known_centroids_without_a_shuffle(spark):
+    random = np.random.default_rng(2)
+    centroids, vectors = random.integers(-2, 3, (20, 4)), random.integers(-3, 4, (300, 4))
+    ids, distances = [None, 5, *range(298)], all_distances(vectors, centroids)
+    rows = [*zip(ids, vectors.tolist()), (900, None), (901, [1, 2])]
+    table = frame(spark, rows, "vec_id long, vector array<int>").withColumn("apex", F.lit("extra"))
+    assigned = assign_vectors(table, centroids.tolist(), pivots=3)
+    assert tuples(assigned) == ordered(zip(ids, distances.argmin(axis=1).tolist(), distances.min(axis=1).tolist()))
+    assert "Exchange" not in plan_of(assigned)
+    assert assign_vectors(table.where("vec_id = 900"), centroids.tolist()).isEmpty()
+    with pytest.raises(ValueError, match="at least 1 centroid"):
+        assign_vectors(table, [])
+
+
 @settings(max_examples=200, deadline=None)
 @given(st.integers(0, 2**32), st.integers(1, 20), st.integers(1, 16), st.sampled_from([2, 100, 10**8]))
 def test_the_bounds_hold_and_never_lose_a_tie(seed, dimensions, pivots, size):
