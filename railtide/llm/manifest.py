@@ -45,6 +45,15 @@ def leaf_digest(fields: Sequence[str]) -> Column:
     return F.sha2(F.concat(*(F.coalesce(field, F.lit("-")) for field in counted)), 256)
 
 
+def proven_root(proof: Column, fields: Sequence[str] = LEAF_FIELDS) -> Column:
+    """The root that a row's fields and its ``proof`` from ``Manifest.verify`` lead to; null for a null proof.
+
+    With it, whoever is handed rows and their proofs can hold them against a published root, without the manifest.
+    """
+    leaf = leaf_digest(fields)
+    return F.aggregate(proof, leaf, lambda node, step: F.sha2(F.concat(step.left, node, step.right), 256))
+
+
 @dataclass(frozen=True)
 class Manifest:
     """The ``root`` of a dataset (None if it has no rows), with the stored tables that prove its rows.

@@ -7,7 +7,7 @@ from itertools import batched, groupby
 import pytest
 from pyspark.sql import functions as F
 
-from railtide.llm.manifest import Manifest, build_manifest
+from railtide.llm.manifest import Manifest, build_manifest, proven_root
 from railtide.llm.midstates import Parent
 from tests.helpers import frame, tuples
 from tests.llm.corpus import CLASHING_NAMES, odd_documents, ordered, plan_of
@@ -92,6 +92,15 @@ def test_many_tiers_and_many_groups(spark, without_coalescing):
     assert audit(manifest, table(spark, tampered(rows))) == brute_force(rows, tampered(rows), fan_out=3)
 
 
+def test_a_row_and_its_proof_lead_to_the_root_without_the_manifest(spark):
+    rows = groups_of({None: 1, "en": 70})
+    manifest = build_manifest(table(spark, rows))
+    proofs = manifest.verify(table(spark, rows)).select("doc_id", "proof")
+    handed = frame(spark, [*tampered(rows), (9999, None, None, None, None)], SCHEMA).join(proofs, "doc_id", "left")
+    expected = [(doc_id, folded) for doc_id, *_, folded, _ in brute_force(rows, tampered(rows))]
+    assert tuples(handed.select("doc_id", proven_root(F.col("proof")))) == [*expected, (9999, None)]
+
+
 def test_a_hot_id_is_folded_in_parts(spark):
     rows = [(None, "web", "en", 1, f"Text {number}") for number in range(200)] + [(1, "web", "en", 1, "Same")] * 150
     manifest = build_manifest(table(spark, rows), tile_levels=2)
