@@ -28,13 +28,15 @@ _SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td",
 _ENDED_BY = _SIBLINGS | {"tr": {"td", "th", "tr"}}
 
 # The words by which classes, ids and ARIA roles commonly name the parts of a page that are not its article.
-_FURNITURE_WORDS = frozenset(
+_ADVERT_WORDS = frozenset("ad ads adbox adslot advert adverts advertisement advertising sponsor sponsored promo".split())
+_FURNITURE_WORDS = _ADVERT_WORDS.union(
     "nav navbar navigation menu menubar breadcrumb breadcrumbs pagination pager toolbar topbar search "
     "header masthead banner footer contentinfo copyright sidebar aside complementary widget related recommended teaser "
     "notice alert alertdialog dialog modal popup cookie cookies consent gdpr paywall "
-    "ad ads adbox adslot advert adverts advertisement advertising sponsor sponsored promo "
     "share sharing social newsletter subscribe signup login comment comments discussion disqus reply replies".split()
 )
+# The words by which they name an article, as in "entry-header".
+_ARTICLE_WORDS = frozenset("article entry post story".split())
 
 _MARKUP = re.compile(
     r"<!--(?:-?>|.*?(?:--!?>|\Z))|<[!?][^>]*+>?"
@@ -43,6 +45,9 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# Classes such as "has-sidebar" and "tag-social" tell what an element holds or is about, not what it is.
+_QUALIFIER = re.compile(r"(?<!\S)(?:has|with|without|no)[-_]\S*+|(?<=\s)(?:tag|category)-\S*+")
+_LONG_NUMBER = re.compile("(?<=&#)[0-9]{9,}")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -77,10 +82,22 @@ class _Element:
     unseen: bool = False
     aside: bool = False
     marked: bool = False
+    in_main: bool = False
     # These cover all that the element holds, once it is closed.
     prose: int = 0
     has_headline: bool = False
     has_main: bool = False
+    has_furniture: bool = False
+
+
+def _closes_itself(attributes: str) -> bool:
+    """Whether a tag ends in a slash that is no part of an unquoted value."""
+    return attributes == "/" or attributes.endswith(('"/', "'/", " /"))
+
+
+def _decoded(text: str) -> str:
+    """Decode character references. Eight digits already lie beyond Unicode, and Python refuses to read thousands."""
+    return html.unescape(_LONG_NUMBER.sub(lambda digits: digits[0].lstrip("0")[:8] or "0", text) if "&#" in text else text)
 
 
 def _tokens(page: str) -> Iterator[tuple[str, str, str]]:
@@ -89,7 +106,7 @@ def _tokens(page: str) -> Iterator[tuple[str, str, str]]:
     while found := _MARKUP.search(page, at):
         yield "text", "", page[at : found.start()]
         at, tag = found.end(), (found[2] or "").lower()
-        if tag in _RAW_TEXT and not found[1] and not found[3].endswith("/"):
+        if tag in _RAW_TEXT and not found[1] and not _closes_itself(found[3]):
             end = re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE).search(page, at).start()
             yield "raw", tag, page[at:end]
             at = end
@@ -109,7 +126,7 @@ class _Reader:
 
     def text(self, text: str) -> None:
         if text and not self.current.unseen:
-            self.parts.append(html.unescape(text))
+            self.parts.append(_decoded(text))
             length = len(self.parts[-1].strip())
             self.prose += 0 if self.current.aside else length
             self.after_break &= not length
@@ -122,7 +139,7 @@ class _Reader:
         if tag == "br":
             self.parts.append(" ")
             self.after_break = True
-        elif tag not in _VOID and not attributes.endswith(('"/', "'/", " /")) and attributes != "/":
+        elif tag not in _VOID and not _closes_itself(attributes):
             values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
             self.current = self._element(tag, values)
             self.elements.append(self.current)
@@ -142,6 +159,7 @@ class _Reader:
         parent.prose += closed.prose
         parent.has_headline |= closed.has_headline
         parent.has_main |= closed.has_main
+        parent.has_furniture |= closed.has_furniture or closed.marked
         self.current = parent
         return closed
 
@@ -164,17 +182,23 @@ class _Reader:
         # The id of a heading or section is usually made of the words of its title.
         is_titled = tag in _HEADINGS or (tag == "section" and outer.article and attributes.get("id") != "comments")
         named_by = ("class", "role") if is_titled else ("class", "role", "id")
-        words = {word.lower() for name in named_by for word in _NAME_WORD.findall(attributes.get(name, ""))}
+        names = (_QUALIFIER.sub("", attributes[name]) for name in named_by if name in attributes)
+        words = {word.lower() for name in names for word in _NAME_WORD.findall(name)}
         marks = set() if tag in ("html", "body") else words & _FURNITURE_WORDS | {tag} & _FURNITURE
         is_article = tag == "article" or attributes.get("itemprop") == "articleBody"
         element = _Element(tag, outer, outer.block, outer.home, style, outer.box)
         element.article = outer.article or is_article * (len(self.elements) + 1)
         # An article's own header holds its headline, and an article within another is a comment on it.
-        element.marked = bool(marks - {"header"} or tag == "article") if outer.article else bool(marks)
+        if outer.article or outer.in_main or words & _ARTICLE_WORDS:
+            marks -= {"header"}
+        element.marked = bool(marks or (outer.article and tag == "article"))
         element.has_main = "main" in (tag, attributes.get("role"))
+        element.in_main = outer.in_main or element.has_main
         element.aside = outer.aside or (tag == "a" and "href" in attributes) or (element.marked and not is_block)
         hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true"
         element.unseen = outer.unseen or hidden or tag in _UNSEEN or bool(_INVISIBLE.search(attributes.get("style", "")))
+        # An advert within a line goes, but a sponsored link is part of its sentence.
+        element.unseen |= not is_block and tag != "a" and bool(marks & _ADVERT_WORDS)
         if is_block:
             element.block = element
         if tag in _CONTAINERS or (tag == "td" and style):
@@ -201,10 +225,11 @@ def read_page(page: str) -> tuple[str, list[Line]]:
     while reader.current.parent:
         reader.close()
 
-    # A form or a class such as "with-sidebar" that wraps the main content is no furniture.
+    # What wraps the main content is no furniture whatever its class, and nor is a form that wraps the whole page.
     for element in reader.elements:
         wraps_content = element.has_main or (element.has_headline and 2 * element.prose > reader.current.prose)
-        element.marked = element.parent.marked or (element.marked and not wraps_content)
+        wraps_page = element.tag == "form" and element.has_furniture and element.prose == reader.current.prose
+        element.marked = element.parent.marked or (element.marked and not wraps_content and not wraps_page)
     return "".join(titles[:1]), list(_lines(reader.blocks))
 
 

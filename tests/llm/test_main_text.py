@@ -94,6 +94,21 @@ def test_a_paragraph_that_two_articles_quote_stays(spark):
     assert result[2] == (2, "Story 2\nQuoted.\nStory 2 at length.", 2)
 
 
+def test_misleading_wrappers_cost_neither_the_article_nor_its_headline(spark):
+    layouts = [
+        "<article class='post tag-social category-search'><h2>Title</h2>{}</article>",
+        "<div class='layout has-sidebar'><div><h2>Title</h2>{}</div><div class=sidebar><p>Beside</div></div>",
+        "<form><div class=menu>Home</div><div><h2>Title</h2>{}</div></form>",
+        "<div><div class=entry-header><h1>Title</h1></div><div class=entry-content>{}</div></div>",
+        "<header><h1>Site</h1></header><main><header><h1>Title</h1></header>{}</main>",
+        "<div class=category-menu><p>All of the site's many categories, at length</div><div><h2>Title</h2>{}</div>",
+    ]
+    rows = [(n, None, layout.format("<p>The first part.<p>The second part.")) for n, layout in enumerate(layouts)]
+    result = extract_main_text(pages(spark, [*rows, (9, None, "<form><h2>Join</h2><p>Get our letter.</form>")]))
+    article = "Title\nThe first part.\nThe second part."
+    assert tuples(result, "page_id", "text") == [*((n, article) for n in range(len(layouts))), (9, "")]
+
+
 def test_odd_rows(spark):
     lines = [f"Line {number}" for number in range(30_000)]
     cases = [
@@ -116,6 +131,9 @@ def test_odd_rows(spark):
     [
         ("<p>a<b>b</b>c \n\t d&nbsp;e</p>", ["abc d e"]),
         ("&lt;p&gt; &#233;&#x1F642; &amp;amp; &copy 1 < 2", ["<p> é🙂 &amp; © 1 < 2"]),
+        pytest.param(f"&#{'9' * 5000}; &#{'0' * 5000}65; &#{'0' * 5000};", ["\ufffd A \ufffd"], id="long numbers"),
+        ("<script src=/a/>b</script>c<script src='d'/>e", ["ce"]),
+        ("<p>a <span class=ad>b</span> <a class=sponsored href=/>c</a>", ["a c"]),
         ("a<br>b<br/> <br>c", ["a b", "c"]),
         ("<p title='>'>a<!-- <p>b --></p></span></div><P>c", ["a", "c"]),
         ("<style>p {}</style><SCRIPT>'</p>'</ScRiPt >a<noscript>b</noscript>", ["a"]),
