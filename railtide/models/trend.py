@@ -47,6 +47,13 @@ def is_notable(bend: Column) -> Column:
     return F.abs(bend) >= NOTABLE_CHANGE
 
 
+def normal_width(coverage: float) -> float:
+    """How many standard deviations to either side hold that share of a normal distribution."""
+    if not 0 < coverage < 1:
+        raise ValueError(f"the coverage must lie between 0 and 1, got {coverage}")
+    return NormalDist().inv_cdf((1 + coverage) / 2)
+
+
 @dataclass(frozen=True)
 class TrendForecaster(Forecaster):
     """``parameters`` has a row per series, whose ``_times`` are its first, those of its candidates, and its last."""
@@ -141,22 +148,36 @@ class TrendForecaster(Forecaster):
         """Forecast the rows of fitted series from their time alone."""
         return self.components(df).select(*df.columns, as_passengers("fitted").alias("predicted"))
 
-    def predict_bands(self, history: DataFrame, df: DataFrame, coverage: float = COVERAGE) -> DataFrame:
-        """``predict``, with the ``lower`` and ``upper`` end of a band that is meant to hold that share of the counts.
+    def with_deviation(self, history: DataFrame, df: DataFrame) -> DataFrame:
+        """The rows of fitted series, with their ``fitted`` value and the standard ``deviation`` expected around it.
 
-        The band allows for the noise that ``history`` shows around the fit at that hour of the day, and for the trend
-        going on to bend as often and as much as it has. It takes both as normal and the fitted weights as known, so it
-        is too narrow for a series that has not yet shown all of its seasons. A series without history gets no band.
+        That allows for the noise that ``history`` shows around the fit at that hour of the day, and for the trend going
+        on to bend as often and as much as it has. It is null for a series without history.
         """
-        if not 0 < coverage < 1:
-            raise ValueError(f"the coverage must lie between 0 and 1, got {coverage}")
         # The series' overall noise counts as one more row of every hour, which steadies those that were rarely seen.
         own = F.try_element_at("_by_hour", F.hour("ts"))
         noise = F.coalesce((own.squares + F.col("_noise")) / (own.n + 1), "_noise")
         drift = F.col("_drift") * F.greatest(micros(F.col("ts")) - F.col("_end"), F.lit(0)) ** 3
-        fitted, margin = F.col("fitted"), NormalDist().inv_cdf((1 + coverage) / 2) * F.sqrt(noise + drift)
-        ends = {"predicted": fitted, "lower": fitted - margin, "upper": fitted + margin}
         rows = self.components(df).join(self._uncertainty(history), list(self.keys), "left")
+        return rows.select(*df.columns, "fitted", F.sqrt(noise + drift).alias("deviation"))
+
+    def predict_bands(
+        self, history: DataFrame, df: DataFrame, coverage: float = COVERAGE, widths: DataFrame | None = None
+    ) -> DataFrame:
+        """``predict``, with the ``lower`` and ``upper`` end of a band that is meant to hold that share of the counts.
+
+        A series that has a ``width`` in the table ``widths`` reaches so many deviations to either side, or the greatest
+        of several. Any other takes its errors as normal and the fitted weights as known, which is too narrow if it has
+        not yet shown all of its seasons. A series without history gets no band.
+        """
+        width = F.lit(normal_width(coverage))
+        rows = self.with_deviation(history, df)
+        if widths is not None:
+            require_columns(widths, [*self.keys, "width"], "the table of widths")
+            own = widths.groupBy(*self.keys).agg(F.max(finite(F.col("width"))).alias("_width"))
+            rows, width = rows.join(own, list(self.keys), "left"), F.coalesce("_width", width)
+        fitted, margin = F.col("fitted"), width * F.col("deviation")
+        ends = {"predicted": fitted, "lower": fitted - margin, "upper": fitted + margin}
         return rows.select(*df.columns, *(as_passengers(value).alias(name) for name, value in ends.items()))
 
     def with_growth(self, df: DataFrame, name: str) -> DataFrame:
