@@ -19,7 +19,7 @@ from railtide.operators.versions import current_readings, has_key, only_finite
 from railtide.plans import inputs
 from railtide.schemas import LINE_KEYS, LINE_MEASURES, STATION_HOUR, STATION_KEYS, present, require_columns
 from railtide.scratch import materialize, work_folder
-from railtide.session import literal_rows
+from railtide.session import MANY_SMALL_FILES, SMALL_SPLITS, literal_rows, preferring
 from railtide.sources.archive import unpack_archive
 from railtide.sources.csv_files import write_csv
 from railtide.sources.deliveries import Deliveries, read_lines, unread_files
@@ -79,10 +79,11 @@ def run_station_load(spark: SparkSession, source: str, output: str, file_format:
 
 def run_file_load(spark: SparkSession, folder: str, output: str) -> DataFrame:
     """Load a folder of operators' CSV files into ``loaded``, setting what is unusable aside in ``quarantine``."""
-    deliveries = Deliveries.from_lines(read_lines(spark, folder))
-    rejected = deliveries.rejected_files().unionByName(unread_files(spark, folder))
-    _quarantine(rejected, deliveries.bad_records(), f"{output}/quarantine")
-    return _publish_series(deliveries.as_feed(), f"{output}/loaded")
+    with preferring(spark, MANY_SMALL_FILES):
+        deliveries = Deliveries.from_lines(read_lines(spark, folder))
+        rejected = deliveries.rejected_files().unionByName(unread_files(spark, folder))
+        _quarantine(rejected, deliveries.bad_records(), f"{output}/quarantine")
+        return _publish_series(deliveries.as_feed(), f"{output}/loaded")
 
 
 def run_undeclared_load(spark: SparkSession, folder: str, output: str) -> DataFrame:

@@ -1,8 +1,12 @@
 """What keeps large jobs small: few shuffles, bounded tasks, and few tasks and entries of state."""
 
+import pytest
+
+from railtide.plans import loading
 from railtide.sources.archive import unpack_archive
+from railtide.sources.deliveries import Deliveries
 from railtide.streaming.ingest import FileIngest
-from tests.helpers import at, frame
+from tests.helpers import Stopped, at, frame
 
 
 def crowded_folder(spark, folder) -> int:
@@ -29,3 +33,20 @@ def test_a_mounted_folder_gets_each_body_once_and_nothing_beside_it(spark, tmp_p
         unpack_archive(files, f"{tmp_path}/in box")
     written = [path.read_bytes().decode() for path in (tmp_path / "in box").iterdir() if "_SUCCESS" not in path.name]
     assert sorted(written) == ["#file_id=-2\n\r\n"] * 2 + ["#file_id=1\né\r\r\n"] * 4
+
+
+def scan_tasks(spark, monkeypatch, load, folder) -> int:
+    """The number of tasks in which a load reads the lines of its files."""
+
+    def stop(lines, **_):
+        raise Stopped(lines.rdd.getNumPartitions())
+
+    monkeypatch.setattr(Deliveries, "from_lines", stop)
+    with pytest.raises(Stopped) as stopped:
+        load(spark, f"{folder}/inbox", str(folder))
+    return stopped.value.args[0]
+
+
+def test_small_files_of_a_load_share_their_tasks(spark, tmp_path, monkeypatch):
+    cores = crowded_folder(spark, tmp_path / "inbox")
+    assert scan_tasks(spark, monkeypatch, loading.run_file_load, tmp_path) <= cores + 1
