@@ -2,6 +2,7 @@
 
 import pytest
 
+from railtide.models import PackagedForecaster, boosted
 from railtide.plans import loading
 from railtide.sources.archive import unpack_archive
 from railtide.sources.deliveries import Deliveries
@@ -50,3 +51,10 @@ def scan_tasks(spark, monkeypatch, load, folder) -> int:
 def test_small_files_of_a_load_share_their_tasks(spark, tmp_path, monkeypatch):
     cores = crowded_folder(spark, tmp_path / "inbox")
     assert scan_tasks(spark, monkeypatch, loading.run_file_load, tmp_path) <= cores + 1
+
+
+def test_a_published_model_trains_in_more_tasks_as_its_rows_grow(spark, monkeypatch, training_tasks):
+    monkeypatch.setattr(boosted, "ROWS_PER_PARTITION", 10)
+    rows = [("A", at(hour), hour % 7) for hour in range(121)]
+    PackagedForecaster.fit(frame(spark, rows, "line string, ts timestamp_ntz, ridership int"), [1], [2], trees=1)
+    assert training_tasks == [12]
