@@ -2,7 +2,7 @@
 
 import pytest
 
-from railtide.models import PackagedForecaster, boosted
+from railtide.models import BoostedForecaster, Forecaster, PackagedForecaster, boosted
 from railtide.plans import loading
 from railtide.sources.archive import unpack_archive
 from railtide.sources.deliveries import Deliveries
@@ -58,3 +58,10 @@ def test_a_published_model_trains_in_more_tasks_as_its_rows_grow(spark, monkeypa
     rows = [("A", at(hour), hour % 7) for hour in range(121)]
     PackagedForecaster.fit(frame(spark, rows, "line string, ts timestamp_ntz, ridership int"), [1], [2], trees=1)
     assert training_tasks == [12]
+
+
+def test_a_saved_model_remembers_the_partitions_that_its_rows_called_for(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(boosted, "ROWS_PER_PARTITION", 4)
+    rows = frame(spark, [(hour, float(hour)) for hour in range(41)], "hour int, ridership double")
+    BoostedForecaster.fit(rows, trees=1).save(spark, str(tmp_path))
+    assert Forecaster.load(spark, str(tmp_path)).partitions == 11
