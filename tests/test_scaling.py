@@ -3,10 +3,11 @@
 import pytest
 
 from railtide.models import BoostedForecaster, Forecaster, PackagedForecaster, boosted
-from railtide.plans import loading
+from railtide.plans import forecasts, loading
 from railtide.sources.archive import unpack_archive
 from railtide.sources.deliveries import Deliveries
 from railtide.streaming.ingest import FileIngest
+from tests.awkward_data import write_tables
 from tests.helpers import Stopped, at, frame
 
 
@@ -36,6 +37,30 @@ def test_a_mounted_folder_gets_each_body_once_and_nothing_beside_it(spark, tmp_p
     assert sorted(written) == ["#file_id=-2\n\r\n"] * 2 + ["#file_id=1\né\r\r\n"] * 4
 
 
+def reading(number, station, hour, ridership, line="L"):
+    return number, at(hour), line, station, "airport", ridership, 20.0, 0, 0, 0, at(hour + 1)
+
+
+@pytest.fixture
+def training_tasks(monkeypatch) -> list[int]:
+    """The number of partitions of each training set that is boosted."""
+    tasks, training_set = [], boosted._training_set
+
+    def record(*args):
+        vectors = training_set(*args)
+        tasks.append(vectors.rdd.getNumPartitions())
+        return vectors
+
+    monkeypatch.setattr(boosted, "_training_set", record)
+    return tasks
+
+
+def test_a_small_network_is_boosted_in_few_tasks(spark, tmp_path, training_tasks):
+    rows = [reading(hour, "S", hour, hour % 24) for hour in range(1000)]
+    forecasts.forecast_stations_boosted(spark, write_tables(str(tmp_path), {"station_hours": rows}), trees=1)
+    assert training_tasks == [8]
+
+
 def scan_tasks(spark, monkeypatch, load, folder) -> int:
     """The number of tasks in which a load reads the lines of its files."""
 
