@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railtide.operators.rollup import line_totals
-from railtide.operators.versions import current_readings, latest_versions, only_finite
+from railtide.operators.versions import latest_versions, only_finite
 from railtide.schemas import LINE_HOUR, REPORTED_FLAG_COLUMNS, STATION_HOUR, STATION_HOUR_COLUMNS, STATION_VALUES
 from railtide.scratch import materialize
 from railtide.sources.keyed_table import KeyedTable, distinct_days
@@ -36,7 +36,7 @@ class AuditedCounts:
         """Fill the table of readings from a raw feed, unless that has been done."""
         if not self.readings.exists():
             unaudited = {"outcome": F.lit("kept"), "recount_id": F.lit(None)}
-            self.readings.upsert(current_readings(feed, STATION_VALUES).withColumns(unaudited))
+            self.readings.upsert(only_finite(feed).withColumns(unaudited), ranked_by=["reading_id"])
 
     def store_line_totals(self) -> None:
         """Fill the line table from the stored readings, unless that has been done."""
@@ -50,7 +50,7 @@ class AuditedCounts:
         """
         latest = latest_versions(recounts, STATION_HOUR, "recount_id", ["recount_id", *STATION_VALUES])
         audited = materialize(only_finite(latest), "recounts")
-        stored = self.readings.read(distinct_days(audited), audited.select(*STATION_HOUR))
+        stored = self.readings.read(distinct_days(audited), audited.select(*STATION_HOUR), few=True)
         known = stored.select(*STATION_HOUR, F.col("outcome").alias("was"), F.col("recount_id").alias("applied"))
         self.readings.upsert(
             audited.join(known, list(STATION_HOUR), "left")

@@ -12,14 +12,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from railtide.operators.bloom import KEYS_PER_BLOCK, MAX_BLOCKS, bloom_filter, probe
 from railtide.scratch import materialize
 
-MAX_BLOCKS = 1 << 19
-
-_BLOCK_WORDS = 16
-_IDS_PER_BLOCK = 64
-_BITS_PER_ID = 4
-
 
 def identity(*content: Column) -> Column:
     """What tells a row apart each time it is read: its ``doc_id``, and a hash of what its findings depend on."""
@@ -57,23 +52,6 @@ def _packed(rows: DataFrame, own_identity: Column) -> DataFrame:
 
 def _sift(packed: DataFrame, findings: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The packed rows that may have one of the findings, and those that certainly have none."""
-    blocks = min(findings.count() // _IDS_PER_BLOCK + 1, MAX_BLOCKS)
-    block, word, bits = _place(F.col("identity.doc_id"), blocks)
-    words = F.array(*(F.bit_or(F.when(word == number, bits).otherwise(0)) for number in range(_BLOCK_WORDS)))
-    sieve = materialize(findings.groupBy(block.alias("block")).agg(words.alias("words")), "sieve")
-
-    block, word, bits = _place(F.col("row.doc_id").cast("long"), blocks)
-    probed = packed.join(F.broadcast(sieve), block == F.col("block"), "left")
-    may_have_one = F.col("words")[word].bitwiseAND(bits).eqNullSafe(bits)
-    return probed.where(may_have_one).select(*packed.columns), probed.where(~may_have_one).select(*packed.columns)
-
-
-def _place(doc_id: Column, blocks: int) -> tuple[Column, Column, Column]:
-    """The block of an id, its word in that block, and its bits in that word."""
-    digest = F.xxhash64(doc_id)
-
-    def digits(place: int, base: int) -> Column:
-        return (F.shiftrightunsigned(digest, 6 * place) % base).cast("int")
-
-    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), digits(place, 64)) for place in range(_BITS_PER_ID))
-    return digits(_BITS_PER_ID + 1, blocks), digits(_BITS_PER_ID, _BLOCK_WORDS), reduce(Column.bitwiseOR, bits)
+    blocks = min(findings.count() // KEYS_PER_BLOCK + 1, MAX_BLOCKS)
+    sieve = materialize(bloom_filter(findings, [F.col("identity.doc_id")], blocks), "sieve")
+    return probe(packed, [F.col("row.doc_id").cast("long")], sieve, blocks)

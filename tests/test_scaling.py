@@ -2,13 +2,16 @@
 
 import pytest
 
+from railtide.incremental.recounts import AuditedCounts
 from railtide.models import BoostedForecaster, Forecaster, PackagedForecaster, boosted
+from railtide.operators import sizing
 from railtide.plans import forecasts, loading
+from railtide.schemas import STATION_HOURS
 from railtide.sources.archive import unpack_archive
 from railtide.sources.deliveries import Deliveries
 from railtide.streaming.ingest import FileIngest
 from tests.awkward_data import write_tables
-from tests.helpers import Stopped, at, frame
+from tests.helpers import Stopped, at, frame, tuples
 
 
 def crowded_folder(spark, folder) -> int:
@@ -90,3 +93,35 @@ def test_a_saved_model_remembers_the_partitions_that_its_rows_called_for(spark,
     rows = frame(spark, [(hour, float(hour)) for hour in range(41)], "hour int, ridership double")
     BoostedForecaster.fit(rows, trees=1).save(spark, str(tmp_path))
     assert Forecaster.load(spark, str(tmp_path)).partitions == 11
+
+
+@pytest.fixture
+def shuffled_rows(spark, monkeypatch) -> list[int]:
+    """The number of rows that each upsert shuffles, where a task is meant to hold 5,000."""
+    sizes, kind = [], type(spark.range(0))
+    shuffle = kind.repartitionByRange
+
+    def record(df, *args):
+        sizes.append(df.count())
+        return shuffle(df, *args)
+
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 5000)
+    monkeypatch.setattr(kind, "repartitionByRange", record)
+    return sizes
+
+
+def test_a_few_recounts_leave_the_other_readings_unshuffled(spark, tmp_path, request):
+    counts = AuditedCounts(spark, str(tmp_path))
+    counts.store_readings(frame(spark, [reading(n, str(n // 100), n % 100, 1) for n in range(12_000)], STATION_HOURS))
+    shuffled = request.getfixturevalue("shuffled_rows")
+    recounts = frame(spark, [reading(1, "7", 3, 50), reading(2, "new", 3, 60)], STATION_HOURS)
+    counts.merge(recounts.withColumnRenamed("reading_id", "recount_id"))
+    outcomes = counts.readings.read().groupBy("outcome").sum("ridership")
+    assert tuples(outcomes) == [("inserted", 60), ("kept", 11_999), ("updated", 50)]
+    assert len(shuffled) == 1 and shuffled[0] < 10
+
+
+def test_a_reading_that_was_sent_very_often_shrinks_before_it_is_placed(spark, tmp_path, shuffled_rows):
+    counts = AuditedCounts(spark, str(tmp_path))
+    counts.store_readings(frame(spark, [reading(n, "S", 0, n) for n in range(6000)], STATION_HOURS))
+    assert tuples(counts.readings.read(), "ridership") == [(5999,)] and shuffled_rows == [1]
