@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from railtide.operators.bloom import sift
 from railtide.operators.rollup import line_totals
 from railtide.operators.versions import latest_versions, only_finite
 from railtide.schemas import LINE_HOUR, REPORTED_FLAG_COLUMNS, STATION_HOUR, STATION_HOUR_COLUMNS, STATION_VALUES
@@ -64,6 +65,7 @@ class AuditedCounts:
         touched = materialize(recounted.groupBy(*LINE_HOUR).agg(F.count("*").alias("n_recounts")), "touched")
         days = distinct_days(touched)
         before = self.lines.read(days, touched).select(*LINE_HOUR, F.col("ridership").alias("old_ridership"))
-        self.lines.upsert(line_totals(self.readings.read(days, touched)))
+        candidates, _ = sift(self.readings.read(days), touched, LINE_HOUR)
+        self.lines.upsert(line_totals(candidates).join(touched, list(LINE_HOUR), "semi"))
         after = self.lines.read(days, touched).select(*LINE_HOUR, "ridership", "avg_temperature")
         return touched.join(before, list(LINE_HOUR), "left").join(after, list(LINE_HOUR))

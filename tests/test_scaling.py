@@ -125,3 +125,35 @@ def test_a_reading_that_was_sent_very_often_shrinks_before_it_is_placed(spark, t
     counts = AuditedCounts(spark, str(tmp_path))
     counts.store_readings(frame(spark, [reading(n, "S", 0, n) for n in range(6000)], STATION_HOURS))
     assert tuples(counts.readings.read(), "ridership") == [(5999,)] and shuffled_rows == [1]
+
+
+@pytest.fixture
+def upserted_plans(settings, monkeypatch, capsys):
+    """Record the plans of what is upserted into a table, where nothing is small enough to be broadcast unasked."""
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+    def watch(table) -> list[str]:
+        plans, upsert = [], table.upsert
+
+        def record(rows):
+            rows.explain()
+            plans.append(capsys.readouterr().out)
+            upsert(rows)
+
+        monkeypatch.setattr(table, "upsert", record)
+        return plans
+
+    return watch
+
+
+def adds_up_before_it_joins(plan: str) -> bool:
+    return plan.index("LeftSemi") < plan.index("Aggregate")
+
+
+def test_a_refresh_shuffles_totals_and_not_readings(spark, tmp_path, upserted_plans):
+    counts = AuditedCounts(spark, str(tmp_path))
+    feed = frame(spark, [reading(1, "a", 0, 1), reading(2, "b", 0, 2), reading(3, "a", 1, 4)], STATION_HOURS)
+    counts.store_readings(feed)
+    plans = upserted_plans(counts.lines)
+    counts.refresh_line_totals(feed.where("reading_id = 1").withColumnRenamed("reading_id", "recount_id"))
+    assert tuples(counts.lines.read(), "ts", "ridership") == [(at(0), 3)] and adds_up_before_it_joins(*plans)
