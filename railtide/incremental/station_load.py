@@ -12,6 +12,7 @@ from railtide.operators.holdout import latest_time
 from railtide.operators.versions import latest_versions
 from railtide.schemas import STATION_HOUR, STATION_HOUR_COLUMNS, STATION_KEYS
 from railtide.scratch import materialize
+from railtide.session import SMALL_SPLITS, preferring
 from railtide.sources.filesystem import require_path
 from railtide.sources.keyed_table import KeyedTable, distinct_days
 from railtide.sources.tables import with_local_times
@@ -60,17 +61,19 @@ class IncrementalLoad:
         ``feed`` may be the whole feed or, which is much cheaper, any part that holds all rows that no completed run
         has seen. The readings are stored last, so a run that stops finds the same rows new when it is repeated.
         """
-        arrivals = materialize(latest_versions(feed, STATION_HOUR, "reading_id", _VALUES), "arrivals")
         if self.table.exists():
-            arrivals = self._newer_than_stored(arrivals)
-            self._mend(arrivals)
+            with preferring(feed.sparkSession, SMALL_SPLITS):
+                latest = materialize(latest_versions(feed, STATION_HOUR, "reading_id", _VALUES), "arrivals")
+                arrivals = self._newer_than_stored(latest)
+                self._mend(arrivals)
         else:
-            self.table.upsert(fill_gaps(arrivals, STATION_KEYS, ["ridership"]))
+            arrivals = feed
+            self.table.upsert(fill_gaps(feed, STATION_KEYS, ["ridership"], version="reading_id"))
         self.readings.upsert(arrivals)
         self.progress.upsert(feed.agg(F.max("received_at").alias("loaded_until")).na.drop())
 
     def _newer_than_stored(self, arrivals: DataFrame) -> DataFrame:
-        stored = self.readings.read(distinct_days(arrivals), arrivals.select(*STATION_HOUR))
+        stored = self.readings.read(distinct_days(arrivals), arrivals.select(*STATION_HOUR), few=True)
         versions = stored.select(*STATION_HOUR, F.col("reading_id").alias("stored_id"))
         is_newer = F.col("stored_id").isNull() | (F.col("reading_id") > F.col("stored_id"))
         return materialize(arrivals.join(versions, list(STATION_HOUR), "left").where(is_newer).drop("stored_id"), "new")
@@ -91,7 +94,7 @@ class IncrementalLoad:
 
         def affected(table: KeyedTable) -> DataFrame:
             rows = table.read(among=anchors.where(anchor.isNotNull()), where=F.col("ts") >= anchor, since=oldest)
-            return rows.unionByName(table.read(among=anchors.where(anchor.isNull()))) if unanchored else rows
+            return rows.unionByName(table.read(among=anchors.where(anchor.isNull()), few=True)) if unanchored else rows
 
         readings = materialize(affected(self.readings).unionByName(arrivals), "affected")
         self.table.replace(affected(self.table), fill_gaps(readings, STATION_KEYS, ["ridership"], version="reading_id"))

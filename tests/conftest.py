@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from railtide.session import build_session
 from tests.awkward_data import awkward_tables, write_tables
@@ -64,3 +65,21 @@ def settings(spark):
 def without_coalescing(settings):
     """Keep tiny data in several partitions, as large data would be."""
     settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
+
+
+@pytest.fixture
+def written_plans(monkeypatch, capsys) -> dict[str, str]:
+    """By path, the plan of every Parquet or CSV table that is written during the test."""
+    plans = {}
+
+    def recording(write):
+        def record(writer, path, *args, **options):
+            writer._df.explain()
+            plans[path] = capsys.readouterr().out
+            write(writer, path, *args, **options)
+
+        return record
+
+    for name in ("parquet", "csv"):
+        monkeypatch.setattr(DataFrameWriter, name, recording(getattr(DataFrameWriter, name)))
+    return plans

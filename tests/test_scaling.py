@@ -3,6 +3,7 @@
 import pytest
 
 from railtide.incremental.recounts import AuditedCounts
+from railtide.incremental.station_load import IncrementalLoad
 from railtide.models import BoostedForecaster, Forecaster, PackagedForecaster, boosted
 from railtide.operators import sizing
 from railtide.plans import forecasts, loading
@@ -157,3 +158,11 @@ def test_a_refresh_shuffles_totals_and_not_readings(spark, tmp_path, upserted_pl
     plans = upserted_plans(counts.lines)
     counts.refresh_line_totals(feed.where("reading_id = 1").withColumnRenamed("reading_id", "recount_id"))
     assert tuples(counts.lines.read(), "ts", "ridership") == [(at(0), 3)] and adds_up_before_it_joins(*plans)
+
+
+def test_a_first_load_shuffles_its_rows_three_times_and_stores_no_copy(spark, tmp_path, written_plans):
+    load = IncrementalLoad(spark, str(tmp_path))
+    load.run(frame(spark, [reading(1, "S", 0, 9), reading(2, "S", 0, 1), reading(3, "S", 2, 5)], STATION_HOURS))
+    assert tuples(load.table.read(), "ridership") == [(1,), (3,), (5,)]
+    plans = [plan for path, plan in written_plans.items() if "/progress/" not in path]
+    assert len(plans) == 2 and sum(plan.count("Exchange") for plan in plans) <= 3
