@@ -10,7 +10,8 @@ from railtide.plans import forecasts, loading
 from railtide.schemas import STATION_HOURS
 from railtide.sources.archive import unpack_archive
 from railtide.sources.deliveries import Deliveries
-from railtide.streaming.ingest import FileIngest
+from railtide.streaming.base import STATION_FEED
+from railtide.streaming.ingest import FileIngest, ReadingIngest
 from tests.awkward_data import write_tables
 from tests.helpers import Stopped, at, frame, tuples
 
@@ -166,3 +167,12 @@ def test_a_first_load_shuffles_its_rows_three_times_and_stores_no_copy(spark, tm
     assert tuples(load.table.read(), "ridership") == [(1,), (3,), (5,)]
     plans = [plan for path, plan in written_plans.items() if "/progress/" not in path]
     assert len(plans) == 2 and sum(plan.count("Exchange") for plan in plans) <= 3
+
+
+def test_a_reading_is_shuffled_once_from_its_delivery_to_its_table(spark, tmp_path, written_plans):
+    rows = frame(spark, [reading(1, "S", 0, 9), reading(2, "S", 0, 1), reading(3, "S", 200, 5)], STATION_HOURS)
+    STATION_FEED.deliver(rows, f"{tmp_path}/inbox")
+    table = ReadingIngest(spark, str(tmp_path)).readings
+    table.upsert(spark.read.parquet(f"{tmp_path}/inbox"))
+    assert tuples(table.read(), "ridership") == [(1,), (5,)]
+    assert [plan.count("Exchange") for plan in written_plans.values()] == [0, 1]
