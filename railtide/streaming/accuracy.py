@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from railtide.operators.evaluation import pair_forecasts, score
 from railtide.operators.versions import has_key
-from railtide.schemas import FORECAST_HOUR, FORECAST_LOG, STATION_COUNTS, STATION_HOUR
+from railtide.schemas import FORECAST_HOUR, FORECAST_LOG, STATION_COUNTS, STATION_HOUR, STATION_KEYS
 from railtide.scratch import Cache
 from railtide.sources.keyed_table import distinct_days
 from railtide.streaming.base import FORECAST_FEED, SPARSE_PART_DAYS, STATION_FEED, LiveJob
@@ -37,7 +37,9 @@ class AccuracyMonitor(LiveJob):
         day = F.col("ts").cast("date").alias("day")
         touched = cache(batch.where(has_key(STATION_HOUR)).select("line", day).distinct())
         days = distinct_days(touched, "day")
-        pairs = pair_forecasts(self.forecasts.read(days, touched), self.readings.read(days, touched))
+        forecasts = self.forecasts.read(days, touched)
+        covered = cache(forecasts.select(*STATION_KEYS, day).distinct())
+        pairs = pair_forecasts(forecasts, self.readings.read(distinct_days(covered, "day"), covered, few=True))
         self.metrics.replace(self.metrics.read(days, touched), score(pairs.select("*", day), self.metrics.keys))
 
     def result(self) -> DataFrame:

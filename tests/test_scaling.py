@@ -10,6 +10,7 @@ from railtide.plans import forecasts, loading
 from railtide.schemas import STATION_HOURS
 from railtide.sources.archive import unpack_archive
 from railtide.sources.deliveries import Deliveries
+from railtide.streaming import accuracy
 from railtide.streaming.base import STATION_FEED
 from railtide.streaming.ingest import FileIngest, ReadingIngest
 from tests.awkward_data import write_tables
@@ -169,6 +170,26 @@ def test_a_first_load_shuffles_its_rows_three_times_and_stores_no_copy(spark, tm
     assert len(plans) == 2 and sum(plan.count("Exchange") for plan in plans) <= 3
 
 
+def test_only_the_readings_of_forecast_station_days_are_paired(spark, tmp_path, monkeypatch):
+    paired, pair = [], accuracy.pair_forecasts
+
+    def record(issued, counts):
+        paired.append(counts.count())
+        return pair(issued, counts)
+
+    monkeypatch.setattr(accuracy, "pair_forecasts", record)
+    counts = frame(spark, [reading(1, "a", 0, 10), reading(2, "b", 0, 1), reading(3, "a", 24, 1)], STATION_HOURS)
+    issued = frame(
+        spark,
+        [(1, "m", at(0), "L", "a", 12.0, at(-6))],
+        "forecast_id bigint, model string, ts timestamp_ntz, line string, station_id string, predicted double, "
+        "issued_at timestamp_ntz",
+    )
+    job = accuracy.AccuracyMonitor(spark, str(tmp_path))
+    job.apply(issued.unionByName(counts, allowMissingColumns=True))
+    assert tuples(job.result(), "n", "mae") == [(1, 2)] and paired == [1]
+
+
 def test_a_reading_is_shuffled_once_from_its_delivery_to_its_table(spark, tmp_path, written_plans):
     rows = frame(spark, [reading(1, "S", 0, 9), reading(2, "S", 0, 1), reading(3, "S", 200, 5)], STATION_HOURS)
     STATION_FEED.deliver(rows, f"{tmp_path}/inbox")
