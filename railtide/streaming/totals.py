@@ -38,7 +38,9 @@ class HourlyLineTotals(LiveJob):
     def _update(self, batch: DataFrame, cache: Cache) -> None:
         self.readings.upsert(batch)
         touched = cache(batch.where(has_key(STATION_HOUR)).select(*LINE_HOUR).distinct())
-        self.totals.upsert(line_totals(self.readings.read(distinct_days(touched), touched)))
+        # The stations of a line are stored together, so adding up first leaves far fewer rows to shuffle.
+        totals = line_totals(self.readings.read(distinct_days(touched)))
+        self.totals.upsert(totals.join(touched, list(LINE_HOUR), "semi"))
 
     def result(self) -> DataFrame:
         return self.totals.read()

@@ -13,6 +13,7 @@ from railtide.sources.deliveries import Deliveries
 from railtide.streaming import accuracy
 from railtide.streaming.base import STATION_FEED
 from railtide.streaming.ingest import FileIngest, ReadingIngest
+from railtide.streaming.totals import HourlyLineTotals
 from tests.awkward_data import write_tables
 from tests.helpers import Stopped, at, frame, tuples
 
@@ -190,6 +191,13 @@ def test_only_the_readings_of_forecast_station_days_are_paired(spark, tmp_path,
     assert tuples(job.result(), "n", "mae") == [(1, 2)] and paired == [1]
 
 
+def test_live_line_hours_shuffle_totals_and_not_readings(spark, tmp_path, upserted_plans):
+    job = HourlyLineTotals(spark, str(tmp_path))
+    plans = upserted_plans(job.totals)
+    job.apply(frame(spark, [reading(1, "a", 0, 9), reading(2, "a", 0, 1), reading(3, "b", 0, 2)], STATION_HOURS))
+    assert tuples(job.result(), "n_stations", "ridership") == [(2, 3)] and adds_up_before_it_joins(*plans)
+
+
 def test_a_reading_is_shuffled_once_from_its_delivery_to_its_table(spark, tmp_path, written_plans):
     rows = frame(spark, [reading(1, "S", 0, 9), reading(2, "S", 0, 1), reading(3, "S", 200, 5)], STATION_HOURS)
     STATION_FEED.deliver(rows, f"{tmp_path}/inbox")
