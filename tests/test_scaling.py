@@ -198,6 +198,11 @@ def test_live_line_hours_shuffle_totals_and_not_readings(spark, tmp_path, upsert
     assert tuples(job.result(), "n_stations", "ridership") == [(2, 3)] and adds_up_before_it_joins(*plans)
 
 
+def test_small_undeclared_files_share_their_tasks(spark, tmp_path, monkeypatch):
+    cores = crowded_folder(spark, tmp_path / "inbox")
+    assert scan_tasks(spark, monkeypatch, loading.run_undeclared_load, tmp_path) <= cores + 1
+
+
 def test_a_reading_is_shuffled_once_from_its_delivery_to_its_table(spark, tmp_path, written_plans):
     rows = frame(spark, [reading(1, "S", 0, 9), reading(2, "S", 0, 1), reading(3, "S", 200, 5)], STATION_HOURS)
     STATION_FEED.deliver(rows, f"{tmp_path}/inbox")
