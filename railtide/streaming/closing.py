@@ -15,10 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from railtide.functions.clock import HOURS_PER_DAY, from_micros, hours, local_time, micros
+from railtide.functions.clock import HOURS_PER_DAY, from_micros, hours, local_time, micros, past_the_hour
 from railtide.functions.numbers import total
 from railtide.operators.versions import has_key
-from railtide.schemas import STATION_HOUR, STATION_HOURS
+from railtide.schemas import STATION_HOUR, STATION_HOURS, STATION_KEYS
 from railtide.streaming.base import STATION_FEED, StreamJob
 from railtide.streaming.totals import CLOSING_HOURS
 
@@ -95,6 +95,7 @@ class ClosedDays(ClosingJob):
     """Totals per line and day, each published when the feed is a day past its end.
 
     A reading counts if it is received from the start of its day until then. Its highest such version is the one added.
+    One entry of state holds a station's day. It is also keyed by the minutes past the hour, so it has at most 24 times.
     """
 
     result_schema = "line string, day date, n_readings bigint, ridership double"
@@ -106,9 +107,15 @@ class ClosedDays(ClosingJob):
 
     def _results(self, readings: DataFrame) -> DataFrame:
         day = from_event_micros(F.unix_micros("window.start")).cast("date")
+        versions = F.sort_array(F.collect_set(F.struct("ts", "reading_id", "ridership")))
+        current = F.filter("versions", lambda own, place: ~own.ts.eqNullSafe(F.get("versions", place + 1).ts))
+        offset = past_the_hour(F.col("ts")).alias("offset")
+        # Spark sorts by the keys to collect the versions, which is much faster with a hash of them in front.
+        digest = F.xxhash64(*STATION_KEYS, F.col("ts").cast("date")).alias("digest")
         return (
-            readings.groupBy(F.window("event_time", "1 day"), *STATION_HOUR)
-            .agg(F.max_by("ridership", "reading_id").alias("ridership"))
+            readings.groupBy(digest, F.window("event_time", "1 day"), *STATION_KEYS, offset)
+            .agg(versions.alias("versions"))
+            .select("window", "line", F.inline(current))
             .groupBy("window", "line")
             .agg(F.count("*").alias("n_readings"), total("ridership").alias("ridership"))
             .select("line", day.alias("day"), "n_readings", "ridership")

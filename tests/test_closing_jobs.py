@@ -113,3 +113,10 @@ def test_a_day_is_published_once_when_it_closes_and_its_state_is_evicted(deliver
     job = deliver(ClosedDays)
     assert tuples(job.result()) == [("L", date(2024, 1, 1), 2, 12), ("L", date(2024, 1, 2), 1, 7)]
     assert tuples(job.late_rows()) == set_aside and state_of(job) == []
+
+
+def test_an_open_station_day_is_one_entry_of_state(deliver):
+    rows = [reading("S", hour, 1, hour + 1) for hour in range(24)]
+    assert len(state_of(deliver(ClosedDays, *rows, *rows))) == 1
+    job = deliver(ClosedDays, rows[0], reading("S", 3, None, 30), reading("S", 4, 0, 30), tick(49))
+    assert tuples(job.result()) == [("L", date(2024, 1, 1), 24, 22)]
