@@ -210,3 +210,15 @@ def test_a_reading_is_shuffled_once_from_its_delivery_to_its_table(spark, tmp_pa
     table.upsert(spark.read.parquet(f"{tmp_path}/inbox"))
     assert tuples(table.read(), "ridership") == [(1,), (5,)]
     assert [plan.count("Exchange") for plan in written_plans.values()] == [0, 1]
+
+
+def seasonal_plan(written_plans) -> str:
+    (plan,) = (plan for path, plan in written_plans.items() if "seasonal-model" in path)
+    return plan
+
+
+def test_station_seasons_are_fitted_in_tasks_sized_by_rows(spark, tmp_path, monkeypatch, written_plans):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 10)
+    rows = [reading(hour, "S", hour, 7) for hour in range(720 + 110)]
+    scored = forecasts.forecast_stations_seasonal(spark, write_tables(str(tmp_path), {"station_hours": rows}))
+    assert scored.count() == 720 and ", 11), REPARTITION_BY_NUM" in seasonal_plan(written_plans)
