@@ -6,17 +6,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from railtide.functions.clock import hours
+from railtide.functions.clock import MICROS_PER_HOUR, hours
 from railtide.schemas import STATION_HOUR, STATION_HOUR_COLUMNS, STATION_KEYS
 from railtide.streaming.closing import ClosingJob, event_micros, from_event_micros
-from railtide.streaming.norms import ALERT, MICROS_PER_DAY, STATE, track
+from railtide.streaming.norms import ALERT, STATE, track
 
 
 class DemandAlerts(ClosingJob):
     """A ``surge`` or ``drop`` for each reading that lies over three deviations from the mean of 14 to 28 earlier days.
 
-    An hour takes versions for 48 hours and is then judged once. State is kept per station and time of day. That is all
-    that an alert depends on, it has at most one entry a day, and it spreads even the busiest station over many tasks.
+    An hour takes versions for 48 hours and is then judged once. State is kept per station and minutes past the hour.
+    That has at most one entry an hour, so a station's stray readings, however many, are spread over many tasks.
     """
 
     result_schema = f"{STATION_HOUR_COLUMNS}, ridership double, n_history int, usual double, spread double, kind string"
@@ -30,8 +30,8 @@ class DemandAlerts(ClosingJob):
         kind = F.when(F.col("ridership") > F.col("usual"), "surge").otherwise("drop")
         return (
             readings.select(*STATION_KEYS, at.alias("at"), "reading_id", count, "event_time")
-            .withColumn("time_of_day", F.col("at") % MICROS_PER_DAY)
-            .groupBy(*STATION_KEYS, "time_of_day")
+            .withColumn("offset", F.col("at") % MICROS_PER_HOUR)
+            .groupBy(*STATION_KEYS, "offset")
             .applyInPandasWithState(track, ALERT, STATE, "append", GroupStateTimeout.EventTimeTimeout)
             .withColumns({"ts": from_event_micros(F.col("at")), "kind": kind})
             .select(*STATION_HOUR, "ridership", "n_history", "usual", "spread", "kind")

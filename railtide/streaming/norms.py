@@ -1,10 +1,10 @@
-"""The state of one station at one time of day, and the alerts that it raises. This code runs inside Spark tasks.
+"""The state of one station's hourly readings, and the alerts that they raise. This code runs inside Spark tasks.
 
 Times are microseconds on the scale of the watermark.
 """
 
 import math
-from collections import deque
+from collections import defaultdict, deque
 from collections.abc import Iterable, Iterator
 
 import pandas as pd
@@ -58,8 +58,12 @@ def track(key: tuple, batches: Iterable[pd.DataFrame], state: GroupState) -> Ite
 
     now = state.getCurrentWatermarkMs() * 1000
     readings = [(at, *known[at]) for at in sorted(known)]
-    final = ((at, int(count)) for at, _, count in readings if at <= now and not math.isnan(count))
-    if alerts := [(*key[:2], *alert) for alert in departures(final) if alert[0] > closed]:
+    by_time_of_day = defaultdict(list)
+    for at, _, count in readings:
+        if at <= now and not math.isnan(count):
+            by_time_of_day[at % MICROS_PER_DAY].append((at, int(count)))
+    unjudged = (final for final in by_time_of_day.values() if final[-1][0] > closed)
+    if alerts := [(*key[:2], *alert) for final in unjudged for alert in departures(final) if alert[0] > closed]:
         yield pd.DataFrame(alerts, columns=_ALERT_COLUMNS)
 
     if needed := [reading for reading in readings if reading[0] > now - _MEMORY]:

@@ -88,6 +88,12 @@ def test_alerts_equal_the_batch_result_across_a_change_of_clocks(spark, settings
     assert_same_table(replay(DemandAlerts(spark, f"{tmp_path}/job"), data_dir, deliveries=4), expected)
 
 
+def test_all_hours_of_a_station_share_one_entry_of_alert_state(deliver):
+    rows = [reading("S", hour, hour % 24, hour + 1) for hour in range(14 * 24)]
+    job = deliver(DemandAlerts, *rows, reading("S", 14 * 24 + 5, 6, 15 * 24), tick(18 * 24))
+    assert tuples(job.result()) == [("L", "S", at(14 * 24 + 5), 6, 14, 5, 0, "surge")] and len(state_of(job)) == 1
+
+
 def test_the_limit_is_strict_and_the_history_is_28_days():
     def alerts(*counts, gap=0):
         days = [*range(len(counts) - 1), len(counts) - 1 + gap]
