@@ -222,3 +222,14 @@ def test_station_seasons_are_fitted_in_tasks_sized_by_rows(spark, tmp_path, monk
     rows = [reading(hour, "S", hour, 7) for hour in range(720 + 110)]
     scored = forecasts.forecast_stations_seasonal(spark, write_tables(str(tmp_path), {"station_hours": rows}))
     assert scored.count() == 720 and ", 11), REPARTITION_BY_NUM" in seasonal_plan(written_plans)
+
+
+@pytest.mark.parametrize("rows_per_task, shuffles", [(1000, 1), (10, 2)])
+def test_line_totals_take_one_shuffle_unless_an_hour_is_hot(
+    spark, tmp_path, monkeypatch, written_plans, rows_per_task, shuffles
+):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", rows_per_task)
+    rows = [reading(number, "ab"[number % 2], 0, number) for number in range(50)]
+    totals = loading.build_line_table(spark, write_tables(str(tmp_path), {"station_hours": rows}))
+    assert tuples(totals, "ridership") == [(48 + 49,)]
+    assert [plan.count("Exchange") for plan in written_plans.values()] == [shuffles]
