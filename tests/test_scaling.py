@@ -6,7 +6,7 @@ from railtide.incremental.recounts import AuditedCounts
 from railtide.incremental.station_load import IncrementalLoad
 from railtide.models import BoostedForecaster, Forecaster, PackagedForecaster, boosted
 from railtide.operators import sizing
-from railtide.plans import forecasts, loading
+from railtide.plans import features, forecasts, loading
 from railtide.schemas import STATION_HOURS
 from railtide.sources.archive import unpack_archive
 from railtide.sources.deliveries import Deliveries
@@ -233,3 +233,9 @@ def test_line_totals_take_one_shuffle_unless_an_hour_is_hot(
     totals = loading.build_line_table(spark, write_tables(str(tmp_path), {"station_hours": rows}))
     assert tuples(totals, "ridership") == [(48 + 49,)]
     assert [plan.count("Exchange") for plan in written_plans.values()] == [shuffles]
+
+
+def test_training_sets_shuffle_the_station_readings_once(spark, tmp_path, written_plans):
+    rows = [reading(hour, "S", hour, hour % 24) for hour in range(170)]
+    assert features.stations_to_training_sets(spark, write_tables(str(tmp_path), {"station_hours": rows})).count() == 2
+    assert [plan.count("Exchange") for path, plan in written_plans.items() if path.endswith("line_table")] == [1]
