@@ -77,8 +77,8 @@ class DailyLineTotals(LiveJob):
 
         touched = cache(keyed.select("line", day.alias("day")).distinct())
         days = distinct_days(touched, "day")
-        counted = self.readings.read(days, touched).select(*LINE_HOUR, "ridership", F.lit(False).alias("late"))
-        set_aside = self.late.read(days, touched).select(*LINE_HOUR, F.lit(True).alias("late"))
+        counted = self.readings.read(days).select(*LINE_HOUR, "ridership", F.lit(False).alias("late"))
+        set_aside = self.late.read(days).select(*LINE_HOUR, F.lit(True).alias("late"))
         self.totals.upsert(
             counted.unionByName(set_aside, allowMissingColumns=True)
             .groupBy("line", day.alias("day"))
@@ -87,6 +87,7 @@ class DailyLineTotals(LiveJob):
                 total("ridership").alias("ridership"),
                 F.count_if("late").alias("n_late"),
             )
+            .join(touched, ["line", "day"], "semi")
         )
 
     def result(self) -> DataFrame:
