@@ -22,6 +22,9 @@ DEFAULT_STATION_TYPE = "residential"
 
 _STATION_DAY = (*STATION_KEYS, "day")
 
+# The most stations of a line whose hours of one day are built in the same task.
+_STATIONS_TOGETHER = 256
+
 
 def _count_up(df: DataFrame, count: str, name: str, spread_by: list[str], batch: int) -> DataFrame:
     """Repeat each row with ``name`` from 0 to ``count`` - 1. Batches of a long range go to different tasks."""
@@ -97,7 +100,8 @@ def _station_days(plans: DataFrame) -> DataFrame:
     """One row per planned station and day, from the highest plan that covers it."""
     days = _count_up(planned_stations(plans), "periods_days", "_nth", ["plan_id", "station_idx"], batch=366)
     covered = days.withColumn("day", F.date_add("start_date", "_nth"))
-    return latest_versions(covered, _STATION_DAY, "plan_id", ["plan_id", "station_type", "base_ridership"])
+    planned = ["plan_id", "station_idx", "station_type", "base_ridership"]
+    return latest_versions(covered, _STATION_DAY, "plan_id", planned)
 
 
 def _with_expected(station_hours: DataFrame) -> DataFrame:
@@ -113,8 +117,12 @@ def _with_expected(station_hours: DataFrame) -> DataFrame:
 
 
 def expected_hours(plans: DataFrame) -> DataFrame:
-    """``expected`` passengers, at least 1, for every planned station and hour, with the calendar flags."""
-    return _with_expected(_with_hours_of_day(spread(_station_days(plans), *_STATION_DAY)))
+    """``expected`` passengers, at least 1, for every planned station and hour, with the calendar flags.
+
+    A line's stations of one day stay together, so that line totals are mostly added up before their shuffle.
+    """
+    days = _station_days(plans).withColumn("_stretch", F.floor(F.col("station_idx") / _STATIONS_TOGETHER))
+    return _with_expected(_with_hours_of_day(spread(days, "line", "day", "_stretch").drop("station_idx", "_stretch")))
 
 
 def as_readings(expected: DataFrame) -> DataFrame:

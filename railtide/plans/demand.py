@@ -13,6 +13,7 @@ from railtide.operators.statistics import describe, rounded
 from railtide.plans import inputs
 from railtide.schemas import REPORTED_FLAGS, STATION_HOUR
 from railtide.scratch import work_folder
+from railtide.session import SMALL_SPLITS, preferring
 from railtide.sources.csv_files import read_published_csv, write_csv
 from railtide.sources.filesystem import is_complete
 from railtide.sources.loaders import load_line_plans
@@ -21,21 +22,24 @@ from railtide.sources.tables import read_table, table_path, write_table
 log = logging.getLogger(__name__)
 
 
-def run_demand_build(spark: SparkSession, plans: str, output: str) -> DataFrame:
+def run_demand_build(spark: SparkSession, plans: str, output: str, compression: str = "gzip") -> DataFrame:
     """Write expected demand as CSV per station (``stations``) and per line (``lines``), and its ``statistics``.
 
-    A restart with the same ``output`` reuses a station table that was written completely.
+    The station files, which are by far the largest, get this ``compression``; it may be "none". A restart with the
+    same ``output`` reuses a station table that was written completely.
     """
     station_table = f"{output}/stations"
     if is_complete(spark, station_table):
         log.info("Reusing the station table in %s", station_table)
     else:
-        write_csv(demand.as_readings(demand.expected_hours(load_line_plans(spark, plans))), station_table)
+        expected = demand.as_readings(demand.expected_hours(load_line_plans(spark, plans)))
+        write_csv(expected, station_table, compression=compression)
     stations = read_published_csv(spark, station_table)
-    write_table(rounded(describe(stations, ["line"])), f"{output}/statistics")
-    log.info("Wrote the statistics of station demand per line to %s/statistics", output)
     flags = {name: F.col(name).cast("int") for name in REPORTED_FLAGS}
-    return write_csv(line_totals(stations.withColumns(flags)), f"{output}/lines")
+    with preferring(spark, SMALL_SPLITS):
+        write_table(rounded(describe(stations, ["line"])), f"{output}/statistics")
+        log.info("Wrote the statistics of station demand per line to %s/statistics", output)
+        return write_csv(line_totals(stations.withColumns(flags)), f"{output}/lines")
 
 
 def build_demand_tables(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,11 +83,12 @@ def read_published_csv(spark: SparkSession, path: str, columns: Sequence[str] |
     return table.withColumnRenamed("timestamp", "ts")
 
 
-def write_csv(df: DataFrame, path: str, rows_per_file: int = 2_000_000) -> DataFrame:
+def write_csv(df: DataFrame, path: str, rows_per_file: int = 2_000_000, compression: str = "none") -> DataFrame:
     """Publish ``df`` as CSV files with a header in place of earlier output, and return them read back."""
     require_replaceable(df.sparkSession, path)
     as_text = {name: F.col(name).cast("string") for name, kind in df.dtypes if kind == "timestamp_ntz"}
     records = df.withColumns(as_text).withColumnRenamed("ts", "timestamp")
-    records.write.options(**_DIALECT, lineSep="\n", maxRecordsPerFile=rows_per_file).csv(path, "overwrite")
+    options = _DIALECT | {"compression": compression, "zlib.compress.level": "BEST_SPEED"}
+    records.write.options(**options, lineSep="\n", maxRecordsPerFile=rows_per_file).csv(path, "overwrite")
     written = read_published_csv(df.sparkSession, path, records.columns)
     return written.select(*[F.col(field.name).cast(field.dataType) for field in df.schema])

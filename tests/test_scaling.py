@@ -1,12 +1,13 @@
 """What keeps large jobs small: few shuffles, bounded tasks, and few tasks and entries of state."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from railtide.incremental.recounts import AuditedCounts
 from railtide.incremental.station_load import IncrementalLoad
 from railtide.models import BoostedForecaster, Forecaster, PackagedForecaster, boosted
 from railtide.operators import sizing
-from railtide.plans import features, forecasts, loading
+from railtide.plans import demand, features, forecasts, loading
 from railtide.schemas import STATION_HOURS
 from railtide.sources.archive import unpack_archive
 from railtide.sources.deliveries import Deliveries
@@ -239,3 +240,15 @@ def test_training_sets_shuffle_the_station_readings_once(spark, tmp_path, writte
     rows = [reading(hour, "S", hour, hour % 24) for hour in range(170)]
     assert features.stations_to_training_sets(spark, write_tables(str(tmp_path), {"station_hours": rows})).count() == 2
     assert [plan.count("Exchange") for path, plan in written_plans.items() if path.endswith("line_table")] == [1]
+
+
+@pytest.mark.parametrize("options, suffix", [({}, ".gz"), ({"compression": "none"}, ".csv")])
+def test_planned_station_hours_are_compressed_and_a_line_day_stays_together(spark, tmp_path, options, suffix):
+    (tmp_path / "plans.json").write_text(
+        '[{"plan_id": 1, "line": "L", "start_date": "2024-01-01", "periods_days": 1, "first_idx": 0, '
+        '"num_stations": 20, "base_ridership": 100}]'
+    )
+    lines = demand.run_demand_build(spark, f"{tmp_path}/plans.json", str(tmp_path), **options)
+    assert tuples(lines, "n_stations") == [(20,)] * 24
+    assert {path.suffix for path in tmp_path.glob("stations/part-*")} == {suffix}
+    assert spark.read.csv(f"{tmp_path}/stations", header=True).select(F.input_file_name()).distinct().count() == 1
