@@ -11,6 +11,7 @@ from railtide.plans import demand, features, forecasts, loading
 from railtide.schemas import STATION_HOURS
 from railtide.sources.archive import unpack_archive
 from railtide.sources.deliveries import Deliveries
+from railtide.sources.tables import table_path
 from railtide.streaming import accuracy
 from railtide.streaming.base import STATION_FEED
 from railtide.streaming.ingest import FileIngest, ReadingIngest
@@ -252,3 +253,19 @@ def test_planned_station_hours_are_compressed_and_a_line_day_stays_together(spar
     assert tuples(lines, "n_stations") == [(20,)] * 24
     assert {path.suffix for path in tmp_path.glob("stations/part-*")} == {suffix}
     assert spark.read.csv(f"{tmp_path}/stations", header=True).select(F.input_file_name()).distinct().count() == 1
+
+
+@pytest.fixture
+def flat_line(spark, tmp_path, monkeypatch) -> str:
+    """A data folder with 130 equal reports, where a task is meant to hold ten rows."""
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 10)
+    rows = [(hour, at(hour), "A", 7) for hour in range(130)]
+    reports = frame(spark, rows, "report_id bigint, ts timestamp_ntz, line string, ridership int")
+    reports.write.parquet(table_path(str(tmp_path), "line_hours"))
+    return str(tmp_path)
+
+
+def test_the_next_month_is_fitted_in_tasks_sized_by_rows(spark, flat_line, written_plans):
+    predicted = [row.predicted for row in forecasts.forecast_next_month(spark, flat_line, days=1).collect()]
+    assert predicted == pytest.approx([7] * 24, rel=1e-3)
+    assert ", 13), REPARTITION_BY_NUM" in seasonal_plan(written_plans)
