@@ -269,3 +269,8 @@ def test_the_next_month_is_fitted_in_tasks_sized_by_rows(spark, flat_line, writt
     predicted = [row.predicted for row in forecasts.forecast_next_month(spark, flat_line, days=1).collect()]
     assert predicted == pytest.approx([7] * 24, rel=1e-3)
     assert ", 13), REPARTITION_BY_NUM" in seasonal_plan(written_plans)
+
+
+def test_the_holiday_outlook_is_fitted_in_tasks_sized_by_rows(spark, flat_line, written_plans):
+    assert forecasts.forecast_holiday_demand(spark, flat_line).count() == 194
+    assert ", 13), REPARTITION_BY_NUM" in seasonal_plan(written_plans)
