@@ -188,16 +188,19 @@ def feature_importance(
 def score_with_saved_model(spark: SparkSession, data_dir: str, trees: int = 10) -> DataFrame:
     """The whole line feature table, scored by a small boosted model both as trained and as loaded from its files."""
     folder = work_folder(spark, "scoring")
-    table = label_split(run_line_features(spark, table_path(data_dir, "line_hours"), f"{folder}/features"))
+    features = run_line_features(spark, table_path(data_dir, "line_hours"), f"{folder}/features")
+    latest = latest_time(features)
+    table = label_split(features, latest=latest)
     shown = [*LINE_HOUR, "split", "ridership"]
     trainer = _train_boosted(table, None, trees)
     saved = trainer.save_model("boosted")
     if saved is None:
         unscored = dict.fromkeys(["predicted_before", "predicted"], F.lit(None).cast("double"))
         return table.select(*shown).withColumns(unscored).limit(0)
-    before = trainer.models["boosted"].predict(table).select(*shown, F.col("predicted").alias("predicted_before"))
     after = run_scoring(spark, saved, f"{folder}/features", f"{folder}/scores")
-    return before.join(after.select(*LINE_HOUR, "predicted"), list(LINE_HOUR))
+    # The scored rows keep their inputs, so the model as trained adds its forecast to them without a join.
+    both = trainer.models["boosted"].predict(label_split(after, latest=latest).withColumnRenamed("predicted", "after"))
+    return both.select(*shown, F.col("predicted").alias("predicted_before"), F.col("after").alias("predicted"))
 
 
 def forecast_stations_boosted(
